@@ -1,0 +1,113 @@
+"""Statistics that a few wild readings cannot distort."""
+
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomtide.domain import CITY, CITY_ID, HUMIDITY, SPACE, TEMPERATURE
+from roomtide.functions.keys import key_sensor
+from roomtide.functions.numbers import TOLERANCE
+from roomtide.operators.joins import lookup
+from roomtide.operators.percentiles import exact_percentiles
+from roomtide.operators.places import with_space
+from roomtide.operators.readings import measured, merge_feeds, of_types, usable
+from roomtide.sources.scratch import materialize
+from roomtide.sources.tables import Tables
+
+
+def place_percentiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Five exact percentiles per sensor type, for each space and for the city."""
+    keyed = measured(of_types(readings)).withColumn("sensor_id", key_sensor("sensor_key"))
+    places = F.stack(F.lit(2), F.lit(SPACE), "space_id", F.lit(CITY), F.lit(CITY_ID).cast("long"))
+    counted = (
+        with_space(keyed, sensors, "left")
+        .select("sensor_type", "measurement", places.alias("place_level", "place_id"))
+        .where(F.col("place_id").isNotNull())
+    )
+    keys = ["sensor_type", "place_level", "place_id"]
+    found = exact_percentiles(counted, keys, "measurement", p05=5, p25=25, p50=50, p75=75, p95=95)
+    return found.withColumnRenamed("value_count", "reading_count")
+
+
+def measurement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of each sensor type per space and for the city.
+
+    Each is a measurement that occurred. Nothing is interpolated.
+    """
+    tables = Tables(spark, data_dir)
+    return place_percentiles(tables.readings, tables.sensors)
+
+
+def _moments(values: DataFrame, limits: DataFrame, keys: list[str]) -> DataFrame:
+    """Describe the values of each group that lie within its limits.
+
+    Sums are taken around the group's ``centre``, which keeps the variance precise.
+    """
+    value, weight = F.col("measurement"), F.col("count")
+    distance = value - F.col("centre")
+    drift = F.sum(weight * distance) / F.sum(weight)
+    variance = F.sum(weight * distance * distance) / F.sum(weight) - drift * drift
+    return (
+        lookup(values, limits, keys)
+        .where(value.between(F.col("low"), F.col("high")))
+        .groupBy(*keys, "total_count", "centre")
+        .agg(
+            F.sum(weight).alias("kept_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            (F.col("centre") + drift).alias("mean_value"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        )
+    )
+
+
+def clip_outliers(readings: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    """Each group's statistics once nothing lies over ``deviations`` deviations from its mean.
+
+    Readings are scanned once, into a count per distinct value. Each pass narrows the limits of the
+    groups that still have outliers, and only those groups take part in the next.
+    """
+    if deviations < 1:
+        raise ValueError("clipping at under one deviation could discard a whole group")
+    values = materialize(readings.groupBy(*keys, "measurement").count())
+    limits = materialize(
+        values.groupBy(*keys)
+        .agg(
+            F.sum("count").alias("total_count"),
+            F.min_by("measurement", F.abs("measurement")).alias("centre"),
+        )
+        .withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    )
+
+    reach = F.nanvl(F.col("deviation") * deviations + TOLERANCE, F.lit(math.inf))
+    low = F.greatest("min_value", F.nanvl(F.col("mean_value") - reach, "min_value"))
+    high = F.least("max_value", F.col("mean_value") + reach)
+    has_outliers = (low > F.col("min_value")) | (high < F.col("max_value"))
+
+    settled = []
+    for passes_before in count():
+        moments = materialize(_moments(values, limits, keys))
+        settled.append(moments.where(~has_outliers).withColumn("rounds", F.lit(passes_before)))
+        limits = moments.where(has_outliers).select(
+            *keys, "total_count", "centre", low.alias("low"), high.alias("high")
+        )
+        if limits.isEmpty():
+            break
+
+    discarded = (F.col("total_count") - F.col("kept_count")).alias("discarded_count")
+    return merge_feeds(*settled).select(
+        *keys, "rounds", "kept_count", discarded, "min_value", "max_value", "mean_value"
+    )
+
+
+def clipped_statistics(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
+    """Temperature and humidity statistics per space after repeatedly discarding outliers.
+
+    Discarding the worst readings shrinks the deviation and exposes milder ones, so it goes on
+    until nothing is discarded. The column ``rounds`` says how many times something was.
+    """
+    tables = Tables(spark, data_dir)
+    located = with_space(usable(tables.readings, [TEMPERATURE, HUMIDITY]), tables.sensors)
+    return clip_outliers(located, ["space_id", "sensor_type"], deviations)
