@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import ColumnOrName, as_column
 from roomtide.functions.numbers import floor_div
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -23,7 +24,7 @@ MIDNIGHT_SLOT = -1
 
 def micros(duration: timedelta) -> int:
     """A duration in whole microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def interval(duration: timedelta) -> str:

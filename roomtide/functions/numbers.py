@@ -36,6 +36,16 @@ def floor_div(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
 
 
+def round_down(value: ColumnOrName, step: float) -> Column:
+    """The double rounded down to a multiple of ``step``, exactly if that is a power of two.
+
+    Unlike ``floor`` it stays a double, so huge values do not all end up at the largest long.
+    """
+    value = as_column(value)
+    remainder = value % step
+    return unsigned_zero(value - remainder - F.when(remainder < 0, step).otherwise(0.0))
+
+
 def round_tenth(value: ColumnOrName) -> Column:
     """The tenth nearest to the double's exact value, ties to even, with an unsigned zero.
 

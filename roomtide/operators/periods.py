@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.arguments import chosen_periods
-from roomtide.functions.clock import DAY, HOUR, floor_time, shift
+from roomtide.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    floor_time,
+    micros,
+    shift,
+    tick,
+)
 
 
 def newest_time(rows: DataFrame, column: str = "ts") -> Column:
@@ -51,6 +60,20 @@ def in_each_period(rows: DataFrame, periods: Iterable[int]) -> DataFrame:
     return repeated.where(F.col("age_days") <= F.col("period_days"))
 
 
+def load_ends(rows: DataFrame, arrival: str, loads: int) -> list[int]:
+    """Arrival times, in microseconds, that cut the rows into loads of about equal size.
+
+    Loads end on whole seconds and include their end, and the last includes the newest arrival.
+    Rows that arrived at the same time are never split, so there can be fewer loads than asked for.
+    """
+    if loads < 1:
+        raise ValueError(f"there must be at least one load, got {loads}")
+    shares = [load / loads for load in range(1, loads + 1)]
+    seconds = rows.select((tick(shift(arrival, -MICROSECOND), SECOND) + 1).alias("second"))
+    ends = seconds.approxQuantile("second", shares, relativeError=0.05 / loads)
+    return sorted({int(end) * micros(SECOND) for end in ends})
+
+
 def in_last_day(now: Column) -> Column:
     """Whether ``hour_start`` is one of the 24 clock hours that end with the hour of ``now``."""
     return F.col("hour_start") > shift(floor_time(now, HOUR), -DAY)

@@ -23,14 +23,18 @@ SEQUENCE = "_sequence"
 _BLOCK = "_block"
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort across the cluster. Ties are broken by input partition, so that copies spread too."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows by series and order, and mark each with its place in that sort.
 
-    Rows that are equal in all sort columns stay in one task, so the order should end in a column
-    that tells copies apart. The result is materialized because range borders are sampled: another
-    evaluation would mark the rows differently.
+    The result is materialized because range borders are sampled: another evaluation would mark
+    the rows differently. Keys must not be null.
     """
-    ordered = rows.orderBy(*keys, *order)
+    ordered = sort_evenly(rows, [*keys, *order])
     return materialize(ordered.withColumn(SEQUENCE, F.monotonically_increasing_id()))
 
 

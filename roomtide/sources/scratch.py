@@ -40,9 +40,16 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
     return _application_folders[owner]
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: the caller's folder, or else a fresh one in scratch space."""
-    return str(out_dir) if out_dir else _application_folder(spark).new_child("output").path
+def output_folder(spark: SparkSession, out_dir: str | None, other_than: str | None = None) -> str:
+    """Where a job writes: the caller's folder, or else a fresh one in scratch space.
+
+    A job whose output is named like its input passes the input's folder as ``other_than``.
+    """
+    if not out_dir:
+        return _application_folder(spark).new_child("output").path
+    if other_than and Folder(spark, out_dir).uri == Folder(spark, other_than).uri:
+        raise ValueError(f"writing to {out_dir} would replace the job's own input")
+    return str(out_dir)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
