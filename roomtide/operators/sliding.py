@@ -6,6 +6,9 @@ depends on the time span and on the distinct values, not on how many readings th
 Copying each entry into all 120 windows of its hour is avoided too. Time is cut into blocks of one
 window length, an entry becomes three changes to a count, and running sums inside a block give the
 counts of every window. Windows are named by their last slide.
+
+An entry whose ``last_ts`` is null is old news: it counts in windows but does not cause one. Streams
+use this for the entries that they keep from earlier batches.
 """
 
 from dataclasses import dataclass

@@ -61,7 +61,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, text: str) -> "OwnFolder":
         """Add a small text file in one step. Fails if the name is taken."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._location, False)
@@ -70,6 +70,7 @@ class Folder:
         finally:
             stream.close()
         draft.move_to(self / name)
+        return OwnFolder(self.spark, f"{self.path}/{name}")
 
     def new_child(self, prefix: str) -> "OwnFolder":
         """Make a folder of a fresh name in this one."""
@@ -79,7 +80,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run made under a fresh name. No other kind is ever removed."""
+    """A folder or note that this very run made. No other kind is ever removed."""
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

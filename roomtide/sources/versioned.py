@@ -7,11 +7,11 @@ partitions that the update does not touch are neither read nor rewritten.
 """
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ _PARTITION = "part"
 # Readers that started on an older version can finish as long as it is one of this many.
 VERSIONS_KEPT = 120
 
+# A partition that appends have split into this many pieces is rewritten as one.
+MAX_PIECES = 32
+
 
 class VersionedTable:
     """A table with all-or-nothing updates, for one writer at a time.
@@ -41,11 +44,12 @@ class VersionedTable:
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = F.lit(0) if partition is None else partition
+        self._is_partitioned = partition is not None
+        self._partition = partition if self._is_partitioned else F.lit(0)
         self._data = Folder(spark, f"{path}/data")
         self._notes = Folder(spark, f"{path}/versions")
         self._own_folders: dict[str, OwnFolder] = {}
-        self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
+        self._own_versions: deque[tuple[OwnFolder, set[str]]] = deque()
 
         notes = self._notes.names()
         newest = json.loads(self._notes.read_note(notes[-1])) if notes else {}
@@ -87,9 +91,18 @@ class VersionedTable:
         contents += [(int(written.partition("=")[2]), name) for written in folder.names()]
         properties = self.properties | properties
         note = {"version": version, "contents": contents, "properties": properties}
-        self._notes.write_note(f"{version:012d}.json", json.dumps(note))
+        written_note = self._notes.write_note(f"{version:012d}.json", json.dumps(note))
         self.version, self._contents, self.properties = version, contents, properties
-        self._remove_unused_folders()
+        self._own_versions.append((written_note, {folder for _, folder in contents}))
+        self._remove_old_versions()
+
+    def append(self, rows: DataFrame, dropping: Iterable[int] = (), **properties: Any) -> None:
+        """Add the rows and drop some partitions. Partitions in many pieces are put together."""
+        pieces = Counter(partition for partition, _ in self._contents)
+        dropped = set(dropping)
+        scattered = {partition for partition in pieces if pieces[partition] >= MAX_PIECES} - dropped
+        gathered = rows.select(*self._schema.names).union(self.read(scattered))
+        self.commit(gathered.hint("rebalance", self._partition), scattered | dropped, **properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make these rows the whole table."""
@@ -102,6 +115,9 @@ class VersionedTable:
         **properties: Any,
     ) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored, changes)``."""
+        if not self._is_partitioned:
+            self.replace(combine(self.read(), changes), **properties)
+            return
         changes.persist()
         try:
             touched = self.partitions_of(changes)
@@ -113,12 +129,17 @@ class VersionedTable:
         """Replace the rows that have the changes' keys and add the other changes."""
 
         def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            return stored.join(newer, keys, "left_anti").unionByName(newer)
+            both = stored.withColumn("_age", F.lit(1)).unionByName(newer.withColumn("_age", F.lit(0)))
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+            return both.withColumn("_place", place).where(F.col("_place") == 1)
 
         self.merge(changes, overlay, **properties)
 
-    def _remove_unused_folders(self) -> None:
-        """Remove the files that this run wrote and that no recent version lists any more."""
-        self._recently_used.append({folder for _, folder in self._contents})
-        for name in self._own_folders.keys() - set().union(*self._recently_used):
+    def _remove_old_versions(self) -> None:
+        """Remove the notes and files that this run wrote and that no recent version needs."""
+        while len(self._own_versions) > VERSIONS_KEPT:
+            note, _ = self._own_versions.popleft()
+            note.remove()
+        in_use = set().union(*(folders for _, folders in self._own_versions))
+        for name in self._own_folders.keys() - in_use:
             self._own_folders.pop(name).remove()
