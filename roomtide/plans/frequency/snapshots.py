@@ -16,8 +16,9 @@ from roomtide.operators.sliding import (
     frequent_values,
     window_totals,
 )
+from roomtide.sources import schemas
 from roomtide.sources.scratch import materialize, output_folder
-from roomtide.sources.tables import Tables, store
+from roomtide.sources.tables import Tables, conform, store
 
 
 def burst_snapshots(entries: DataFrame, window: SlidingWindow, factor: float) -> DataFrame:
@@ -57,6 +58,11 @@ def newest_snapshot(history: DataFrame) -> DataFrame:
     )
 
 
+def stored_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent-value report from a folder's ``window`` table, such as reception keeps."""
+    return newest_snapshot(Tables(spark, folder).read("window", schemas.SNAPSHOTS))
+
+
 def latest_frequent_values(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +75,12 @@ def latest_frequent_values(
     The history is rebuilt from the landed lines into the table ``window``, and the report reads
     only that. Empty snapshots store nothing, so the newest one may be older than the newest line.
     """
+    out_dir = output_folder(spark, out_dir)
     lines = accepted(judge_landed(Tables(spark, data_dir).landed_lines, strict=True))
     entries = materialize(count_entries(temperatures(lines), "landed_at", SLIDING_HOUR))
     history = burst_snapshots(entries, SLIDING_HOUR, factor)
-    history = history.select("measurement", "frequency", "ts")
-    return newest_snapshot(store(history, output_folder(spark, out_dir), "window"))
+    store(conform(history, schemas.SNAPSHOTS), out_dir, "window")
+    return stored_frequent_values(spark, out_dir)
 
 
 def frequent_values_event_time(

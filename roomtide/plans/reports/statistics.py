@@ -14,6 +14,7 @@ from roomtide.operators.periods import in_each_period, report_time, with_age
 from roomtide.operators.places import at_levels, with_space
 from roomtide.operators.readings import measured, of_types
 from roomtide.operators.summaries import merge_summaries, statistics, summarize
+from roomtide.sources import schemas
 from roomtide.sources.tables import Tables
 
 
@@ -52,15 +53,17 @@ def sensor_statistics(
     periods: Sequence[int] = REPORT_PERIODS,
     as_of: datetime | None = None,
     rounded: bool = False,
+    table: str = "readings",
 ) -> DataFrame:
     """Maximum, minimum and mean of each sensor type per place over trailing periods.
 
     Periods end at the newest reading of any kind, or at ``as_of``. The city counts every reading,
     also those of unknown sensors. A municipality counts a reading once per listing of its space.
-    With ``rounded``, measurements are taken to the nearest tenth first.
+    With ``rounded``, measurements are taken to the nearest tenth first. To report on what the
+    reception stream stores, pass "statistics" as the ``table``.
     """
     tables = Tables(spark, data_dir)
-    readings = tables.readings
+    readings = tables.read(table, schemas.READINGS)
     if rounded:
         readings = readings.withColumn("measurement", round_tenth("measurement"))
     return place_statistics(

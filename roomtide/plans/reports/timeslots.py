@@ -21,6 +21,7 @@ from roomtide.operators.periods import in_each_period, report_time, with_age
 from roomtide.operators.places import listed_at_levels, of_privacy, with_listing, with_space
 from roomtide.operators.readings import temperatures
 from roomtide.operators.summaries import mean_value, merge_summaries, summarize
+from roomtide.sources import schemas
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
@@ -67,15 +68,17 @@ def classify_timeslots(
     periods: Sequence[int] = SLOT_PERIODS,
     threshold: float = DAYTIME_THRESHOLD,
     as_of: datetime | None = None,
+    table: str = "readings",
 ) -> DataFrame:
     """Label each 15-minute slot daytime or nighttime by its mean temperature, per place.
 
     Private and public spaces are reported apart. So unlike in the statistics report, the city too
-    counts only sensors in listed spaces, once per listing.
+    counts only sensors in listed spaces, once per listing. To report on what the reception stream
+    stores, pass "timeslots" as the ``table``.
     """
     tables = Tables(spark, data_dir)
     labels = label_slots(
-        slot_summaries(tables.readings, tables.sensors, periods, as_of),
+        slot_summaries(tables.read(table, schemas.READINGS), tables.sensors, periods, as_of),
         tables.spaces,
         levels=levels,
         privacy=privacy,

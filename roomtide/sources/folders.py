@@ -41,17 +41,19 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def publish_once(self, name: str, write: Callable[[str], object]) -> None:
-        """Make ``name`` appear in this folder complete or not at all, unless it is there already.
+    def publish_once(self, name: str, write: Callable[[str], object]) -> bool:
+        """Make ``name`` appear in this folder complete or not at all. False if it was there.
 
         ``write`` fills a hidden path, which is then renamed. A stop on the way leaves nothing that
         readers see, and running the step again after it succeeded changes nothing.
         """
         target = self / name
-        if not target.exists():
-            draft = self.create() / f"_draft-{uuid.uuid4().hex}"
-            write(draft.path)
-            draft.move_to(target)
+        if target.exists():
+            return False
+        draft = self.create() / f"_draft-{uuid.uuid4().hex}"
+        write(draft.path)
+        draft.move_to(target)
+        return True
 
     def read_note(self, name: str) -> str:
         """The contents of a small text file in this folder."""

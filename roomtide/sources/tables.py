@@ -84,10 +84,10 @@ def store(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add one numbered batch to a table. A batch that is there already is left as it is."""
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> bool:
+    """Add one numbered batch to a table. False if it was there already and so was left alone."""
     table = Folder(rows.sparkSession, path)
-    table.publish_once(f"batch-{batch_id:09d}", lambda draft: write_table(rows, draft))
+    return table.publish_once(f"batch={batch_id}", lambda draft: write_table(rows, draft))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

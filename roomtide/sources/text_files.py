@@ -38,8 +38,14 @@ def _numbered_lines(files: DataFrame, file_name: Column) -> DataFrame:
 
 
 def read_location_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one location file per space, in the shape of the location_lines table."""
-    return _numbered_lines(spark.read.text(folder, wholetext=True), F.col("_metadata.file_name"))
+    """A folder with one location file per space, in the shape of the location_lines table.
+
+    Spark skips empty files, but such a file is still a space. It gets one blank line.
+    """
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    texts = spark.read.text(folder, wholetext=True).select(file_name.alias("name"), "value")
+    names = spark.createDataFrame([(name,) for name in Folder(spark, folder).names()], "name STRING")
+    return _numbered_lines(names.join(texts, "name", "left").fillna(""), F.col("name"))
 
 
 def land_batch(lines: DataFrame, folder: str, batch_id: int) -> None:

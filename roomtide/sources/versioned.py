@@ -102,7 +102,8 @@ class VersionedTable:
         dropped = set(dropping)
         scattered = {partition for partition in pieces if pieces[partition] >= MAX_PIECES} - dropped
         gathered = rows.select(*self._schema.names).union(self.read(scattered))
-        self.commit(gathered.hint("rebalance", self._partition), scattered | dropped, **properties)
+        gathered = gathered.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        self.commit(gathered, scattered | dropped, **properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make these rows the whole table."""

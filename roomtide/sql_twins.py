@@ -9,10 +9,13 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def with_shared_selections(query: str) -> str:
+    """A complete statement from a query that uses the shared subqueries."""
+    shared = (resources.files(__package__) / "shared_selections.sql").read_text("utf-8")
+    return f"{shared}\nSELECT * FROM (\n{query}\n)"
+
+
 def sql_twin(job: Callable) -> str | None:
     """The complete statement for a job, or None if SQL cannot state its result."""
     twin = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not twin.is_file():
-        return None
-    shared = (resources.files(__package__) / "shared_selections.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{twin.read_text('utf-8')})"
+    return with_shared_selections(twin.read_text("utf-8")) if twin.is_file() else None

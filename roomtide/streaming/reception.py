@@ -12,8 +12,9 @@ from roomtide.functions.numbers import round_tenth
 from roomtide.operators.parsing import READING_COLUMNS, accepted, judge_landed, refused
 from roomtide.operators.readings import merge_feeds, temperatures
 from roomtide.operators.sliding import DASHBOARD_FACTOR
+from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
-from roomtide.sources.tables import Tables
+from roomtide.sources.tables import Tables, conform
 from roomtide.streaming.frequency import start_burst_snapshots
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.replay import replay
@@ -28,9 +29,16 @@ def _parsed(job: StreamJob, lines: DataFrame, strict: bool) -> DataFrame:
 
 
 def reading_rows(parsed: DataFrame, rounded: bool) -> DataFrame:
-    """Parsed lines as a readings table stores them, if asked with measurements in tenths."""
-    rows = parsed.select(*READING_COLUMNS)
-    return rows.withColumn("measurement", round_tenth("measurement")) if rounded else rows
+    """Parsed lines as a readings table stores them, if asked with measurements in tenths.
+
+    The id is a hash of where and when the line landed, so a retried batch gives the same ids.
+    """
+    stored = {
+        "reading_id": F.xxhash64("file_name", "line_no", "landed_at"),
+        "measurement": round_tenth("measurement") if rounded else F.col("measurement"),
+        "arrived_at": F.col("landed_at"),
+    }
+    return conform(parsed.withColumns(stored), schemas.READINGS)
 
 
 def slot_rows(parsed: DataFrame) -> DataFrame:

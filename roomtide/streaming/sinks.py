@@ -16,11 +16,21 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.properties.get("batch_id", -1) >= batch_id
 
 
+def _skip(batch: DataFrame) -> None:
+    """Pass over a repeated batch. Stateful operators only save their state if it is read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def appending(job: StreamJob, name: str, schema: str) -> BatchWriter:
     """A writer that adds each batch to the job's table ``name``, once."""
     path = table_path(job.out_dir, name)
     job.expose(name, lambda: read_batches(job.spark, path, schema))
-    return lambda rows, batch_id: append_batch(conform(rows, schema), path, batch_id)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        if not append_batch(conform(rows, schema), path, batch_id):
+            _skip(rows)
+
+    return write
 
 
 def keep_current(job: StreamJob, name: str, totals: DataFrame, keys: list[str]) -> None:
@@ -48,8 +58,7 @@ def carry_forward(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(memory, batch_id):
-            # Stateful operators upstream only save their state once the batch has been read.
-            batch.write.format("noop").mode("append").save()
+            _skip(batch)
             return
         results, kept = step(batch.unionByName(memory.read()))
         write(results, batch_id)

@@ -8,27 +8,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roomtide.sql_twins import sql_twin
+from roomtide.sql_twins import sql_twin, with_shared_selections
+from tests.support.tables import COLUMNS
 
-TABLE_NAMES = (
-    "readings",
-    "raw_log",
-    "topic_messages",
-    "landed_lines",
-    "location_lines",
-    "sensors",
-    "spaces",
-)
+
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in COLUMNS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    """Run a complete statement in DuckDB over the tables of a data folder."""
+    with _connect(data_dir) as connection:
         return connection.sql(sql).to_arrow_table()
 
 
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the tables of a data folder and the twins' shared selections."""
+    with _connect(data_dir) as connection:
+        return connection.sql(with_shared_selections(query)).fetchall()
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows sorted, exact columns first, with times stripped of their UTC zone."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
