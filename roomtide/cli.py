@@ -31,7 +31,8 @@ def _overview() -> str:
     lines = []
     for subject, commands in COMMANDS.items():
         lines += ["", f"{subject}:"]
-        lines += [f"  {command.__name__}: {command.__doc__.splitlines()[0]}" for command in commands]
+        for command in commands:
+            lines.append(f"  {command.__name__}: {command.__doc__.splitlines()[0]}")
     return "\n".join(lines)
 
 
@@ -52,7 +53,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(parameter.name, **parsing)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            parsing |= {"default": parameter.default, "help": "default: %(default)s"}
+            parser.add_argument(flag, **parsing)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.set_defaults(command=command)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import ColumnOrName, as_column
 from roomtide.functions.text import matches_wholly
 
-_KEY = r"[0-9]{1,18}-[0-9]"
+_KEY = r"\d{1,18}+-\d"
 
 
 def is_well_formed(key: ColumnOrName) -> Column:
@@ -14,9 +14,9 @@ def is_well_formed(key: ColumnOrName) -> Column:
     return matches_wholly(key, _KEY)
 
 
-def is_key_of_type(key: ColumnOrName, sensor_type: int) -> Column:
-    """Whether the key is well formed and names this type. The suffix test reaches the scan."""
-    return as_column(key).endswith(f"-{sensor_type}") & is_well_formed(key)
+def ends_in_type(key: ColumnOrName, sensor_type: int) -> Column:
+    """Whether a well-formed key names this type. Unlike a pattern, this test reaches the scan."""
+    return as_column(key).endswith(f"-{sensor_type}")
 
 
 def leading_number(key: ColumnOrName) -> Column:

@@ -12,10 +12,10 @@ from roomtide.functions.numbers import finite_or_null
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
-# Possessive quantifiers keep a very long token from making the match backtrack.
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{0,6}"
+# Java's \d is ASCII only. Possessive quantifiers keep very long tokens from causing backtracking.
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{0,6}"
 
 
 def matches_wholly(text: ColumnOrName, pattern: str) -> Column:
@@ -35,12 +35,12 @@ def tokens(text: ColumnOrName) -> Column:
 
 def parse_integer(token: ColumnOrName, max_digits: int) -> Column:
     """An optional sign and up to ``max_digits`` ASCII digits, as a long."""
-    is_integer = matches_wholly(token, rf"[+-]?[0-9]{{1,{max_digits}}}")
+    is_integer = matches_wholly(token, rf"[+-]?\d{{1,{max_digits}}}")
     return F.when(is_integer, as_column(token).try_cast("long"))
 
 
 def parse_number(token: ColumnOrName) -> Column:
-    """A finite decimal with optional sign and exponent. ``nan``, ``1e999`` and ``20.5f`` are not."""
+    """A finite decimal with optional sign and exponent, unlike ``nan``, ``1e999`` or ``20.5f``."""
     number = as_column(token).try_cast("double")
     return F.when(matches_wholly(token, _NUMBER), finite_or_null(number))
 

@@ -23,7 +23,7 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 @runs_in_tasks
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reduce a partition's links to one per node, to the smallest node that they connect it to."""
     nodes = roots = np.empty(0, dtype=np.int64)
     for links in batches:
@@ -36,14 +36,14 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the long ids ``a`` and ``b``, each ``node`` and its ``component``.
 
-    A component is named by its smallest node. Every partition contracts what it can see. A node
+    A component is named by its smallest node. Every partition joins up what it can see. A node
     that got different roots in different partitions links those roots, and the much smaller graph
     of these links is solved in the same way. Long chains thus take few passes.
     """
     local = materialize(
         links.select("a", "b")
         .repartitionByRange("a", "b")
-        .mapInPandas(_contract, "node BIGINT, root BIGINT")
+        .mapInPandas(_local_roots, "node BIGINT, root BIGINT")
     )
     smallest = local.groupBy("node").agg(F.min("root").alias("component"))
     bridges = (

@@ -14,6 +14,18 @@ from roomtide.sources.tables import conform
 MAX_ROWS_IN_TASK = 2_000_000
 
 
+def apply_to_groups(
+    rows: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Call a function on each group, for groups that are known to be small.
+
+    The partition count is pinned because Spark would merge partitions by their bytes, and this
+    work costs far more per byte than a shuffle read.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)
+
+
 def solve_groups(
     rows: DataFrame,
     keys: list[str],
@@ -30,9 +42,9 @@ def solve_groups(
     rows = materialize(rows)
     oversized = rows.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys)
     if oversized.isEmpty():
-        return rows.groupBy(*keys).applyInPandas(in_one_task, schema)
+        return apply_to_groups(rows, keys, in_one_task, schema)
 
     oversized = materialize(oversized)
-    small = lookup(rows, oversized, keys, "left_anti").groupBy(*keys)
+    small = apply_to_groups(lookup(rows, oversized, keys, "left_anti"), keys, in_one_task, schema)
     large = across_cluster(lookup(rows, oversized, keys, "left_semi"))
-    return small.applyInPandas(in_one_task, schema).union(conform(large, schema))
+    return small.union(conform(large, schema))

@@ -78,16 +78,16 @@ def landed_fault(strict: bool) -> Column:
     )
 
 
-def judge_landed(lines: DataFrame, strict: bool) -> DataFrame:
+def check_landed(lines: DataFrame, strict: bool) -> DataFrame:
     """Parse landed lines and add the ``reason`` for which each is refused, if any."""
     return parse_landed(lines).withColumn("reason", landed_fault(strict))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows that there is no ``reason`` to refuse."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def refused(judged: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def refused(checked: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The other rows, for quarantine: the given columns and the ``reason``."""
-    return judged.where(F.col("reason").isNotNull()).select(*columns, "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*columns, "reason")

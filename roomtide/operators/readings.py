@@ -7,13 +7,14 @@ temperatures alone goes by the key.
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.arguments import chosen
 from roomtide.domain import PLAUSIBLE_RANGE, SENSOR_TYPES, TEMPERATURE
-from roomtide.functions.keys import is_key_of_type, is_well_formed, leading_number
+from roomtide.functions.keys import ends_in_type, is_well_formed, leading_number
 from roomtide.functions.numbers import is_finite
 
 
@@ -39,10 +40,10 @@ def usable(readings: DataFrame, sensor_types: Iterable[int] = SENSOR_TYPES) -> D
     return with_sensor_id(measured(of_types(readings, sensor_types)))
 
 
-def keyed_as(readings: DataFrame, sensor_type: int) -> DataFrame:
-    """The measured readings whose key names this type, with their ``sensor_id``."""
-    matching = measured(readings).where(is_key_of_type("sensor_key", sensor_type))
-    return matching.withColumn("sensor_id", leading_number("sensor_key"))
+def keyed_as(readings: DataFrame, *sensor_types: int) -> DataFrame:
+    """The measured readings whose key names one of these types, with their ``sensor_id``."""
+    matches = reduce(or_, (ends_in_type("sensor_key", kind) for kind in sensor_types))
+    return with_sensor_id(measured(readings).where(matches))
 
 
 def temperatures(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A window partitioned by sensor would send the busiest sensor's whole history to
 rows are sorted by range across the cluster and cut into blocks of bounded size. Windows run inside
 a block, and what a block needs from earlier ones is carried in from one summary row per block.
 
-Call ``in_sequence`` first. The other functions take its result, or any subset of those rows.
+To look back or find runs, call ``in_sequence`` first and pass its result, or any part of it.
+The keys of a series must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import ColumnOrName, as_column
+from roomtide.functions.numbers import clamp
 from roomtide.sources.scratch import materialize
 
 # A block holds at most 2 ** BLOCK_BITS rows.
@@ -25,19 +27,31 @@ _BLOCK = "_block"
 
 def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across the cluster. Ties are broken by input partition, so that copies spread too."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.orderBy(*order, "_origin").drop("_origin")
 
 
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort the rows by series and order, and mark each with its place in that sort.
+def _marked(ordered: DataFrame) -> DataFrame:
+    """The sorted rows, each with a number that rises along the sort, by 1 within a block.
 
-    The result is materialized because range borders are sampled: another evaluation would mark
-    the rows differently. Keys must not be null.
+    They are materialized because range borders are sampled: another evaluation would differ.
     """
-    ordered = sort_evenly(rows, [*keys, *order])
     return materialize(ordered.withColumn(SEQUENCE, F.monotonically_increasing_id()))
 
 
+def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Mark the rows so that those of each series follow each other in ascending ``order``.
+
+    Spark sorts fastest when the first column decides most comparisons. So series in time are led
+    by one number that holds a hash of their keys and, below that, the second.
+    """
+    if not keys or dict(rows.dtypes)[order[0]] != "timestamp":
+        return _marked(sort_evenly(rows, [*keys, *order]))
+    second = clamp(F.unix_seconds(order[0]), 0, 2**32 - 1)
+    led = rows.withColumn("_lead", F.shiftleft(F.hash(*keys).cast("long"), 32) + second)
+    return _marked(sort_evenly(led, ["_lead", *keys, *order]).drop("_lead"))
+
+
 def _in_blocks(sequenced: DataFrame) -> DataFrame:
     return sequenced.withColumn(_BLOCK, F.shiftright(SEQUENCE, BLOCK_BITS))
 
@@ -46,9 +60,11 @@ def _rows_before(partition: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def numbered(sequenced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number each series from 0 without gaps. This needs all rows that ``in_sequence`` gave."""
-    blocks = _in_blocks(sequenced)
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number the rows of each series from 0, in ``order`` and without gaps."""
+    blocks = _in_blocks(_marked(sort_evenly(rows, [*keys, *order])))
     sizes = blocks.groupBy(*keys, _BLOCK).agg(
         F.count("*").alias("_size"), F.min(SEQUENCE).alias("_first")
     )
@@ -57,7 +73,7 @@ def numbered(sequenced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return (
         blocks.join(offsets, [*keys, _BLOCK])
         .withColumn(name, F.col(SEQUENCE) + F.col("_offset"))
-        .drop(_BLOCK, "_offset")
+        .drop(SEQUENCE, _BLOCK, "_offset")
     )
 
 
@@ -116,6 +132,11 @@ def looking_back(sequenced: DataFrame, keys: Sequence[str], **folds: Fold) -> Da
     return joined.withColumns(results).drop(_BLOCK, *carried)
 
 
+def looking_ahead(sequenced: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
+    """Like ``looking_back`` from the other end, so that ``latest`` gives the next value."""
+    return looking_back(sequenced.withColumn(SEQUENCE, -F.col(SEQUENCE)), keys, **folds)
+
+
 def runs(
     sequenced: DataFrame,
     keys: Sequence[str],

@@ -78,7 +78,8 @@ def _value_counts(entries: DataFrame, window: SlidingWindow) -> DataFrame:
     """Each value's count ``n`` in the windows from ``slide`` up to ``until``, and what changed."""
 
     def change(slide: Column, sign: int, is_arrival: bool) -> Column:
-        return F.struct(slide.alias("at"), F.lit(sign).alias("sign"), F.lit(is_arrival).alias("new"))
+        how = [F.lit(sign).alias("sign"), F.lit(is_arrival).alias("new")]
+        return F.struct(slide.alias("at"), *how)
 
     slide = F.col("slide")
     enters = change(slide, 1, True)

@@ -14,7 +14,9 @@ from roomtide.operators.sequences import numbered
 _FADED = 1e-200
 
 
-def smoothed(sequenced: DataFrame, keys: Sequence[str], value: str, weight: float) -> DataFrame:
+def smoothed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, weight: float
+) -> DataFrame:
     """Add each row's ``level_before`` and ``level_after``, and whether it ``is_last``.
 
     The first value of a series is its level, with none before it. Each later value moves the level
@@ -28,7 +30,7 @@ def smoothed(sequenced: DataFrame, keys: Sequence[str], value: str, weight: floa
     position = F.col("_position")
     step = position % length
     added = F.when(position == 0, F.col(value)).otherwise(F.col(value) * weight)
-    chunked = numbered(sequenced, keys, "_position").withColumns(
+    chunked = numbered(rows, keys, order, "_position").withColumns(
         {
             "_chunk": floor_div(position, length),
             "_at_chunk_end": added * F.pow(decay, length - 1 - step),
@@ -51,7 +53,7 @@ def smoothed(sequenced: DataFrame, keys: Sequence[str], value: str, weight: floa
         chunked.withColumn("_so_far", F.zeroifnull(so_far))
         .join(openings, [*keys, "_chunk"])
         .select(
-            *sequenced.columns,
+            *rows.columns,
             F.when(position > 0, level).alias("level_before"),
             (level * decay + added).alias("level_after"),
             (position == F.col("_last")).alias("is_last"),

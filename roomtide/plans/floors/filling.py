@@ -40,12 +40,14 @@ def _spread_in_task(links: pd.DataFrame) -> pd.DataFrame:
     temperature[source] = links["measured"]
     hops = np.where(np.isnan(temperature), -1, 0)
 
-    while (outward := (hops[source] == hops.max()) & (hops[source] >= 0) & (hops[target] < 0)).any():
+    wave = 0
+    while (outward := (hops[source] == wave) & (hops[target] < 0)).any():
+        wave += 1
         weight = links["weight"].to_numpy()[outward]
         reached, slot = np.unique(target[outward], return_inverse=True)
         weighted = np.bincount(slot, weight * temperature[source[outward]])
         temperature[reached] = weighted / np.bincount(slot, weight)
-        hops[reached] = hops.max() + 1
+        hops[reached] = wave
     return pd.DataFrame({"site": sites, "hops": hops, "temperature": temperature})[hops > 0]
 
 

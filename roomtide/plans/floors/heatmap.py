@@ -19,7 +19,8 @@ def spread_over_grid(means: DataFrame, spacing: int, radius: float) -> DataFrame
 
     def marks_around(axis: str) -> Column:
         first, last = (F.col(axis) - radius) / spacing, (F.col(axis) + radius) / spacing
-        return F.explode(F.sequence(F.floor(first) * spacing, F.ceil(last) * spacing, F.lit(spacing)))
+        marks = F.sequence(F.floor(first) * spacing, F.ceil(last) * spacing, F.lit(spacing))
+        return F.explode(marks)
 
     dx, dy = F.col("grid_x") - F.col("x"), F.col("grid_y") - F.col("y")
     weight = 1 / (1 + dx * dx + dy * dy)

@@ -1,4 +1,6 @@
-WITH hours AS (SELECT sensor_id, hour_start, avg(measurement) AS mean FROM temperatures GROUP BY ALL)
+WITH hours AS (
+    SELECT sensor_id, hour_start, avg(measurement) AS mean FROM temperatures GROUP BY ALL
+)
 SELECT sensor_a, sensor_b, space_id, distance, count(*) AS shared_hours,
     CASE WHEN least(max(a.mean) - min(a.mean), max(b.mean) - min(b.mean)) >= 1e-9
         THEN corr(a.mean, b.mean) END AS correlation

@@ -68,4 +68,5 @@ def thermal_zones(
     without links or without a position is a zone of its own.
     """
     tables = Tables(spark, data_dir)
-    return assign_zones(recent_means(tables.readings, tables.sensors, days * DAY), radius, tolerance)
+    means = recent_means(tables.readings, tables.sensors, days * DAY)
+    return assign_zones(means, radius, tolerance)

@@ -29,7 +29,8 @@ def ingest_log(lines: DataFrame, out_dir: str) -> DataFrame:
 
     job = StreamJob(spark, out_dir, every=None)
     start_landing(job, messages)
-    job.append("unsubscribed_messages", messages.where(~F.col("topic").isin(topics_of(SENSOR_TYPES))))
+    is_subscribed = F.col("topic").isin(topics_of(SENSOR_TYPES))
+    job.append("unsubscribed_messages", messages.where(~is_subscribed))
     job.wait()
     start_readings(job, watch_landing(spark, landing_folder(job)), strict=True, rounded=True)
     job.wait()
@@ -39,7 +40,7 @@ def ingest_log(lines: DataFrame, out_dir: str) -> DataFrame:
 def raw_log_to_statistics(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole chain from raw log through topics and landed files to municipality statistics."""
+    """Run the whole chain from raw log over topics and landed files to municipality statistics."""
     tables = Tables(spark, data_dir)
     readings = ingest_log(tables.raw_log, output_folder(spark, out_dir, other_than=data_dir))
     report = place_statistics(readings, tables.sensors, tables.spaces, levels=[MUNICIPALITY])

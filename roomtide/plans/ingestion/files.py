@@ -32,6 +32,8 @@ def send_log_files(spark: SparkSession, log: str, servers: str) -> DataFrame:
     return refused(routed, "line")
 
 
-def load_location_files(spark: SparkSession, folder: str, out_dir: str, *, seed: int = 0) -> DataFrame:
+def load_location_files(
+    spark: SparkSession, folder: str, out_dir: str, *, seed: int = 0
+) -> DataFrame:
     """Build the sensor and space tables from a folder with one location file per space."""
     return rebuild_registry(read_location_files(spark, folder), out_dir, seed)

@@ -19,8 +19,8 @@ from roomtide.sources.tables import Tables, store
 from roomtide.sources.text_files import read_log, write_log
 
 
-def judge_log(lines: DataFrame) -> DataFrame:
-    """Add each line's trimmed ``record``, its ``ts`` and key, and the ``reason`` to drop it, if any.
+def check_log(lines: DataFrame) -> DataFrame:
+    """Add each line's trimmed ``record``, its ``ts`` and key, and any ``reason`` to drop it.
 
     Only what ordering needs is checked, plus the empty measurement that marks a failed read. Odd
     keys and numbers pass, because later stages have their own rules for them.
@@ -35,9 +35,9 @@ def judge_log(lines: DataFrame) -> DataFrame:
     return timed.withColumns({"sensor_key": token(2), "reason": reason})
 
 
-def chronological(judged: DataFrame) -> DataFrame:
+def chronological(checked: DataFrame) -> DataFrame:
     """The sound lines, trimmed and in time order across partitions."""
-    return sort_evenly(accepted(judged).select("ts", F.col("record").alias("line")), ["ts"])
+    return sort_evenly(accepted(checked).select("ts", F.col("record").alias("line")), ["ts"])
 
 
 def write_prepared_log(lines: DataFrame, out_dir: str) -> str:
@@ -45,10 +45,10 @@ def write_prepared_log(lines: DataFrame, out_dir: str) -> str:
 
     Returns the path of the text files.
     """
-    judged = judge_log(lines)
-    store(refused(judged, *lines.columns), out_dir, "log_quarantine")
+    checked = check_log(lines)
+    store(refused(checked, *lines.columns), out_dir, "log_quarantine")
     path = prepared_log_path(out_dir)
-    write_log(chronological(judged), path)
+    write_log(chronological(checked), path)
     return path
 
 
@@ -70,5 +70,5 @@ def prepare_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     Returns the lines as read back from those files, each with its time and its rank in time.
     """
     path = write_prepared_log(Tables(spark, data_dir).raw_log, output_folder(spark, out_dir))
-    written = judge_log(read_log(spark, path))
+    written = check_log(read_log(spark, path))
     return with_time_rank(written).select("time_rank", "ts", "line")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.keys import key_type
 from roomtide.operators.parsing import accepted, refused
-from roomtide.operators.sequences import in_sequence, numbered
-from roomtide.plans.ingestion.log import judge_log
+from roomtide.operators.sequences import numbered
+from roomtide.plans.ingestion.log import check_log
 from roomtide.sources import schemas
 from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
@@ -14,8 +14,8 @@ from roomtide.sources.tables import Tables, append_batch, conform, read_batches,
 
 
 def route_by_type(lines: DataFrame) -> DataFrame:
-    """Judge log lines and add the ``topic``, which is the last digit of a well-formed key."""
-    routed = judge_log(lines).withColumn("topic", key_type("sensor_key").cast("string"))
+    """Check log lines and add the ``topic``, which is the last digit of a well-formed key."""
+    routed = check_log(lines).withColumn("topic", key_type("sensor_key").cast("string"))
     unroutable = F.when(F.col("topic").isNull(), "malformed_key")
     return routed.withColumn("reason", F.coalesce("reason", unroutable))
 
@@ -51,15 +51,12 @@ class StoredTopics:
         stored = self.read()
         published = len(self._table.names())
         new = messages.exceptAll(stored.select(*messages.columns)) if published else messages
-        ordered = in_sequence(new, ["topic"], ["sent_at", "payload"])
-        if ordered.isEmpty():
+        ordered = numbered(new, ["topic"], ["sent_at", "payload"], "position")
+        if published and ordered.isEmpty():
             return
         lengths = stored.groupBy("topic").agg(F.count("*").alias("topic_length"))
-        appended = (
-            numbered(ordered, ["topic"], "position")
-            .join(lengths, "topic", "left")
-            .withColumn("msg_offset", F.zeroifnull("topic_length") + F.col("position"))
-        )
+        offset = F.zeroifnull("topic_length") + F.col("position")
+        appended = ordered.join(lengths, "topic", "left").withColumn("msg_offset", offset)
         append_batch(conform(appended, schemas.TOPIC_MESSAGES), self._table.path, published)
 
 

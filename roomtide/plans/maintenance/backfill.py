@@ -16,6 +16,7 @@ from roomtide.operators.parsing import (
     record_faults,
     refused,
 )
+from roomtide.operators.readings import merge_feeds
 from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables, store
 from roomtide.sources.versioned import VersionedTable
@@ -25,7 +26,7 @@ MERGED_READINGS = (
     "measurement DOUBLE, voltage DOUBLE, outcome STRING"
 )
 
-_IDENTITY = ["sensor_key", "ts"]
+_IDENTITY = ["ts", "sensor_key"]
 
 
 def open_copy(readings: DataFrame, path: str) -> VersionedTable:
@@ -38,7 +39,7 @@ def open_copy(readings: DataFrame, path: str) -> VersionedTable:
     return table
 
 
-def judge_log_records(log: DataFrame) -> DataFrame:
+def check_log_records(log: DataFrame) -> DataFrame:
     """Parse log lines and add the ``reason`` why one is no complete reading, if there is one."""
     reason = first_that_applies(
         token_count=F.col("token_count") != RECORD_TOKENS,
@@ -82,7 +83,7 @@ def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .drop("repair")
     )
     inserted = changes.where(F.col("outcome") == "inserted")
-    return stored.where(~has_gap).unionByName(mended).unionByName(inserted, allowMissingColumns=True)
+    return merge_feeds(stored.where(~has_gap), mended, inserted)
 
 
 def merge_records(table: VersionedTable, records: DataFrame) -> None:
@@ -105,8 +106,8 @@ def backfill_log_merge(
     was kept, repaired or inserted. Invalid lines go to the table ``log_quarantine``.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    judged = judge_log_records(tables.raw_log)
-    store(refused(judged, "line_no", "line"), out_dir, "log_quarantine")
+    checked = check_log_records(tables.raw_log)
+    store(refused(checked, "line_no", "line"), out_dir, "log_quarantine")
     table = open_copy(tables.readings, f"{out_dir}/merged_readings")
-    merge_records(table, accepted(judged))
+    merge_records(table, accepted(checked))
     return table.read()

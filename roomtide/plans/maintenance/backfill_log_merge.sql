@@ -4,7 +4,8 @@ WITH archived AS (
     QUALIFY line_no = max(line_no) OVER (PARTITION BY sensor_key, ts)
 ),
 matched AS (
-    SELECT reading_id, coalesce(stored.sensor_type, archived.key_type) AS sensor_type, ts, sensor_key,
+    SELECT reading_id, ts, sensor_key,
+        coalesce(stored.sensor_type, archived.key_type) AS sensor_type,
         CASE WHEN reading_id IS NULL THEN 'inserted'
             WHEN line_no IS NOT NULL AND NOT is_measured THEN 'repaired'
             ELSE 'kept' END AS outcome,

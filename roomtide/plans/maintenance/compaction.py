@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import month_number, utc_date
 from roomtide.functions.numbers import finite_or_null, is_finite
 from roomtide.operators.readings import measured
+from roomtide.session import settings
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, store
 
+# Lets a task write rows in time order into several folders without sorting them again.
+_WRITE_FOLDERS_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
 
 def without_copies(readings: DataFrame) -> DataFrame:
     """Per key and time, the measured reading that arrived last, with the ``copy_count``.
@@ -18,7 +22,7 @@ def without_copies(readings: DataFrame) -> DataFrame:
     reading = F.struct("arrived_at", "reading_id", "sensor_type", "measurement", "voltage")
     return (
         measured(readings)
-        .groupBy("sensor_key", "ts")
+        .groupBy("ts", "sensor_key")
         .agg(F.max(reading).alias("kept"), F.count("*").alias("copy_count"))
         .select("sensor_key", "ts", "kept.*", "copy_count")
         .withColumn("voltage", finite_or_null("voltage"))
@@ -33,11 +37,13 @@ def write_compacted(readings: DataFrame, out_dir: str) -> DataFrame:
     """
     store(readings.where(~is_finite("measurement")), out_dir, "unmeasured_readings")
     by_month = without_copies(readings).withColumn("month", month_number(utc_date("ts")))
-    laid_out = by_month.orderBy("sensor_type", "month", "ts", "sensor_key")
-    return store(laid_out, out_dir, "readings", "sensor_type", "month")
+    with settings(readings.sparkSession, _WRITE_FOLDERS_SIDE_BY_SIDE):
+        return store(by_month.orderBy("ts"), out_dir, "readings", "sensor_type", "month")
 
 
-def compact_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def compact_readings(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the readings without repeats or unusable values, laid out by type and time.
 
     Readings of the same key and time are copies. A later arrival is taken as a correction.

@@ -53,7 +53,8 @@ class RetainedReadings:
             return
         part = f"from-version-{self.live.version}"
         write_table(_hourly(expired), f"{self._archive_folder}/{part}")
-        self.live.commit(old.where(F.col("ts") > cut), old_months, archive_parts=[*self._parts, part])
+        remaining = old.where(F.col("ts") > cut)
+        self.live.commit(remaining, replacing=old_months, archive_parts=[*self._parts, part])
 
     def archive(self) -> DataFrame:
         """One row per key, type and hour. An hour that expired in two goes is put together."""

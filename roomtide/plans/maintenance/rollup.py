@@ -41,7 +41,7 @@ class DailyRollup:
         return readings.where(F.col("arrived_at") > F.timestamp_micros(F.lit(self.applied_until)))
 
     def apply_load(self, readings: DataFrame, sensors: DataFrame, until: int) -> None:
-        """Add the load that ends at ``until``, rewriting only the months that it has readings of."""
+        """Add the load that ends at ``until``, rewriting only the months that it touches."""
         if self.applied_until is not None and until <= self.applied_until:
             return
         load = self.pending(readings).where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.domain import HUMIDITY, PLAUSIBLE_RANGE, TEMPERATURE
+from roomtide.functions.keys import ends_in_type
 from roomtide.functions.numbers import clamp
 from roomtide.operators.joins import lookup
 from roomtide.operators.periods import in_last_day, newest_time
 from roomtide.operators.places import with_space
-from roomtide.operators.readings import is_plausible, with_sensor_id
+from roomtide.operators.readings import is_plausible, keyed_as
 from roomtide.operators.summaries import hour_start
 from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables, store
@@ -27,12 +28,12 @@ def climate_hours(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each listed sensor's mean plausible ``temperature`` and ``humidity`` per clock hour."""
 
     def plausible_value(sensor_type: int) -> Column:
-        is_of_type = F.col("sensor_key").endswith(f"-{sensor_type}")
+        is_of_type = ends_in_type("sensor_key", sensor_type)
         return F.when(is_of_type & is_plausible(sensor_type), F.col("measurement"))
 
     temperature, humidity = plausible_value(TEMPERATURE), plausible_value(HUMIDITY)
     hours = (
-        with_sensor_id(readings.where(F.coalesce(temperature, humidity).isNotNull()))
+        keyed_as(readings, TEMPERATURE, HUMIDITY)
         .groupBy("sensor_id", hour_start())
         .agg(F.avg(temperature).alias("temperature"), F.avg(humidity).alias("humidity"))
     )

@@ -5,7 +5,7 @@ number of days later. Days that lie in the future or after a sensor's last repor
 examples, so the newest history is used without counting the unknown as survival.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.domain import EMPTY_BATTERY_VOLTS
@@ -13,7 +13,7 @@ from roomtide.functions.clock import DAY, tick
 from roomtide.functions.numbers import clamp, finite_or_null, is_finite
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import with_sensor_id
-from roomtide.operators.sequences import in_sequence, numbered
+from roomtide.operators.sequences import numbered
 from roomtide.plans.models.logistic import LogisticModel, classification_quality
 from roomtide.plans.quality.faults import is_implausible
 from roomtide.sources.scratch import materialize, output_folder
@@ -107,7 +107,7 @@ def predict_sensor_failure(
 
     risks = weekly_risks(days, model)
     most_urgent_first = [F.desc("failure_risk"), F.asc_nulls_last("voltage"), "sensor_id"]
-    ranked = numbered(in_sequence(risks, [], most_urgent_first), [], "position")
+    ranked = numbered(risks, [], most_urgent_first, "position")
     return with_space(ranked, tables.sensors, "left").select(
         (F.col("position") + 1).alias("risk_rank"), "space_id", *risks.columns
     )

@@ -45,7 +45,8 @@ def fit_daily_cycles(hours: DataFrame) -> DataFrame:
     city = observed.groupBy("hour_of_day").agg(
         (F.sum("swing_sum") / F.sum("hours")).alias("city_swing")
     )
-    swing = (F.col("swing_sum") + F.col("city_swing") * CITY_WEIGHT) / (F.col("hours") + CITY_WEIGHT)
+    blended_sum = F.col("swing_sum") + F.col("city_swing") * CITY_WEIGHT
+    swing = blended_sum / (F.col("hours") + CITY_WEIGHT)
     without_swing = F.col("recent_sum") - F.col("recency") * F.col("swing")
     return (
         observed.groupBy("space_id", "baseline")
@@ -93,6 +94,7 @@ def forecast_space_temperature(
     is_test = in_last_day(newest_time(tables.readings))
 
     model = store(fit_daily_cycles(hours.where(~is_test)), out_dir, "forecast_model")
-    forecasts = forecast_hours(hours.where(is_test).withColumnRenamed("mean_value", "actual"), model)
+    actuals = hours.where(is_test).withColumnRenamed("mean_value", "actual")
+    forecasts = forecast_hours(actuals, model)
     store(forecast_errors(forecasts), out_dir, "forecast_errors")
     return forecasts

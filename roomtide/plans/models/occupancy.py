@@ -59,7 +59,9 @@ def lit_hours(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def predict_occupancy(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def predict_occupancy(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Learn occupancy from light, temperature, humidity and time, and test it on the last 24 hours.
 
     The model replaces the table ``occupancy_model``, and its score ``occupancy_quality``.

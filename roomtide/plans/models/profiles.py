@@ -59,7 +59,7 @@ def _mean_profile() -> Column:
 
 
 def _seeded(profiles: DataFrame, centres: Centres, clusters: int, seed: int) -> Centres:
-    """Add centres until there are enough, drawing profiles by their squared distance to the rest."""
+    """Add centres until there are enough, drawing profiles by their squared distance to them."""
     while len(centres) < clusters:
         weight = F.coalesce(F.col("distance") ** 2, F.lit(1.0))
         waiting_time = -F.log(unit_hash(seed + len(centres), "sensor_id")) / weight

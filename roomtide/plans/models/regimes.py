@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_date
 from roomtide.functions.numbers import TOLERANCE
+from roomtide.operators.groups import apply_to_groups
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import plausible_temperatures
 from roomtide.session import runs_in_tasks
@@ -45,7 +46,7 @@ def cheapest_segments(values: np.ndarray, penalty: float) -> list[tuple[int, int
 
 
 @runs_in_tasks
-def _segment_space(days: pd.DataFrame, penalty: float) -> pd.DataFrame:
+def _segments(days: pd.DataFrame, penalty: float) -> pd.DataFrame:
     days = days.sort_values("reading_date")
     space, dates = days["space_id"].iloc[0], days["reading_date"].to_list()
     means = days["mean_value"].to_numpy()
@@ -57,13 +58,12 @@ def _segment_space(days: pd.DataFrame, penalty: float) -> pd.DataFrame:
 
 def steady_stretches(readings: DataFrame, sensors: DataFrame, penalty: float) -> DataFrame:
     """Segment each space's daily means. A task sees one row per day, however many readings."""
-    return (
+    means = (
         with_space(plausible_temperatures(readings), sensors)
         .groupBy("space_id", utc_date("ts").alias("reading_date"))
         .agg(F.avg("measurement").alias("mean_value"))
-        .groupBy("space_id")
-        .applyInPandas(lambda days: _segment_space(days, penalty), _SEGMENTS)
     )
+    return apply_to_groups(means, ["space_id"], lambda days: _segments(days, penalty), _SEGMENTS)
 
 
 def detect_regime_changes(spark: SparkSession, data_dir: str, *, penalty: float = 2.0) -> DataFrame:

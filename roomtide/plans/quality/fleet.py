@@ -7,7 +7,9 @@ from roomtide.domain import SENSOR_TYPES
 from roomtide.functions.clock import DAY, shift
 from roomtide.functions.keys import key_sensor, key_type
 from roomtide.functions.labels import all_that_apply
+from roomtide.operators.periods import newest_time
 from roomtide.operators.places import with_space
+from roomtide.operators.readings import with_sensor_id
 from roomtide.sources.tables import Tables
 
 # A sensor that has not been heard for this long counts as silent.
@@ -15,7 +17,7 @@ SILENT_AFTER = DAY
 
 
 def key_problems(readings: DataFrame, sensors: DataFrame, spaces: DataFrame) -> DataFrame:
-    """One row per key, type and problem. Problems are judged once per key, not once per reading."""
+    """One row per key, type and problem. Each key is checked once, however many readings it has."""
     by_key = readings.groupBy("sensor_key", "sensor_type").agg(
         F.count("*").alias("reading_count"),
         F.min("ts").alias("first_ts"),
@@ -50,11 +52,8 @@ def sensor_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage(readings: DataFrame, sensors: DataFrame, spaces: DataFrame) -> DataFrame:
     """Count spaces and sensors by their state, per municipality and privacy text."""
-    by_key = readings.groupBy("sensor_key").agg(F.max("ts").alias("last_ts"))
-    by_sensor = by_key.groupBy(key_sensor("sensor_key").alias("sensor_id")).agg(
-        F.max("last_ts").alias("last_ts")
-    )
-    silent_until = by_key.agg(shift(F.max("last_ts"), -SILENT_AFTER)).scalar()
+    by_sensor = with_sensor_id(readings).groupBy("sensor_id").agg(F.max("ts").alias("last_ts"))
+    silent_until = shift(newest_time(readings), -SILENT_AFTER)
     states = {
         "sensor_count": F.lit(True),
         "reporting_count": F.col("is_reporting"),

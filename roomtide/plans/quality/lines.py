@@ -16,8 +16,8 @@ def refusals(lines: DataFrame) -> DataFrame:
         *(F.lit("strict"), landed_fault(strict=True)),
         *(F.lit("lenient"), landed_fault(strict=False)),
     )
-    judged = parse_landed(lines).select("*", verdicts.alias("parse_mode", "reason"))
-    return refused(judged, "parse_mode", "file_name", "line_no", "line")
+    checked = parse_landed(lines).select("*", verdicts.alias("parse_mode", "reason"))
+    return refused(checked, "parse_mode", "file_name", "line_no", "line")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -34,14 +34,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     Rows that share a line number are taken oldest first, so they never put each other out of order.
     """
-    judged = parse_landed(lines).select(
+    checked = parse_landed(lines).select(
         "file_name",
         "line_no",
         F.when(landed_fault(strict=False).isNull(), F.col("ts")).alias("ts"),
         landed_fault(strict=True).isNull().alias("is_strict"),
     )
     followed = looking_back(
-        in_sequence(judged, ["file_name"], ["line_no", "ts"]),
+        in_sequence(checked, ["file_name"], ["line_no", "ts"]),
         ["file_name"],
         line_before=greatest("line_no"),
         newest_before=greatest("ts"),

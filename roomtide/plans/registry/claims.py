@@ -15,7 +15,8 @@ LOCATION_TOKENS = 3
 
 def parse_locations(lines: DataFrame) -> DataFrame:
     """Add the claimed ``sensor_id``, null if the line claims none, and ``x`` and ``y`` if valid."""
-    claimed = F.when(F.col("token_count") == LOCATION_TOKENS, parse_integer(token(0), max_digits=18))
+    is_complete = F.col("token_count") == LOCATION_TOKENS
+    claimed = F.when(is_complete, parse_integer(token(0), max_digits=18))
     return computed_once(
         with_tokens(lines, trimmed("line")),
         sensor_id=claimed,
@@ -28,8 +29,8 @@ def _is_out_of_range() -> Column:
     return ~F.col("sensor_id").between(FIRST_SENSOR_ID, LAST_SENSOR_ID)
 
 
-def judge_locations(lines: DataFrame, **earlier_faults: Column) -> DataFrame:
-    """Parse location lines and add the ``reason`` why a line is no usable claim, if there is one."""
+def check_locations(lines: DataFrame, **earlier_faults: Column) -> DataFrame:
+    """Parse location lines and add the ``reason``, if any, why a line is no usable claim."""
     reason = first_that_applies(
         **earlier_faults,
         malformed_line=F.col("sensor_id").isNull(),
@@ -38,19 +39,19 @@ def judge_locations(lines: DataFrame, **earlier_faults: Column) -> DataFrame:
     return parse_locations(lines).withColumn("reason", reason)
 
 
-def winning_claims(judged: DataFrame) -> DataFrame:
+def winning_claims(checked: DataFrame) -> DataFrame:
     """Each sensor's first usable claim by file name, then line number."""
     return (
-        accepted(judged)
+        accepted(checked)
         .groupBy("sensor_id")
         .agg(F.min(F.struct("file_name", "line_no", "x", "y")).alias("claim"))
         .select("sensor_id", "claim.*")
     )
 
 
-def unused_lines(judged: DataFrame, winners: DataFrame) -> DataFrame:
+def unused_lines(checked: DataFrame, winners: DataFrame) -> DataFrame:
     """All lines but the winning claims, each with its reason."""
-    losers = judged.join(winners, ["file_name", "line_no"], "left_anti")
+    losers = checked.join(winners, ["file_name", "line_no"], "left_anti")
     return refused(losers.fillna({"reason": "repeated_id"}), "file_name", "line_no", "line")
 
 
@@ -77,7 +78,8 @@ def invalid_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unclaimed_ids(lines: DataFrame, readings: DataFrame) -> DataFrame:
-    """The ids of the range that no line claims, with the number and newest time of their readings."""
+    """The ids that no line claims, with the number and the newest time of their readings."""
+    claimed = parse_locations(lines).select("sensor_id").distinct()
     all_ids = lines.sparkSession.range(FIRST_SENSOR_ID, LAST_SENSOR_ID + 1).toDF("sensor_id")
     activity = (
         with_sensor_id(readings)
@@ -85,7 +87,7 @@ def unclaimed_ids(lines: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reading_count"), F.max("ts").alias("last_ts"))
     )
     return (
-        all_ids.join(parse_locations(lines).select("sensor_id").distinct(), "sensor_id", "left_anti")
+        all_ids.join(claimed, "sensor_id", "left_anti")
         .join(activity, "sensor_id", "left")
         .fillna({"reading_count": 0})
     )

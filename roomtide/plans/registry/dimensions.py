@@ -9,8 +9,8 @@ from roomtide.domain import POSTCODES, PRIVACY_CLASSES
 from roomtide.functions.numbers import finite_or_null
 from roomtide.operators.joins import lookup
 from roomtide.operators.places import with_listing
-from roomtide.operators.sequences import in_sequence, numbered
-from roomtide.plans.registry.claims import judge_locations, unused_lines, winning_claims
+from roomtide.operators.sequences import numbered
+from roomtide.plans.registry.claims import check_locations, unused_lines, winning_claims
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, store
 from roomtide.sources.text_files import read_listing, write_listing
@@ -30,8 +30,7 @@ def _draw(attribute: str, choices: Sequence[int] | Sequence[str], seed: int) ->
 
 def spaces_of(lines: DataFrame, seed: int) -> DataFrame:
     """One space per location file, numbered from 1 in name order, with drawn attributes."""
-    files = in_sequence(lines.select("file_name").distinct(), [], ["file_name"])
-    return numbered(files, [], "position").select(
+    return numbered(lines.select("file_name").distinct(), [], ["file_name"], "position").select(
         (F.col("position") + 1).alias("space_id"),
         "file_name",
         _draw("municipality", POSTCODES, seed),
@@ -48,14 +47,16 @@ def sensor_locations(sensors: DataFrame, spaces: DataFrame) -> DataFrame:
 def rebuild_registry(lines: DataFrame, out_dir: str, seed: int) -> DataFrame:
     """Replace ``sensors``, ``spaces``, ``location_quarantine`` and the listing in a folder."""
     spaces = store(spaces_of(lines, seed), out_dir, "spaces")
-    judged = judge_locations(lines)
-    placed = lookup(winning_claims(judged), spaces.select("file_name", "space_id"), ["file_name"])
+    checked = check_locations(lines)
+    placed = lookup(winning_claims(checked), spaces.select("file_name", "space_id"), ["file_name"])
     sensors = store(placed, out_dir, "sensors")
-    store(unused_lines(judged, sensors), out_dir, "location_quarantine")
+    store(unused_lines(checked, sensors), out_dir, "location_quarantine")
 
     locations = sensor_locations(sensors, spaces)
     write_listing(locations, f"{out_dir}/{LISTING}")
-    return locations.select("sensor_id", "space_id", "file_name", "x", "y", "municipality", "privacy")
+    return locations.select(
+        "sensor_id", "space_id", "file_name", "x", "y", "municipality", "privacy"
+    )
 
 
 def build_dimensions(
@@ -73,7 +74,10 @@ def build_dimensions(
 def export_sensor_locations(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the registry as lines of ``space sensor x y municipality privacy``, and read it back."""
+    """Export the registry as lines of ``space sensor x y municipality privacy``.
+
+    Returns the rows as read back from the written text.
+    """
     tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/{LISTING}"
     write_listing(sensor_locations(tables.sensors, tables.spaces), path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.numbers import finite_or_null
-from roomtide.plans.registry.claims import judge_locations, unused_lines, winning_claims
+from roomtide.plans.registry.claims import check_locations, unused_lines, winning_claims
 from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, conform, store
@@ -54,14 +54,14 @@ def update_registry(lines: DataFrame, sensors: DataFrame, out_dir: str) -> DataF
     The outcomes are stored first and the rest is derived from them, so ``out_dir`` may be the
     folder that the registry was read from.
     """
-    judged = judge_locations(lines, unknown_file_name=_surveyed_space().isNull())
+    checked = check_locations(lines, unknown_file_name=_surveyed_space().isNull())
     surveyed = lines.select(_surveyed_space().alias("space_id")).distinct()
-    compared = compare_with_registry(winning_claims(judged), sensors, surveyed)
+    compared = compare_with_registry(winning_claims(checked), sensors, surveyed)
 
     outcome = F.col("outcome")
     outcomes = store(compared, out_dir, "sensor_outcomes")
     store(outcomes.where(~outcome.isin("unchanged", "unsurveyed")), out_dir, "sensor_changes")
-    store(unused_lines(judged, outcomes), out_dir, "location_quarantine")
+    store(unused_lines(checked, outcomes), out_dir, "location_quarantine")
     store(conform(outcomes.where(outcome != "removed"), schemas.SENSORS), out_dir, "sensors")
     return outcomes.drop("file_name", "line_no")
 

@@ -10,7 +10,7 @@ _ORDER = ["ts", "sensor_key", "reading_id"]
 
 
 def earliest(readings: DataFrame, count: int = 1) -> DataFrame:
-    """The first readings, oldest first. Each task keeps its own first ones, so nothing is sorted."""
+    """The first readings, oldest first. Each task keeps its own first few, with no full sort."""
     return readings.orderBy(*_ORDER).limit(count)
 
 

@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.domain import HUMIDITY, LIGHT, MOVEMENT
+from roomtide.domain import HUMIDITY, LIGHT, MOVEMENT, TEMPERATURE
 from roomtide.functions.clock import MINUTE, shift, utc_date
+from roomtide.functions.keys import ends_in_type
 from roomtide.operators.places import with_space
-from roomtide.operators.readings import keyed_as, temperatures, usable
+from roomtide.operators.readings import keyed_as, usable
 from roomtide.operators.sequences import greatest, in_sequence, latest, looking_back
 from roomtide.sources.tables import Tables
 
@@ -26,9 +27,11 @@ def with_latest_humidity(readings: DataFrame, max_age: timedelta) -> DataFrame:
     A humidity of the same instant counts, and of several the one with the highest reading id.
     """
     is_temperature = F.col("is_temperature")
-    columns = ["reading_id", "sensor_id", "ts", "measurement"]
-    series = temperatures(readings).select(*columns, F.lit(True).alias("is_temperature"))
-    series = series.union(keyed_as(readings, HUMIDITY).select(*columns, F.lit(False)))
+    series = (
+        keyed_as(readings, TEMPERATURE, HUMIDITY)
+        .withColumn("is_temperature", ends_in_type("sensor_key", TEMPERATURE))
+        .select("reading_id", "sensor_id", "ts", "measurement", "is_temperature")
+    )
     followed = looking_back(
         in_sequence(series, ["sensor_id"], ["ts", "is_temperature", "reading_id"]),
         ["sensor_id"],
@@ -91,8 +94,8 @@ def lights_on_while_vacant(
 ) -> DataFrame:
     """Count, per space and day, how often it was brightly lit while its sensors saw nobody.
 
-    A lit reading is only judged if a movement sensor of the space reported in the half hour up to
-    it. Without that, silence would pass for vacancy.
+    A lit reading is watched if a movement sensor of the space reported in the half hour up to it.
+    Only those can be vacant, or else silence would pass for vacancy.
     """
     tables = Tables(spark, data_dir)
     return wasted_light(tables.readings, tables.sensors, lit_lux, minutes * MINUTE)

@@ -1,6 +1,7 @@
 WITH located AS (FROM usable JOIN sensors USING (sensor_id)),
 lit AS (
-    SELECT light.space_id, light.ts::DATE AS reading_date, max(movement.measurement) AS most_movement
+    SELECT light.space_id, light.ts::DATE AS reading_date,
+        max(movement.measurement) AS most_movement
     FROM (FROM located WHERE sensor_type = 2 AND measurement >= 300) light
     LEFT JOIN (FROM located WHERE sensor_type = 3) movement
         ON movement.space_id = light.space_id

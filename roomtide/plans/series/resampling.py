@@ -20,7 +20,7 @@ from roomtide.functions.clock import (
 )
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import temperatures
-from roomtide.operators.sequences import in_sequence, latest, looking_back
+from roomtide.operators.sequences import in_sequence, latest, looking_ahead
 from roomtide.sources.tables import Tables
 
 # A temperature says nothing about what happened more than this long after it.
@@ -32,16 +32,18 @@ def temperature_steps(readings: DataFrame) -> DataFrame:
 
     Temperatures of one instant become a single point, their mean.
     """
-    points = temperatures(readings).groupBy("sensor_id", "ts").agg(F.avg("measurement").alias("value"))
-    newest_first = in_sequence(points, ["sensor_id"], [F.desc("ts")])
-    return looking_back(newest_first, ["sensor_id"], next_ts=latest("ts"), next_value=latest("value"))
+    keys = ["sensor_id"]
+    points = temperatures(readings).groupBy("ts", *keys).agg(F.avg("measurement").alias("value"))
+    in_time_order = in_sequence(points, keys, ["ts"])
+    return looking_ahead(in_time_order, keys, next_ts=latest("ts"), next_value=latest("value"))
 
 
 def on_grid(steps: DataFrame, spacing: timedelta, longest_gap: timedelta) -> DataFrame:
     """The values at the clock marks that lie on a point or in a short gap between two."""
     is_bridged = F.col("next_ts") <= shift("ts", longest_gap)
     last_covered = F.when(is_bridged, shift("next_ts", -MICROSECOND)).otherwise(F.col("ts"))
-    first_mark, last_mark = tick(shift("ts", -MICROSECOND), spacing) + 1, tick(last_covered, spacing)
+    first_mark = tick(shift("ts", -MICROSECOND), spacing) + 1
+    last_mark = tick(last_covered, spacing)
 
     progress = micros_between("ts", "grid_ts") / micros_between("ts", "next_ts")
     on_line = F.col("value") + (F.col("next_value") - F.col("value")) * progress

@@ -54,13 +54,13 @@ def trailing_summaries(instants: DataFrame, key: str, period: timedelta) -> Data
     echoed = placed.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn(
         "block", F.col("block") + is_echo.cast("int") * BLOCKS_PER_PERIOD
     )
-    so_far = Window.partitionBy(key, "block").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("block", key).rowsBetween(Window.unboundedPreceding, 0)
     backwards, forwards = so_far.orderBy(F.desc("offset"), is_echo), so_far.orderBy("offset")
     return (
         echoed.withColumns(_merged_over(backwards, is_echo, "tail"))
         .where(~is_echo)
         .withColumns(_merged_over(forwards, F.lit(True), "head"))
-        .join(middles, [key, "block"])
+        .join(middles, ["block", key])
         .select(
             key,
             "ts",
@@ -75,8 +75,8 @@ def trailing_summaries(instants: DataFrame, key: str, period: timedelta) -> Data
 def with_last_hour(readings: DataFrame) -> DataFrame:
     """One row per measured reading, with the statistics of its key over the hour up to it."""
     used = measured(readings)
-    hours = trailing_summaries(summarize(used, "sensor_key", "ts"), "sensor_key", HOUR)
-    return used.join(hours, ["sensor_key", "ts"]).select(
+    hours = trailing_summaries(summarize(used, "ts", "sensor_key"), "sensor_key", HOUR)
+    return used.join(hours, ["ts", "sensor_key"]).select(
         "reading_id",
         "sensor_key",
         "ts",

@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT space_id, ts, avg(measurement) AS value,
-        least(lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts), ts + INTERVAL 1 HOUR) AS held_until
+        least(lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts), ts + INTERVAL 1 HOUR)
+            AS held_until
     FROM temperatures JOIN sensors USING (sensor_id)
     GROUP BY space_id, sensor_id, ts
 ),

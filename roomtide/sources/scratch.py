@@ -5,6 +5,7 @@ folder of its own and removes it when it ends.
 """
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.sources.folders import Folder, OwnFolder
-from roomtide.sources.tables import store
+from roomtide.sources.tables import SHORT_LIVED, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,8 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that would differ if computed again, and gives the planner
     the true size of the rows.
     """
-    parent = _scoped_folder.get() or _application_folder(rows.sparkSession)
-    return store(rows, parent.new_child("step").path, "rows")
+    spark = rows.sparkSession
+    parent = _scoped_folder.get() or _application_folder(spark)
+    path = f"{parent.path}/step-{uuid.uuid4().hex}"
+    write_table(rows, path, **SHORT_LIVED)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -12,6 +12,12 @@ from roomtide.sources.folders import Folder
 # Spark's default, INT96, carries no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Writer options for tables that are read once or twice, where writing fast beats writing small.
+SHORT_LIVED = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -70,10 +76,10 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Replace the table at ``path``."""
     with settings(rows.sparkSession, PARQUET_SETTINGS):
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
         writer.partitionBy(*partition_by).parquet(path)
 
 

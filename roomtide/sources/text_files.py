@@ -44,7 +44,7 @@ def read_location_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     texts = spark.read.text(folder, wholetext=True).select(file_name.alias("name"), "value")
-    names = spark.createDataFrame([(name,) for name in Folder(spark, folder).names()], "name STRING")
+    names = spark.createDataFrame(Folder(spark, folder).names(), "string").toDF("name")
     return _numbered_lines(names.join(texts, "name", "left").fillna(""), F.col("name"))
 
 

@@ -130,7 +130,8 @@ class VersionedTable:
         """Replace the rows that have the changes' keys and add the other changes."""
 
         def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            both = stored.withColumn("_age", F.lit(1)).unionByName(newer.withColumn("_age", F.lit(0)))
+            both = stored.withColumn("_age", F.lit(1))
+            both = both.unionByName(newer.withColumn("_age", F.lit(0)))
             place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
             return both.withColumn("_place", place).where(F.col("_place") == 1)
 

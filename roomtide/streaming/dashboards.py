@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import HOUR, QUARTER_HOUR, interval, time_slot
 from roomtide.functions.labels import day_or_night
 from roomtide.functions.numbers import finite_or_null
-from roomtide.operators.parsing import accepted, judge_landed
+from roomtide.operators.parsing import accepted, check_landed
 from roomtide.operators.places import with_listing, with_space
 from roomtide.operators.readings import temperatures, usable
 from roomtide.operators.summaries import mean_value, statistics, summarize
@@ -55,7 +55,7 @@ def stream_current_readings(
 def start_slot_labels(job: StreamJob, lines: DataFrame, sensors: DataFrame) -> None:
     """Start keeping ``slot_labels``: each space's mean and label per slot, all days pooled."""
     keys = ["space_id", "slot"]
-    located = with_space(temperatures(accepted(judge_landed(lines, strict=False))), sensors)
+    located = with_space(temperatures(accepted(check_landed(lines, strict=False))), sensors)
     labels = (
         summarize(located.withColumn("slot", time_slot("ts")), *keys)
         .select(*keys, "reading_count", mean_value())
@@ -64,7 +64,9 @@ def start_slot_labels(job: StreamJob, lines: DataFrame, sensors: DataFrame) -> N
     keep_current(job, "slot_labels", labels, keys)
 
 
-def stream_slot_labels(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_slot_labels(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Keep each space's day or night label per slot current as landed files arrive."""
     tables = Tables(spark, data_dir)
     start = partial(start_slot_labels, sensors=tables.sensors)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import interval, tick
-from roomtide.operators.parsing import accepted, judge_landed, parse_records
+from roomtide.operators.parsing import accepted, check_landed, parse_records
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
     DASHBOARD_FACTOR,
@@ -78,20 +78,27 @@ def start_burst_snapshots(
     carry_forward(job, name, entries, step, appending(job, name, BURST_SNAPSHOTS))
 
 
-def start_snapshot_history(job: StreamJob, lines: DataFrame, factor: float = HISTORY_FACTOR) -> None:
+def start_snapshot_history(
+    job: StreamJob, lines: DataFrame, factor: float = HISTORY_FACTOR
+) -> None:
     """Start appending the burst snapshots of landed lines to ``snapshots``, skipping bad lines."""
-    start_burst_snapshots(job, "snapshots", accepted(judge_landed(lines, strict=False)), factor)
+    start_burst_snapshots(job, "snapshots", accepted(check_landed(lines, strict=False)), factor)
 
 
 def frequent_temperature_snapshots(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, factor: float = HISTORY_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    factor: float = HISTORY_FACTOR,
 ) -> DataFrame:
     """Every 30 seconds, store the temperatures that arrived unusually often within a batch.
 
-    Each batch of the past hour is judged on its own, against the counts of that whole hour.
+    Each batch of the past hour is weighed on its own against the counts of that whole hour.
     """
     start = partial(start_snapshot_history, factor=factor)
-    return replay(Tables(spark, data_dir).landed_lines, "landed_at", start, out_dir).read("snapshots")
+    job = replay(Tables(spark, data_dir).landed_lines, "landed_at", start, out_dir)
+    return job.read("snapshots")
 
 
 def start_frequent_values(
@@ -100,7 +107,7 @@ def start_frequent_values(
     factor: float = DASHBOARD_FACTOR,
     window: SlidingWindow = SLIDING_HOUR,
 ) -> None:
-    """Start appending to ``frequent_values`` the temperatures that stand out over a whole window."""
+    """Start appending to ``frequent_values`` the temperatures that stand out over a window."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     records = parse_records(subscribed(messages), text).dropna(subset=["ts", "voltage"])
     found = temperatures(records).select(*messages.columns, "ts", "sensor_key", "measurement")

@@ -1,5 +1,6 @@
 """A streaming job: several queries that share an output folder and start and stop together."""
 
+import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
@@ -17,6 +18,14 @@ from roomtide.sources.tables import PARQUET_SETTINGS, read_batches, table_path
 # In microseconds since the epoch: later than any time with a four-digit year.
 END_OF_TIME = 2**58
 
+# For state that may outgrow the executors' memory. On a cluster all state is kept this way.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Hadoop checksums local files itself, and its default way to rename them starts a process per file.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
@@ -26,17 +35,22 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# A query copies its session's settings when it starts, so no two may start at the same moment.
+_starting = threading.Lock()
+
 
 class StreamJob:
     """The running queries of one job, each with a table and a checkpoint in ``out_dir``.
 
     They pick up new input ``every`` so often until stopped. With ``every=None`` they take what is
     there and end. Starting the same queries on the same folder resumes where they left off.
+    ``tuning`` holds SQL settings for all queries that are started from then on.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, every: timedelta | None = BATCH_INTERVAL):
         self.spark = spark
         self.out_dir = str(out_dir)
+        self.tuning: dict[str, str] = {}
         self._trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
         self._closing = Folder(spark, f"{out_dir}/checkpoints/closing")
         self._queries: list[StreamingQuery] = []
@@ -56,7 +70,7 @@ class StreamJob:
         mode: str = "append",
         tuning: Mapping[str, str] | None = None,
     ) -> None:
-        """Start calling ``handle`` with each batch and its id. After a failure it may see one twice."""
+        """Start calling ``handle`` with each batch and its id. A restart may repeat the last."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
@@ -69,10 +83,11 @@ class StreamJob:
     ) -> None:
         """Start any writer as part of this job. ``tuning`` holds SQL settings for it alone."""
         checkpoint = Folder(self.spark, f"{self.out_dir}/checkpoints/{name}")
-        for_disk = _LOCAL_DISK_SETTINGS if checkpoint.uri.startswith("file:") else {}
+        storage = _LOCAL_DISK_SETTINGS if checkpoint.uri.startswith("file:") else STATE_ON_DISK
+        all_settings = {**PARQUET_SETTINGS, **storage, **self.tuning, **(tuning or {})}
         writer = writer.option("checkpointLocation", checkpoint.path).trigger(**self._trigger)
         try:
-            with settings(self.spark, {**PARQUET_SETTINGS, **for_disk, **(tuning or {})}):
+            with _starting, settings(self.spark, all_settings):
                 self._queries.append(writer.start())
         except Exception:
             self.stop()
@@ -112,7 +127,7 @@ class StreamJob:
             self._closing.write_note("closed.txt", "The feed has ended.")
 
     def until_closed(self, rows: DataFrame) -> DataFrame:
-        """The stream, followed by one signal whose times are the end of time once the job is closed.
+        """The stream and, once the job is closed, one signal whose times are the end of time.
 
         Its other columns are zero and not null, so that no null check removes it on the way.
         """

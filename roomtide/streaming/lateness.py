@@ -20,6 +20,8 @@ LATE_READINGS = (
     "newest_seen TIMESTAMP"
 )
 
+_COLUMNS = ["reading_id", "sensor_key", "ts", "arrived_at"]
+
 
 def find_late(rows: DataFrame, grace: timedelta) -> tuple[DataFrame, DataFrame]:
     """The late readings, and rows without an id that remember each key's newest time.
@@ -44,7 +46,7 @@ def start_late_readings(
     job: StreamJob, readings: DataFrame, grace: timedelta = BATCH_INTERVAL
 ) -> None:
     """Start appending to ``late_readings``."""
-    rows = readings.select("reading_id", "sensor_key", "ts", "arrived_at")
+    rows = readings.select(*_COLUMNS)
     write = appending(job, "late_readings", LATE_READINGS)
     carry_forward(job, "late_readings", rows, partial(find_late, grace=grace), write)
 
@@ -53,5 +55,5 @@ def stream_late_readings(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Catch readings measured over 30 seconds before one of their key that arrived earlier."""
-    job = replay(Tables(spark, data_dir).readings, "arrived_at", start_late_readings, out_dir)
-    return job.read("late_readings")
+    readings = Tables(spark, data_dir).readings.select(*_COLUMNS)
+    return replay(readings, "arrived_at", start_late_readings, out_dir).read("late_readings")

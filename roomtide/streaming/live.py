@@ -67,7 +67,8 @@ def follow_topics(
         "deduplication": start_deduplication,
         "frequent_values": start_frequent_values,
     }
-    return _start(starters, job, kafka.subscribe(spark, servers, sensor_types), out_dir, once, close)
+    messages = kafka.subscribe(spark, servers, sensor_types)
+    return _start(starters, job, messages, out_dir, once, close)
 
 
 def follow_landing(

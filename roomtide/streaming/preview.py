@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomtide.domain import BATCH_INTERVAL
 from roomtide.functions.clock import DAY, floor_time, tick
-from roomtide.operators.parsing import READING_COLUMNS, accepted, judge_landed
+from roomtide.operators.parsing import READING_COLUMNS, accepted, check_landed
 from roomtide.sources.tables import Tables
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.job import StreamJob
@@ -22,13 +22,14 @@ _FEED_ORDER = ["landed_at", "file_name", "line_no", "line"]
 def first_of_each_interval(parsed: DataFrame, count: int) -> DataFrame:
     """The first lines per ``batch_start``, numbered by ``seq_no``."""
     in_order = Window.partitionBy("batch_start").orderBy(*_FEED_ORDER)
-    return parsed.withColumn("seq_no", F.row_number().over(in_order)).where(F.col("seq_no") <= count)
+    ranked = parsed.withColumn("seq_no", F.row_number().over(in_order))
+    return ranked.where(F.col("seq_no") <= count)
 
 
 def start_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -> None:
     """Start keeping the table ``preview``. An interval that spans two reads is ranked again."""
     batch_start = floor_time("landed_at", BATCH_INTERVAL).alias("batch_start")
-    parsed = accepted(judge_landed(lines, strict=False))
+    parsed = accepted(check_landed(lines, strict=False))
     parsed = parsed.select(batch_start, F.lit(0).alias("seq_no"), *READING_COLUMNS, *_FEED_ORDER)
     day = tick("batch_start", DAY)
     table = VersionedTable(job.spark, f"{job.out_dir}/preview", parsed.schema, day)
@@ -46,8 +47,9 @@ def start_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -
 
 def start_console_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -> None:
     """Start printing some parsed readings of each batch."""
-    readings = accepted(judge_landed(lines, strict=False)).select(*READING_COLUMNS)
-    job.start("console", readings.writeStream.format("console").options(numRows=count, truncate=False))
+    readings = accepted(check_landed(lines, strict=False)).select(*READING_COLUMNS)
+    printer = readings.writeStream.format("console").options(numRows=count, truncate=False)
+    job.start("console", printer)
 
 
 def batch_preview(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import time_slot
 from roomtide.functions.numbers import round_tenth
-from roomtide.operators.parsing import READING_COLUMNS, accepted, judge_landed, refused
+from roomtide.operators.parsing import READING_COLUMNS, accepted, check_landed, refused
 from roomtide.operators.readings import merge_feeds, temperatures
 from roomtide.operators.sliding import DASHBOARD_FACTOR
 from roomtide.sources import schemas
@@ -23,9 +23,9 @@ RECEPTION_TABLES = ("statistics", "timeslots", "window")
 
 
 def _parsed(job: StreamJob, lines: DataFrame, strict: bool) -> DataFrame:
-    judged = judge_landed(lines, strict)
-    job.append("line_quarantine", refused(judged, *lines.columns))
-    return accepted(judged)
+    checked = check_landed(lines, strict)
+    job.append("line_quarantine", refused(checked, *lines.columns))
+    return accepted(checked)
 
 
 def reading_rows(parsed: DataFrame, rounded: bool) -> DataFrame:
@@ -44,7 +44,9 @@ def reading_rows(parsed: DataFrame, rounded: bool) -> DataFrame:
 def slot_rows(parsed: DataFrame) -> DataFrame:
     """The temperatures among parsed lines, unrounded, each with its slot of the day."""
     slot = time_slot("ts").alias("slot")
-    return temperatures(parsed).select("sensor_type", "ts", slot, "sensor_key", "measurement", "voltage")
+    return temperatures(parsed).select(
+        "sensor_type", "ts", slot, "sensor_key", "measurement", "voltage"
+    )
 
 
 def start_readings(
@@ -60,7 +62,7 @@ def start_timeslots(job: StreamJob, lines: DataFrame, strict: bool = False) -> N
 
 
 def start_reception(job: StreamJob, lines: DataFrame) -> None:
-    """Start all three outputs behind the dashboard: ``statistics``, ``timeslots`` and ``window``."""
+    """Start the dashboard's three outputs: ``statistics``, ``timeslots`` and ``window``."""
     parsed = _parsed(job, lines, strict=True)
     job.append("statistics", reading_rows(parsed, rounded=True))
     job.append("timeslots", slot_rows(parsed))
@@ -71,10 +73,13 @@ def ingest_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Parse landed lines as they arrive and append them, unrounded, to the readings table."""
     lines = Tables(spark, data_dir).landed_lines
     out_dir = output_folder(spark, out_dir, other_than=data_dir)
-    return replay(lines, "landed_at", start_readings, out_dir).read("readings")
+    job = replay(lines, "landed_at", start_readings, out_dir)
+    return job.read("readings").select(*READING_COLUMNS)
 
 
-def ingest_timeslots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def ingest_timeslots(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Give each arriving temperature its 15-minute slot and append it to the slot table."""
     lines = Tables(spark, data_dir).landed_lines
     return replay(lines, "landed_at", start_timeslots, out_dir).read("timeslots")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.joins import estimated_bytes
 from roomtide.operators.periods import load_ends
-from roomtide.session import settings
 from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
-from roomtide.sources.tables import write_table
+from roomtide.sources.tables import SHORT_LIVED, write_table
 from roomtide.streaming.job import StreamJob
 
 # A replay has at least this many batches, and more if they would be too large for the cluster.
@@ -35,7 +34,8 @@ class StoredFeed:
     def _cut(self, arrival: str, loads: int, path: str) -> None:
         ends = load_ends(self._table, arrival, loads)
         names = [F.when(F.unix_micros(arrival) <= end, f"{n:06d}") for n, end in enumerate(ends)]
-        write_table(self._table.withColumn("load", F.coalesce(*names, F.lit("last"))), path, "load")
+        in_loads = self._table.withColumn("load", F.coalesce(*names, F.lit("last")))
+        write_table(in_loads, path, "load", **SHORT_LIVED)
 
     @property
     def is_exhausted(self) -> bool:
@@ -69,17 +69,15 @@ def replay(
     job = StreamJob(spark, output_folder(spark, out_dir), every=None)
     feed = StoredFeed(table, arrival, f"{job.out_dir}/checkpoints/feed", loads)
 
+    # Loads are sized to the cores, so one state partition per core suits any table.
+    job.tuning["spark.sql.shuffle.partitions"] = str(cores)
     is_last = False
     while not is_last:
         feed.deliver_next()
         if is_last := feed.is_exhausted:
             job.close()
-        # Loads are sized to the cores, and the next load writes what this one has completed.
-        tuning = {
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
-        }
-        with settings(spark, tuning):
-            start(job, feed.stream())
+        # Windows that one load completes are written with the next. Only the last needs a flush.
+        job.tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = str(is_last)
+        start(job, feed.stream())
         job.wait()
     return job

@@ -50,7 +50,8 @@ def start_silent_space_alerts(
     month = month_number(utc_date("last_heard"))
     table = VersionedTable(job.spark, f"{job.out_dir}/{name}", ALERTS, month)
     job.expose(name, table.read)
-    located = with_space(readings.withColumn("sensor_id", key_sensor("sensor_key")), sensors, "left")
+    keyed = readings.withColumn("sensor_id", key_sensor("sensor_key"))
+    located = with_space(keyed, sensors, "left")
     carry_forward(
         job,
         name,
@@ -66,4 +67,5 @@ def stream_silent_space_alerts(
     """Raise an alert when a space has been silent for over an hour, and close it on its return."""
     tables = Tables(spark, data_dir)
     start = partial(start_silent_space_alerts, sensors=tables.sensors)
-    return replay(tables.readings, "arrived_at", start, out_dir).read("silent_space_alerts")
+    arrivals = tables.readings.select("sensor_key", "arrived_at")
+    return replay(arrivals, "arrived_at", start, out_dir).read("silent_space_alerts")

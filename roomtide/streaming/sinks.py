@@ -50,7 +50,7 @@ def carry_forward(
     """Start running a batch computation over a stream, with a few rows as its memory.
 
     ``step`` gets a batch together with the rows it kept last time. It returns its results and the
-    rows to keep now. Unlike state kept per key, this lets the step split a busy key over many tasks.
+    rows to keep now. Unlike state kept per key, this lets a busy key be split over many tasks.
     The kept rows are stored with the batch's id after the results, so a restart repeats no batch
     with the wrong memory.
     """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.periods import newest_time
 from roomtide.operators.readings import temperatures
-from roomtide.operators.sequences import in_sequence
 from roomtide.operators.smoothing import smoothed
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
@@ -28,11 +27,10 @@ def find_spikes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each sensor's level is kept as its last reading with the level for a measurement. Readings of
     the newest arrival time wait too, because more of that time may come and sort before them.
     """
-    keys = ["sensor_id"]
     is_settled = F.col("arrived_at") < newest_time(rows, "arrived_at")
     is_spike = F.abs(F.col("measurement") - F.col("level_before")) > SPIKE_DEGREES
-    sequenced = in_sequence(rows.where(is_settled), keys, ["arrived_at", "ts", "reading_id"])
-    levels = smoothed(sequenced, keys, "measurement", SMOOTHING_WEIGHT)
+    order = ["arrived_at", "ts", "reading_id"]
+    levels = smoothed(rows.where(is_settled), ["sensor_id"], order, "measurement", SMOOTHING_WEIGHT)
     notable = materialize(levels.where(is_spike | F.col("is_last")))
 
     spikes = notable.where(is_spike).withColumnRenamed("level_before", "expected")
@@ -42,7 +40,9 @@ def find_spikes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_spike_alerts(job: StreamJob, readings: DataFrame) -> None:
     """Start appending to ``spike_alerts``."""
-    rows = temperatures(readings).select("reading_id", "sensor_id", "ts", "measurement", "arrived_at")
+    rows = temperatures(readings).select(
+        "reading_id", "sensor_id", "ts", "measurement", "arrived_at"
+    )
     write = appending(job, "spike_alerts", SPIKES)
     carry_forward(job, "spike_alerts", job.until_closed(rows), find_spikes, write)
 
@@ -54,5 +54,5 @@ def stream_spike_alerts(
 
     Readings count in order of arrival, and ``expected`` is the level just before the spike.
     """
-    job = replay(Tables(spark, data_dir).readings, "arrived_at", start_spike_alerts, out_dir)
-    return job.read("spike_alerts")
+    readings = Tables(spark, data_dir).readings.drop("sensor_type", "voltage")
+    return replay(readings, "arrived_at", start_spike_alerts, out_dir).read("spike_alerts")

@@ -40,7 +40,8 @@ class TrailingStatistics:
 
     def __init__(self, job: StreamJob, sensors: DataFrame, period: timedelta):
         spark, memory = job.spark, f"{job.out_dir}/checkpoints/trailing_statistics"
-        self.report = VersionedTable(spark, f"{job.out_dir}/trailing_statistics", TRAILING_STATISTICS)
+        report = f"{job.out_dir}/trailing_statistics"
+        self.report = VersionedTable(spark, report, TRAILING_STATISTICS)
         self.readings = VersionedTable(spark, f"{memory}-readings", _READINGS, F.col("hour"))
         self._hours = VersionedTable(spark, f"{memory}-hours", _HOURS)
         self._sensors = sensors
@@ -87,4 +88,5 @@ def stream_trailing_statistics(
     """
     tables = Tables(spark, data_dir)
     start = partial(start_trailing_statistics, sensors=tables.sensors, period=hours * HOUR)
-    return replay(tables.readings, "arrived_at", start, out_dir).read("trailing_statistics")
+    readings = tables.readings.drop("reading_id", "voltage")
+    return replay(readings, "arrived_at", start, out_dir).read("trailing_statistics")

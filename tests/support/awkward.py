@@ -12,12 +12,15 @@ from datetime import datetime, timedelta
 NOW = datetime(2025, 3, 30, 20, 15)
 
 _MICROSECOND = timedelta(microseconds=1)
-_ODD_KEYS = ["", "-0", "7-", "7-0\n", "7-0-1", "７-0", "007-0", "07-1", "7-7", "999-0", "1" * 19 + "-0"]
-_ODD_VALUES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.04, 0.35, -30.0, 60.0, 100.0, 122.25]
+_ODD_KEYS = ["", "-0", "7-", "7-0\n", "7-0-1", "７-0", "1" * 19 + "-0"]
+_ODD_KEYS += ["007-0", "07-1", "7-7", "999-0"]
+_ODD_VALUES = [None, math.nan, math.inf, -math.inf]
+_ODD_VALUES += [-0.0, 0.0, -0.04, 0.35, -30.0, 60.0, 100.0, 122.25]
 _ODD_NUMBERS = ["", "nan", "-inf", "1e999", "19,5", "20.5f", "0x1p4", "+.5", "7.", "2e1", ".", "２０"]
 _ODD_DATES = ["2025-02-30", "0000-01-01", "2025-3-30", "2024-02-29", "2025-13-01"]
 _ODD_TIMES = ["24:00:00.0", "10:00:60.0", "10:00:00", "10:00:00.1234567", "9:00:00.0", "00:00:00."]
-_ODD_PRIVACY = ["Public", "privé", "public ", " private", "", 'a "b" \\ c', "two\nlines", "#", "a\rb"]
+_ODD_PRIVACY = ["Public", "privé", "public ", " private", ""]
+_ODD_PRIVACY += ['a "b" \\ c', "two\nlines", "#", "a\rb"]
 
 
 def _time(rng: random.Random) -> datetime:
@@ -29,7 +32,8 @@ def _time(rng: random.Random) -> datetime:
 
 
 def _delay(rng: random.Random) -> timedelta:
-    return timedelta(seconds=rng.choice([0, 1, 1, 2, 5, 30, 31, 45, 599, 600, 601, -600, -601, 9000]))
+    seconds = rng.choice([0, 1, 1, 2, 5, 30, 31, 45, 599, 600, 601, -600, -601, 9000])
+    return timedelta(seconds=seconds)
 
 
 def _key(rng: random.Random) -> str:
@@ -80,7 +84,7 @@ def _record(rng: random.Random, ts: datetime, key: str) -> str:
     line = " ".join(tokens)
     damaged = [
         *("", "None", line[:25], line.replace(" ", "\t"), line.replace(" ", "  ", 1)),
-        *(f"  {line}\t", f"\v{line}\f", f"{line} ", f"{line} ", f"{line} "),
+        *(f"  {line}\t", f"\v{line}\f", f"{line} ", f"{line}\u00a0", f"{line}\u2028"),
         *(f"{line} 1050 public", f"{line} 1050 public", line + "1" * 3000 + "x"),
     ]
     return rng.choice(damaged) if rng.random() < 0.15 else line
@@ -104,7 +108,8 @@ def _topic_messages(rng: random.Random) -> list[tuple]:
     for offset in rng.sample(range(5000), 1200):
         sent_at = _feed_time(rng)
         payload = _record(rng, sent_at - _delay(rng), _key(rng)).encode()
-        odd = [None, b"", b"\xff" + payload, payload + b" \xc3", payload + b"\n", payload + b" a\rb"]
+        odd = [None, b"", b"\xff" + payload, payload + b" \xc3"]
+        odd += [payload + b"\n", payload + b" a\rb"]
         if rng.random() < 0.1:
             payload = rng.choice(odd)
         elif rows and rng.random() < 0.1:
@@ -139,7 +144,10 @@ def _location_lines(rng: random.Random, sensors: list[tuple]) -> list[tuple]:
     odd_lines = ["", "# sensor x y", "s5 1 1", "5 1", "5  1 1", "5\t1\t1", "0 1 1", "100001 1 1"]
     odd_lines += ["-4 1 1", "+70 1e1 .5", " 071 1 1\t", "100000 ? nan", "1" * 19 + " 1 1"]
     claims = [
-        (f"location_{rng.choice([space] * 4 + [2])}.txt", f"{sensor} {rng.choice([x] * 4 + [3])} {y}")
+        (
+            f"location_{rng.choice([space] * 4 + [2])}.txt",
+            f"{sensor} {rng.choice([x] * 4 + [3])} {y}",
+        )
         for sensor, space, x, y in rng.choices(sensors, k=70)
         if space != 4
     ]

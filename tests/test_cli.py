@@ -36,7 +36,7 @@ def test_help_names_every_job(capsys):
 
 
 def test_a_result_is_printed(spark, awkward_dir, capsys):
-    options = ["--sensor-types", "2", "--levels", "city", "--as-of", "2025-03-30T12:00", "--rounded"]
+    options = "--sensor-types 2 --levels city --as-of 2025-03-30T12:00 --rounded".split()
     main(["sensor_statistics", awkward_dir, *options], spark)
     assert capsys.readouterr().out.count("Light") == 5
 
@@ -62,7 +62,8 @@ def test_from_a_landing_folder_to_all_three_reports(run, store, tmp_path):
     assert set(rows_of(statistics, "reading_count", "max_value")) == {(48, 20.0)}
     slots = run("classify_timeslots", store, "--table", "timeslots")
     assert set(rows_of(slots, "slot", "label")) == {(32, "nighttime")}
-    assert rows_of(run("stored_frequent_values", store), "measurement", "frequency") == [(20.0, 40 / 48)]
+    frequent = run("stored_frequent_values", store)
+    assert rows_of(frequent, "measurement", "frequency") == [(20.0, 40 / 48)]
 
 
 def test_received_readings_feed_the_alert_jobs(spark, run, store, tmp_path):

@@ -25,7 +25,9 @@ def crowded_dir(tmp_path_factory):
         shares = {5.0: n % 50 == 0, 6.0: n % 101 == 1, -0.0: n % 50 == 7, 0.0: n % 50 == 8}
         return next((value for value, applies in shares.items() if applies), n * 0.37 % 1000)
 
-    readings = [reading(f"{n % 45_000}-0", value(n), at(days=n // 20_000 * 4)) for n in range(60_000)]
+    readings = [
+        reading(f"{n % 45_000}-0", value(n), at(days=n // 20_000 * 4)) for n in range(60_000)
+    ]
     sensors = [(sensor, 1, 0.0, 0.0) for sensor in range(45_000)]
     spaces = awkward_tables()["spaces"]
     folder = tmp_path_factory.mktemp("crowded")
@@ -65,7 +67,9 @@ def test_sensor_counts_are_within_five_percent(spark, tables, out_dir):
     for sensor_type, date, _, *estimates in found:
         for span, estimate in zip([1, 7, 30], estimates):
             covered = [
-                ids for kind, day, _, ids in days if kind == sensor_type and 0 <= (date - day).days < span
+                ids
+                for kind, day, _, ids in days
+                if kind == sensor_type and 0 <= (date - day).days < span
             ]
             assert estimate == pytest.approx(len(set().union(*covered)), rel=0.05, abs=2)
 

@@ -20,7 +20,7 @@ def test_matches_its_sql_twin_on_awkward_tables(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_TWIN)
-def test_matches_its_sql_twin_on_realistic_tables_with_a_sound_plan(spark, sample_dir, name, capsys):
+def test_matches_its_sql_twin_on_sample_tables_with_a_sound_plan(spark, sample_dir, name, capsys):
     result = JOBS[name](spark, sample_dir)
     assert_matches_twin(result, JOBS[name], sample_dir)
     result.explain()

@@ -125,7 +125,7 @@ def test_parse_integer(check):
 
 
 def test_only_ascii_white_space_is_trimmed_and_empty_tokens_count(check):
-    cases = {"\v\f a  b\t\r\n": ["a", "", "b"], " a": [" a"], "": [""]}
+    cases = {"\v\f a  b\t\r\n": ["a", "", "b"], "\u00a0a": ["\u00a0a"], "": [""]}
     check(text.tokens(text.trimmed("v")), cases)
 
 

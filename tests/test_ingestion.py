@@ -38,9 +38,10 @@ class TestPreparedLog:
         assert times == sorted(times)
         dropped = stored(spark, out_dir, "log_quarantine")
         assert len(times) + dropped.count() == Tables(spark, awkward_dir).raw_log.count()
-        assert set(rows_of(dropped, "reason")) == {("token_count",), ("empty_measurement",), ("bad_time",)}
+        reasons = {reason for (reason,) in rows_of(dropped, "reason")}
+        assert reasons == {"token_count", "empty_measurement", "bad_time"}
 
-    def test_preparing_the_output_drops_nothing_and_replaces_it(self, spark, awkward_dir, data_dir, out_dir):
+    def test_preparing_the_output_again_drops_nothing(self, spark, awkward_dir, data_dir, out_dir):
         first = rows_of(prepare_log(spark, awkward_dir, out_dir=out_dir))
         again = data_dir(raw_log=enumerate(text_lines(f"{out_dir}/prepared_log")))
         assert rows_of(prepare_log(spark, again, out_dir=out_dir)) == first
@@ -50,7 +51,7 @@ class TestPreparedLog:
 def test_publishing_adds_only_what_is_new(spark, data_dir, out_dir):
     def publish(*records: tuple[int, str]) -> list[tuple]:
         messages = publish_log_to_topics(spark, data_dir(raw_log=log_of(*records)), out_dir=out_dir)
-        return [(topic, offset, int(payload[17:19])) for topic, offset, payload in rows_of(messages)]
+        return [(topic, offset, int(line[17:19])) for topic, offset, line in rows_of(messages)]
 
     log = [(9, "1-0"), (5, "1-0"), (5, "1-0"), (7, "1-8"), (1, "junk")]
     first = [("0", 0, 5), ("0", 1, 5), ("0", 2, 9), ("8", 0, 7)]
@@ -71,7 +72,8 @@ def test_the_chain_can_stop_after_every_stage_and_accounts_for_every_line(
     report = chain.raw_log_to_statistics(spark, awkward_dir, out_dir=out_dir)
     assert_matches_twin(report, chain.raw_log_to_statistics, awkward_dir)
 
-    ends = ["log_quarantine", "unroutable_lines", "unsubscribed_messages", "line_quarantine", "readings"]
+    ends = ["log_quarantine", "unroutable_lines", "unsubscribed_messages"]
+    ends += ["line_quarantine", "readings"]
     counts = [stored(spark, out_dir, name).count() for name in ends]
     assert all(counts) and sum(counts) == Tables(spark, awkward_dir).raw_log.count()
 
@@ -95,14 +97,14 @@ class TestDimensions:
 
     def test_draws_are_even_and_follow_the_seed(self, spark, data_dir):
         tables = data_dir(location_lines=[(f"{n}.txt", 1, f"{n} 0 0") for n in range(1, 7601)])
-        first, same, other = (rows_of(build_dimensions(spark, tables, seed=seed)) for seed in (1, 1, 2))
+        first, same, other = (rows_of(build_dimensions(spark, tables, seed=n)) for n in (1, 1, 2))
         assert first == same != other
         counts = Counter(row[-2:] for row in first)
         assert len(counts) == 2 * len(POSTCODES)
         assert all(count == pytest.approx(200, abs=60) for count in counts.values())
 
 
-def test_the_listing_is_plain_text_and_replaces_an_earlier_one(spark, awkward_dir, data_dir, out_dir):
+def test_the_listing_is_plain_text_and_replaces_the_last(spark, awkward_dir, data_dir, out_dir):
     export_sensor_locations(spark, awkward_dir, out_dir=out_dir)
     tables = data_dir(sensors=[(7, 2, float("nan"), 12.0)], spaces=[(2, 1050, "privé")])
     export_sensor_locations(spark, tables, out_dir=out_dir)
@@ -112,12 +114,14 @@ def test_the_listing_is_plain_text_and_replaces_an_earlier_one(spark, awkward_di
 def test_merging_the_same_location_files_again_changes_nothing(spark, awkward_dir, data_dir):
     lines = awkward_tables()["location_lines"]
     folder = data_dir(location_lines=lines)
-    outcomes = Counter(rows_of(merge_location_survey(spark, awkward_dir, out_dir=folder), "outcome"))
+    merged = merge_location_survey(spark, awkward_dir, out_dir=folder)
+    outcomes = Counter(rows_of(merged, "outcome"))
     registry = rows_of(Tables(spark, folder).sensors)
     unclaimed = outcomes["removed",] + outcomes["unsurveyed",]
     assert len(outcomes) == 6
     assert len(registry) == outcomes.total() - outcomes["removed",]
-    assert stored(spark, folder, "location_quarantine").count() == len(lines) - outcomes.total() + unclaimed
+    claimed = outcomes.total() - unclaimed
+    assert stored(spark, folder, "location_quarantine").count() == len(lines) - claimed
     assert not stored(spark, folder, "sensor_changes").isEmpty()
 
     merge_location_survey(spark, folder, out_dir=folder)

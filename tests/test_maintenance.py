@@ -23,7 +23,7 @@ def files_of(folder: str) -> set[Path]:
 
 
 class TestCompaction:
-    def test_a_rerun_gives_the_same_table_and_all_rows_are_accounted_for(self, spark, awkward_dir, out_dir):
+    def test_a_rerun_gives_the_same_table_and_no_row_is_lost(self, spark, awkward_dir, out_dir):
         compact_readings(spark, awkward_dir, out_dir=out_dir)
         compacted = compact_readings(spark, awkward_dir, out_dir=out_dir)
         assert_matches_twin(compacted, compact_readings, awkward_dir)
@@ -35,8 +35,10 @@ class TestCompaction:
         compact_readings(spark, awkward_dir, out_dir=out_dir)
         compacted, registry = Tables(spark, out_dir).readings, Tables(spark, awkward_dir)
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            place_statistics(compacted, registry.sensors, registry.spaces, sensor_types=[1]).explain()
-        (scan,) = [line for line in capsys.readouterr().out.splitlines() if "readings.parquet" in line]
+            sensors, spaces = registry.sensors, registry.spaces
+            place_statistics(compacted, sensors, spaces, sensor_types=[1]).explain()
+        plan = capsys.readouterr().out.splitlines()
+        (scan,) = [step for step in plan if "readings.parquet" in step]
         assert "= 1)" in scan.partition("PartitionFilters")[2].partition("]")[0]
         assert "GreaterThan(ts," in scan.partition("PushedFilters")[2]
         assert "voltage" not in scan
@@ -83,7 +85,7 @@ class TestDailyRollup:
         summary = daily_rollup_upsert(spark, awkward_dir, out_dir=out_dir)
         assert_matches_twin(summary, daily_rollup_upsert, awkward_dir)
 
-    def test_a_late_reading_corrects_its_day_without_the_earlier_loads(self, spark, data_dir, out_dir):
+    def test_a_late_reading_corrects_its_day_without_earlier_loads(self, spark, data_dir, out_dir):
         sensors = [(1, 4, None, None)]
         first = data_dir(readings=[reading("1-0", 10.0)], sensors=sensors)
         later = data_dir(readings=[reading("1-0", 30.0, arrived_at=at(days=90))], sensors=sensors)
@@ -96,7 +98,9 @@ class TestDailyRollup:
         assert rows_of(rollup.report()) == expected
 
 
-def test_expiring_in_steps_with_a_stop_loses_and_doubles_nothing(spark, awkward_dir, out_dir, monkeypatch):
+def test_expiring_in_steps_with_a_stop_loses_and_doubles_nothing(
+    spark, awkward_dir, out_dir, monkeypatch
+):
     expire_old_readings(spark, awkward_dir, out_dir=out_dir, keep_days=366)
     fail_once(monkeypatch, Folder, "write_note")
     with pytest.raises(InterruptedError):

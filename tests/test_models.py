@@ -32,9 +32,9 @@ def area_under_roc(scored: list[tuple[bool, float]]) -> float:
 
 
 def with_changed_measurements(data_dir, source: str, condition: str, value: str) -> str:
-    changed = f"if({condition}, {value}, measurement) AS measurement"
+    new = f"if({condition}, {value}, measurement) AS measurement"
     return data_dir(
-        readings=select(source, f"SELECT readings.* REPLACE ({changed}) FROM readings, newest_reading"),
+        readings=select(source, f"FROM readings, newest_reading SELECT readings.* REPLACE ({new})"),
         sensors=select(source, "FROM sensors"),
     )
 
@@ -71,10 +71,11 @@ class TestCalibration:
         np.testing.assert_allclose(found, self.least_squares_offsets(tables), atol=1e-7)
 
     @pytest.mark.parametrize("max_rows_in_task", [5, 1000])
-    def test_chains_separate_groups_and_lone_sensors(self, spark, data_dir, monkeypatch, max_rows_in_task):
+    def test_chains_groups_and_lone_sensors(self, spark, data_dir, monkeypatch, max_rows_in_task):
         monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", max_rows_in_task)
         rng = random.Random(1)
-        hours = {1: [0], 2: [0, 1, 9], 3: [1, 2], 4: [2], 5: [4, 5], 6: [4, 5], 7: [7], 8: [0], 9: [0]}
+        hours = {1: [0], 2: [0, 1, 9], 3: [1, 2], 4: [2]}
+        hours |= {5: [4, 5], 6: [4, 5], 7: [7], 8: [0], 9: [0]}
         tables = data_dir(
             readings=[
                 reading(f"{sensor}-0", rng.uniform(15, 25), at(hours=hour))
@@ -109,7 +110,7 @@ class TestRegimes:
             for count in range(len(values))
             for cuts in combinations(inner, count)
         ]
-        costs = [sum(2 + values[a:b].var() * (b - a) for a, b in division) for division in divisions]
+        costs = [sum(2 + values[a:b].var() * (b - a) for a, b in parts) for parts in divisions]
         best = [division for division, cost in zip(divisions, costs) if cost <= min(costs) + 1e-9]
         return min(best, key=lambda division: division[::-1])
 
@@ -213,7 +214,8 @@ class TestOccupancy:
             tables,
             f"""SELECT space_id, hour_start, bool_or(sensor_type = 3 AND measurement > 0)
             FROM usable JOIN sensors USING (sensor_id), newest_reading WHERE {LAST_DAY}
-            GROUP BY ALL HAVING bool_or(sensor_type = 2) AND bool_or(sensor_type = 3) ORDER BY ALL""",
+            GROUP BY ALL HAVING bool_or(sensor_type = 2) AND bool_or(sensor_type = 3)
+            ORDER BY ALL""",
         )
         area = area_under_roc([row[2:] for row in found])
         assert area >= 0.75
@@ -228,7 +230,7 @@ class TestOccupancy:
             predict_occupancy(spark, sample_dir).drop("occupied"),
         )
 
-    def test_the_stored_model_scores_hours_without_movement_readings(self, spark, awkward_dir, out_dir):
+    def test_the_stored_model_scores_hours_without_movement(self, spark, awkward_dir, out_dir):
         predict_occupancy(spark, awkward_dir, out_dir=out_dir)
         model = LogisticModel.from_table(stored(spark, out_dir, "occupancy_model"))
         tables = Tables(spark, awkward_dir)

@@ -65,12 +65,12 @@ def test_looking_back_folds_all_earlier_rows(table):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_numbering_has_no_gaps(table, keys):
     rows = skewed_series()
-    sequenced = sequences.in_sequence(table(rows, "key place value"), keys, ["place"])
+    found = sequences.numbered(table(rows, "key place value"), keys, ["place"], "n")
     expected = [
         (place, sum(not keys or other == key for other, _, _ in rows[:place]))
         for key, place, _ in rows
     ]
-    assert rows_of(sequences.numbered(sequenced, keys, "n"), "place", "n") == expected
+    assert rows_of(found, "place", "n") == expected
 
 
 @pytest.mark.parametrize("min_length", [1, 4, 20])
@@ -95,8 +95,7 @@ def test_smoothing_equals_the_row_by_row_recurrence(table):
     series = {"long": [rng.gauss(20, 5) for _ in range(12_000)], "short": [7.0, 9.0], "one": [3.0]}
     series["long"][3440] = 1e290
     rows = [(key, place, value) for key in series for place, value in enumerate(series[key])]
-    sequenced = sequences.in_sequence(table(rows, "key place value"), ["key"], ["place"])
-    levels = smoothed(sequenced, ["key"], "value", 0.125)
+    levels = smoothed(table(rows, "key place value"), ["key"], ["place"], "value", 0.125)
     found = rows_of(levels, "key", "place", "level_before", "level_after", "is_last")
 
     for key, values in series.items():
@@ -125,7 +124,7 @@ def test_percentiles_are_the_values_at_their_places(table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_table_too_large_to_broadcast_is_salted_with_the_same_result(table, monkeypatch, how, capsys):
+def test_a_table_too_large_to_broadcast_is_joined_with_salt(table, monkeypatch, how, capsys):
     facts = materialize(table(skewed_series(), "key place value"))
     names = materialize(table([("a", "x"), ("a", "y"), ("b", "z"), ("e", "w")], "key name"))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
@@ -137,13 +136,17 @@ def test_a_table_too_large_to_broadcast_is_salted_with_the_same_result(table, mo
 
 def test_near_pairs_finds_every_pair_once(table):
     rng = random.Random(4)
-    points = [(n, n % 2, rng.randint(-30, 30) * 1.0, rng.randint(-15, 15) * 2.0) for n in range(300)]
+    points = [
+        (n, n % 2, rng.randint(-30, 30) * 1.0, rng.randint(-15, 15) * 2.0) for n in range(300)
+    ]
     points += [(300, 0, 1e300, 0.0), (301, 0, 1e300, 6.0), (302, 0, 2e300, 0.0)]
     unplaced = [(303, 0, None, 0.0), (304, 0, float("nan"), 0.0), (305, 0, 0.0, float("inf"))]
     placed = table(points + unplaced, "id space_id x y")
     found = near_pairs(placed, placed, 10.0).selectExpr("a.id AS a", "b.id AS b").where("a < b")
     assert rows_of(found) == [
-        (a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and dist(a[2:], b[2:]) <= 10
+        (a[0], b[0])
+        for a, b in combinations(points, 2)
+        if a[1] == b[1] and dist(a[2:], b[2:]) <= 10
     ]
 
 

@@ -42,28 +42,35 @@ def test_statistics_go_by_the_type_column_and_slots_by_the_key(spark, city):
     tables = city(reading("1-0", 19.0, sensor_type=1), reading("1-0", 20.0, sensor_type=1))
     assert set(rows_of(sensor_statistics(spark, tables), "type_name")) == {("Humidity",)}
     assert set(rows_of(classify_timeslots(spark, tables), "label")) == {("daytime",)}
-    assert set(rows_of(classify_timeslots(spark, tables, threshold=19.6), "label")) == {("nighttime",)}
+    stricter = classify_timeslots(spark, tables, threshold=19.6)
+    assert set(rows_of(stricter, "label")) == {("nighttime",)}
 
 
 def test_a_report_can_be_rounded_and_dated_back(spark, city):
     tables = city(reading("1-0", 17.95), reading("1-0", 30.0, at(microseconds=1)))
-    report = sensor_statistics(spark, tables, levels=["city"], periods=[1], as_of=at(), rounded=True)
+    report = sensor_statistics(
+        spark, tables, levels=["city"], periods=[1], as_of=at(), rounded=True
+    )
     assert rows_of(report, "reading_count", "max_value") == [(1, 17.9)]
 
 
 def test_one_chosen_report_is_its_part_of_the_whole_in_place_order(spark, awkward_dir):
     chosen = sensor_statistics(spark, awkward_dir, sensor_types=[1], levels=["space"], periods=[7])
     whole = sensor_statistics(spark, awkward_dir)
-    assert_same_rows(chosen, whole.where("sensor_type = 1 AND place_level = 'space' AND period_days = 7"))
+    part = whole.where("sensor_type = 1 AND place_level = 'space' AND period_days = 7")
+    assert_same_rows(chosen, part)
     places = [row["place_id"] for row in chosen.collect()]
     assert len(places) > 1 and places == sorted(places)
 
-    chosen = classify_timeslots(spark, awkward_dir, levels=["city"], privacy=["public"], periods=[30])
+    chosen = classify_timeslots(
+        spark, awkward_dir, levels=["city"], privacy=["public"], periods=[30]
+    )
     whole = classify_timeslots(spark, awkward_dir)
-    assert_same_rows(chosen, whole.where("place_level = 'city' AND privacy = 'public' AND period_days = 30"))
+    part = whole.where("place_level = 'city' AND privacy = 'public' AND period_days = 30")
+    assert_same_rows(chosen, part)
 
 
-@pytest.mark.parametrize("choice", [{"sensor_types": [4]}, {"levels": ["street"]}, {"periods": [0]}])
+@pytest.mark.parametrize("choice", [{"sensor_types": [4]}, {"levels": ["road"]}, {"periods": [0]}])
 def test_unknown_choices_are_refused(spark, awkward_dir, choice):
     with pytest.raises(ValueError, match="must be"):
         sensor_statistics(spark, awkward_dir, **choice)

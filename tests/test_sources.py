@@ -23,7 +23,8 @@ class TestScratch:
 
     def test_a_cluster_must_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+        conf = {"spark.checkpoint.dir": "hdfs:///shared"}
+        named = SimpleNamespace(conf=conf, sparkContext=context)
         assert scratch.shared_folder(named) == "hdfs:///shared"
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
@@ -70,7 +71,7 @@ class TestVersionedTable:
             second.replace(spark.range(9))
         assert open_table().read().count() == 1
 
-    def test_a_long_run_removes_only_old_files_of_its_own(self, spark, open_table, tmp_path, monkeypatch):
+    def test_a_run_removes_only_its_own_old_files(self, spark, open_table, tmp_path, monkeypatch):
         monkeypatch.setattr(versioned, "VERSIONS_KEPT", 2)
         open_table().replace(spark.range(1))
         table = open_table()
@@ -104,7 +105,8 @@ def test_location_files_are_numbered_by_line_and_an_empty_one_still_shows(spark,
 
 def test_kafka_columns_map_to_messages_and_back(spark, awkward_dir):
     messages = Tables(spark, awkward_dir).topic_messages
-    records = messages.toDF("offset", "topic", "timestamp", "value").withColumn("partition", F.lit(0))
+    records = messages.toDF("offset", "topic", "timestamp", "value")
+    records = records.withColumn("partition", F.lit(0))
     assert kafka.from_kafka_records(records).schema == messages.schema
     assert rows_of(kafka.from_kafka_records(records)) == rows_of(messages)
     assert rows_of(kafka.to_kafka_records(messages)) == rows_of(records, "topic", "value")

@@ -211,9 +211,11 @@ class TestLanding:
         # These corrupted payloads are made up for the test.
         payloads = [None, b"\xed\xa0\x80 2 3 4 5", b"1 2 3 4 5 \r", b"1 2 3 4"]
         messages = [(offset, "2", at(), payload) for offset, payload in enumerate(payloads)]
-        job = hand_fed("topic_messages", landing.start_landing).send([*messages, (0, "9", at(), None)])
+        messages.append((0, "9", at(), None))
+        job = hand_fed("topic_messages", landing.start_landing).send(messages)
         reasons = ["null_payload", "invalid_utf8", "line_break", "token_count"]
-        assert rows_of(job.read("message_quarantine"), "msg_offset", "reason") == [*enumerate(reasons)]
+        quarantined = job.read("message_quarantine")
+        assert rows_of(quarantined, "msg_offset", "reason") == [*enumerate(reasons)]
 
     def test_only_the_chosen_types_land(self, spark, awkward_dir):
         landed = landing.land_topic_messages(spark, awkward_dir, sensor_types=[1, 3])
@@ -231,14 +233,16 @@ def test_copies_are_recognised_after_a_restart_and_a_repeated_batch(hand_fed):
     feed.forget_last_commits()
     feed.run()
     job = feed.send([(8, "0", at(days=900), b"a"), (8, "1", at(days=900), b"a")])
-    assert rows_of(job.read("unique_messages")) == [(6, "0", at(), b"a"), (8, "1", at(days=900), b"a")]
+    passed_on = [(6, "0", at(), b"a"), (8, "1", at(days=900), b"a")]
+    assert rows_of(job.read("unique_messages")) == passed_on
 
 
 def test_an_alert_is_stored_while_the_space_is_silent_and_closed_later(hand_fed, one_space):
     feed = hand_fed("readings", partial(silence.start_silent_space_alerts, sensors=one_space))
 
     def alerts_after(key: str, **since_noon: float) -> list[tuple]:
-        return rows_of(feed.send([reading(key, None, at(**since_noon))]).read("silent_space_alerts"))
+        job = feed.send([reading(key, None, at(**since_noon))])
+        return rows_of(job.read("silent_space_alerts"))
 
     assert alerts_after("1-0") == []
     assert alerts_after("junk", hours=1) == []
@@ -277,7 +281,7 @@ def test_trailing_statistics_follow_each_batch_and_forget_old_readings(hand_fed,
     assert state.readings.read().isEmpty()
 
 
-def test_bursts_are_judged_per_batch_and_a_quiet_batch_has_no_snapshot(spark, data_dir):
+def test_bursts_are_checked_per_batch_and_a_quiet_batch_has_no_snapshot(spark, data_dir):
     batches = {0: [20.0] * 8 + [21.0, 22.0], 30: [20.0] * 7 + [23.0, 24.0]}
     lines = [
         ("a", 1, at(seconds=second), f"0 2024-01-05 11:00:{second:02d}. 1-0 {value} 2.7")
