@@ -17,6 +17,7 @@ from roomtide.plans.floors.zones import thermal_zones
 from roomtide.plans.frequency.episodes import frequent_value_episodes
 from roomtide.plans.frequency.municipalities import frequent_values_by_municipality
 from roomtide.plans.frequency.snapshots import (
+    frequent_bursts_event_time,
     frequent_values_event_time,
     latest_frequent_values,
     sliding_window_totals,
@@ -36,7 +37,8 @@ from roomtide.plans.models.forecast import forecast_space_temperature
 from roomtide.plans.models.occupancy import predict_occupancy
 from roomtide.plans.models.profiles import cluster_daily_profiles
 from roomtide.plans.models.regimes import detect_regime_changes
-from roomtide.plans.models.thresholds import learn_day_night_threshold
+from roomtide.plans.models.thresholds import learn_day_night_threshold, learned_slot_labels
+from roomtide.plans.quality.backlog import ingestion_backlog
 from roomtide.plans.quality.faults import faults_by_voltage, peer_outliers, stuck_sensor_runs
 from roomtide.plans.quality.fleet import fleet_coverage, sensor_key_audit
 from roomtide.plans.quality.lines import landed_file_audit, rejected_lines
@@ -115,6 +117,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         latest_frequent_values,
         sliding_window_totals,
         frequent_values_event_time,
+        frequent_bursts_event_time,
         frequent_values_by_municipality,
         frequent_value_episodes,
     ),
@@ -127,6 +130,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Quality": (
         rejected_lines,
         landed_file_audit,
+        ingestion_backlog,
         sensor_key_audit,
         fleet_coverage,
         arrival_delay_report,
@@ -157,6 +161,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Models": (
         calibrate_sensor_offsets,
         learn_day_night_threshold,
+        learned_slot_labels,
         cluster_daily_profiles,
         forecast_space_temperature,
         battery_life_trend,

@@ -9,6 +9,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.catalog import SUBJECTS
+from roomtide.operators.sliding import SlidingWindow
 from roomtide.plans.frequency.snapshots import stored_frequent_values
 from roomtide.plans.ingestion.files import (
     load_location_files,
@@ -26,6 +27,8 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame | StreamJob], ...]] = {
     **SUBJECTS,
 }
 
+_PARSERS = {datetime: datetime.fromisoformat, SlidingWindow: SlidingWindow.parse}
+
 
 def _overview() -> str:
     lines = []
@@ -42,7 +45,7 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     kind = (get_args(annotation) or [annotation])[0]
     several = {"nargs": "+"} if get_origin(annotation) is Sequence else {}
-    return {"type": datetime.fromisoformat if kind is datetime else kind, **several}
+    return {"type": _PARSERS.get(kind, kind), **several}
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:

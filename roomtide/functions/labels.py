@@ -13,7 +13,7 @@ def type_name(sensor_type: ColumnOrName) -> Column:
     return F.get(F.lit(list(TYPE_NAMES)), sensor_type)
 
 
-def day_or_night(mean: ColumnOrName, threshold: float = DAYTIME_THRESHOLD) -> Column:
+def day_or_night(mean: ColumnOrName, threshold: float | Column = DAYTIME_THRESHOLD) -> Column:
     """Nighttime for a mean temperature clearly below the threshold, else daytime. Null stays."""
     is_night = threshold - as_column(mean) > TOLERANCE
     return F.when(is_night, NIGHTTIME).when(~is_night, DAYTIME)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import lookup
+from roomtide.session import task_count
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import conform
 
@@ -22,7 +23,7 @@ def apply_to_groups(
     The partition count is pinned because Spark would merge partitions by their bytes, and this
     work costs far more per byte than a shuffle read.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)
 
 

@@ -59,6 +59,16 @@ def parse_records(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     return computed_once(with_tokens(rows, text), **_record_fields(0))
 
 
+def valid_records(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    """The rows whose text starts with a valid record, with that record's fields."""
+    return parse_records(rows, text).dropna(subset=["ts", "measurement", "voltage"])
+
+
+def message_records(messages: DataFrame) -> DataFrame:
+    """The messages whose payload is UTF-8 and starts with a valid record, with its fields."""
+    return valid_records(messages, F.try_validate_utf8(F.col("payload").cast("string")))
+
+
 def parse_landed(lines: DataFrame) -> DataFrame:
     """Add the type and the record's fields of each landed ``line``. Invalid fields are null."""
     sensor_type = parse_integer(token(0), max_digits=9).cast("int")

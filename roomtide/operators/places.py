@@ -1,4 +1,8 @@
-"""From sensors up to spaces, municipalities and the city."""
+"""From sensors up to spaces, municipalities and the city.
+
+A space can be listed many times, and each listing counts. Equal listings are joined once, with
+their ``listing_count``, so that they multiply a number and not the rows.
+"""
 
 from collections.abc import Iterable
 
@@ -15,9 +19,24 @@ def with_space(rows: DataFrame, sensors: DataFrame, how: str = "inner") -> DataF
     return lookup(rows, sensors.select("sensor_id", "space_id"), ["sensor_id"], how)
 
 
+def _counted(spaces: DataFrame, *attributes: str) -> DataFrame:
+    return spaces.groupBy("space_id", *attributes).agg(F.count("*").alias("listing_count"))
+
+
+def with_municipality(rows: DataFrame, spaces: DataFrame) -> DataFrame:
+    """Repeat each row for each ``municipality`` that lists its space. Unlisted spaces drop out."""
+    return lookup(rows, _counted(spaces, "municipality"), ["space_id"])
+
+
 def with_listing(rows: DataFrame, spaces: DataFrame) -> DataFrame:
-    """Add ``municipality`` and ``privacy``. A row comes once for each listing of its space."""
-    return lookup(rows, spaces.select("space_id", "municipality", "privacy"), ["space_id"])
+    """Repeat each row for each ``municipality`` and ``privacy`` that its space is listed with."""
+    return lookup(rows, _counted(spaces, "municipality", "privacy"), ["space_id"])
+
+
+def once_per_listing(summaries: DataFrame) -> DataFrame:
+    """Make summaries count their readings ``listing_count`` times."""
+    totals = ("reading_count", "value_sum")
+    return summaries.withColumns({name: F.col(name) * F.col("listing_count") for name in totals})
 
 
 def of_privacy(spaces: DataFrame, classes: Iterable[str] = PRIVACY_CLASSES) -> DataFrame:
@@ -46,13 +65,14 @@ def listed_at_levels(listed: DataFrame, levels: Iterable[str]) -> DataFrame:
 def at_levels(rows: DataFrame, spaces: DataFrame, levels: Iterable[str]) -> DataFrame:
     """Repeat each row for every place it counts towards, as ``place_level`` and ``place_id``.
 
-    A row counts once for the city, once for its space if it has one, and once for the municipality
-    of each listing of that space. All levels come from one pass over the rows.
+    These are the city, its space if it has one, and each municipality that lists that space. All
+    levels come from one pass over the rows. ``listing_count`` is 1 except for municipalities.
     """
-    listings = spaces.select("space_id", "municipality", F.lit(MUNICIPALITY).alias("place_level"))
+    listings = _counted(spaces, "municipality").withColumn("place_level", F.lit(MUNICIPALITY))
     repeated = rows.withColumn("place_level", _each_level(levels))
     return (
         lookup(repeated, listings, ["space_id", "place_level"], "left")
+        .fillna({"listing_count": 1})
         .withColumn("place_id", _place_id())
         .where(F.col("place_id").isNotNull())
     )

@@ -39,6 +39,15 @@ class SlidingWindow:
         if not timedelta(0) < self.slide <= self.length or self.length % self.slide:
             raise ValueError("a window's length must be a positive whole number of slides")
 
+    @classmethod
+    def parse(cls, text: str) -> "SlidingWindow":
+        """A window from its length and slide in seconds, such as ``3600/30``."""
+        length, slide = (timedelta(seconds=int(part)) for part in text.split("/"))
+        return cls(length, slide)
+
+    def __str__(self) -> str:
+        return f"{self.length.total_seconds():g}/{self.slide.total_seconds():g}"
+
     @property
     def span(self) -> int:
         """The number of slides in a window."""

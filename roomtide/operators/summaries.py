@@ -36,6 +36,12 @@ def summarize(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return readings.groupBy(*keys).agg(*summary())
 
 
+def as_summaries(readings: DataFrame, *keys: str) -> DataFrame:
+    """Each reading as a summary of its own."""
+    values = [F.col("measurement").alias(name) for name in ("value_sum", "min_value", "max_value")]
+    return readings.select(*keys, F.lit(1).alias("reading_count"), *values)
+
+
 def merge_summaries(summaries: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """One summary per group of summaries."""
     return summaries.groupBy(*keys).agg(*merged_summary())

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.arguments import chosen_periods
 from roomtide.domain import REPORT_PERIODS
 from roomtide.functions.clock import utc_date
-from roomtide.functions.numbers import unsigned_zero
-from roomtide.operators.periods import newest_time, with_age
-from roomtide.operators.places import with_listing, with_space
+from roomtide.functions.numbers import floor_div, unsigned_zero
+from roomtide.operators.periods import in_each_period, newest_time, with_age
+from roomtide.operators.places import with_municipality, with_space
 from roomtide.operators.readings import measured, of_types, usable, with_sensor_id
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, store
 
-# The rank of an estimated quantile is off by at most one part in this many.
+# A sketch is off by at most 0.2% in rank. Letting 100 evenly spaced values stand for it adds 0.5%.
 QUANTILE_ACCURACY = 500
+QUANTILE_POINTS = 100
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # A distinct-count sketch of 2 ** 14 registers takes 16 kB and has a standard error of 0.8%.
@@ -33,26 +33,34 @@ VALUES_RETURNED = 100
 def period_quantiles(
     readings: DataFrame, sensors: DataFrame, spaces: DataFrame, periods: Sequence[int]
 ) -> DataFrame:
-    """Estimated quantiles per municipality, type and period, from one sketch per period."""
-
-    def of_period(days: int) -> Column:
-        value = F.when(F.col("age_days") <= days, F.col("measurement"))
-        estimates = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(days).alias("period_days"),
-            F.count(value).alias("reading_count"),
-            estimates.alias("estimates"),
-        )
+    """Estimated quantiles per municipality, type and period.
 
-    aged = with_age(usable(readings), periods, newest_time(readings))
+    Each reading enters one sketch per municipality, with others of its age and listing count.
+    Sketches take no weights, so each is then turned into weighted points, and those are merged.
+    """
+    keys = ["municipality", "sensor_type"]
+    aged = with_space(with_age(usable(readings), periods, newest_time(readings)), sensors)
+    evenly_spaced = [(point + 0.5) / QUANTILE_POINTS for point in range(QUANTILE_POINTS)]
+    sketches = (
+        with_municipality(aged, spaces)
+        .groupBy(*keys, "age_days", "listing_count")
+        .agg(
+            F.sum("listing_count").alias("weight"),
+            F.percentile_approx("measurement", evenly_spaced, QUANTILE_ACCURACY).alias("points"),
+        )
+    )
+    group = Window.partitionBy(*keys, "period_days")
+    share_up_to = F.sum("weight").over(group.orderBy("point")) / F.sum("weight").over(group)
+    estimates = [
+        F.min(F.when(F.col("share_up_to") >= share, F.col("point"))).alias(name)
+        for name, share in QUANTILES.items()
+    ]
     return (
-        with_listing(with_space(aged, sensors), spaces)
-        .groupBy("municipality", "sensor_type")
-        .agg(F.array(*map(of_period, chosen_periods(periods))).alias("periods"))
-        .select("municipality", "sensor_type", F.inline("periods"))
-        .where(F.col("reading_count") > 0)
-        .withColumns({name: F.get("estimates", place) for place, name in enumerate(QUANTILES)})
-        .drop("estimates")
+        in_each_period(sketches, periods)
+        .select(*keys, "period_days", "weight", F.explode("points").alias("point"))
+        .withColumn("share_up_to", share_up_to)
+        .groupBy(*keys, "period_days")
+        .agg(floor_div(F.sum("weight"), QUANTILE_POINTS).alias("reading_count"), *estimates)
     )
 
 

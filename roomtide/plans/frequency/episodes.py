@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
     DASHBOARD_FACTOR,
     SLIDING_HOUR,
     SlidingWindow,
-    count_entries,
     frequent_values,
 )
-from roomtide.sources.scratch import materialize
+from roomtide.plans.frequency.snapshots import temperature_entries
 from roomtide.sources.tables import Tables
 
 
@@ -37,11 +35,15 @@ def episodes(entries: DataFrame, window: SlidingWindow, factor: float) -> DataFr
 
 
 def frequent_value_episodes(
-    spark: SparkSession, data_dir: str, *, factor: float = DASHBOARD_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factor: float = DASHBOARD_FACTOR,
+    window: SlidingWindow = SLIDING_HOUR,
 ) -> DataFrame:
     """Condense the sliding snapshots into episodes during which a temperature stayed frequent.
 
     Windows in which nothing new was measured count too, so a pause does not end an episode.
     """
-    found = temperatures(Tables(spark, data_dir).readings)
-    return episodes(materialize(count_entries(found, "ts", SLIDING_HOUR)), SLIDING_HOUR, factor)
+    entries = temperature_entries(Tables(spark, data_dir).readings, "ts", window)
+    return episodes(entries, window, factor)

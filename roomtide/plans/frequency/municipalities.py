@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.operators.places import with_listing, with_space
+from roomtide.operators.places import with_municipality, with_space
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import HISTORY_FACTOR, is_frequent, rounded_value
 from roomtide.operators.summaries import hour_start
@@ -19,9 +19,9 @@ def locally_frequent(
     """
     same_hour = Window.partitionBy("municipality", "hour_start")
     return (
-        with_listing(with_space(temperatures(readings), sensors), spaces)
+        with_municipality(with_space(temperatures(readings), sensors), spaces)
         .groupBy("municipality", hour_start(), rounded_value())
-        .agg(F.count("*").alias("reading_count"))
+        .agg(F.sum("listing_count").alias("reading_count"))
         .withColumn("total_count", F.sum("reading_count").over(same_hour))
         .withColumn("distinct_values", F.count("*").over(same_hour))
         .where(is_frequent("reading_count", "distinct_values", factor))

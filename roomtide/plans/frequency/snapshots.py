@@ -21,6 +21,11 @@ from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables, conform, store
 
 
+def temperature_entries(readings: DataFrame, time: str, window: SlidingWindow) -> DataFrame:
+    """The counts per slide and rounded temperature, materialized as snapshots use them twice."""
+    return materialize(count_entries(temperatures(readings), time, window))
+
+
 def burst_snapshots(entries: DataFrame, window: SlidingWindow, factor: float) -> DataFrame:
     """Per batch, the entries of the window up to it that stand out. Counts are never merged."""
     return frequent_entries(entries, window, factor).select(
@@ -77,7 +82,7 @@ def latest_frequent_values(
     """
     out_dir = output_folder(spark, out_dir)
     lines = accepted(check_landed(Tables(spark, data_dir).landed_lines, strict=True))
-    entries = materialize(count_entries(temperatures(lines), "landed_at", SLIDING_HOUR))
+    entries = temperature_entries(lines, "landed_at", SLIDING_HOUR)
     history = burst_snapshots(entries, SLIDING_HOUR, factor)
     store(conform(history, schemas.SNAPSHOTS), out_dir, "window")
     return stored_frequent_values(spark, out_dir)
@@ -89,22 +94,48 @@ def frequent_values_event_time(
     *,
     out_dir: str | None = None,
     factor: float = DASHBOARD_FACTOR,
+    window: SlidingWindow = SLIDING_HOUR,
 ) -> DataFrame:
     """Rebuild the whole history of frequent temperatures from the readings, by measuring time.
 
     Counts are summed over each hour. The result replaces the table ``snapshot_history``.
     """
-    found = temperatures(Tables(spark, data_dir).readings)
-    entries = materialize(count_entries(found, "ts", SLIDING_HOUR))
-    history = merged_snapshots(entries, SLIDING_HOUR, factor)
+    entries = temperature_entries(Tables(spark, data_dir).readings, "ts", window)
+    history = merged_snapshots(entries, window, factor)
     return store(history, output_folder(spark, out_dir), "snapshot_history")
 
 
-def sliding_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_bursts_event_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factor: float = DASHBOARD_FACTOR,
+    window: SlidingWindow = SLIDING_HOUR,
+) -> DataFrame:
+    """Find the bursts in the readings: temperatures that came unusually often within 30 seconds.
+
+    This is what the live snapshots look for, but by measuring time. A burst shows in up to an
+    hour of snapshots, so it is given once, with their number and its greatest share of one.
+    """
+    entries = temperature_entries(Tables(spark, data_dir).readings, "ts", window)
+    return (
+        frequent_entries(entries, window, factor)
+        .groupBy(window.start_of("entry_slide").alias("burst_start"), "measurement")
+        .agg(
+            F.max("n").alias("reading_count"),
+            F.count("*").alias("snapshot_count"),
+            F.max("frequency").alias("peak_frequency"),
+        )
+    )
+
+
+def sliding_window_totals(
+    spark: SparkSession, data_dir: str, *, window: SlidingWindow = SLIDING_HOUR
+) -> DataFrame:
     """Per sliding hour, the counts of temperatures and values that set the frequency threshold."""
-    entries = count_entries(temperatures(Tables(spark, data_dir).readings), "ts", SLIDING_HOUR)
-    return window_totals(entries, SLIDING_HOUR).select(
-        SLIDING_HOUR.end_of("slide").alias("window_end"),
+    entries = count_entries(temperatures(Tables(spark, data_dir).readings), "ts", window)
+    return window_totals(entries, window).select(
+        window.end_of("slide").alias("window_end"),
         F.col("total_count").alias("reading_count"),
         "distinct_values",
         "entry_count",

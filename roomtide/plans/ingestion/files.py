@@ -7,7 +7,7 @@ from roomtide.operators.sequences import sort_evenly
 from roomtide.plans.ingestion.chain import ingest_log
 from roomtide.plans.ingestion.log import write_prepared_log
 from roomtide.plans.ingestion.topics import as_messages, route_by_type
-from roomtide.plans.registry.dimensions import rebuild_registry
+from roomtide.plans.registry.dimensions import rebuild_registry, spaces_of
 from roomtide.sources import kafka
 from roomtide.sources.text_files import read_location_files, read_log
 
@@ -36,4 +36,5 @@ def load_location_files(
     spark: SparkSession, folder: str, out_dir: str, *, seed: int = 0
 ) -> DataFrame:
     """Build the sensor and space tables from a folder with one location file per space."""
-    return rebuild_registry(read_location_files(spark, folder), out_dir, seed)
+    lines = read_location_files(spark, folder)
+    return rebuild_registry(lines, spaces_of(lines, seed), out_dir)

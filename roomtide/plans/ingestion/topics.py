@@ -12,6 +12,8 @@ from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, append_batch, conform, read_batches, store
 
+_AS_STORED = "msg_offset BIGINT, sent_at TIMESTAMP, payload BINARY, batch INT, topic STRING"
+
 
 def route_by_type(lines: DataFrame) -> DataFrame:
     """Check log lines and add the ``topic``, which is the last digit of a well-formed key."""
@@ -28,7 +30,7 @@ def as_messages(routed: DataFrame) -> DataFrame:
 
 
 class StoredTopics:
-    """Topics that are kept as a table of messages. It stands in for a broker and only grows."""
+    """Topics kept as a table with a folder per topic. It stands in for a broker and only grows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -39,8 +41,8 @@ class StoredTopics:
 
     def subscribe(self) -> DataFrame:
         """All messages as a stream, from the earliest."""
-        reader = self._spark.readStream.schema(schemas.TOPIC_MESSAGES)
-        return reader.parquet(self._table.create().path, recursiveFileLookup=True)
+        stream = self._spark.readStream.schema(_AS_STORED).parquet(self._table.create().path)
+        return conform(stream, schemas.TOPIC_MESSAGES)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages that are not stored yet, numbering each topic on in time order.
@@ -48,16 +50,21 @@ class StoredTopics:
         A message counts as often as it occurs, so publishing a log again adds nothing, and
         publishing a log that has grown adds just its new lines.
         """
-        stored = self.read()
-        published = len(self._table.names())
-        new = messages.exceptAll(stored.select(*messages.columns)) if published else messages
+        batch_id = len(self._table.names())
+        new = self._unpublished(messages) if batch_id else messages
         ordered = numbered(new, ["topic"], ["sent_at", "payload"], "position")
-        if published and ordered.isEmpty():
+        if batch_id and ordered.isEmpty():
             return
-        lengths = stored.groupBy("topic").agg(F.count("*").alias("topic_length"))
+        lengths = self.read().groupBy("topic").agg(F.count("*").alias("topic_length"))
         offset = F.zeroifnull("topic_length") + F.col("position")
         appended = ordered.join(lengths, "topic", "left").withColumn("msg_offset", offset)
-        append_batch(conform(appended, schemas.TOPIC_MESSAGES), self._table.path, published)
+        append_batch(conform(appended, schemas.TOPIC_MESSAGES), self._table.path, batch_id, "topic")
+
+    def _unpublished(self, messages: DataFrame) -> DataFrame:
+        """Compare with the stored messages of the same stretch of time, and not with all."""
+        first, last = (messages.agg(end("sent_at")).scalar() for end in (F.min, F.max))
+        stored = self.read().where(F.col("sent_at").between(first, last))
+        return messages.exceptAll(stored.select(*messages.columns))
 
 
 def publish_lines(lines: DataFrame, out_dir: str) -> StoredTopics:

@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtide.domain import DAYTIME_THRESHOLD
 from roomtide.functions.clock import time_slot
+from roomtide.functions.labels import day_or_night
 from roomtide.functions.numbers import TOLERANCE
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import plausible_temperatures
+from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
 
+def daily_curves(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The ``mean_value`` of each space's plausible temperatures per slot, all days pooled."""
+    return (
+        with_space(plausible_temperatures(readings), sensors)
+        .groupBy("space_id", time_slot("ts").alias("slot"))
+        .agg(F.avg("measurement").alias("mean_value"))
+    )
+
+
 def best_splits(slot_means: DataFrame) -> DataFrame:
     """Split each space's slot means into a lower and an upper group with the least squared error.
 
@@ -51,9 +63,25 @@ def learn_day_night_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     A space whose slots all have the same mean has no threshold and no row.
     """
     tables = Tables(spark, data_dir)
-    slot_means = (
-        with_space(plausible_temperatures(tables.readings), tables.sensors)
-        .groupBy("space_id", time_slot("ts").alias("slot"))
-        .agg(F.avg("measurement").alias("mean_value"))
+    return best_splits(daily_curves(tables.readings, tables.sensors))
+
+
+def label_by_own_threshold(slot_means: DataFrame) -> DataFrame:
+    """Label each slot by its space's learned threshold, or by the fixed one if it has none."""
+    return (
+        slot_means.join(best_splits(slot_means), "space_id", "left")
+        .fillna({"threshold": DAYTIME_THRESHOLD})
+        .select("space_id", "slot", "mean_value", "threshold")
+        .withColumn("label", day_or_night("mean_value", F.col("threshold")))
+        .withColumn("fixed_label", day_or_night("mean_value"))
     )
-    return best_splits(slot_means)
+
+
+def learned_slot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each space's slots by its own learned threshold, beside the label of the fixed one.
+
+    A cellar never reaches 19.5 degrees and a server room never falls below, so the fixed threshold
+    shows no rhythm in them although they have one.
+    """
+    tables = Tables(spark, data_dir)
+    return label_by_own_threshold(materialize(daily_curves(tables.readings, tables.sensors)))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from roomtide.domain import POSTCODES, PRIVACY_CLASSES
 from roomtide.functions.numbers import finite_or_null
 from roomtide.operators.joins import lookup
-from roomtide.operators.places import with_listing
 from roomtide.operators.sequences import numbered
 from roomtide.plans.registry.claims import check_locations, unused_lines, winning_claims
+from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
-from roomtide.sources.tables import Tables, store
+from roomtide.sources.tables import Tables, conform, store
 from roomtide.sources.text_files import read_listing, write_listing
 
 LISTING = "sensor_locations"
@@ -40,13 +40,17 @@ def spaces_of(lines: DataFrame, seed: int) -> DataFrame:
 
 def sensor_locations(sensors: DataFrame, spaces: DataFrame) -> DataFrame:
     """One row per sensor and listing of its space. Coordinates are finite or null."""
-    listed = with_listing(sensors, spaces)
+    listed = lookup(sensors, conform(spaces, schemas.SPACES), ["space_id"])
     return listed.withColumns({"x": finite_or_null("x"), "y": finite_or_null("y")})
 
 
-def rebuild_registry(lines: DataFrame, out_dir: str, seed: int) -> DataFrame:
-    """Replace ``sensors``, ``spaces``, ``location_quarantine`` and the listing in a folder."""
-    spaces = store(spaces_of(lines, seed), out_dir, "spaces")
+def rebuild_registry(lines: DataFrame, spaces: DataFrame, out_dir: str) -> DataFrame:
+    """Replace ``sensors``, ``spaces``, ``location_quarantine`` and the listing in a folder.
+
+    ``spaces`` has one row per location file. Pass your own, in the shape that ``spaces_of``
+    gives, if you know their real attributes.
+    """
+    spaces = store(spaces, out_dir, "spaces")
     checked = check_locations(lines)
     placed = lookup(winning_claims(checked), spaces.select("file_name", "space_id"), ["file_name"])
     sensors = store(placed, out_dir, "sensors")
@@ -68,7 +72,7 @@ def build_dimensions(
     say where a space is or who may enter, so municipality and privacy are drawn from the seed.
     """
     lines = Tables(spark, data_dir).location_lines
-    return rebuild_registry(lines, output_folder(spark, out_dir), seed)
+    return rebuild_registry(lines, spaces_of(lines, seed), output_folder(spark, out_dir))
 
 
 def export_sensor_locations(

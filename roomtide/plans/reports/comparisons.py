@@ -9,7 +9,7 @@ from roomtide.arguments import chosen_periods
 from roomtide.domain import REPORT_PERIODS
 from roomtide.functions.clock import DAY
 from roomtide.operators.periods import newest_time, trailing, with_age
-from roomtide.operators.places import with_listing, with_space
+from roomtide.operators.places import once_per_listing, with_municipality, with_space
 from roomtide.operators.readings import temperatures, usable
 from roomtide.operators.summaries import count_where, mean_value, mean_where, summarize
 from roomtide.sources.tables import Tables
@@ -28,7 +28,7 @@ def extreme_spaces(
     most_extreme_first = F.when(F.col("side") == "warmest", -comparable).otherwise(comparable)
     ranking = Window.partitionBy("municipality", "side").orderBy(most_extreme_first, "space_id")
     return (
-        means.join(spaces.select("space_id", "municipality").distinct(), "space_id")
+        with_municipality(means, spaces)
         .withColumn("side", F.explode(F.lit(["warmest", "coldest"])))
         .withColumn("place_no", F.row_number().over(ranking))
         .where(F.col("place_no") <= count)
@@ -55,8 +55,9 @@ def period_changes(
     ages = [*periods, *(2 * days for days in periods)]
     aged = with_space(with_age(usable(readings), ages, newest_time(readings)), sensors)
     is_current = F.col("age_days") <= F.col("period_days")
+    by_space = summarize(aged, "space_id", "sensor_type", "age_days")
     return (
-        with_listing(summarize(aged, "space_id", "sensor_type", "age_days"), spaces)
+        once_per_listing(with_municipality(by_space, spaces))
         .withColumn("period_days", F.explode(F.lit(list(periods))))
         .where(F.col("age_days") <= 2 * F.col("period_days"))
         .groupBy("municipality", "sensor_type", "period_days")

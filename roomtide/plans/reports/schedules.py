@@ -7,7 +7,7 @@ from roomtide.domain import DAYTIME, PRIVATE, PUBLIC, SLOT_PERIODS
 from roomtide.functions.clock import MIDNIGHT_SLOT, is_weekend, time_slot
 from roomtide.functions.labels import day_or_night, first_that_applies
 from roomtide.functions.numbers import TOLERANCE
-from roomtide.operators.places import of_privacy, with_listing, with_space
+from roomtide.operators.places import of_privacy, once_per_listing, with_listing, with_space
 from roomtide.operators.readings import temperatures
 from roomtide.operators.summaries import (
     count_where,
@@ -77,7 +77,7 @@ def privacy_curves(readings: DataFrame, sensors: DataFrame, spaces: DataFrame) -
     lead = F.col("private_mean") - F.col("public_mean")
     warmer = first_that_applies(neither=F.abs(lead) <= TOLERANCE, private=lead > 0, public=lead < 0)
     return (
-        with_listing(by_space, of_privacy(spaces))
+        once_per_listing(with_listing(by_space, of_privacy(spaces)))
         .groupBy("municipality", "is_weekend", "slot")
         .agg(
             count_where(is_private).alias("private_count"),

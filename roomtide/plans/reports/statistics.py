@@ -11,7 +11,7 @@ from roomtide.functions.keys import key_sensor
 from roomtide.functions.labels import type_name
 from roomtide.functions.numbers import round_tenth
 from roomtide.operators.periods import in_each_period, report_time, with_age
-from roomtide.operators.places import at_levels, with_space
+from roomtide.operators.places import at_levels, once_per_listing, with_space
 from roomtide.operators.readings import measured, of_types
 from roomtide.operators.summaries import merge_summaries, statistics, summarize
 from roomtide.sources import schemas
@@ -37,7 +37,7 @@ def place_statistics(
     aged = with_age(measured(of_types(readings, sensor_types)), periods, now)
     by_key = summarize(aged, "sensor_key", "sensor_type", "age_days")
     located = with_space(by_key.withColumn("sensor_id", key_sensor("sensor_key")), sensors, "left")
-    counted = in_each_period(at_levels(located, spaces, levels), periods)
+    counted = in_each_period(once_per_listing(at_levels(located, spaces, levels)), periods)
 
     keys = ["sensor_type", "period_days", "place_level", "place_id"]
     name = type_name("sensor_type").alias("type_name")

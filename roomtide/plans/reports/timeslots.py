@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.domain import (
@@ -18,7 +18,13 @@ from roomtide.domain import (
 from roomtide.functions.clock import time_slot
 from roomtide.functions.labels import day_or_night
 from roomtide.operators.periods import in_each_period, report_time, with_age
-from roomtide.operators.places import listed_at_levels, of_privacy, with_listing, with_space
+from roomtide.operators.places import (
+    listed_at_levels,
+    of_privacy,
+    once_per_listing,
+    with_listing,
+    with_space,
+)
 from roomtide.operators.readings import temperatures
 from roomtide.operators.summaries import mean_value, merge_summaries, summarize
 from roomtide.sources import schemas
@@ -50,7 +56,7 @@ def label_slots(
     threshold: float = DAYTIME_THRESHOLD,
 ) -> DataFrame:
     """From slot summaries to the mean and label per period, privacy class, place and slot."""
-    listed = with_listing(summaries, of_privacy(spaces, privacy))
+    listed = once_per_listing(with_listing(summaries, of_privacy(spaces, privacy)))
     counted = in_each_period(listed_at_levels(listed, levels), periods)
     return (
         merge_summaries(counted, *_PLACE, "slot")
@@ -100,23 +106,31 @@ def city_headline_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def observed_slots(readings: DataFrame) -> DataFrame:
+    """The slots in which any temperature was ever measured. There are at most 97."""
+    return temperatures(readings).select(time_slot("ts").alias("slot")).distinct()
+
+
+def _each_of(few_values: DataFrame) -> Column:
+    """Repeats a row for each value of a one-column table that is known to be tiny."""
+    return F.explode(few_values.agg(F.collect_list(few_values.columns[0])).scalar())
+
+
 def chart_grid(readings: DataFrame, sensors: DataFrame, spaces: DataFrame) -> DataFrame:
     """Every cell of the time slot chart, with a null label where nothing was measured.
 
     The chart of a privacy class has a row for every space with recent temperatures, so that both
-    classes line up, but only for the municipalities that have some in that class. Its columns are
-    the slots in which any temperature was ever measured: at most 97, held in one array.
+    classes line up, but only for the municipalities that have some in that class.
     """
     summaries = materialize(slot_summaries(readings, sensors, SLOT_PERIODS))
     labels = label_slots(summaries, spaces, levels=[SPACE, MUNICIPALITY])
-    slots = temperatures(readings).select(time_slot("ts").alias("slot")).distinct()
     classes = of_privacy(spaces).select("privacy").distinct()
 
     measured_spaces = in_each_period(summaries, SLOT_PERIODS).select("period_days", "space_id")
     measured_spaces = measured_spaces.distinct()
     space_rows = measured_spaces.select(
         "period_days",
-        F.explode(classes.agg(F.collect_list("privacy")).scalar()).alias("privacy"),
+        _each_of(classes).alias("privacy"),
         F.lit(SPACE).alias("place_level"),
         F.col("space_id").alias("place_id"),
     )
@@ -124,7 +138,7 @@ def chart_grid(readings: DataFrame, sensors: DataFrame, spaces: DataFrame) -> Da
     municipality_rows = listed_at_levels(listed, [MUNICIPALITY]).select(*_PLACE).distinct()
     return (
         space_rows.unionByName(municipality_rows)
-        .withColumn("slot", F.explode(slots.agg(F.collect_list("slot")).scalar()))
+        .withColumn("slot", _each_of(observed_slots(readings)))
         .join(labels, [*_PLACE, "slot"], "left")
         .select(*_PLACE, "slot", "label")
     )

@@ -27,6 +27,21 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process, as in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks work should be split where Spark cannot adapt that itself.
+
+    A cluster may still be growing, so there the configured shuffle partitions count too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_local(spark) else max(cores, configured)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the session its own back afterwards."""

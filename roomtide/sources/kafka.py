@@ -14,6 +14,11 @@ def topics_of(sensor_types: Iterable[int]) -> list[str]:
     return [str(sensor_type) for sensor_type in chosen("sensor types", sensor_types, SENSOR_TYPES)]
 
 
+def subscribed(messages: DataFrame, sensor_types: Iterable[int] = SENSOR_TYPES) -> DataFrame:
+    """The messages on the topics of these sensor types."""
+    return messages.where(F.col("topic").isin(topics_of(sensor_types)))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's columns in the shape of the topic_messages table."""
     return records.select(

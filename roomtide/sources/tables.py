@@ -9,6 +9,8 @@ from roomtide.session import settings
 from roomtide.sources import schemas
 from roomtide.sources.folders import Folder
 
+type Schema = str | StructType
+
 # Spark's default, INT96, carries no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -66,12 +68,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def column_names(schema: Schema) -> list[str]:
+    """The names in a schema, in their order."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The rows with exactly the schema's columns, in its order and types."""
     return rows.to(StructType.fromDDL(schema))
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -90,14 +97,15 @@ def store(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> bool:
+def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> bool:
     """Add one numbered batch to a table. False if it was there already and so was left alone."""
-    table = Folder(rows.sparkSession, path)
-    return table.publish_once(f"batch={batch_id}", lambda draft: write_table(rows, draft))
+    return Folder(rows.sparkSession, path).publish_once(
+        f"batch={batch_id}", lambda draft: write_table(rows, draft, *partition_by)
+    )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """All that was appended to a table so far, which may be nothing."""
     if not Folder(spark, path).exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*column_names(schema))

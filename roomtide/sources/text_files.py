@@ -48,14 +48,14 @@ def read_location_files(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered_lines(names.join(texts, "name", "left").fillna(""), F.col("name"))
 
 
-def land_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
+def land_batch(lines: DataFrame, folder: str, batch_name: str) -> None:
     """Land one batch of ``topic`` and ``line`` as text files, one topic to a file.
 
     The files appear together once all are complete, and a landed batch is never written again.
     """
     by_topic = lines.select("topic", "line").hint("rebalance", "topic")
     writer = by_topic.write.option("maxRecordsPerFile", LINES_PER_LANDED_FILE).partitionBy("topic")
-    Folder(lines.sparkSession, folder).publish_once(f"batch={batch_id}", writer.text)
+    Folder(lines.sparkSession, folder).publish_once(f"batch={batch_name}", writer.text)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roomtide.sources.folders import Folder, OwnFolder
-from roomtide.sources.tables import no_rows, write_table
+from roomtide.sources.tables import Schema, column_names, no_rows, write_table
 
 _PARTITION = "part"
 
@@ -39,11 +38,12 @@ class VersionedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: Schema,
         partition: Column | None = None,
     ):
         self._spark = spark
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = schema
+        self._columns = column_names(schema)
         self._is_partitioned = partition is not None
         self._partition = partition if self._is_partitioned else F.lit(0)
         self._data = Folder(spark, f"{path}/data")
@@ -83,7 +83,7 @@ class VersionedTable:
         folder = self._data.new_child(f"v{version}")
         name = folder.path.rpartition("/")[2]
         self._own_folders[name] = folder
-        placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
+        placed = rows.select(*self._columns, self._partition.alias(_PARTITION))
         write_table(placed, folder.path, _PARTITION)
 
         replaced = set(replacing)
@@ -101,7 +101,7 @@ class VersionedTable:
         pieces = Counter(partition for partition, _ in self._contents)
         dropped = set(dropping)
         scattered = {partition for partition in pieces if pieces[partition] >= MAX_PIECES} - dropped
-        gathered = rows.select(*self._schema.names).union(self.read(scattered))
+        gathered = rows.select(*self._columns).union(self.read(scattered))
         gathered = gathered.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         self.commit(gathered, scattered | dropped, **properties)
 

@@ -12,9 +12,15 @@ from roomtide.functions.clock import HOUR, QUARTER_HOUR, interval, time_slot
 from roomtide.functions.labels import day_or_night
 from roomtide.functions.numbers import finite_or_null
 from roomtide.operators.parsing import accepted, check_landed
-from roomtide.operators.places import with_listing, with_space
+from roomtide.operators.places import once_per_listing, with_municipality, with_space
 from roomtide.operators.readings import temperatures, usable
-from roomtide.operators.summaries import mean_value, statistics, summarize
+from roomtide.operators.summaries import (
+    as_summaries,
+    mean_value,
+    merge_summaries,
+    statistics,
+    summarize,
+)
 from roomtide.sources.tables import Tables
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.replay import replay
@@ -78,9 +84,10 @@ def start_municipality_statistics(
 ) -> None:
     """Start appending each completed hour-long window to ``municipality_statistics``."""
     keys = ["municipality", "sensor_type"]
-    listed = with_listing(with_space(usable(timely(job, readings)), sensors), spaces)
-    marked = job.watermarked(listed.select(*keys, "ts", "measurement"), "ts", WATERMARK_DELAY)
-    windows = summarize(marked, *keys, F.window("ts", interval(HOUR), interval(QUARTER_HOUR)))
+    located = with_space(usable(timely(job, readings)), sensors)
+    listed = with_municipality(as_summaries(located, "space_id", "sensor_type", "ts"), spaces)
+    marked = job.watermarked(once_per_listing(listed), "ts", WATERMARK_DELAY)
+    windows = merge_summaries(marked, *keys, F.window("ts", interval(HOUR), interval(QUARTER_HOUR)))
     window_start = F.col("window.start").alias("window_start")
     job.append("municipality_statistics", windows.select(*keys, window_start, *statistics()))
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.sources import schemas
+from roomtide.sources.kafka import subscribed
 from roomtide.sources.tables import Tables
 from roomtide.streaming.job import STATE_ON_DISK, StreamJob
-from roomtide.streaming.landing import subscribed
 from roomtide.streaming.replay import replay
 from roomtide.streaming.sinks import appending
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import interval, tick
-from roomtide.operators.parsing import accepted, check_landed, parse_records
+from roomtide.operators.parsing import accepted, check_landed, message_records
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
     DASHBOARD_FACTOR,
@@ -24,10 +24,10 @@ from roomtide.operators.sliding import (
     rounded_value,
 )
 from roomtide.plans.frequency.snapshots import burst_snapshots, merged_snapshots
+from roomtide.sources.kafka import subscribed
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 from roomtide.streaming.job import StreamJob
-from roomtide.streaming.landing import subscribed
 from roomtide.streaming.replay import replay
 from roomtide.streaming.sinks import appending, carry_forward
 from roomtide.streaming.timeliness import WATERMARK_DELAY, timely
@@ -108,8 +108,7 @@ def start_frequent_values(
     window: SlidingWindow = SLIDING_HOUR,
 ) -> None:
     """Start appending to ``frequent_values`` the temperatures that stand out over a window."""
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    records = parse_records(subscribed(messages), text).dropna(subset=["ts", "voltage"])
+    records = message_records(subscribed(messages))
     found = temperatures(records).select(*messages.columns, "ts", "sensor_key", "measurement")
     entries = _completed_entries(job, timely(job, found, "sent_at"), "ts", WATERMARK_DELAY, window)
     step = partial(_snapshot_step, snapshots_of=merged_snapshots, window=window, factor=factor)

@@ -10,18 +10,13 @@ from roomtide.domain import SENSOR_TYPES
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.text import tokens
 from roomtide.operators.parsing import RECORD_TOKENS, accepted, refused
-from roomtide.sources.kafka import topics_of
+from roomtide.sources.kafka import subscribed, topics_of
 from roomtide.sources.tables import Tables
 from roomtide.sources.text_files import land_batch, read_landing
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.replay import replay
 
 
-def subscribed(messages: DataFrame, sensor_types: Sequence[int] = SENSOR_TYPES) -> DataFrame:
-    """The messages on the topics of these sensor types."""
-    return messages.where(F.col("topic").isin(topics_of(sensor_types)))
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the ``line`` to land, the topic and then five tokens, and any ``reason`` not to.
 
@@ -39,18 +34,29 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def landing_folder(job: StreamJob) -> str:
-    """Where a landing job puts its text files."""
+    """Where a landing job puts its text files unless it is told otherwise."""
     return f"{job.out_dir}/landing"
 
 
 def start_landing(
-    job: StreamJob, messages: DataFrame, sensor_types: Sequence[int] = SENSOR_TYPES
+    job: StreamJob,
+    messages: DataFrame,
+    sensor_types: Sequence[int] = SENSOR_TYPES,
+    folder: str | None = None,
 ) -> None:
-    """Start landing the types' messages as text files, and bad ones in ``message_quarantine``."""
+    """Start landing the types' messages as text files, and bad ones in ``message_quarantine``.
+
+    Batches are named after their topics too, so consumers of different types can share a folder.
+    """
     decoded = decode_messages(subscribed(messages, sensor_types))
-    folder = landing_folder(job)
+    folder = folder or landing_folder(job)
+    consumer = "".join(sorted(topics_of(sensor_types)))
+
+    def land(lines: DataFrame, batch_id: int) -> None:
+        land_batch(lines, folder, f"{batch_id:09d}-of-{consumer}")
+
     job.append("message_quarantine", refused(decoded, *messages.columns))
-    job.for_each_batch("landing", accepted(decoded), lambda lines, n: land_batch(lines, folder, n))
+    job.for_each_batch("landing", accepted(decoded), land)
     job.expose("landing", lambda: read_landing(job.spark, folder))
 
 

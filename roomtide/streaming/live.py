@@ -55,15 +55,17 @@ def follow_topics(
     *,
     job: str = "landing",
     sensor_types: Sequence[int] = SENSOR_TYPES,
+    landing_dir: str | None = None,
     once: bool = False,
     close: bool = False,
 ) -> StreamJob:
     """Run a job on the Kafka topics.
 
-    The jobs are landing, deduplication and frequent_values.
+    The jobs are landing, deduplication and frequent_values. Consumers of different types each need
+    an ``out_dir`` of their own, and can land their files in the same ``landing_dir``.
     """
     starters = {
-        "landing": start_landing,
+        "landing": lambda *feed: start_landing(*feed, sensor_types, landing_dir),
         "deduplication": start_deduplication,
         "frequent_values": start_frequent_values,
     }

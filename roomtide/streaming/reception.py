@@ -4,6 +4,8 @@ Repeated and late lines are stored like any other. A line that cannot be parsed
 ``line_quarantine`` with its reason, and never fails the batch it is in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +71,23 @@ def start_reception(job: StreamJob, lines: DataFrame) -> None:
     start_burst_snapshots(job, "window", parsed, DASHBOARD_FACTOR)
 
 
-def ingest_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Parse landed lines as they arrive and append them, unrounded, to the readings table."""
+def ingest_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    strict: bool = False,
+    rounded: bool = False,
+) -> DataFrame:
+    """Parse landed lines as they arrive and append them to the readings table.
+
+    Tokens after the sixth are ignored unless ``strict`` is set. Measurements are stored as they
+    came, or in tenths with ``rounded``.
+    """
     lines = Tables(spark, data_dir).landed_lines
     out_dir = output_folder(spark, out_dir, other_than=data_dir)
-    job = replay(lines, "landed_at", start_readings, out_dir)
+    start = partial(start_readings, strict=strict, rounded=rounded)
+    job = replay(lines, "landed_at", start, out_dir)
     return job.read("readings").select(*READING_COLUMNS)
 
 

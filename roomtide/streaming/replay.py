@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.joins import estimated_bytes
 from roomtide.operators.periods import load_ends
+from roomtide.session import task_count
 from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import SHORT_LIVED, write_table
@@ -15,14 +16,17 @@ from roomtide.streaming.job import StreamJob
 
 # A replay has at least this many batches, and more if they would be too large for the cluster.
 MIN_LOADS = 3
-LOAD_BYTES_PER_CORE = 64 * 1024 * 1024
+LOAD_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# With more loads than this, a file per task and load would be too many, and a shuffle is cheaper.
+MAX_LOADS_PER_TASK = 16
 
 
 class StoredFeed:
     """A stored table that is handed to a stream load by load, in order of arrival.
 
-    A table's files follow no order, so it is cut into loads once, without a shuffle. Which loads
-    were delivered shows in the folder itself, so a replay can go on after a stop.
+    A table's files follow no order, so it is cut into loads once. Which loads were delivered
+    shows in the folder itself, so a replay can go on after a stop.
     """
 
     def __init__(self, table: DataFrame, arrival: str, folder: str, loads: int):
@@ -35,6 +39,8 @@ class StoredFeed:
         ends = load_ends(self._table, arrival, loads)
         names = [F.when(F.unix_micros(arrival) <= end, f"{n:06d}") for n, end in enumerate(ends)]
         in_loads = self._table.withColumn("load", F.coalesce(*names, F.lit("last")))
+        if len(ends) > MAX_LOADS_PER_TASK:
+            in_loads = in_loads.hint("rebalance", "load")
         write_table(in_loads, path, "load", **SHORT_LIVED)
 
     @property
@@ -64,13 +70,12 @@ def replay(
     with the last. Calling this again on the same folder finishes a replay that was interrupted.
     """
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    loads = max(min_loads, math.ceil(estimated_bytes(table) / (cores * LOAD_BYTES_PER_CORE)))
+    tasks = task_count(spark)
+    loads = max(min_loads, math.ceil(estimated_bytes(table) / (tasks * LOAD_BYTES_PER_TASK)))
     job = StreamJob(spark, output_folder(spark, out_dir), every=None)
     feed = StoredFeed(table, arrival, f"{job.out_dir}/checkpoints/feed", loads)
 
-    # Loads are sized to the cores, so one state partition per core suits any table.
-    job.tuning["spark.sql.shuffle.partitions"] = str(cores)
+    job.tuning["spark.sql.shuffle.partitions"] = str(tasks)
     is_last = False
     while not is_last:
         feed.deliver_next()

@@ -1,33 +1,61 @@
 """What must hold for each job of the catalog."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from roomtide.catalog import JOBS
 from roomtide.sql_twins import sql_twin
-from tests.support.comparing import assert_matches_twin
+from tests.support.comparing import assert_same_rows, run_sql
 
 JOBS_WITH_TWIN = [name for name, job in JOBS.items() if sql_twin(job)]
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_TWIN)
-def test_matches_its_sql_twin_on_awkward_tables(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert assert_matches_twin(result, JOBS[name], awkward_dir) > 0
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Starts the selected cases side by side, as a job on small tables keeps just one core busy."""
+
+    def run(name: str, folder: str) -> tuple[pa.Table, str]:
+        result = JOBS[name](spark.newSession(), folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
+    selected = [item for item in request.session.items if "started" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in dict.fromkeys(cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", JOBS_WITH_TWIN)
-def test_matches_its_sql_twin_on_sample_tables_with_a_sound_plan(spark, sample_dir, name, capsys):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_twin(result, JOBS[name], sample_dir)
-    result.explain()
-    assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
+def test_matches_its_sql_twin(request, started, name, tables):
+    rows, _ = started[name, tables].result()
+    assert_same_rows(rows, run_sql(sql_twin(JOBS[name]), request.getfixturevalue(tables)))
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_has_rows_and_a_plan_that_scales(started, name, tables):
+    rows, plan = started[name, tables].result()
+    assert rows.num_rows > 0
+    assert not UNSCALABLE_STEPS.search(plan)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, data_dir, name):
-    unclaimed_ids = 100_000 if name == "unassigned_sensor_ids" else 0
-    assert JOBS[name](spark, data_dir()).toArrow().num_rows == unclaimed_ids
+def test_runs_on_empty_tables(started, name, tables):
+    rows, _ = started[name, tables].result()
+    assert rows.num_rows == (100_000 if name == "unassigned_sensor_ids" else 0)
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in listing] == []

@@ -85,7 +85,7 @@ def test_runs_are_joined_across_blocks(table, min_length):
 
 
 def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
-    copies = materialize(spark.range(8000, numPartitions=8).select(F.lit("same").alias("line")))
+    copies = spark.range(8000, numPartitions=8).select((F.col("id") % 1).alias("line"))
     tasks = sequences.sort_evenly(copies, ["line"]).select(F.spark_partition_id().alias("task"))
     assert max(Counter(rows_of(tasks)).values()) <= 2000
 

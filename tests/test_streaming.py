@@ -217,6 +217,13 @@ class TestLanding:
         quarantined = job.read("message_quarantine")
         assert rows_of(quarantined, "msg_offset", "reason") == [*enumerate(reasons)]
 
+    def test_consumers_of_different_types_share_a_folder(self, spark, tmp_path):
+        messages = [(0, topic, at(), b"1 2 3 4 5") for topic in "012"]
+        for kind in (0, 2):
+            start = partial(landing.start_landing, sensor_types=[kind], folder=f"{tmp_path}/shared")
+            job = HandFed(spark, tmp_path / str(kind), "topic_messages", start).send(messages)
+        assert rows_of(job.read("landing"), "line") == [("0 1 2 3 4 5",), ("2 1 2 3 4 5",)]
+
     def test_only_the_chosen_types_land(self, spark, awkward_dir):
         landed = landing.land_topic_messages(spark, awkward_dir, sensor_types=[1, 3])
         assert set(rows_of(landed, "topic")) == {("1",), ("3",)}
