@@ -1,9 +1,9 @@
-"""Iterative work on many groups of very different sizes."""
+"""Work on many groups of very different sizes."""
 
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import lookup
@@ -15,6 +15,21 @@ from roomtide.sources.tables import conform
 MAX_ROWS_IN_TASK = 2_000_000
 
 
+def split_by_size(
+    rows: DataFrame, keys: list[str], *part: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in a task, and those of the others, None if there are none.
+
+    If ``part`` is given, a group fits as long as each of its parts does.
+    """
+    sizes = rows.groupBy(*keys, *part).count()
+    oversized = sizes.where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys).distinct()
+    oversized = materialize(oversized)
+    if oversized.isEmpty():
+        return rows, None
+    return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
+
+
 def apply_to_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
@@ -40,12 +55,6 @@ def solve_groups(
     groups are counted first. Those that fit are spread over tasks and iterated in memory, and only
     the others are handed to ``across_cluster``, all together.
     """
-    rows = materialize(rows)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys)
-    if oversized.isEmpty():
-        return apply_to_groups(rows, keys, in_one_task, schema)
-
-    oversized = materialize(oversized)
-    small = apply_to_groups(lookup(rows, oversized, keys, "left_anti"), keys, in_one_task, schema)
-    large = across_cluster(lookup(rows, oversized, keys, "left_semi"))
-    return small.union(conform(large, schema))
+    small, large = split_by_size(materialize(rows), keys)
+    solved = apply_to_groups(small, keys, in_one_task, schema)
+    return solved if large is None else solved.union(conform(across_cluster(large), schema))

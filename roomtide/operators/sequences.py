@@ -5,7 +5,8 @@ rows are sorted by range across the cluster and cut into blocks of bounded size.
 a block, and what a block needs from earlier ones is carried in from one summary row per block.
 
 To look back or find runs, call ``in_sequence`` first and pass its result, or any part of it.
-The keys of a series must not be null.
+The keys of a series must not be null. Without keys all rows are one series. Spark then warns of
+a window without partitions, but that window holds only the summary rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -137,6 +138,33 @@ def looking_ahead(sequenced: DataFrame, keys: Sequence[str], **folds: Fold) -> D
     return looking_back(sequenced.withColumn(SEQUENCE, -F.col(SEQUENCE)), keys, **folds)
 
 
+def _runs_in_blocks(
+    sequenced: DataFrame, keys: Sequence[str], value: str, describe: Sequence[str]
+) -> DataFrame:
+    """The last row of each run within a block, with its length and what its first row said."""
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(SEQUENCE)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def at_start(column: str) -> Column:
+        starts = ~F.col("_before").eqNullSafe(F.col(value))
+        return F.last(F.when(starts, F.col(column)), ignorenulls=True).over(so_far)
+
+    neighbours = {
+        "_place": F.row_number().over(in_block),
+        "_before": F.lag(value).over(in_block),
+        "_after": F.lead(value).over(in_block),
+    }
+    since_start = {f"first_{name}": at_start(name) for name in describe}
+    since_start["run_length"] = F.col("_place") - at_start("_place") + 1
+    return (
+        _in_blocks(sequenced)
+        .withColumns(neighbours)
+        .withColumns(since_start)
+        .where(~F.col("_after").eqNullSafe(F.col(value)))
+        .withColumn("_at_edge", F.col("_after").isNull() | (F.col("run_length") == F.col("_place")))
+    )
+
+
 def runs(
     sequenced: DataFrame,
     keys: Sequence[str],
@@ -147,38 +175,25 @@ def runs(
     """One row per longest stretch of at least ``min_length`` consecutive rows with equal values.
 
     It has the keys, the value, ``run_length``, and ``first_<c>`` and ``last_<c>`` for each column
-    to ``describe``. Runs are found inside blocks. Only the two at a block's edges can go on in
-    another block, so only those meet the rest of their series.
+    to ``describe``. Values must not be null. Runs are found inside blocks. Only the two at a
+    block's edges can go on in another block, so only those meet the rest of their series.
     """
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(SEQUENCE)
-    starts_piece = ~F.lag(value).over(in_block).eqNullSafe(F.col(value))
-    at_edge = F.lag(SEQUENCE).over(in_block).isNull() | F.lead(SEQUENCE).over(in_block).isNull()
     pieces = (
-        _in_blocks(sequenced)
-        .withColumns({"_starts": starts_piece, "_edge": at_edge})
-        .withColumn("_piece", F.max(F.when(F.col("_starts"), F.col(SEQUENCE))).over(in_block))
-        .groupBy(*keys, _BLOCK, "_piece", value)
-        .agg(
-            F.count("*").alias("run_length"),
-            F.max("_edge").alias("_edge"),
-            *(F.min_by(column, SEQUENCE).alias(f"first_{column}") for column in describe),
-            *(F.max_by(column, SEQUENCE).alias(f"last_{column}") for column in describe),
-        )
-        .where(F.col("_edge") | (F.col("run_length") >= min_length))
-        .withColumn("_alone", F.when(~F.col("_edge"), F.col("_piece")))
+        _runs_in_blocks(sequenced, keys, value, describe)
+        .where(F.col("_at_edge") | (F.col("run_length") >= min_length))
+        .withColumn("_alone", F.when(~F.col("_at_edge"), F.col(SEQUENCE)))
     )
-
-    in_series = Window.partitionBy(*keys, "_alone").orderBy("_piece")
+    in_series = Window.partitionBy(*keys, "_alone").orderBy(SEQUENCE)
     same_value = F.lag(value).over(in_series).eqNullSafe(F.col(value))
     continues = same_value & (F.lag(_BLOCK).over(in_series) != F.col(_BLOCK))
     return (
-        pieces.withColumn("_start", F.when(continues, None).otherwise(F.col("_piece")))
+        pieces.withColumn("_start", F.when(continues, None).otherwise(F.col(SEQUENCE)))
         .withColumn("_run", F.max("_start").over(in_series))
         .groupBy(*keys, "_alone", "_run", value)
         .agg(
             F.sum("run_length").alias("run_length"),
-            *(F.min_by(f"first_{name}", "_piece").alias(f"first_{name}") for name in describe),
-            *(F.max_by(f"last_{name}", "_piece").alias(f"last_{name}") for name in describe),
+            *(F.min_by(f"first_{name}", SEQUENCE).alias(f"first_{name}") for name in describe),
+            *(F.max_by(name, SEQUENCE).alias(f"last_{name}") for name in describe),
         )
         .where(F.col("run_length") >= min_length)
         .drop("_alone", "_run")

@@ -9,9 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A little shrinkage keeps the weights finite when the classes can be separated perfectly.
-REGULARIZATION = 1e-3
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -24,6 +21,7 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: list[str], label: str) -> "LogisticModel":
         """Train on finite features and a boolean label.
 
+        Weights get a fixed prior, which keeps them finite and matters less as examples grow.
         Without examples of both classes there is nothing to learn but a smoothed base rate.
         """
         positives, negatives = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
@@ -33,7 +31,8 @@ class LogisticModel:
             array_to_vector(F.array(*features)).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        fitted = LogisticRegression(family="binomial", regParam=REGULARIZATION).fit(training)
+        shrinkage = 1 / (positives + negatives)
+        fitted = LogisticRegression(family="binomial", regParam=shrinkage).fit(training)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

@@ -1,9 +1,12 @@
 """Each reading's statistics over the hour up to it.
 
-A sliding frame would rescan the hour for every reading, which is quadratic for a sensor that sends
-bursts, and it would hold all of that sensor in one task. So time is cut into short blocks. A
-reading's hour is the head of its own block, some whole blocks, and the tail of the block one hour
-earlier. Heads and tails are running aggregates, and whole blocks need one row each.
+A sliding frame would go through the whole hour again for every reading, and it would hold all of a
+sensor in one task. So time is cut into blocks. A reading's hour is the head of its own block, the
+tail of the block one hour earlier, and any whole blocks in the middle. Heads and tails are running
+aggregates, and a whole block needs one row.
+
+For most keys a block is a clock hour, which takes a single shuffle. A key that is too busy for that
+is first reduced to its distinct instants, and gets short blocks.
 """
 
 from datetime import timedelta
@@ -11,16 +14,24 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import HOUR, micros, tick
+from roomtide.functions.clock import DAY, HOUR, MINUTE, micros, tick
+from roomtide.operators.groups import split_by_size
 from roomtide.operators.readings import measured
-from roomtide.operators.summaries import merge_summaries, summarize
+from roomtide.operators.summaries import as_summaries, merge_summaries, summarize
 from roomtide.sources.tables import Tables
 
-BLOCKS_PER_PERIOD = 6
+SHORT_BLOCK = MINUTE
 
-_PARTS = ("head", "middle", "tail")
 _MERGE = {"reading_count": F.sum, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
 
+# Leading with a hash of the block lets the sorts decide most comparisons on their first column.
+_BLOCK = ["block_hash", "sensor_key", "block"]
+
+
+def _in_blocks(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
+    placed = rows.withColumn("block", tick(time, length))
+    return placed.withColumn("block_hash", F.xxhash64("sensor_key", "block"))
+
 
 def _merged_over(frame: WindowSpec, counts: Column, part: str) -> dict[str, Column]:
     return {
@@ -29,64 +40,66 @@ def _merged_over(frame: WindowSpec, counts: Column, part: str) -> dict[str, Colu
     }
 
 
-def _of_all_parts(name: str) -> list[Column]:
-    return [F.col(f"{part}_{name}") for part in _PARTS]
-
-
-def trailing_summaries(instants: DataFrame, key: str, period: timedelta) -> DataFrame:
-    """Turn one summary per key and ``ts`` into the summary of the period that ends at that time."""
-    block_length = period / BLOCKS_PER_PERIOD
-    if block_length * BLOCKS_PER_PERIOD != period:
-        raise ValueError(f"the period must divide into {BLOCKS_PER_PERIOD} equal blocks")
-    placed = instants.withColumns(
-        {
-            "block": tick("ts", block_length),
-            "offset": F.pmod(F.unix_micros("ts"), micros(block_length)),
-        }
-    )
-
-    between = Window.partitionBy(key).orderBy("block").rangeBetween(1 - BLOCKS_PER_PERIOD, -1)
-    middles = merge_summaries(placed, key, "block")
-    middles = middles.withColumns(_merged_over(between, F.lit(True), "middle")).drop(*_MERGE)
+def _with_head_and_tail(summaries: DataFrame, block_length: timedelta) -> DataFrame:
+    """Add what each row's block holds up to it, and what the block an hour back holds after it.
 
-    # Each instant is seen again one period later, where it belongs to the tails of earlier offsets.
+    For the tails, every row is seen again an hour later, as an echo.
+    """
     is_echo = F.col("is_echo")
-    echoed = placed.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn(
-        "block", F.col("block") + is_echo.cast("int") * BLOCKS_PER_PERIOD
-    )
-    so_far = Window.partitionBy("block", key).rowsBetween(Window.unboundedPreceding, 0)
-    backwards, forwards = so_far.orderBy(F.desc("offset"), is_echo), so_far.orderBy("offset")
+    seen_at = F.timestamp_micros(F.unix_micros("ts") + is_echo.cast("long") * micros(HOUR))
+    same_block = Window.partitionBy(*_BLOCK)
+    backwards = same_block.orderBy(F.desc("seen_at"), is_echo)
+    echoed = summaries.withColumn("is_echo", F.explode(F.lit([False, True])))
     return (
-        echoed.withColumns(_merged_over(backwards, is_echo, "tail"))
+        _in_blocks(echoed.withColumn("seen_at", seen_at), "seen_at", block_length)
+        .withColumns(_merged_over(backwards, is_echo, "tail"))
         .where(~is_echo)
-        .withColumns(_merged_over(forwards, F.lit(True), "head"))
-        .join(middles, ["block", key])
-        .select(
-            key,
-            "ts",
-            sum(map(F.zeroifnull, _of_all_parts("reading_count"))).alias("reading_count"),
-            sum(map(F.zeroifnull, _of_all_parts("value_sum"))).alias("value_sum"),
-            F.least(*_of_all_parts("min_value")).alias("min_value"),
-            F.greatest(*_of_all_parts("max_value")).alias("max_value"),
-        )
+        .withColumns(_merged_over(same_block.orderBy("ts"), F.lit(True), "head"))
     )
 
 
-def with_last_hour(readings: DataFrame) -> DataFrame:
-    """One row per measured reading, with the statistics of its key over the hour up to it."""
-    used = measured(readings)
-    hours = trailing_summaries(summarize(used, "ts", "sensor_key"), "sensor_key", HOUR)
-    return used.join(hours, ["ts", "sensor_key"]).select(
+def _middles(summaries: DataFrame, block_length: timedelta) -> DataFrame:
+    """Per key and ``block``, what lies between it and the block an hour back."""
+    blocks = merge_summaries(_in_blocks(summaries, "ts", block_length), *_BLOCK)
+    in_order = Window.partitionBy("sensor_key").orderBy("block")
+    between = in_order.rangeBetween(1 - HOUR // block_length, -1)
+    return blocks.withColumns(_merged_over(between, F.lit(True), "middle")).drop(*_MERGE)
+
+
+def _added_up(rows: DataFrame, *parts: str) -> DataFrame:
+    def of_all_parts(name: str) -> list[str]:
+        return [f"{part}_{name}" for part in parts]
+
+    count = sum(map(F.zeroifnull, of_all_parts("reading_count")))
+    return rows.select(
         "reading_id",
         "sensor_key",
         "ts",
-        F.col("reading_count").alias("hour_count"),
-        F.col("min_value").alias("hour_min"),
-        F.col("max_value").alias("hour_max"),
-        (F.col("value_sum") / F.col("reading_count")).alias("hour_mean"),
+        count.alias("hour_count"),
+        F.least(*of_all_parts("min_value")).alias("hour_min"),
+        F.greatest(*of_all_parts("max_value")).alias("hour_max"),
+        (sum(map(F.zeroifnull, of_all_parts("value_sum"))) / count).alias("hour_mean"),
     )
 
 
+def _for_ordinary_keys(readings: DataFrame) -> DataFrame:
+    summaries = as_summaries(readings, "reading_id", "sensor_key", "ts")
+    return _added_up(_with_head_and_tail(summaries, HOUR), "head", "tail")
+
+
+def _for_busy_keys(readings: DataFrame) -> DataFrame:
+    instants = summarize(readings, "ts", "sensor_key")
+    hours = _with_head_and_tail(instants, SHORT_BLOCK).join(_middles(instants, SHORT_BLOCK), _BLOCK)
+    return _added_up(readings.join(hours, ["ts", "sensor_key"]), "head", "middle", "tail")
+
+
+def with_last_hour(readings: DataFrame) -> DataFrame:
+    """One row per measured reading, with the statistics of its key over the hour up to it."""
+    ordinary, busy = split_by_size(measured(readings), ["sensor_key"], tick("ts", DAY))
+    hours = _for_ordinary_keys(ordinary)
+    return hours if busy is None else hours.union(_for_busy_keys(busy))
+
+
 def rolling_hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading the count, minimum, maximum and mean of its key over the hour up to it.
 

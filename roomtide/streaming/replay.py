@@ -32,8 +32,9 @@ class StoredFeed:
     def __init__(self, table: DataFrame, arrival: str, folder: str, loads: int):
         self._table = table
         root = Folder(table.sparkSession, folder)
-        root.publish_once("waiting", lambda path: self._cut(arrival, loads, path))
+        is_new = root.publish_once("waiting", lambda path: self._cut(arrival, loads, path))
         self._waiting, self._delivered = root / "waiting", (root / "delivered").create()
+        self._own_loads = self._delivered.new_child("run") if is_new else None
 
     def _cut(self, arrival: str, loads: int, path: str) -> None:
         ends = load_ends(self._table, arrival, loads)
@@ -50,12 +51,17 @@ class StoredFeed:
     def deliver_next(self) -> None:
         """Make the oldest waiting load, if there is one, visible to the stream."""
         for name in self._waiting.names()[:1]:
-            (self._waiting / name).move_to(self._delivered / name)
+            (self._waiting / name).move_to((self._own_loads or self._delivered) / name)
 
     def stream(self) -> DataFrame:
         reader = self._table.sparkSession.readStream.schema(self._table.schema)
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
+    def discard(self) -> None:
+        """Remove the delivered copy of the table, if it was this run that made it."""
+        if self._own_loads:
+            self._own_loads.remove()
+
 
 def replay(
     table: DataFrame,
@@ -85,4 +91,5 @@ def replay(
         job.tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = str(is_last)
         start(job, feed.stream())
         job.wait()
+    feed.discard()
     return job

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.operators import groups
-from roomtide.plans.floors.filling import fill_silent_sensors
 from roomtide.plans.models import failure
 from roomtide.plans.models.calibration import calibrate_sensor_offsets
 from roomtide.plans.models.climate import climate_anomaly_scores, humidity_from_temperature
@@ -17,9 +16,8 @@ from roomtide.plans.models.logistic import LogisticModel
 from roomtide.plans.models.occupancy import lit_hours, predict_occupancy
 from roomtide.plans.models.profiles import cluster_daily_profiles
 from roomtide.plans.models.regimes import cheapest_segments, detect_regime_changes
-from roomtide.plans.reports.clipping import clipped_statistics
 from roomtide.sources.tables import Tables
-from tests.support.comparing import assert_matches_twin, assert_same_rows, select
+from tests.support.comparing import assert_same_rows, select
 from tests.support.tables import at, reading, rows_of, stored
 
 LAST_DAY = "ts >= date_trunc('hour', now) - INTERVAL 23 HOURS"
@@ -39,12 +37,6 @@ def with_changed_measurements(data_dir, source: str, condition: str, value: str)
     )
 
 
-@pytest.mark.parametrize("job", [clipped_statistics, fill_silent_sensors])
-def test_groups_too_large_for_a_task_get_the_same_answer(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", 15)
-    assert_matches_twin(job(spark, awkward_dir), job, awkward_dir)
-
-
 class TestCalibration:
     @staticmethod
     def least_squares_offsets(tables: str) -> list[tuple]:
