@@ -7,9 +7,11 @@ and landed files put the sensor type in front of each.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.domain import TEMPERATURE
 from roomtide.functions import ColumnOrName
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.text import parse_integer, parse_number, parse_time, tokens
+from roomtide.operators.readings import temperatures
 
 RECORD_TOKENS = 5
 LANDED_TOKENS = 6
@@ -93,6 +95,12 @@ def check_landed(lines: DataFrame, strict: bool) -> DataFrame:
     return parse_landed(lines).withColumn("reason", landed_fault(strict))
 
 
+def landed_temperatures(lines: DataFrame, strict: bool) -> DataFrame:
+    """The temperatures among landed lines. Lines that cannot hold one are not even parsed."""
+    candidates = lines.where(F.col("line").contains(f"-{TEMPERATURE} "))
+    return temperatures(accepted(check_landed(candidates, strict)))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that there is no ``reason`` to refuse."""
     return checked.where(F.col("reason").isNull()).drop("reason")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.operators.parsing import accepted, check_landed
+from roomtide.operators.parsing import landed_temperatures
 from roomtide.operators.periods import newest_time
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
@@ -81,7 +81,7 @@ def latest_frequent_values(
     only that. Empty snapshots store nothing, so the newest one may be older than the newest line.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = accepted(check_landed(Tables(spark, data_dir).landed_lines, strict=True))
+    lines = landed_temperatures(Tables(spark, data_dir).landed_lines, strict=True)
     entries = temperature_entries(lines, "landed_at", SLIDING_HOUR)
     history = burst_snapshots(entries, SLIDING_HOUR, factor)
     store(conform(history, schemas.SNAPSHOTS), out_dir, "window")

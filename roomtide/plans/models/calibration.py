@@ -3,6 +3,9 @@
 An hourly mean is modelled as a level for its space and hour plus an offset for its sensor. Given
 the offsets, the best level of an hour is just an average. Putting that in leaves one sparse linear
 system per space, which conjugate gradients solve without ever forming pairs of sensors.
+
+Shifting all offsets of a connected group changes nothing, so its residuals must sum to zero.
+Rounding breaks that slightly, and each step restores it, or the solver would chase the noise.
 """
 
 import numpy as np
@@ -19,7 +22,7 @@ from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
-# A space is solved once the sum of its sensors' squared residuals, per hour, is below this.
+# A system is solved once the sum of its sensors' squared residuals, per hour, is below this.
 SOLVED_BELOW = 1e-20
 
 _OFFSETS = (
@@ -35,23 +38,25 @@ def _calibrate_in_task(means: pd.DataFrame) -> pd.DataFrame:
     hour, _ = pd.factorize(means["hour"])
     hour_count, sensors_in_hour = np.bincount(sensor), np.bincount(hour)
     values = means["mean_value"].to_numpy()
+    one_of_hour = sensor[np.unique(hour, return_index=True)[1]]
+    group = smallest_connected(len(sensor_ids), sensor, one_of_hour[hour])
 
     def excess(per_row: np.ndarray) -> np.ndarray:
         return np.bincount(sensor, per_row - (np.bincount(hour, per_row) / sensors_in_hour)[hour])
 
-    offset, residual = np.zeros(len(sensor_ids)), excess(values)
+    def centred(per_sensor: np.ndarray) -> np.ndarray:
+        return per_sensor - np.bincount(group, per_sensor)[group] / np.bincount(group)[group]
+
+    offset, residual = np.zeros(len(sensor_ids)), centred(excess(values))
     direction = residual / hour_count
     misfit = residual @ direction
     while misfit > SOLVED_BELOW:
         effect = excess(direction[sensor])
         step = misfit / (direction @ effect)
-        offset, residual = offset + step * direction, residual - step * effect
+        offset, residual = centred(offset + step * direction), centred(residual - step * effect)
         misfit, misfit_before = residual @ (residual / hour_count), misfit
         direction = residual / hour_count + misfit / misfit_before * direction
 
-    one_of_hour = sensor[np.unique(hour, return_index=True)[1]]
-    group = smallest_connected(len(sensor_ids), sensor, one_of_hour[hour])
-    offset -= np.bincount(group, offset)[group] / np.bincount(group)[group]
     return pd.DataFrame(
         {
             "sensor_id": sensor_ids,
@@ -70,23 +75,27 @@ def _excess(rows: DataFrame, value: str, name: str) -> DataFrame:
     return rows.join(levels, _SPACE_HOUR).groupBy("sensor_id").agg(excess)
 
 
-def _over_space(per_sensor: Column) -> Column:
-    return F.sum(per_sensor).over(Window.partitionBy("space_id"))
+def _over_group(per_sensor: Column) -> Column:
+    return F.sum(per_sensor).over(Window.partitionBy("component"))
+
+
+def _centred(per_sensor: Column) -> Column:
+    return per_sensor - F.avg(per_sensor).over(Window.partitionBy("component"))
 
 
 def _improve(means: DataFrame, sensors: DataFrame) -> DataFrame:
-    """One conjugate gradient step for all spaces at once. Solved spaces stand still."""
+    """One conjugate gradient step for all groups at once. Solved groups stand still."""
     direction, residual, misfit = F.col("direction"), F.col("residual"), F.col("misfit")
     moves = means.join(sensors.select("sensor_id", "direction"), "sensor_id")
     is_open = misfit > SOLVED_BELOW
-    step = F.when(is_open, misfit / _over_space(direction * F.col("effect"))).otherwise(0.0)
-    new_misfit = _over_space(residual**2 / F.col("hour_count"))
+    step = F.when(is_open, misfit / _over_group(direction * F.col("effect"))).otherwise(0.0)
+    new_misfit = _over_group(residual**2 / F.col("hour_count"))
     momentum = F.when(is_open, new_misfit / misfit).otherwise(0.0)
     return (
         sensors.join(_excess(moves, "direction", "effect"), "sensor_id")
         .withColumn("step", step)
-        .withColumn("offset", F.col("offset") + F.col("step") * direction)
-        .withColumn("residual", residual - F.col("step") * F.col("effect"))
+        .withColumn("sensor_offset", _centred(F.col("sensor_offset") + F.col("step") * direction))
+        .withColumn("residual", _centred(residual - F.col("step") * F.col("effect")))
         .withColumn("direction", residual / F.col("hour_count") + momentum * direction)
         .withColumn("misfit", new_misfit)
         .drop("effect", "step")
@@ -94,25 +103,21 @@ def _improve(means: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def _calibrate_across_cluster(means: DataFrame) -> DataFrame:
+    one_of_hour = means.groupBy(*_SPACE_HOUR).agg(F.min("sensor_id").alias("a"))
+    links = means.join(one_of_hour, _SPACE_HOUR).select("a", F.col("sensor_id").alias("b"))
+    groups = connected_components(links.distinct()).withColumnRenamed("node", "sensor_id")
     sensors = materialize(
         means.groupBy("sensor_id", "space_id")
         .agg(F.count("*").alias("hour_count"), F.avg("mean_value").alias("raw_mean"))
+        .join(groups, "sensor_id")
         .join(_excess(means, "mean_value", "residual"), "sensor_id")
-        .withColumns({"offset": F.lit(0.0), "direction": F.col("residual") / F.col("hour_count")})
-        .withColumn("misfit", _over_space(F.col("residual") * F.col("direction")))
+        .withColumns({"sensor_offset": F.lit(0.0), "residual": _centred(F.col("residual"))})
+        .withColumn("direction", F.col("residual") / F.col("hour_count"))
+        .withColumn("misfit", _over_group(F.col("residual") * F.col("direction")))
     )
     while not sensors.where(F.col("misfit") > SOLVED_BELOW).isEmpty():
         sensors = materialize(_improve(means, sensors))
-
-    one_of_hour = means.groupBy(*_SPACE_HOUR).agg(F.min("sensor_id").alias("a"))
-    links = means.join(one_of_hour, _SPACE_HOUR).select("a", F.col("sensor_id").alias("b"))
-    groups = connected_components(links.distinct()).withColumnRenamed("node", "sensor_id")
-    centred = F.col("offset") - F.avg("offset").over(Window.partitionBy("component"))
-    return (
-        sensors.join(groups, "sensor_id")
-        .withColumn("sensor_offset", centred)
-        .withColumn("calibrated_mean", F.col("raw_mean") - F.col("sensor_offset"))
-    )
+    return sensors.withColumn("calibrated_mean", F.col("raw_mean") - F.col("sensor_offset"))
 
 
 def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:

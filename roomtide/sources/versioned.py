@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtide.session import settings
 from roomtide.sources.folders import Folder, OwnFolder
 from roomtide.sources.tables import Schema, column_names, no_rows, write_table
 
@@ -25,6 +26,14 @@ VERSIONS_KEPT = 120
 # A partition that appends have split into this many pieces is rewritten as one.
 MAX_PIECES = 32
 
+_CACHE_IN_FEW_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
+def _newest_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    notes = Folder(spark, f"{path}/versions")
+    names = notes.names()
+    return json.loads(notes.read_note(names[-1])) if names else {}
+
 
 class VersionedTable:
     """A table with all-or-nothing updates, for one writer at a time.
@@ -51,8 +60,7 @@ class VersionedTable:
         self._own_folders: dict[str, OwnFolder] = {}
         self._own_versions: deque[tuple[OwnFolder, set[str]]] = deque()
 
-        notes = self._notes.names()
-        newest = json.loads(self._notes.read_note(notes[-1])) if notes else {}
+        newest = _newest_note(spark, path)
         self.version: int = newest.get("version", 0)
         self.properties: dict[str, Any] = newest.get("properties", {})
         self._contents: list[tuple[int, str]] = newest.get("contents", [])
@@ -90,7 +98,12 @@ class VersionedTable:
         contents = [entry for entry in self._contents if entry[0] not in replaced]
         contents += [(int(written.partition("=")[2]), name) for written in folder.names()]
         properties = self.properties | properties
-        note = {"version": version, "contents": contents, "properties": properties}
+        note = {
+            "version": version,
+            "schema": placed.drop(_PARTITION).schema.toDDL(),
+            "contents": contents,
+            "properties": properties,
+        }
         written_note = self._notes.write_note(f"{version:012d}.json", json.dumps(note))
         self.version, self._contents, self.properties = version, contents, properties
         self._own_versions.append((written_note, {folder for _, folder in contents}))
@@ -119,7 +132,8 @@ class VersionedTable:
         if not self._is_partitioned:
             self.replace(combine(self.read(), changes), **properties)
             return
-        changes.persist()
+        with settings(changes.sparkSession, _CACHE_IN_FEW_PARTITIONS):
+            changes.persist()
         try:
             touched = self.partitions_of(changes)
             self.commit(combine(self.read(touched), changes), touched, **properties)
@@ -145,3 +159,10 @@ class VersionedTable:
         in_use = set().union(*(folders for _, folders in self._own_versions))
         for name in self._own_folders.keys() - in_use:
             self._own_folders.pop(name).remove()
+
+
+def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job keeps up to date, also while that job runs."""
+    if not (note := _newest_note(spark, path)):
+        raise FileNotFoundError(f"no version of a table has been written to {path}")
+    return VersionedTable(spark, path, note["schema"]).read()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import HOUR, QUARTER_HOUR, interval, time_slot
 from roomtide.functions.labels import day_or_night
 from roomtide.functions.numbers import finite_or_null
-from roomtide.operators.parsing import accepted, check_landed
+from roomtide.operators.parsing import landed_temperatures
 from roomtide.operators.places import once_per_listing, with_municipality, with_space
-from roomtide.operators.readings import temperatures, usable
+from roomtide.operators.readings import usable
 from roomtide.operators.summaries import (
     as_summaries,
     mean_value,
@@ -61,7 +61,7 @@ def stream_current_readings(
 def start_slot_labels(job: StreamJob, lines: DataFrame, sensors: DataFrame) -> None:
     """Start keeping ``slot_labels``: each space's mean and label per slot, all days pooled."""
     keys = ["space_id", "slot"]
-    located = with_space(temperatures(accepted(check_landed(lines, strict=False))), sensors)
+    located = with_space(landed_temperatures(lines, strict=False), sensors)
     labels = (
         summarize(located.withColumn("slot", time_slot("ts")), *keys)
         .select(*keys, "reading_count", mean_value())

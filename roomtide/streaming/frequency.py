@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import interval, tick
-from roomtide.operators.parsing import accepted, check_landed, message_records
+from roomtide.operators.parsing import landed_temperatures, message_records
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
     DASHBOARD_FACTOR,
@@ -44,7 +44,8 @@ MERGED_SNAPSHOTS = (
 def _completed_entries(
     job: StreamJob, readings: DataFrame, time: str, delay: timedelta, window: SlidingWindow
 ) -> DataFrame:
-    counted = temperatures(readings).select(F.col(time).alias("counted_at"), "ts", rounded_value())
+    """The counts per slide and rounded value, each once, when its slide can grow no more."""
+    counted = readings.select(F.col(time).alias("counted_at"), "ts", rounded_value())
     return (
         job.watermarked(counted, "counted_at", delay)
         .groupBy(F.window("counted_at", interval(window.slide)), "measurement")
@@ -82,7 +83,7 @@ def start_snapshot_history(
     job: StreamJob, lines: DataFrame, factor: float = HISTORY_FACTOR
 ) -> None:
     """Start appending the burst snapshots of landed lines to ``snapshots``, skipping bad lines."""
-    start_burst_snapshots(job, "snapshots", accepted(check_landed(lines, strict=False)), factor)
+    start_burst_snapshots(job, "snapshots", landed_temperatures(lines, strict=False), factor)
 
 
 def frequent_temperature_snapshots(

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import time_slot
 from roomtide.functions.numbers import round_tenth
-from roomtide.operators.parsing import READING_COLUMNS, accepted, check_landed, refused
-from roomtide.operators.readings import merge_feeds, temperatures
+from roomtide.operators.parsing import (
+    READING_COLUMNS,
+    accepted,
+    check_landed,
+    landed_temperatures,
+    refused,
+)
+from roomtide.operators.readings import merge_feeds
 from roomtide.operators.sliding import DASHBOARD_FACTOR
 from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
@@ -24,14 +30,8 @@ from roomtide.streaming.replay import replay
 RECEPTION_TABLES = ("statistics", "timeslots", "window")
 
 
-def _parsed(job: StreamJob, lines: DataFrame, strict: bool) -> DataFrame:
-    checked = check_landed(lines, strict)
-    job.append("line_quarantine", refused(checked, *lines.columns))
-    return accepted(checked)
-
-
-def reading_rows(parsed: DataFrame, rounded: bool) -> DataFrame:
-    """Parsed lines as a readings table stores them, if asked with measurements in tenths.
+def reading_rows(lines: DataFrame, strict: bool, rounded: bool) -> DataFrame:
+    """Valid lines as a readings table stores them, if asked with measurements in tenths.
 
     The id is a hash of where and when the line landed, so a retried batch gives the same ids.
     """
@@ -40,35 +40,40 @@ def reading_rows(parsed: DataFrame, rounded: bool) -> DataFrame:
         "measurement": round_tenth("measurement") if rounded else F.col("measurement"),
         "arrived_at": F.col("landed_at"),
     }
-    return conform(parsed.withColumns(stored), schemas.READINGS)
+    return conform(accepted(check_landed(lines, strict)).withColumns(stored), schemas.READINGS)
 
 
-def slot_rows(parsed: DataFrame) -> DataFrame:
-    """The temperatures among parsed lines, unrounded, each with its slot of the day."""
-    slot = time_slot("ts").alias("slot")
-    return temperatures(parsed).select(
-        "sensor_type", "ts", slot, "sensor_key", "measurement", "voltage"
+def slot_rows(lines: DataFrame, strict: bool) -> DataFrame:
+    """The temperatures among the lines, unrounded, each with its slot of the day."""
+    return landed_temperatures(lines, strict).select(
+        "sensor_type", "ts", time_slot("ts").alias("slot"), "sensor_key", "measurement", "voltage"
     )
 
 
+def _start_quarantine(job: StreamJob, lines: DataFrame, strict: bool) -> None:
+    job.append("line_quarantine", refused(check_landed(lines, strict), *lines.columns))
+
+
 def start_readings(
     job: StreamJob, lines: DataFrame, strict: bool = False, rounded: bool = False
 ) -> None:
-    """Start appending every parsed line to ``readings``."""
-    job.append("readings", reading_rows(_parsed(job, lines, strict), rounded))
+    """Start appending every valid line to ``readings``."""
+    job.append("readings", reading_rows(lines, strict, rounded))
+    _start_quarantine(job, lines, strict)
 
 
 def start_timeslots(job: StreamJob, lines: DataFrame, strict: bool = False) -> None:
     """Start appending the temperatures and their slots to ``timeslots``."""
-    job.append("timeslots", slot_rows(_parsed(job, lines, strict)))
+    job.append("timeslots", slot_rows(lines, strict))
+    _start_quarantine(job, lines, strict)
 
 
 def start_reception(job: StreamJob, lines: DataFrame) -> None:
     """Start the dashboard's three outputs: ``statistics``, ``timeslots`` and ``window``."""
-    parsed = _parsed(job, lines, strict=True)
-    job.append("statistics", reading_rows(parsed, rounded=True))
-    job.append("timeslots", slot_rows(parsed))
-    start_burst_snapshots(job, "window", parsed, DASHBOARD_FACTOR)
+    start_burst_snapshots(job, "window", landed_temperatures(lines, strict=True), DASHBOARD_FACTOR)
+    job.append("statistics", reading_rows(lines, strict=True, rounded=True))
+    job.append("timeslots", slot_rows(lines, strict=True))
+    _start_quarantine(job, lines, strict=True)
 
 
 def ingest_readings(

@@ -21,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.session.timeZone": "Europe/Brussels",
+            "spark.sql.session.timeZone": "Europe/Paris",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -74,3 +74,7 @@ def test_received_readings_feed_the_alert_jobs(spark, run, store, tmp_path):
         run("follow_landing", landing, store, "--job", "readings", "--once")
         run("follow_readings", store, alerts, "late_readings", "--once")
     assert stored(spark, alerts, "late_readings").count() == 1
+
+    run("follow_readings", store, tmp_path / "current", "current_readings", "--once")
+    current = run("read_versioned_table", tmp_path / "current" / "current_readings")
+    assert rows_of(current, "sensor_id", "space_id", "reading_count") == [(7, 1, 2)]

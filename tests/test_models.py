@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.operators import groups
 from roomtide.plans.models import failure
-from roomtide.plans.models.calibration import calibrate_sensor_offsets
+from roomtide.plans.models.calibration import calibrate_sensor_offsets, sensor_offsets
 from roomtide.plans.models.climate import climate_anomaly_scores, humidity_from_temperature
 from roomtide.plans.models.forecast import forecast_space_temperature
 from roomtide.plans.models.logistic import LogisticModel
@@ -92,6 +92,16 @@ class TestCalibration:
         found = [row[3] for row in rows_of(calibrate_sensor_offsets(spark, tables))]
         np.testing.assert_allclose(found, truth - truth.mean(), atol=1e-5)
 
+    def test_rounding_noise_of_many_equal_sensors_is_not_taken_for_offsets(self, spark):
+        hours = spark.range(1_800_000).select(
+            F.concat(F.col("id") % 6000, F.lit("-0")).alias("sensor_key"),
+            F.timestamp_seconds(F.floor(F.col("id") / 6000) * 3600).alias("ts"),
+            F.lit(59.9).alias("measurement"),
+        )
+        sensors = spark.range(6000).selectExpr("id AS sensor_id", "1 AS space_id")
+        worst = sensor_offsets(hours, sensors).agg(F.max(F.abs("sensor_offset"))).first()[0]
+        assert worst < 1e-9
+
 
 class TestRegimes:
     @staticmethod
