@@ -24,7 +24,8 @@ class DailyRollup:
     """The stored summary, together with the record of which loads it includes.
 
     A load is all readings that arrived after the end of the load before and up to its own end.
-    So the end of the last applied load, in microseconds, is a complete record.
+    So the end of the last applied load, in microseconds, is a complete record, provided that the
+    store shows a second's arrivals only once that second is over.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -49,10 +49,9 @@ def compare_with_registry(claims: DataFrame, sensors: DataFrame, surveyed: DataF
 
 
 def update_registry(lines: DataFrame, sensors: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``sensor_outcomes``, ``sensor_changes``, ``location_quarantine`` and ``sensors``.
+    """Replace ``sensor_outcomes``, ``sensor_changes``, ``location_quarantine`` and ``sensors``.
 
-    The outcomes are stored first and the rest is derived from them, so ``out_dir`` may be the
-    folder that the registry was read from.
+    ``out_dir`` must not be where the registry was read from, so that a stop cannot lose it.
     """
     checked = check_locations(lines, unknown_file_name=_surveyed_space().isNull())
     surveyed = lines.select(_surveyed_space().alias("space_id")).distinct()
@@ -74,5 +73,5 @@ def merge_location_survey(
     A claimed sensor is added, rehoused to another space, shifted within its space, or unchanged.
     An unclaimed one is removed only if its space has a file. Otherwise it stays as unsurveyed.
     """
-    tables = Tables(spark, data_dir)
-    return update_registry(tables.location_lines, tables.sensors, output_folder(spark, out_dir))
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, other_than=data_dir)
+    return update_registry(tables.location_lines, tables.sensors, out_dir)

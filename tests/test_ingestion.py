@@ -111,7 +111,7 @@ def test_the_listing_is_plain_text_and_replaces_the_last(spark, awkward_dir, dat
     assert text_lines(f"{out_dir}/sensor_locations") == ["2 7  12.0 1050 privé"]
 
 
-def test_merging_the_same_location_files_again_changes_nothing(spark, awkward_dir, data_dir):
+def test_merging_the_same_locations_again_changes_nothing(spark, awkward_dir, data_dir, out_dir):
     lines = awkward_tables()["location_lines"]
     folder = data_dir(location_lines=lines)
     merged = merge_location_survey(spark, awkward_dir, out_dir=folder)
@@ -124,6 +124,6 @@ def test_merging_the_same_location_files_again_changes_nothing(spark, awkward_di
     assert stored(spark, folder, "location_quarantine").count() == len(lines) - claimed
     assert not stored(spark, folder, "sensor_changes").isEmpty()
 
-    merge_location_survey(spark, folder, out_dir=folder)
-    assert rows_of(Tables(spark, folder).sensors) == registry
-    assert stored(spark, folder, "sensor_changes").isEmpty()
+    merge_location_survey(spark, folder, out_dir=out_dir)
+    assert rows_of(Tables(spark, out_dir).sensors) == registry
+    assert stored(spark, out_dir, "sensor_changes").isEmpty()
