@@ -1,8 +1,8 @@
 """Exact percentiles of groups of any size, without sorting the groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import floor_div
@@ -10,16 +10,13 @@ from roomtide.operators.joins import lookup
 from roomtide.operators.sequences import in_sequence, looking_back, total
 from roomtide.sources.scratch import materialize
 
-# Histogram buckets widen with the value: each spans about one part in this many.
-BUCKET_RESOLUTION = 256
-
-
-def _bucket(value: str) -> Column:
-    return (F.signum(value) * F.log1p(F.abs(value)) * BUCKET_RESOLUTION).cast("int")
-
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    resolution: int = 64,
 ) -> DataFrame:
     """One row per group with its ``value_count`` and the named percentiles, from 1 to 100.
 
@@ -29,8 +26,12 @@ def exact_percentiles(
     The first pass builds a histogram per group, which tells the bucket that each wanted place
     lies in. The second pass counts the distinct values of those buckets alone, and only these are
     sorted. Both passes combine on the map side, so no reading is shuffled.
+
+    A bucket spans about one part in ``resolution`` of its values. That affects only the speed: the
+    closer together a group's values lie, the higher it should be.
     """
-    bucketed = rows.select(*keys, value, _bucket(value).alias("_bucket"))
+    bucket = (F.signum(value) * F.log1p(F.abs(value)) * resolution).cast("int")
+    bucketed = rows.select(*keys, value, bucket.alias("_bucket"))
     bucket_keys = [*keys, "_bucket"]
     is_at = {
         name: floor_div(F.col("value_count") * percent + 99, 100).between(

@@ -59,8 +59,15 @@ def _last_records(records: DataFrame) -> DataFrame:
 
 
 def _changes(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records that are not stored yet, and those whose stored reading lacks a measurement."""
-    known = stored.groupBy(*_IDENTITY).agg(F.max(F.col("measurement").isNull()).alias("has_gap"))
+    """The records that are not stored yet, and those whose stored reading lacks a measurement.
+
+    If the log is small enough to broadcast, Spark applies the semi join before any shuffle.
+    """
+    known = (
+        stored.groupBy(*_IDENTITY)
+        .agg(F.max(F.col("measurement").isNull()).alias("has_gap"))
+        .join(records, _IDENTITY, "left_semi")
+    )
     outcome = first_that_applies(inserted=F.col("has_gap").isNull(), repaired=F.col("has_gap"))
     return (
         records.join(known, _IDENTITY, "left")

@@ -28,7 +28,11 @@ FAILED_COUNT = 5
 # More headroom than this, in volts, says nothing new. It is also assumed if the voltage is unknown.
 FULL_HEADROOM = 0.4
 
-_FEATURES = ["headroom", "projected_headroom", "fault_share", "silent_share"]
+# The daily mean voltage of a sound battery wavers by about this much.
+VOLTAGE_NOISE = 0.01
+
+# Each of these can only add to the risk. Failures are too rare to learn even that reliably.
+_WARNING_SIGNS = ["sag", "expected_shortfall", "fault_share", "silent_share", "days_ahead"]
 
 
 def sensor_days(readings: DataFrame) -> DataFrame:
@@ -37,6 +41,8 @@ def sensor_days(readings: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("sensor_id").orderBy("day")
     week, later = by_day.rangeBetween(-6, 0), by_day.rangeBetween(1, HORIZON_DAYS)
     is_broken = F.col("faults") >= F.greatest(F.col("readings") * FAILED_SHARE, F.lit(FAILED_COUNT))
+    is_empty = F.col("last_voltage") <= EMPTY_BATTERY_VOLTS
+    lost_volts = clamp(F.max("voltage").over(week) - F.col("voltage"), 0.0, FULL_HEADROOM)
     headroom = clamp(F.col("voltage") - EMPTY_BATTERY_VOLTS, 0.0, FULL_HEADROOM)
     return (
         with_sensor_id(readings)
@@ -45,13 +51,15 @@ def sensor_days(readings: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.count_if(is_faulty).alias("faults"),
             F.avg(finite_or_null("voltage")).alias("voltage"),
+            F.max_by("voltage", F.when(is_finite("voltage"), F.col("ts"))).alias("last_voltage"),
             F.max("ts").alias("last_ts"),
         )
         .withColumn("headroom", F.coalesce(headroom, F.lit(FULL_HEADROOM)))
-        .withColumn("has_failed", is_broken | (F.col("headroom") == 0))
+        .withColumn("has_failed", is_broken | F.coalesce(is_empty, F.lit(False)))
         .withColumns(
             {
                 "volts_per_day": F.regr_slope("voltage", "day").over(week),
+                "sag": F.log1p(F.zeroifnull(lost_volts) / VOLTAGE_NOISE),
                 "fault_share": F.sum("faults").over(week) / F.sum("readings").over(week),
                 "silent_share": 1 - F.count("*").over(week) / 7,
                 "next_failure": F.min(F.when(F.col("has_failed"), F.col("day"))).over(later),
@@ -62,12 +70,11 @@ def sensor_days(readings: DataFrame) -> DataFrame:
 
 
 def _days_ahead(days: DataFrame) -> DataFrame:
-    """Repeat each sensor-day for each day of the horizon, with the headroom expected by then."""
+    """Repeat each sensor-day for each day of the horizon, with the battery expected by then."""
     trend = F.zeroifnull(finite_or_null("volts_per_day"))
-    projected = F.col("headroom") + trend * F.col("days_ahead")
-    return days.withColumn(
-        "days_ahead", F.explode(F.lit(list(range(1, HORIZON_DAYS + 1))))
-    ).withColumn("projected_headroom", clamp(projected, -FULL_HEADROOM, FULL_HEADROOM))
+    shortfall = -(F.col("headroom") + trend * F.col("days_ahead"))
+    repeated = days.withColumn("days_ahead", F.explode(F.lit(list(range(1, HORIZON_DAYS + 1)))))
+    return repeated.withColumn("expected_shortfall", clamp(shortfall, -FULL_HEADROOM, 0.0))
 
 
 def hazard_examples(days: DataFrame) -> DataFrame:
@@ -100,7 +107,7 @@ def predict_sensor_failure(
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     days = materialize(sensor_days(tables.readings))
     examples = hazard_examples(days)
-    model = LogisticModel.fit(examples, _FEATURES, "fails")
+    model = LogisticModel.fit(examples, _WARNING_SIGNS, "fails", rising_only=True)
     store(model.to_table(spark), out_dir, "failure_model")
     fitted = examples.withColumn("probability", model.probability())
     store(classification_quality(fitted, "fails"), out_dir, "failure_model_fit")

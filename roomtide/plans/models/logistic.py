@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ class LogisticModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: list[str], label: str) -> "LogisticModel":
-        """Train on finite features and a boolean label.
+    def fit(
+        cls, examples: DataFrame, features: list[str], label: str, rising_only: bool = False
+    ) -> "LogisticModel":
+        """Train on finite features and a boolean label, if asked without negative weights.
 
         Weights get a fixed prior, which keeps them finite and matters less as examples grow.
         Without examples of both classes there is nothing to learn but a smoothed base rate.
@@ -31,8 +34,11 @@ class LogisticModel:
             array_to_vector(F.array(*features)).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        shrinkage = 1 / (positives + negatives)
-        fitted = LogisticRegression(family="binomial", regParam=shrinkage).fit(training)
+        learner = LogisticRegression(family="binomial", regParam=1 / (positives + negatives))
+        if rising_only:
+            zeros = Matrices.dense(1, len(features), [0.0] * len(features))
+            learner.setLowerBoundsOnCoefficients(zeros)
+        fitted = learner.fit(training)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

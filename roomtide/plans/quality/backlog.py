@@ -39,10 +39,10 @@ def backlog(records: DataFrame, readings: DataFrame) -> DataFrame:
     """
     distinct = materialize(records.groupBy(*_IDENTITY, "stage").count())
     recent = readings.where(F.col("ts") >= distinct.agg(F.min("ts")).scalar())
-    stored = recent.select(*_IDENTITY).distinct().withColumn("is_stored", F.lit(True))
+    stored = recent.select(*_IDENTITY).distinct().join(distinct, _IDENTITY, "left_semi")
     waiting_ts = F.when(F.col("is_stored").isNull(), F.col("ts"))
     return (
-        distinct.join(stored, _IDENTITY, "left")
+        distinct.join(stored.withColumn("is_stored", F.lit(True)), _IDENTITY, "left")
         .groupBy("stage", key_type("sensor_key").alias("key_type"))
         .agg(
             F.sum("count").alias("record_count"),

@@ -11,6 +11,9 @@ from roomtide.operators.sequences import greatest, in_sequence, looking_back
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
+# Sensors keep their pace to within a percent, so it takes fine buckets to tell their pauses apart.
+_PAUSE_RESOLUTION = 2048
+
 
 def delay_report(readings: DataFrame) -> DataFrame:
     """Counts and exact percentiles of the delay from measuring to storing, in microseconds."""
@@ -26,9 +29,8 @@ def delay_report(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") > micros(BATCH_INTERVAL)).alias("over_batch_count"),
         F.count_if(F.col("delay") > micros(HOUR)).alias("over_hour_count"),
     )
-    percentiles = exact_percentiles(
-        delays, keys, "delay", median_delay_us=50, p99_delay_us=99, max_delay_us=100
-    )
+    percents = {"median_delay_us": 50, "p99_delay_us": 99, "max_delay_us": 100}
+    percentiles = exact_percentiles(delays, keys, "delay", percents)
     return counts.join(percentiles.drop("value_count"), keys)
 
 
@@ -53,10 +55,10 @@ def outages(readings: DataFrame, factor: int) -> DataFrame:
             micros_between("gap_start", "ts").alias("gap_us"),
         )
     )
-    usual = materialize(exact_percentiles(pauses, keys, "gap_us", usual_us=50))
+    usual = exact_percentiles(pauses, keys, "gap_us", {"usual_us": 50}, _PAUSE_RESOLUTION)
     gap_start = F.timestamp_micros(F.unix_micros("gap_end") - F.col("gap_us")).alias("gap_start")
     return (
-        lookup(pauses, usual, keys)
+        lookup(pauses, materialize(usual), keys)
         .where(F.col("gap_us") > F.col("usual_us") * factor)
         .select("sensor_key", gap_start, "gap_end", "gap_us", "usual_us")
     )

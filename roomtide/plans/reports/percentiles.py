@@ -10,6 +10,8 @@ from roomtide.operators.places import with_space
 from roomtide.operators.readings import measured, of_types
 from roomtide.sources.tables import Tables
 
+PERCENTS = {"p05": 5, "p25": 25, "p50": 50, "p75": 75, "p95": 95}
+
 
 def place_percentiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Five exact percentiles per sensor type, for each space and for the city."""
@@ -21,7 +23,7 @@ def place_percentiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .where(F.col("place_id").isNotNull())
     )
     keys = ["sensor_type", "place_level", "place_id"]
-    found = exact_percentiles(counted, keys, "measurement", p05=5, p25=25, p50=50, p75=75, p95=95)
+    found = exact_percentiles(counted, keys, "measurement", PERCENTS)
     return found.withColumnRenamed("value_count", "reading_count")
 
 

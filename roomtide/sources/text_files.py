@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.session import settings
 from roomtide.sources import schemas
 from roomtide.sources.folders import Folder
 from roomtide.sources.tables import conform, no_rows
 
+# Spark pads file numbers to five digits, so the names of more files than this would not sort.
+MAX_LOG_FILES = 100_000
+
 # Landed files are read whole so that their lines can be numbered. This keeps each one small.
 LINES_PER_LANDED_FILE = 200_000
 
@@ -27,7 +31,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def write_log(lines: DataFrame, path: str) -> None:
     """Replace a text log. Files are named in partition order, so a sorted input stays sorted."""
-    lines.select("line").write.mode("overwrite").text(path)
+    spark, setting = lines.sparkSession, "spark.sql.shuffle.partitions"
+    with settings(spark, {setting: str(min(int(spark.conf.get(setting)), MAX_LOG_FILES))}):
+        lines.select("line").write.mode("overwrite").text(path)
 
 
 def _numbered_lines(files: DataFrame, file_name: Column) -> DataFrame:

@@ -120,7 +120,8 @@ def test_percentiles_are_the_values_at_their_places(table):
         (key, len(values), *(sorted(values)[ceil(p * len(values) / 100) - 1] for p in (1, 50, 100)))
         for key, values in sorted(groups.items())
     ]
-    assert rows_of(exact_percentiles(rows, ["key"], "value", low=1, mid=50, top=100)) == expected
+    found = exact_percentiles(rows, ["key"], "value", {"low": 1, "mid": 50, "top": 100})
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
