@@ -3,28 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.numbers import unit_hash
+from roomtide.operators.joins import lookup
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import usable
+from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
+# A stratum's shortlist is expected to hold twice the sample and this many readings more.
+SPARE_CANDIDATES = 100
+
+
+def _smallest_lots(readings: DataFrame, strata: list[str], size: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("lot", "reading_id"))
+    return materialize(readings.withColumn("place", place).where(F.col("place") <= size))
+
 
 def stratified_sample(readings: DataFrame, strata: list[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` readings from each stratum, or all if it has fewer, each equally likely.
 
-    The draw is the readings with the smallest seeded hash of their id, so it does not depend on
-    partitioning or retries. Spark applies the limit in every scan task before the shuffle, for
-    sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Each reading's lot is a seeded hash of its id, and the smallest lots win, so the draw does not
+    depend on partitioning or retries. A stratum's count tells about how small a winning lot is,
+    and only that shortlist is shuffled. Should one ever come out too short, all lots are ranked.
     """
-    stratum = Window.partitionBy(*strata)
-    lottery = stratum.orderBy(F.xxhash64(F.lit(seed), "reading_id"), "reading_id")
-    counts = readings.groupBy(*strata).agg(F.count("*").alias("stratum_count"))
-    return (
-        readings.withColumn("lot", F.row_number().over(lottery))
-        .where(F.col("lot") <= size)
-        .withColumn("draw_no", F.row_number().over(stratum.orderBy("ts", "reading_id")))
-        .join(counts, strata)
-        .withColumn("weight", F.col("stratum_count") / F.least("stratum_count", F.lit(size)))
-        .select(*strata, "draw_no", "reading_id", "ts", "measurement", "stratum_count", "weight")
+    counts = materialize(readings.groupBy(*strata).agg(F.count("*").alias("stratum_count")))
+    quota = F.least("stratum_count", F.lit(size))
+    entrants = lookup(readings.select(*strata, "reading_id", "ts", "measurement"), counts, strata)
+    entrants = entrants.withColumn("lot", unit_hash(seed, "reading_id"))
+
+    is_shortlisted = F.col("lot") * F.col("stratum_count") <= 2 * size + SPARE_CANDIDATES
+    drawn = _smallest_lots(entrants.where(is_shortlisted), strata, size)
+    if drawn.count() < counts.agg(F.zeroifnull(F.sum(quota))).first()[0]:
+        drawn = _smallest_lots(entrants, strata, size)
+
+    draw_no = F.row_number().over(Window.partitionBy(*strata).orderBy("ts", "reading_id"))
+    return drawn.select(
+        *strata,
+        draw_no.alias("draw_no"),
+        "reading_id",
+        "ts",
+        "measurement",
+        "stratum_count",
+        (F.col("stratum_count") / quota).alias("weight"),
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from roomtide.arguments import chosen
 from roomtide.domain import SENSOR_TYPES
 
+CONNECTOR = "kafka"
+
 
 def topics_of(sensor_types: Iterable[int]) -> list[str]:
     """The topics that carry these sensor types. Any type but 0 to 3 is refused."""
@@ -43,10 +45,10 @@ def subscribe(
         "subscribe": ",".join(topics_of(sensor_types)),
         "startingOffsets": "earliest",
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka_records(spark.readStream.format(CONNECTOR).options(**options).load())
 
 
 def send(messages: DataFrame, servers: str) -> None:
     """Send messages to their topics, at least once and in order within each partition."""
-    writer = to_kafka_records(messages).write.format("kafka")
+    writer = to_kafka_records(messages).write.format(CONNECTOR).mode("append")
     writer.option("kafka.bootstrap.servers", servers).save()

@@ -4,7 +4,7 @@ import pytest
 
 from roomtide.catalog import JOBS
 from roomtide.cli import main
-from tests.support.tables import rows_of, stored
+from tests.support.tables import at, reading, rows_of, stored
 
 
 @pytest.fixture
@@ -41,6 +41,21 @@ def test_a_result_is_printed(spark, awkward_dir, capsys):
     assert capsys.readouterr().out.count("Light") == 5
 
 
+def test_a_window_is_given_in_seconds(run, data_dir):
+    tables = data_dir(readings=[reading("1-0", 20.0, at(minutes=n)) for n in (0, 7, 12)])
+    totals = run("sliding_window_totals", tables, "--window", "600/300")
+    expected = [(at(minutes=5), 1), (at(minutes=10), 2), (at(minutes=15), 2)]
+    assert rows_of(totals, "window_end", "reading_count") == expected
+
+
+@pytest.mark.parametrize("job", ["console", "slot_labels"])
+def test_other_jobs_run_on_a_landing_folder(run, store, tmp_path, job):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "first.tmp").write_text("0 2024-01-05 08:10:02.5 7-0 20 2.6\n")
+    run("follow_landing", tmp_path / "landing", store, "--job", job, "--once")
+    assert (store / "checkpoints" / job / "commits" / "0").exists()
+
+
 def test_from_a_log_file_to_the_statistics(run, store, tmp_path):
     log = tmp_path / "gateway.log"
     log.write_text("2024-01-05 08:10:02.125 7-0 20.44 2.61\n2024-01-05 08:00:00. 7-0  2.61\n")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from roomtide.plans.estimates import sampling
 from roomtide.plans.estimates.sampling import sample_readings_by_space
 from roomtide.plans.estimates.sketches import (
     approx_frequent_measurements,
@@ -119,3 +120,9 @@ def test_the_seed_alone_decides_the_sample(spark, awkward_dir):
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert rows_of(sample_readings_by_space(spark, awkward_dir, seed=1)) == first
     assert rows_of(sample_readings_by_space(spark, awkward_dir, seed=2)) != first
+
+
+def test_a_shortlist_that_is_too_short_does_not_change_the_sample(spark, awkward_dir, monkeypatch):
+    usual = rows_of(sample_readings_by_space(spark, awkward_dir))
+    monkeypatch.setattr(sampling, "SPARE_CANDIDATES", -150)
+    assert rows_of(sample_readings_by_space(spark, awkward_dir)) == usual

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.plans.frequency.snapshots import frequent_values_event_time
 from roomtide.plans.maintenance.backfill import backfill_log_merge, open_copy
 from roomtide.plans.maintenance.compaction import compact_readings
 from roomtide.plans.maintenance.retention import RetainedReadings, expire_old_readings
 from roomtide.plans.maintenance.rollup import DailyRollup, daily_rollup_upsert
+from roomtide.plans.quality.lines import rejected_lines
 from roomtide.plans.reports.statistics import place_statistics
 from roomtide.session import settings
 from roomtide.sources.folders import Folder
@@ -22,6 +24,17 @@ def files_of(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*"))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(frequent_values_event_time, "snapshot_history"), (rejected_lines, "rejected_lines")],
+)
+def test_a_rebuilt_table_is_replaced(spark, awkward_dir, empty_dir, out_dir, job, table):
+    job(spark, awkward_dir, out_dir=out_dir)
+    assert_matches_twin(stored(spark, out_dir, table), job, awkward_dir)
+    job(spark, empty_dir, out_dir=out_dir)
+    assert stored(spark, out_dir, table).isEmpty()
+
+
 class TestCompaction:
     def test_a_rerun_gives_the_same_table_and_no_row_is_lost(self, spark, awkward_dir, out_dir):
         compact_readings(spark, awkward_dir, out_dir=out_dir)

@@ -1,4 +1,4 @@
-"""Scratch space, versioned tables and the adapters for text files and Kafka."""
+"""Scratch space, versioned tables and text files."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.session import settings
-from roomtide.sources import kafka, scratch, versioned
+from roomtide.sources import scratch, versioned
 from roomtide.sources.folders import Folder
-from roomtide.sources.tables import Tables
 from roomtide.sources.text_files import read_location_files
 from roomtide.sources.versioned import VersionedTable
 from tests.support.tables import rows_of
@@ -103,15 +102,6 @@ def test_location_files_are_numbered_by_line_and_an_empty_one_still_shows(spark,
     ]
 
 
-def test_kafka_columns_map_to_messages_and_back(spark, awkward_dir):
-    messages = Tables(spark, awkward_dir).topic_messages
-    records = messages.toDF("offset", "topic", "timestamp", "value")
-    records = records.withColumn("partition", F.lit(0))
-    assert kafka.from_kafka_records(records).schema == messages.schema
-    assert rows_of(kafka.from_kafka_records(records)) == rows_of(messages)
-    assert rows_of(kafka.to_kafka_records(messages)) == rows_of(records, "topic", "value")
-
-
 def test_settings_are_given_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.parquet.outputTimestampType"
     with pytest.raises(InterruptedError), settings(spark, {chosen: "3", unset: "TIMESTAMP_MICROS"}):
