@@ -1,4 +1,6 @@
-"""Joins of a large, skewed table to a smaller one."""
+"""Combining tables: unions, and joins of a large, skewed table to a smaller one."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ SALT_COUNT = 32
 _SALT = "_salt"
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of several tables or feeds, repeats included. Columns that one lacks are null."""
+    return reduce(lambda merged, part: merged.unionByName(part, allowMissingColumns=True), parts)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: the file size for stored tables, very large if unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -59,8 +59,3 @@ def is_plausible(sensor_type: int) -> Column:
 def plausible_temperatures(readings: DataFrame) -> DataFrame:
     """The temperatures that models may learn from."""
     return temperatures(readings).where(is_plausible(TEMPERATURE))
-
-
-def merge_feeds(*feeds: DataFrame) -> DataFrame:
-    """All rows of several feeds, repeats included. Columns that a feed lacks are null."""
-    return reduce(lambda merged, feed: merged.unionByName(feed, allowMissingColumns=True), feeds)

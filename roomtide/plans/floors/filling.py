@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.domain import NEIGHBOUR_RADIUS
 from roomtide.functions.clock import DAY
 from roomtide.operators.groups import solve_groups
-from roomtide.operators.readings import merge_feeds
+from roomtide.operators.joins import union_all
 from roomtide.operators.spatial import has_position, near_pairs
 from roomtide.plans.floors.recent import recent_means
 from roomtide.session import runs_in_tasks
@@ -62,7 +62,7 @@ def _spread_across_cluster(links: DataFrame) -> DataFrame:
             wave = wave.join(earlier, "site", "left_anti")
         waves.append(materialize(wave.withColumn("hops", F.lit(len(waves) + 1))))
         outward = links.join(waves[-1].withColumnRenamed("site", "source"), "source")
-    return merge_feeds(*waves)
+    return union_all(*waves)
 
 
 def spread_temperatures(means: DataFrame, sensors: DataFrame, radius: float) -> DataFrame:

@@ -9,6 +9,7 @@ from roomtide.functions.keys import key_type
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.numbers import finite_or_null
 from roomtide.functions.text import trimmed
+from roomtide.operators.joins import union_all
 from roomtide.operators.parsing import (
     RECORD_TOKENS,
     accepted,
@@ -16,7 +17,6 @@ from roomtide.operators.parsing import (
     record_faults,
     refused,
 )
-from roomtide.operators.readings import merge_feeds
 from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables, store
 from roomtide.sources.versioned import VersionedTable
@@ -90,7 +90,7 @@ def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .drop("repair")
     )
     inserted = changes.where(F.col("outcome") == "inserted")
-    return merge_feeds(stored.where(~has_gap), mended, inserted)
+    return union_all(stored.where(~has_gap), mended, inserted)
 
 
 def merge_records(table: VersionedTable, records: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.keys import key_type
 from roomtide.functions.text import trimmed
+from roomtide.operators.joins import union_all
 from roomtide.operators.parsing import (
     RECORD_TOKENS,
     accepted,
@@ -12,7 +13,6 @@ from roomtide.operators.parsing import (
     message_records,
     valid_records,
 )
-from roomtide.operators.readings import merge_feeds
 from roomtide.sources.kafka import subscribed
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
@@ -27,7 +27,7 @@ def records_in_transit(log: DataFrame, messages: DataFrame, lines: DataFrame) ->
         "topics": message_records(subscribed(messages)),
         "landed": accepted(check_landed(lines, strict=False)),
     }
-    return merge_feeds(
+    return union_all(
         *(rows.select(F.lit(stage).alias("stage"), *_IDENTITY) for stage, rows in stages.items())
     )
 

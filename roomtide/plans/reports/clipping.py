@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from roomtide.domain import HUMIDITY, TEMPERATURE
 from roomtide.functions.numbers import TOLERANCE
 from roomtide.operators.groups import solve_groups
-from roomtide.operators.joins import lookup
+from roomtide.operators.joins import lookup, union_all
 from roomtide.operators.places import with_space
-from roomtide.operators.readings import merge_feeds, usable
+from roomtide.operators.readings import usable
 from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
@@ -89,7 +89,7 @@ def _clip_across_cluster(counts: DataFrame, deviations: float) -> DataFrame:
         settled.append(groups.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
         limits = groups.where(has_outliers).select(*_KEYS, "total_count", low, high)
     discarded = F.col("total_count") - F.col("kept_count")
-    return merge_feeds(*settled).withColumn("discarded_count", discarded)
+    return union_all(*settled).withColumn("discarded_count", discarded)
 
 
 def clip_outliers(readings: DataFrame, deviations: float) -> DataFrame:

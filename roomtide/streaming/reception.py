@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import time_slot
 from roomtide.functions.numbers import round_tenth
+from roomtide.operators.joins import union_all
 from roomtide.operators.parsing import (
     READING_COLUMNS,
     accepted,
@@ -18,7 +19,6 @@ from roomtide.operators.parsing import (
     landed_temperatures,
     refused,
 )
-from roomtide.operators.readings import merge_feeds
 from roomtide.operators.sliding import DASHBOARD_FACTOR
 from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
@@ -113,4 +113,4 @@ def receive_into_three_tables(
     """
     job = replay(Tables(spark, data_dir).landed_lines, "landed_at", start_reception, out_dir)
     named = [job.read(name).withColumn("table_name", F.lit(name)) for name in RECEPTION_TABLES]
-    return merge_feeds(*named).select("table_name", *READING_COLUMNS, "slot", "frequency")
+    return union_all(*named).select("table_name", *READING_COLUMNS, "slot", "frequency")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY, HOUR, micros, tick
+from roomtide.operators.joins import union_all
 from roomtide.operators.periods import trailing
 from roomtide.operators.places import with_space
-from roomtide.operators.readings import merge_feeds, usable
+from roomtide.operators.readings import usable
 from roomtide.operators.summaries import merge_summaries, statistics, summarize
 from roomtide.sources.tables import Tables
 from roomtide.sources.versioned import VersionedTable
@@ -61,12 +62,12 @@ class TrailingStatistics:
             passed = [hour for hour in self.readings.partitions if hour < cut_hour]
             self.readings.append(arrivals, dropping=passed, batch_id=batch_id, now=now_micros)
         if not has_batch(self._hours, batch_id):
-            hours = merge_feeds(summarize(arrivals, *_KEYS, "hour"), self._hours.read())
+            hours = union_all(summarize(arrivals, *_KEYS, "hour"), self._hours.read())
             whole_hours = merge_summaries(hours.where(F.col("hour") > cut_hour), *_KEYS, "hour")
             self._hours.replace(whole_hours, batch_id=batch_id)
 
         remainder = summarize(trailing(self.readings.read([cut_hour]), self._period, now), *_KEYS)
-        totals = merge_summaries(merge_feeds(self._hours.read(), remainder), *_KEYS)
+        totals = merge_summaries(union_all(self._hours.read(), remainder), *_KEYS)
         self.report.replace(totals.select(*_KEYS, now.alias("as_of"), *statistics()))
 
 

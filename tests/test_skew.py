@@ -4,6 +4,9 @@ import pytest
 
 from roomtide.catalog import JOBS
 from roomtide.operators import groups, joins, sequences
+from roomtide.plans.ingestion.log import with_time_rank
+from roomtide.plans.series.rolling import with_last_hour
+from roomtide.session import settings
 from roomtide.streaming import job as stream_job
 from roomtide.streaming import replay
 from tests.support.comparing import assert_matches_twin
@@ -52,3 +55,25 @@ def test_a_replay_in_many_shuffled_loads_with_state_on_disk(matches_twin, monkey
     monkeypatch.setattr(replay, "MAX_LOADS_PER_TASK", 2)
     monkeypatch.setattr(stream_job, "_LOCAL_DISK_SETTINGS", stream_job.STATE_ON_DISK)
     assert matches_twin(name)
+
+
+@pytest.mark.parametrize("operator", [with_time_rank, with_last_hour])
+def test_joins_back_to_a_third_of_copies_are_split(spark, monkeypatch, capsys, operator):
+    monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", 15)
+    readings = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS reading_id",
+        "'7-0' AS sensor_key",
+        "timestamp_seconds(if(id % 3 = 0, 0, id)) AS ts",
+        "20D AS measurement",
+    )
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_limits):
+        result = operator(readings)
+        assert result.toArrow().num_rows == 60_000
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
