@@ -70,7 +70,7 @@ class VersionedTable:
         return {partition for partition, _ in self._contents}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that these rows belong in."""
+        """The partitions that these rows belong in, which are few because they are coarse."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:

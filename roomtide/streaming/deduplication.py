@@ -16,7 +16,8 @@ def start_deduplication(job: StreamJob, messages: DataFrame) -> None:
 
     ``dropDuplicates`` would pass any copy of a batch and not the earliest. An aggregate picks the
     earliest, and it is new if all its copies came in one batch, which the batch's time tells.
-    Copies may be any time apart, so the state never expires and is kept on disk.
+    Copies may be any time apart, so the state never expires and is kept on disk. Of two copies
+    that were sent at the same instant, the smaller offset must not come in a later batch.
     """
     first_copies = (
         subscribed(messages)

@@ -74,6 +74,7 @@ def replay(
 
     Each load is one batch, for which the queries resume from their checkpoints. The job is closed
     with the last. Calling this again on the same folder finishes a replay that was interrupted.
+    It does not pick up rows that were added to the table since. Use a live feed for those.
     """
     spark = table.sparkSession
     tasks = task_count(spark)
