@@ -7,7 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,11 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 SLICE_BYTES = 512 * 1024
 
 
+def _typed(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [pa.array(*pair) for pair in zip(columns, schema.types, strict=True)]
+    return pa.record_batch(arrays, schema=schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -26,13 +32,29 @@ def map_batches(
     arrow_schema = to_arrow_schema(declared)
 
     def typed_batches(batches: Batches) -> Batches:
-        for columns in function(batches):
-            arrays = [pa.array(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
-            yield pa.record_batch(arrays, schema=arrow_schema)
+        return (_typed(columns, arrow_schema) for columns in function(batches))
 
     return rows.mapInArrow(typed_batches, declared)
 
 
+def map_texts(
+    text: Column, function: Callable[[Iterator[list[str]]], Iterable[Columns]], schema: str
+) -> Column:
+    """A struct computed from a text that is not null, without moving the row's other columns.
+
+    The function gets slices of texts, and yields the struct's fields for each slice.
+    """
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+
+    def structs(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = text_slices(pa.record_batch({"text": column}) for column in columns)
+        for fields in function(strings(batch["text"]) for batch in slices):
+            yield _typed(fields, arrow_schema).to_struct_array()
+
+    return F.arrow_udf(structs, declared)(text)
+
+
 class _WithCode:
     """Unpickles as the value that it wraps, bringing along the code of that value's class."""
 

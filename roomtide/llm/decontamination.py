@@ -23,7 +23,7 @@ from roomtide.llm import batches as arrow
 from roomtide.llm.alignment import MATCH, align
 from roomtide.llm.batches import Batches, Columns, map_batches, share
 from roomtide.llm.corpus import named_texts, read_table
-from roomtide.llm.words import Splitter, Words, combine, is_letter_or_digit
+from roomtide.llm.words import SortedHashes, Splitter, Words, combine, is_letter_or_digit
 from roomtide.operators.joins import union_all
 from roomtide.sources.scratch import materialize
 
@@ -57,23 +57,6 @@ class LeakRule:
         return MATCH * min(wanted, self.enough_words, item_words)
 
 
-class _SortedHashes:
-    """Sorted hashes behind a table of their leading bits, which turns most misses away at once."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self._shift = 64 - min(len(hashes).bit_length() + 6, 24)
-        self._is_present = np.zeros(1 << (64 - self._shift), bool)
-        self._is_present[hashes >> self._shift] = True
-
-    def join(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``probes`` and in these hashes of all equal pairs."""
-        places = np.flatnonzero(self._is_present.take((probes >> self._shift).view(np.int64)))
-        first = np.searchsorted(self.hashes, probes[places])
-        counts = np.searchsorted(self.hashes, probes[places], "right") - first
-        return np.repeat(places, counts), arrow.ranges(first, counts)
-
-
 def _grams_by_size(words: Words) -> Iterator[tuple[int, np.ndarray]]:
     grams = words.hashes
     for size in _SEED_SIZES:
@@ -94,7 +77,7 @@ class _SeededItems:
                 places = places[summed_bits[places + size] - summed_bits[places] >= rule.rare_bits]
             seeds[places], is_seeded[places] = grams[places], True
         places = np.flatnonzero(is_seeded)[np.argsort(seeds[is_seeded])]
-        self._seeds = _SortedHashes(seeds[places])
+        self._seeds = SortedHashes(seeds[places])
         self._seed_items = words.owners()[places]
         self._seed_offsets = places - words.bounds[self._seed_items]
 
@@ -156,7 +139,7 @@ def _count_words(batches: Batches, vocabulary: Broadcast) -> Iterator[Columns]:
 def _surprise(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """For each of these words, minus the binary logarithm of its share of the corpus."""
     distinct, places = np.unique(hashes, return_inverse=True)
-    count = partial(_count_words, vocabulary=share(texts.sparkSession, _SortedHashes(distinct)))
+    count = partial(_count_words, vocabulary=share(texts.sparkSession, SortedHashes(distinct)))
     partial_counts = map_batches(texts.select("text"), count, "place BIGINT, n BIGINT")
     summed = partial_counts.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(distinct) + 1)

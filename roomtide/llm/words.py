@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from roomtide.llm.batches import bounds_of
+from roomtide.llm.batches import bounds_of, ranges
 
 GAP = 0
 
@@ -53,9 +53,13 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, in one row. Text ``i`` has those from ``bounds[i]`` on."""
+    """The words of several texts, in one row. Text ``i`` has those from ``bounds[i]`` on.
+
+    ``stems`` has, for each length that was asked for, the hashes of the words cut to that length.
+    """
 
     hashes: np.ndarray
+    stems: list[np.ndarray]
     bounds: np.ndarray
     edges: np.ndarray
     text_starts: np.ndarray
@@ -102,7 +106,7 @@ class Splitter:
             self._folded = np.concatenate([self._folded, more])
         return self._folded.take(points), bounds_of([len(text) + 1 for text in texts])
 
-    def words(self, texts: Sequence[str]) -> Words:
+    def words(self, texts: Sequence[str], stem_lengths: Sequence[int] = ()) -> Words:
         symbols, text_bounds = self.symbols(texts)
         if len(symbols) > len(self._powers):
             self._powers = np.full(len(symbols), _BASE, np.uint64).cumprod()
@@ -110,6 +114,25 @@ class Splitter:
         edges = np.flatnonzero(np.diff(symbols != GAP, prepend=False)).reshape(-1, 2)
         starts = edges[:, 0].copy()
         # A polynomial hash. Gaps add nothing, and the inverse power cancels the word's position.
-        sums = np.add.reduceat(symbols * self._powers[: len(symbols)], starts)
-        hashes = scramble(sums * self._inverse_powers[starts])
-        return Words(hashes, np.searchsorted(starts, text_bounds), edges, text_bounds[:-1])
+        terms, unshift = symbols * self._powers[: len(symbols)], self._inverse_powers[starts]
+        hashes = scramble(np.add.reduceat(terms, starts) * unshift)
+        stem_edges = (np.minimum(edges, edges[:, :1] + length).ravel() for length in stem_lengths)
+        stems = [scramble(np.add.reduceat(terms, cut)[::2] * unshift) for cut in stem_edges]
+        return Words(hashes, stems, np.searchsorted(starts, text_bounds), edges, text_bounds[:-1])
+
+
+class SortedHashes:
+    """Sorted hashes behind a table of their leading bits, which turns most misses away at once."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
+        self._shift = 64 - min(len(hashes).bit_length() + 6, 24)
+        self._is_present = np.zeros(1 << (64 - self._shift), bool)
+        self._is_present[hashes >> self._shift] = True
+
+    def join(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``probes`` and in these hashes of all equal pairs."""
+        places = np.flatnonzero(self._is_present.take((probes >> self._shift).view(np.int64)))
+        first = np.searchsorted(self.hashes, probes[places])
+        counts = np.searchsorted(self.hashes, probes[places], "right") - first
+        return np.repeat(places, counts), ranges(first, counts)
