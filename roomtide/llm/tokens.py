@@ -31,7 +31,7 @@ _BLANK = _byte_class(b" \n")
 _LETTER = _byte_class(string.ascii_letters.encode())
 _PUNCTUATION = _byte_class(b".,;:!?")
 # In UTF-8, white space beyond ASCII starts with one of the four bytes named here.
-_SURELY_VISIBLE = ~_byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+_MAY_START_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 _PROBE = "It's  a probe, isn't it?!\n\nYes: 12 345... été   à.\n end;\tof (the) text \n"
 
@@ -75,6 +75,8 @@ class Encoder:
         self._forget()
 
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        special_starts = b"".join(special.encode()[:1] for special in specials)
+        self._starts_word = ~_byte_class(_MAY_START_SPACE + special_starts)
         probe = " ".join([_PROBE, *specials, _PROBE])
         self._by_word = True
         by_word = self.encode(pa.array([probe]))[0][:-1].tolist()
@@ -111,7 +113,7 @@ class Encoder:
         if self._by_word:
             places = np.flatnonzero(data[1:-1] <= ord("?")) + 1
             before, here, after = data[places - 1], data[places], data[places + 1]
-            opens_word = _BLANK[here] & _SURELY_VISIBLE[after]
+            opens_word = _BLANK[here] & self._starts_word[after]
             is_cut[places] = opens_word | (_LETTER[before] & _PUNCTUATION[here])
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
