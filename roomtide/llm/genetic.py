@@ -33,8 +33,7 @@ class Island:
         """The lower bound L2 of Martello and Toth."""
         is_large = 2 * self._lengths > self._capacity
         spare, small = self._capacity - self._lengths[is_large], self._lengths[~is_large]
-        demand = np.bincount(small, small, self._capacity + 1)
-        demand -= np.bincount(spare, spare, self._capacity + 1)
+        demand = np.bincount(np.append(small, spare), np.append(small, -spare))
         overflow = max(np.cumsum(demand[::-1]).max(), 0)
         return int(is_large.sum() + np.ceil(overflow / self._capacity))
 
