@@ -21,6 +21,7 @@ from roomtide.llm import batches as arrow
 from roomtide.llm.batches import Batches, Columns, map_batches, map_texts, share
 from roomtide.llm.corpus import is_held_out, read_table, text_or_empty
 from roomtide.llm.kneser_ney import KneserNey, character_grams, cross_entropies, distinct_rows
+from roomtide.llm.sparse_logistic import logistic
 from roomtide.llm.words import Splitter, is_letter
 from roomtide.sources.scratch import materialize
 
@@ -70,7 +71,7 @@ class LanguageModels:
 
         rejections = [self.rejections[language] for language in self.models]
         limit, steepness = np.array([(r.limit_bits, r.steepness) for r in rejections])[best].T
-        is_known = (1 + np.tanh(steepness * (limit - lowest) / 2)) / 2
+        is_known = logistic(steepness * (limit - lowest))
         no_letter = np.array([not any(map(str.isalpha, text)) for text in texts])
         return (
             np.where(no_letter, UNDETERMINED, np.array(list(self.models), object)[best]),

@@ -5,33 +5,27 @@ classes apart. Counterfactual logit pairing (Garg et al., AIES 2019) keeps it fa
 text with an identity term is rewritten to be about others, and changes of its score are penalised.
 
 The penalty needs no optimizer of its own. The difference of the two feature vectors is added as an
-example of both classes. For a change ``d`` of the log odds that costs ``2 log cosh(d / 2)`` plus a
+example that is half toxic. For a change ``d`` of the log odds that costs ``log cosh(d / 2)`` plus a
 constant, which is least when the score does not change.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from roomtide.llm import batches as arrow
 from roomtide.llm.batches import Batches, Columns, map_batches, map_texts, share
 from roomtide.llm.corpus import is_held_out, named_texts, read_table, text_or_empty
 from roomtide.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
+from roomtide.llm.sparse_logistic import EXAMPLES, SparseRows, fit_logistic, logistic
 from roomtide.llm.words import SortedHashes, Splitter, Words, is_letter_or_digit
 from roomtide.operators.joins import lookup
-from roomtide.sources.scratch import materialize
 
 STEM_LENGTHS = (6, 4)
 MAX_FEATURES = 20_000
@@ -51,38 +45,6 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return texts, np.concatenate([words.hashes, *(~s[cut] for s, cut in zip(words.stems, is_cut))])
 
 
-@dataclass(frozen=True)
-class _Sparse:
-    """Sparse rows of ``width`` columns. An entry's cell is its row times that, plus its column."""
-
-    height: int
-    width: int
-    cells: np.ndarray
-    values: np.ndarray
-
-    def minus(self, other: "_Sparse") -> "_Sparse":
-        cells, places = np.unique(np.concatenate([self.cells, other.cells]), return_inverse=True)
-        values = np.bincount(places, np.concatenate([self.values, -other.values]))
-        return _Sparse(self.height, self.width, cells[values != 0], values[values != 0])
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        rows, columns = np.divmod(self.cells, self.width)
-        return np.bincount(rows, self.values * weights[columns], self.height)
-
-    def as_vectors(self) -> pa.Array:
-        rows, columns = np.divmod(self.cells, self.width)
-        bounds = np.searchsorted(rows, np.arange(self.height + 1))
-        parts = [
-            pa.array(np.zeros(self.height, np.int8)),
-            pa.array(np.full(self.height, self.width)),
-            pa.ListArray.from_arrays(bounds, columns),
-            pa.ListArray.from_arrays(bounds, self.values),
-        ]
-        fields = list(to_arrow_type(VectorUDT()))
-        typed = [part.cast(field.type) for part, field in zip(parts, fields)]
-        return pa.StructArray.from_arrays(typed, fields=fields)
-
-
 @dataclass(frozen=True)
 class Features:
     """The words and stems that a model looks at, and the factor by which it scales each."""
@@ -90,14 +52,17 @@ class Features:
     known: SortedHashes
     scales: np.ndarray
 
-    def of(self, words: Words) -> _Sparse:
-        """The scaled root of each feature's share of its text, which length does not inflate."""
+    def of(self, words: Words) -> SparseRows:
+        """The scaled root of each feature's share of its text, and last a constant 1."""
         texts, hashes = _occurrences(words)
         found, columns = self.known.join(hashes)
         lengths, width = np.diff(words.bounds), len(self.scales)
         cells, counts = np.unique(texts[found] * width + columns, return_counts=True)
-        values = np.sqrt(counts / lengths[cells // width]) * self.scales[cells % width]
-        return _Sparse(len(lengths), width, cells, values)
+        rows, columns = np.divmod(cells, width)
+        values = np.sqrt(counts / lengths[rows]) * self.scales[columns]
+        height = len(lengths)
+        constant = SparseRows(height, np.arange(height), np.full(height, width), np.ones(height))
+        return SparseRows(height, rows, columns, values).plus(constant)
 
 
 @dataclass(frozen=True)
@@ -106,7 +71,6 @@ class ToxicityModel:
 
     features: Features
     weights: np.ndarray
-    intercept: float
 
     def score(self, spark: SparkSession) -> Column:
         """The chance that the column ``text`` is toxic. Null and empty texts get the same one."""
@@ -118,7 +82,7 @@ def _score(slices: Iterator[list[str]], shared: Broadcast) -> Iterator[Columns]:
     splitter, model = Splitter(is_letter_or_digit), shared.value
     for texts in slices:
         rows = model.features.of(splitter.words(texts, STEM_LENGTHS))
-        yield [(1 + np.tanh((rows.times(model.weights) + model.intercept) / 2)) / 2]
+        yield [logistic(rows.times(model.weights))]
 
 
 def _count_texts(batches: Batches) -> Iterator[Columns]:
@@ -158,14 +122,13 @@ def _training_rows(
     for batch in arrow.text_slices(batches):
         texts = arrow.strings(batch["text"])
         words = splitter.words(texts, STEM_LENGTHS)
-        yield features.of(words).as_vectors(), batch["label"], np.ones(len(texts))
+        yield *features.of(words).as_lists(), batch["label"], np.ones(len(texts))
 
         mentions = [texts[n] for n in np.unique(words.owners()[terms.join(words.hashes)[0]])]
         for rewritten in zip(*map(swaps.counterfactuals, mentions)):
             before, after = (splitter.words(some, STEM_LENGTHS) for some in (mentions, rewritten))
-            changes = features.of(before).minus(features.of(after)).as_vectors()
-            for label in (0.0, 1.0):
-                yield changes, np.full(len(changes), label), np.full(len(changes), weight)
+            changes = features.of(before).plus(features.of(after), factor=-1)
+            yield *changes.as_lists(), np.full(len(mentions), 0.5), np.full(len(mentions), weight)
 
 
 def train_toxicity_model(
@@ -187,7 +150,7 @@ def train_toxicity_model(
     if toxic and clean:
         features = _choose_features(examples, toxic, clean, max_features)
     if not len(features.scales):
-        return ToxicityModel(features, np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
+        return ToxicityModel(features, np.log([(toxic + 0.5) / (clean + 1)]))
 
     vectorize = partial(
         _training_rows,
@@ -195,12 +158,8 @@ def train_toxicity_model(
         swaps=IdentitySwaps(identity_terms),
         weight=counterfactual_weight,
     )
-    schema = StructType().add("features", VectorUDT()).add("label", "double").add("n", "double")
-    learner = LogisticRegression(
-        family="binomial", weightCol="n", regParam=REGULARIZATION, standardization=False, tol=1e-5
-    )
-    fitted = learner.fit(materialize(map_batches(examples, vectorize, schema)))
-    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+    rows = map_batches(examples, vectorize, EXAMPLES)
+    return ToxicityModel(features, fit_logistic(rows, len(features.scales) + 1, REGULARIZATION))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
