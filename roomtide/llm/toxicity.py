@@ -27,7 +27,7 @@ from roomtide.llm.sparse_logistic import EXAMPLES, SparseRows, fit_logistic, log
 from roomtide.llm.words import SortedHashes, Splitter, Words, is_letter_or_digit
 from roomtide.operators.joins import lookup
 
-STEM_LENGTHS = (6, 4)
+STEM_LENGTHS = (4, 5, 6)
 MAX_FEATURES = 20_000
 COUNTERFACTUAL_WEIGHT = 10.0
 REGULARIZATION = 3e-5
@@ -73,7 +73,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, spark: SparkSession) -> Column:
-        """The chance that the column ``text`` is toxic. Null and empty texts get the same one."""
+        """How toxic the column ``text`` looks, from 0 to 1. A null text scores like an empty one."""
         score = partial(_score, shared=share(spark, self))
         return map_texts(text_or_empty(), score, "score DOUBLE")["score"]
 
@@ -115,14 +115,15 @@ def _choose_features(examples: DataFrame, toxic: int, clean: int, max_features:
 
 
 def _training_rows(
-    batches: Batches, shared: Broadcast, swaps: IdentitySwaps, weight: float
+    batches: Batches, shared: Broadcast, toxic_weight: float, swaps: IdentitySwaps, weight: float
 ) -> Iterator[Columns]:
     splitter, features = Splitter(is_letter_or_digit), shared.value
     terms = SortedHashes(np.unique(splitter.words(list(swaps.others)).hashes))
     for batch in arrow.text_slices(batches):
         texts = arrow.strings(batch["text"])
         words = splitter.words(texts, STEM_LENGTHS)
-        yield *features.of(words).as_lists(), batch["label"], np.ones(len(texts))
+        labels = batch["label"].to_numpy()
+        yield *features.of(words).as_lists(), labels, np.where(labels, toxic_weight, 1.0)
 
         mentions = [texts[n] for n in np.unique(words.owners()[terms.join(words.hashes)[0]])]
         for rewritten in zip(*map(swaps.counterfactuals, mentions)):
@@ -139,8 +140,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of every row whose ``toxic`` is 0 or 1. Repeats count.
 
-    Without examples of both classes, or without a word that two texts share, every text gets the
-    smoothed share of toxic ones.
+    Both classes weigh the same in all, however rare one is. Without examples of both, or without a
+    word that two texts share, every text gets the smoothed share of toxic ones.
     """
     examples = labelled.select(
         text_or_empty().alias("text"), F.col("toxic").cast("double").alias("label")
@@ -155,6 +156,7 @@ def train_toxicity_model(
     vectorize = partial(
         _training_rows,
         shared=share(labelled.sparkSession, features),
+        toxic_weight=clean / toxic,
         swaps=IdentitySwaps(identity_terms),
         weight=counterfactual_weight,
     )
