@@ -20,7 +20,7 @@ ENCODING_SLICE_BYTES = 2 * 1024 * 1024
 
 _CACHE_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -29,7 +29,7 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 _BLANK = _byte_class(b" \n")
 _LETTER = _byte_class(string.ascii_letters.encode())
-_PUNCTUATION = _byte_class(b".,;:!?")
+_PUNCTUATION = string.punctuation.replace("'", "").replace("_", "")
 # In UTF-8, white space beyond ASCII starts with one of the four bytes named here.
 _MAY_START_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
@@ -62,6 +62,8 @@ class Encoder:
         return self.end_id, self._definition, self._literal_specials
 
     def __setstate__(self, state: tuple) -> None:
+        # A task has one core. The library's own threads would only fight over it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.end_id, self._definition, self._literal_specials = state
         self._load()
 
@@ -77,7 +79,9 @@ class Encoder:
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         special_starts = b"".join(special.encode()[:1] for special in specials)
         self._starts_word = ~_byte_class(_MAY_START_SPACE + special_starts)
-        probe = " ".join([_PROBE, *specials, _PROBE])
+        in_specials = _byte_class("".join(specials).encode())
+        self._ends_word = _byte_class(_PUNCTUATION.encode()) & ~in_specials
+        probe = " ".join([_PROBE, *specials, "ab".join(_PUNCTUATION), _PROBE])
         self._by_word = True
         by_word = self.encode(pa.array([probe]))[0][:-1].tolist()
         self._by_word = by_word == tokenizer.encode(probe, add_special_tokens=False).ids
@@ -114,7 +118,7 @@ class Encoder:
             places = np.flatnonzero(data[1:-1] <= ord("?")) + 1
             before, here, after = data[places - 1], data[places], data[places + 1]
             opens_word = _BLANK[here] & self._starts_word[after]
-            is_cut[places] = opens_word | (_LETTER[before] & _PUNCTUATION[here])
+            is_cut[places] = opens_word | (_LETTER[before] & self._ends_word[here])
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
