@@ -119,6 +119,8 @@ class Encoder:
             before, here, after = data[places - 1], data[places], data[places + 1]
             opens_word = _BLANK[here] & self._starts_word[after]
             is_cut[places] = opens_word | (_LETTER[before] & self._ends_word[here])
+            # What follows a text's last byte belongs to another text, and proves nothing.
+            is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 

@@ -46,7 +46,7 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
 
 @settings(deadline=None, max_examples=400)
 @given(texts=TRICKY_TEXTS)
-@example(texts=["\n\n<|endoftext|>"])
+@example(texts=["\n\n<|endoftext|>", "\n\n", "0"])
 def test_encoding_by_word_gives_the_ids_of_the_library(encoders, texts):
     encoder, library = encoders
     expected = [[*library.encode(text, add_special_tokens=False).ids, 2] for text in texts]
