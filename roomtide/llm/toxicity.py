@@ -34,6 +34,8 @@ REGULARIZATION = 3e-5
 
 # Every feature is taken to occur in this many more texts, spread over the classes without bias.
 _PRIOR_TEXTS = 8
+# A feature counts at most this often per text, so that no single text can establish it.
+_REPEATS_COUNTED = 4
 _COUNTING_SLICE_BYTES = 2 * 1024 * 1024
 
 
@@ -85,25 +87,27 @@ def _score(slices: Iterator[list[str]], shared: Broadcast) -> Iterator[Columns]:
         yield [logistic(rows.times(model.weights))]
 
 
-def _count_texts(batches: Batches) -> Iterator[Columns]:
-    """For each feature, the toxic texts and all texts that have it."""
+def _count_features(batches: Batches) -> Iterator[Columns]:
+    """How often each feature occurs in toxic texts and in all."""
     splitter = Splitter(is_letter_or_digit)
     for batch in arrow.text_slices(batches, _COUNTING_SLICE_BYTES):
         texts, hashes = _occurrences(splitter.words(arrow.strings(batch["text"]), STEM_LENGTHS))
         numbers, distinct = pd.factorize(hashes)
-        numbers, texts = np.divmod(pd.unique(numbers * len(batch) + texts), len(batch))
-        is_toxic = batch["label"].to_numpy()[texts]
-        yield distinct.view(np.int64), np.bincount(numbers, is_toxic), np.bincount(numbers)
+        cells, repeats = np.unique(numbers * len(batch) + texts, return_counts=True)
+        numbers, texts = np.divmod(cells, len(batch))
+        counted, is_toxic = np.minimum(repeats, _REPEATS_COUNTED), batch["label"].to_numpy()[texts]
+        sums = [np.bincount(numbers, part) for part in (counted * is_toxic, counted)]
+        yield distinct.view(np.int64), *sums
 
 
 def _choose_features(examples: DataFrame, toxic: int, clean: int, max_features: int) -> Features:
-    counts = map_batches(examples, _count_texts, "feature BIGINT, toxic BIGINT, texts BIGINT")
+    counts = map_batches(examples, _count_features, "feature BIGINT, toxic BIGINT, total BIGINT")
     prior = _PRIOR_TEXTS / (toxic + clean)
     toxic_share = F.sum("toxic") / toxic + prior
-    clean_share = (F.sum("texts") - F.sum("toxic")) / clean + prior
+    clean_share = (F.sum("total") - F.sum("toxic")) / clean + prior
     chosen = (
         counts.groupBy("feature")
-        .agg(F.sum("texts").alias("n"), (F.log(toxic_share / clean_share) ** 2).alias("scale"))
+        .agg(F.sum("total").alias("n"), (F.log(toxic_share / clean_share) ** 2).alias("scale"))
         .where(F.col("n") > 1)
         .orderBy(F.desc("scale"), "feature")
         .limit(max_features)
@@ -141,7 +145,7 @@ def train_toxicity_model(
     """Learn from the whole ``text`` of every row whose ``toxic`` is 0 or 1. Repeats count.
 
     Both classes weigh the same in all, however rare one is. Without examples of both, or without a
-    word that two texts share, every text gets the smoothed share of toxic ones.
+    word that occurs twice, every text gets the smoothed share of toxic ones.
     """
     examples = labelled.select(
         text_or_empty().alias("text"), F.col("toxic").cast("double").alias("label")
