@@ -18,14 +18,14 @@ from roomtide.plans.ingestion.files import (
     sort_log_files,
 )
 from roomtide.session import build_session
-from roomtide.sources.versioned import read_versioned_table
+from roomtide.sources.versioned import list_unused_folders, read_versioned_table
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.live import follow_landing, follow_readings, follow_topics
 
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | StreamJob], ...]] = {
     "Text files": (load_location_files, sort_log_files, load_log_files, send_log_files),
     "Live feeds": (follow_topics, follow_landing, follow_readings),
-    "Stored results": (stored_frequent_values, read_versioned_table),
+    "Stored results": (stored_frequent_values, read_versioned_table, list_unused_folders),
     **SUBJECTS,
 }
 

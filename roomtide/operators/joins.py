@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.session import task_count
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALT_COUNT = 32
 
 _SALT = "_salt"
 
@@ -25,11 +26,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inne
     """Join facts, batch or streaming, to a stored table without sending a hot key to one task.
 
     A table that is checked to be small is broadcast, and the facts stay where they are. A larger
-    one is repeated once per salt, so that the facts of each key spread over that many tasks.
+    one is repeated once per salt. A key with a third of the facts then gets a third of the tasks.
     ``how`` must be a join that keeps no unmatched rows of the table.
     """
     if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(table), keys, how)
-    salted_facts = facts.withColumn(_SALT, F.spark_partition_id() % SALT_COUNT)
-    salted_table = table.withColumn(_SALT, F.explode(F.lit(list(range(SALT_COUNT)))))
+    salts = task_count(facts.sparkSession) // 3 + 2
+    salted_facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_facts.join(salted_table, [*keys, _SALT], how).drop(_SALT)

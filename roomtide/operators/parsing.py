@@ -95,10 +95,14 @@ def check_landed(lines: DataFrame, strict: bool) -> DataFrame:
     return parse_landed(lines).withColumn("reason", landed_fault(strict))
 
 
+def may_hold_temperature(lines: DataFrame) -> DataFrame:
+    """The landed lines that are worth parsing in search of temperatures."""
+    return lines.where(F.col("line").contains(f"-{TEMPERATURE} "))
+
+
 def landed_temperatures(lines: DataFrame, strict: bool) -> DataFrame:
-    """The temperatures among landed lines. Lines that cannot hold one are not even parsed."""
-    candidates = lines.where(F.col("line").contains(f"-{TEMPERATURE} "))
-    return temperatures(accepted(check_landed(candidates, strict)))
+    """The temperatures among landed lines."""
+    return temperatures(accepted(check_landed(may_hold_temperature(lines), strict)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Trailing periods. "Now" is the newest time in the data, not the time on the wall."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,31 @@ from roomtide.functions.clock import (
     micros,
     shift,
     tick,
+    utc_date,
 )
+from roomtide.sources.schemas import DATE_FOLDER
+
+
+def _newest_dates_first(rows: DataFrame) -> Iterator[DataFrame]:
+    """All rows of a table with date folders: the newest folder's, and then ever longer stretches."""
+    dates = set(re.findall(rf"/{DATE_FOLDER}=(\d{{4}}-\d\d-\d\d)/", " ".join(rows.inputFiles())))
+    newest_first, reach = sorted(dates, reverse=True), 1
+    while reach < len(newest_first):
+        is_recent = F.col(DATE_FOLDER) >= F.lit(newest_first[reach - 1]).cast("date")
+        yield rows.where(is_recent)
+        rows, reach = rows.where(~is_recent), 4 * reach
+    yield rows
 
 
 def newest_time(rows: DataFrame, column: str = "ts") -> Column:
     """The newest time of the rows as a constant, null if there are none.
 
-    It is computed at once, so that filters on it reach the scan and skip old files.
+    It is computed at once, so that filters on it reach the scan and skip old files. In a table
+    with date folders, the search goes back only until it finds a row.
     """
-    newest = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    parts = _newest_dates_first(rows) if column == "ts" and DATE_FOLDER in rows.columns else [rows]
+    found = (part.agg(F.unix_micros(F.max(column))).first()[0] for part in parts)
+    newest = next((time for time in found if time is not None), None)
     return F.timestamp_micros(F.lit(newest).cast("long"))
 
 
@@ -41,7 +58,10 @@ def report_time(rows: DataFrame, as_of: datetime | None) -> Column:
 def trailing(rows: DataFrame, period: timedelta, now: Column | None = None) -> DataFrame:
     """The rows of the period that ends at ``now``. It includes its end and not its start."""
     now = newest_time(rows) if now is None else now
-    return rows.where((F.col("ts") > shift(now, -period)) & (F.col("ts") <= now))
+    start = shift(now, -period)
+    if DATE_FOLDER in rows.columns:
+        rows = rows.where(F.col(DATE_FOLDER).between(utc_date(start), utc_date(now)))
+    return rows.where((F.col("ts") > start) & (F.col("ts") <= now))
 
 
 def with_age(rows: DataFrame, periods: Iterable[int], now: Column) -> DataFrame:
@@ -74,6 +94,16 @@ def load_ends(rows: DataFrame, arrival: str, loads: int) -> list[int]:
     return sorted({int(end) * micros(SECOND) for end in ends})
 
 
+def load_number(arrival: str, ends: Sequence[int], first: int = 0) -> Column:
+    """Which of the loads with these ends a row is in, found by bisection."""
+    if len(ends) <= 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    early = load_number(arrival, ends[:half], first)
+    late = load_number(arrival, ends[half:], first + half)
+    return F.when(F.unix_micros(arrival) <= ends[half - 1], early).otherwise(late)
+
+
 def in_last_day(now: Column) -> Column:
     """Whether ``hour_start`` is one of the 24 clock hours that end with the hour of ``now``."""
     return F.col("hour_start") > shift(floor_time(now, HOUR), -DAY)

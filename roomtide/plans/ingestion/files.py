@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators.parsing import refused
-from roomtide.operators.sequences import sort_evenly
 from roomtide.plans.ingestion.chain import ingest_log
 from roomtide.plans.ingestion.log import write_prepared_log
-from roomtide.plans.ingestion.topics import as_messages, route_by_type
+from roomtide.plans.ingestion.topics import as_messages, route_by_type, topic_partition
 from roomtide.plans.registry.dimensions import rebuild_registry, spaces_of
 from roomtide.sources import kafka
 from roomtide.sources.text_files import read_location_files, read_log
@@ -22,13 +21,14 @@ def load_log_files(spark: SparkSession, log: str, out_dir: str) -> DataFrame:
     return ingest_log(read_log(spark, log), out_dir)
 
 
-def send_log_files(spark: SparkSession, log: str, servers: str) -> DataFrame:
+def send_log_files(spark: SparkSession, log: str, servers: str, *, partitions: int = 1) -> DataFrame:
     """Send a gateway log to the Kafka topics, and return the lines that could not be routed.
 
-    Each task sends its own stretch of time in order, and the stretches are sent side by side.
+    Every topic must have that many ``partitions``. They are filled side by side, each in time order,
+    and a sensor always goes to the same one. Sending a log twice delivers it twice.
     """
     routed = route_by_type(read_log(spark, log))
-    kafka.send(sort_evenly(as_messages(routed), ["sent_at"]), servers)
+    kafka.send(as_messages(routed, topic_partition(partitions)), servers)
     return refused(routed, "line")
 
 

@@ -1,12 +1,13 @@
 """Publishing log lines to one topic per sensor type."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.keys import key_type
+from roomtide.functions.keys import key_type, leading_number
 from roomtide.operators.parsing import accepted, refused
 from roomtide.operators.sequences import numbered
 from roomtide.plans.ingestion.log import check_log
+from roomtide.session import batch_bytes
 from roomtide.sources import schemas
 from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
@@ -22,11 +23,24 @@ def route_by_type(lines: DataFrame) -> DataFrame:
     return routed.withColumn("reason", F.coalesce("reason", unroutable))
 
 
-def as_messages(routed: DataFrame) -> DataFrame:
+def topic_partition(partitions: int) -> Column:
+    """The ``partition_no`` of a well-formed key. A sensor keeps to one partition."""
+    if partitions < 1:
+        raise ValueError(f"a topic needs at least one partition, got {partitions}")
+    return (leading_number("sensor_key") % partitions).cast("int").alias("partition_no")
+
+
+def as_messages(routed: DataFrame, *more: Column) -> DataFrame:
     """The routable lines as UTF-8 payloads. Nothing is paced, so each is sent at its own time."""
-    return accepted(routed).select(
-        "topic", F.col("ts").alias("sent_at"), F.col("record").cast("binary").alias("payload")
-    )
+    payload = F.col("record").cast("binary").alias("payload")
+    return accepted(routed).select("topic", F.col("ts").alias("sent_at"), payload, *more)
+
+
+def with_offsets(new: DataFrame, sent: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Give new messages their ``msg_offset``, counting on from those that were sent before."""
+    lengths = sent.groupBy(*keys).agg(F.count("*").alias("sent_before"))
+    placed = numbered(new, keys, order, "position").join(lengths, keys, "left")
+    return placed.withColumn("msg_offset", F.zeroifnull("sent_before") + F.col("position"))
 
 
 class StoredTopics:
@@ -41,7 +55,8 @@ class StoredTopics:
 
     def subscribe(self) -> DataFrame:
         """All messages as a stream, from the earliest."""
-        stream = self._spark.readStream.schema(_AS_STORED).parquet(self._table.create().path)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes(self._spark))
+        stream = reader.schema(_AS_STORED).parquet(self._table.create().path)
         return conform(stream, schemas.TOPIC_MESSAGES)
 
     def publish(self, messages: DataFrame) -> None:
@@ -52,12 +67,9 @@ class StoredTopics:
         """
         batch_id = len(self._table.names())
         new = self._unpublished(messages) if batch_id else messages
-        ordered = numbered(new, ["topic"], ["sent_at", "payload"], "position")
-        if batch_id and ordered.isEmpty():
+        appended = with_offsets(new, self.read(), ["topic"], ["sent_at", "payload"])
+        if batch_id and appended.isEmpty():
             return
-        lengths = self.read().groupBy("topic").agg(F.count("*").alias("topic_length"))
-        offset = F.zeroifnull("topic_length") + F.col("position")
-        appended = ordered.join(lengths, "topic", "left").withColumn("msg_offset", offset)
         append_batch(conform(appended, schemas.TOPIC_MESSAGES), self._table.path, batch_id, "topic")
 
     def _unpublished(self, messages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from roomtide.operators.parsing import (
     refused,
 )
 from roomtide.sources.scratch import materialize, output_folder
-from roomtide.sources.tables import Tables, store
+from roomtide.sources.tables import Tables, conform, store
 from roomtide.sources.versioned import VersionedTable
 
 MERGED_READINGS = (
@@ -30,15 +30,27 @@ _IDENTITY = ["ts", "sensor_key"]
 
 
 def open_copy(readings: DataFrame, path: str) -> VersionedTable:
-    """The table that logs are merged into. The first call fills it with the readings."""
+    """The table that logs are merged into, brought up to date with the readings it lacks.
+
+    A reading that is stored only after a log supplied it takes the place of that log's record.
+    """
     month = month_number(utc_date("ts"))
     table = VersionedTable(readings.sparkSession, path, MERGED_READINGS, month)
+    values = {name: finite_or_null(name) for name in ("measurement", "voltage")}
+    kept = conform(readings.withColumns({**values, "outcome": F.lit("kept")}), MERGED_READINGS)
     if not table.version:
-        values = {name: finite_or_null(name) for name in ("measurement", "voltage")}
-        table.replace(readings.withColumns({**values, "outcome": F.lit("kept")}))
+        table.replace(kept)
+    elif not (new := materialize(kept.join(table.read(), "reading_id", "left_anti"))).isEmpty():
+        table.merge(new, _with_new_readings)
     return table
 
 
+def _with_new_readings(stored: DataFrame, new: DataFrame) -> DataFrame:
+    is_from_log = F.col("outcome") == "inserted"
+    still_missing = stored.where(is_from_log).join(new, _IDENTITY, "left_anti")
+    return union_all(stored.where(~is_from_log), still_missing, new)
+
+
 def check_log_records(log: DataFrame) -> DataFrame:
     """Parse log lines and add the ``reason`` why one is no complete reading, if there is one."""
     reason = first_that_applies(

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import month_number, utc_date
+from roomtide.functions.clock import utc_date
 from roomtide.functions.numbers import finite_or_null, is_finite
 from roomtide.operators.readings import measured
-from roomtide.session import settings
+from roomtide.sources.schemas import DATE_FOLDER
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, store
 
-# Lets a task write rows in time order into several folders without sorting them again.
-_WRITE_FOLDERS_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
-
 
 def without_copies(readings: DataFrame) -> DataFrame:
     """Per key and time, the measured reading that arrived last, with the ``copy_count``.
@@ -32,13 +29,13 @@ def without_copies(readings: DataFrame) -> DataFrame:
 def write_compacted(readings: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``readings`` and ``unmeasured_readings`` in a folder other than the input's.
 
-    There is a folder per type and month, and each file covers a short stretch of time. A report
-    on one type and period thus skips other folders by name and other files by their footers.
+    There is a folder per type and date, and each file is in time order. A report on one type and
+    period thus skips all other folders by name.
     """
     store(readings.where(~is_finite("measurement")), out_dir, "unmeasured_readings")
-    by_month = without_copies(readings).withColumn("month", month_number(utc_date("ts")))
-    with settings(readings.sparkSession, _WRITE_FOLDERS_SIDE_BY_SIDE):
-        return store(by_month.orderBy("ts"), out_dir, "readings", "sensor_type", "month")
+    folders = ["sensor_type", DATE_FOLDER]
+    dated = without_copies(readings).withColumn(DATE_FOLDER, utc_date("ts"))
+    return store(dated.orderBy(*folders, "ts"), out_dir, "readings", *folders)
 
 
 def compact_readings(

@@ -11,8 +11,10 @@ from roomtide.functions.numbers import finite_or_null
 from roomtide.operators.periods import newest_time
 from roomtide.operators.summaries import hour_start, merged_summary, summary
 from roomtide.sources import schemas
+from roomtide.sources.bookmarks import Bookmark
+from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import output_folder
-from roomtide.sources.tables import Tables, no_rows, write_table
+from roomtide.sources.tables import Tables, conform, no_rows, store, table_path
 from roomtide.sources.versioned import VersionedTable
 
 HOURLY_ARCHIVE = (
@@ -32,7 +34,9 @@ class RetainedReadings:
 
     def __init__(self, spark: SparkSession, folder: str):
         month = month_number(utc_date("ts"))
-        self.live = VersionedTable(spark, f"{folder}/live_readings", schemas.READINGS, month)
+        path = f"{folder}/live_readings"
+        self.live = VersionedTable(spark, path, schemas.READINGS, month, versions_kept=1)
+        self._bookmarks = Folder(spark, f"{path}/bookmarks")
         self._spark = spark
         self._archive_folder = f"{folder}/hourly_archive"
 
@@ -40,25 +44,35 @@ class RetainedReadings:
     def _parts(self) -> list[str]:
         return self.live.properties.get("archive_parts", [])
 
-    def expire(self, keep: timedelta) -> None:
-        """Archive what is ``keep`` or more older than the newest reading. Newer months stay put."""
-        if not self.live.partitions:
-            return
-        cut = shift(newest_time(self.live.read([max(self.live.partitions)])), -keep)
+    def update(self, readings: DataFrame, keep: timedelta) -> None:
+        """Take in the readings that arrived since the last update, and archive what has expired.
+
+        That is what is ``keep`` or more older than the newest reading. Newer months stay put.
+        """
+        taken = Bookmark(*self.live.properties.get("bookmark", ()))
+        new = taken.rest_of(readings, "arrived_at", self._bookmarks)
+        newest_month = sorted(self.live.partitions)[-1:]
+        cut = shift(newest_time(new.union(self.live.read(newest_month))), -keep)
         cut_month = self._spark.range(1).select(month_number(utc_date(cut))).first()[0]
         old_months = {month for month in self.live.partitions if month <= cut_month}
-        old = self.live.read(old_months)
-        expired = old.where(F.col("ts") <= cut)
-        if expired.isEmpty():
+        unsettled = new.union(self.live.read(old_months))
+        expired = unsettled.where(F.col("ts") <= cut)
+        if not new.isEmpty():
+            taken = Bookmark.at_end_of(readings, "arrived_at", self._bookmarks)
+        elif expired.isEmpty():
             return
         part = f"from-version-{self.live.version}"
-        write_table(_hourly(expired), f"{self._archive_folder}/{part}")
-        remaining = old.where(F.col("ts") > cut)
-        self.live.commit(remaining, replacing=old_months, archive_parts=[*self._parts, part])
+        store(_hourly(expired), self._archive_folder, part)
+        self.live.commit(
+            unsettled.where(F.col("ts") > cut),
+            replacing=old_months,
+            archive_parts=[*self._parts, part],
+            bookmark=taken,
+        )
 
     def archive(self) -> DataFrame:
         """One row per key, type and hour. An hour that expired in two goes is put together."""
-        paths = [f"{self._archive_folder}/{part}" for part in self._parts]
+        paths = [table_path(self._archive_folder, part) for part in self._parts]
         reader = self._spark.read.schema(HOURLY_ARCHIVE)
         parts = reader.parquet(*paths) if paths else no_rows(self._spark, HOURLY_ARCHIVE)
         return (
@@ -92,10 +106,8 @@ def expire_old_readings(
 ) -> DataFrame:
     """Move readings older than the longest report period into an hourly archive, and return that.
 
-    The first run copies the readings into the job's own live table. The input is never changed.
+    Each run adds the readings that are new to the job's own live table. The input is never changed.
     """
     retained = RetainedReadings(spark, output_folder(spark, out_dir))
-    if not retained.live.version:
-        retained.live.replace(Tables(spark, data_dir).readings)
-    retained.expire(keep_days * DAY)
+    retained.update(conform(Tables(spark, data_dir).readings, schemas.READINGS), keep_days * DAY)
     return retained.archive()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import month_number, utc_date
-from roomtide.operators.periods import load_ends
+from roomtide.operators.periods import load_ends, load_number
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import usable
 from roomtide.operators.summaries import mean_value, merged_summary, summary
-from roomtide.sources.scratch import output_folder
+from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables
 from roomtide.sources.versioned import VersionedTable
 
@@ -41,18 +41,25 @@ class DailyRollup:
             return readings
         return readings.where(F.col("arrived_at") > F.timestamp_micros(F.lit(self.applied_until)))
 
-    def apply_load(self, readings: DataFrame, sensors: DataFrame, until: int) -> None:
-        """Add the load that ends at ``until``, rewriting only the months that it touches."""
-        if self.applied_until is not None and until <= self.applied_until:
+    def apply_loads(self, readings: DataFrame, sensors: DataFrame, ends: list[int]) -> None:
+        """Add the loads with these ascending ends one by one, but for those that were applied.
+
+        Readings are summarized in one pass for all loads. Each then rewrites only its own months.
+        """
+        ends = [end for end in ends if self.applied_until is None or end > self.applied_until]
+        if not ends:
             return
-        load = self.pending(readings).where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))
+        is_due = F.col("arrived_at") <= F.timestamp_micros(F.lit(ends[-1]))
         additions = (
-            with_space(usable(load), sensors)
-            .withColumn("reading_date", utc_date("ts"))
-            .groupBy(*_KEYS)
+            with_space(usable(self.pending(readings).where(is_due)), sensors)
+            .withColumns({"reading_date": utc_date("ts"), "load": load_number("arrived_at", ends)})
+            .groupBy(*_KEYS, "load")
             .agg(*summary(), F.max("arrived_at").alias("last_arrived_at"))
         )
-        self._table.merge(additions, _added_up, applied_until=until)
+        additions = materialize(additions, "load")
+        for number, until in enumerate(ends):
+            load = additions.where(F.col("load") == number).drop("load")
+            self._table.merge(load, _added_up, applied_until=until)
 
     def report(self) -> DataFrame:
         return self._table.read().select(
@@ -79,6 +86,5 @@ def daily_rollup_upsert(
     tables = Tables(spark, data_dir)
     readings, sensors = tables.readings, tables.sensors
     rollup = DailyRollup(spark, f"{output_folder(spark, out_dir)}/daily_summary")
-    for until in load_ends(rollup.pending(readings), "arrived_at", loads):
-        rollup.apply_load(readings, sensors, until)
+    rollup.apply_loads(readings, sensors, load_ends(rollup.pending(readings), "arrived_at", loads))
     return rollup.report()

@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A stream takes at most about this much input per task into one batch.
+BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -42,6 +45,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, configured)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch of a stream may have. A backlog is worked off in several."""
+    return task_count(spark) * BATCH_BYTES_PER_TASK
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the session its own back afterwards."""

@@ -5,6 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has swapped in, and may therefore remove when it replaces them again.
+_swapped_in: set[str] = set()
+
 
 class Folder:
     """A path with the few operations that jobs need besides reading and writing tables."""
@@ -23,6 +26,10 @@ class Folder:
         """The absolute, normalized spelling of the path."""
         return self._files.makeQualified(self._location).toString()
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.uri.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -41,6 +48,30 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def swap_for(self, target: "Folder") -> None:
+        """Put this finished folder in the place of another.
+
+        The other is removed if this run made it. One from an earlier run is only set aside, under a
+        name that starts with ``_replaced`` and that readers do not see.
+        """
+        name = target._location.getName()
+        aside = OwnFolder(self.spark, f"{target.parent.path}/_replaced-{uuid.uuid4().hex}")
+        if target.exists():
+            target.move_to(aside.create() / name)
+        try:
+            self.move_to(target)
+        except BaseException:
+            if aside.exists():
+                (aside / name).move_to(target)
+            raise
+        if target.uri in _swapped_in:
+            aside.remove()
+        _swapped_in.add(target.uri)
+
+    def new_draft(self) -> "OwnFolder":
+        """A fresh path in this folder that readers do not see."""
+        return OwnFolder(self.spark, f"{self.create().path}/_draft-{uuid.uuid4().hex}")
+
     def publish_once(self, name: str, write: Callable[[str], object]) -> bool:
         """Make ``name`` appear in this folder complete or not at all. False if it was there.
 
@@ -50,7 +81,7 @@ class Folder:
         target = self / name
         if target.exists():
             return False
-        draft = self.create() / f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_draft()
         write(draft.path)
         draft.move_to(target)
         return True
@@ -65,7 +96,7 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> "OwnFolder":
         """Add a small text file in one step. Fails if the name is taken."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_draft()
         stream = self._files.create(draft._location, False)
         try:
             stream.write(text.encode())
@@ -89,3 +120,11 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a folder beside ``path``, and swap it in. A stop keeps what was there."""
+    target = Folder(spark, path)
+    draft = target.parent.new_draft()
+    write(draft.path)
+    draft.swap_for(target)

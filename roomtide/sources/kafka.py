@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from roomtide.arguments import chosen
 from roomtide.domain import SENSOR_TYPES
+from roomtide.session import batch_bytes, task_count
 
 CONNECTOR = "kafka"
 
+_BYTES_PER_MESSAGE = 64
+
 
 def topics_of(sensor_types: Iterable[int]) -> list[str]:
     """The topics that carry these sensor types. Any type but 0 to 3 is refused."""
@@ -22,18 +25,22 @@ def subscribed(messages: DataFrame, sensor_types: Iterable[int] = SENSOR_TYPES)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's columns in the shape of the topic_messages table."""
+    """The connector's columns in the shape of the topic_messages table, and the ``partition_no``.
+
+    Offsets count within a partition, so it takes all three to name a message.
+    """
     return records.select(
         F.col("offset").alias("msg_offset"),
         "topic",
         F.col("timestamp").alias("sent_at"),
         F.col("value").alias("payload"),
+        F.col("partition").alias("partition_no"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages with a ``topic`` and a ``payload`` in the shape that the connector sends."""
-    return messages.select("topic", F.col("payload").alias("value"))
+    """Messages in the shape that the connector sends."""
+    return messages.select("topic", "partition_no", "payload").toDF("topic", "partition", "value")
 
 
 def subscribe(
@@ -44,11 +51,16 @@ def subscribe(
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics_of(sensor_types)),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": batch_bytes(spark) // _BYTES_PER_MESSAGE,
     }
     return from_kafka_records(spark.readStream.format(CONNECTOR).options(**options).load())
 
 
 def send(messages: DataFrame, servers: str) -> None:
-    """Send messages to their topics, at least once and in order within each partition."""
-    writer = to_kafka_records(messages).write.format(CONNECTOR).mode("append")
+    """Send each ``payload`` to its ``topic`` and ``partition_no``, at least once.
+
+    Each partition has a single sender, which is what keeps it in the order of ``sent_at``.
+    """
+    dealt = messages.repartition(task_count(messages.sparkSession), "topic", "partition_no")
+    writer = to_kafka_records(dealt.sortWithinPartitions("sent_at")).write.format(CONNECTOR).mode("append")
     writer.option("kafka.bootstrap.servers", servers).save()

@@ -23,14 +23,16 @@ _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may lack one."""
+    """The folder that the session names for checkpoints.
+
+    Only a session that runs in a single process may lack one, and then uses the temporary folder.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roomtide-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -54,7 +56,7 @@ def output_folder(spark: SparkSession, out_dir: str | None, other_than: str | No
     return str(out_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows now and read them from a scratch table from here on.
 
     This cuts the lineage, fixes values that would differ if computed again, and gives the planner
@@ -63,10 +65,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = _scoped_folder.get() or _application_folder(spark)
     path = f"{parent.path}/step-{uuid.uuid4().hex}"
-    write_table(rows, path, **SHORT_LIVED)
+    write_table(rows, path, *partition_by, **SHORT_LIVED)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors within the block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materializes when it ends, so that a stream does not fill the disk."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.session import settings
 from roomtide.sources import schemas
-from roomtide.sources.folders import Folder
+from roomtide.sources.folders import Folder, replace_folder
 
 type Schema = str | StructType
 
@@ -62,6 +62,14 @@ class Tables:
     def spaces(self) -> DataFrame:
         return self.read("spaces", schemas.SPACES)
 
+    @property
+    def health_checks(self) -> DataFrame:
+        return self.read("health_checks", schemas.HEALTH_CHECKS)
+
+    @property
+    def maintenance_log(self) -> DataFrame:
+        return self.read("maintenance_log", schemas.MAINTENANCE_LOG)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. Outputs are named like inputs, so that one job can feed the next."""
@@ -84,16 +92,15 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
-    """Replace the table at ``path``."""
+    """Write a table to a new or empty folder."""
     with settings(rows.sparkSession, PARQUET_SETTINGS):
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
-        writer.partitionBy(*partition_by).parquet(path)
+        rows.write.mode("append").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def store(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Replace a folder's table of that name, and return its rows as read back."""
+    """Replace a folder's table once the new one is complete, and return its rows as read back."""
     path = table_path(folder, name)
-    write_table(rows, path, *partition_by)
+    replace_folder(rows.sparkSession, path, lambda draft: write_table(rows, draft, *partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

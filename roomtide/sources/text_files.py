@@ -1,19 +1,17 @@
 """The text formats at the edges: gateway logs, landed files, location files and the listing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.session import settings
+from roomtide.operators.sequences import numbered
+from roomtide.session import batch_bytes, settings
 from roomtide.sources import schemas
-from roomtide.sources.folders import Folder
+from roomtide.sources.folders import Folder, replace_folder
 from roomtide.sources.tables import conform, no_rows
 
 # Spark pads file numbers to five digits, so the names of more files than this would not sort.
 MAX_LOG_FILES = 100_000
 
-# Landed files are read whole so that their lines can be numbered. This keeps each one small.
-LINES_PER_LANDED_FILE = 200_000
-
 _LISTING_FORMAT = {
     "sep": " ",
     "lineSep": "\n",
@@ -33,14 +31,7 @@ def write_log(lines: DataFrame, path: str) -> None:
     """Replace a text log. Files are named in partition order, so a sorted input stays sorted."""
     spark, setting = lines.sparkSession, "spark.sql.shuffle.partitions"
     with settings(spark, {setting: str(min(int(spark.conf.get(setting)), MAX_LOG_FILES))}):
-        lines.select("line").write.mode("overwrite").text(path)
-
-
-def _numbered_lines(files: DataFrame, file_name: Column) -> DataFrame:
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
-    return files.select(
-        file_name.alias("file_name"), F.posexplode(lines).alias("position", "line")
-    ).select("file_name", (F.col("position") + 1).cast("long").alias("line_no"), "line")
+        replace_folder(spark, path, lines.select("line").write.text)
 
 
 def read_location_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +40,16 @@ def read_location_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark skips empty files, but such a file is still a space. It gets one blank line.
     """
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    texts = spark.read.text(folder, wholetext=True).select(file_name.alias("name"), "value")
-    names = spark.createDataFrame(Folder(spark, folder).names(), "string").toDF("name")
-    return _numbered_lines(names.join(texts, "name", "left").fillna(""), F.col("name"))
+    lines = spark.read.text(folder).select(
+        file_name.alias("file_name"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    lines = numbered(lines, ["file_name"], ["file_block_start", "place"], "position")
+    names = spark.createDataFrame(Folder(spark, folder).names(), "string").toDF("file_name")
+    line_no = (F.zeroifnull("position") + 1).alias("line_no")
+    return names.join(lines, "file_name", "left").select("file_name", line_no, "line").fillna("")
 
 
 def land_batch(lines: DataFrame, folder: str, batch_name: str) -> None:
@@ -59,8 +57,7 @@ def land_batch(lines: DataFrame, folder: str, batch_name: str) -> None:
 
     The files appear together once all are complete, and a landed batch is never written again.
     """
-    by_topic = lines.select("topic", "line").hint("rebalance", "topic")
-    writer = by_topic.write.option("maxRecordsPerFile", LINES_PER_LANDED_FILE).partitionBy("topic")
+    writer = lines.select("topic", "line").hint("rebalance", "topic").write.partitionBy("topic")
     Folder(lines.sparkSession, folder).publish_once(f"batch={batch_name}", writer.text)
 
 
@@ -73,22 +70,28 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(topic.alias("topic"), F.col("value").alias("line"))
 
 
-def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+def watch_landing(spark: SparkSession, folder: str, whole_batches: bool = False) -> DataFrame:
     """A stream of the files that appear in a folder, in the shape of the landed_lines table.
 
     ``landed_at`` is when the stream picked the file up. Unlike a file's own time, that never runs
-    backwards, and it is the same when a batch is replayed after a failure.
+    backwards, and it is the same when a batch is replayed after a failure. Files may be of any
+    size, so tasks read parts of them side by side, and ``line_no`` is null. A backlog is taken in
+    portions, unless ``whole_batches`` asks that files which landed together be read together.
     """
-    path = Folder(spark, folder).create().path
-    files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = _numbered_lines(files, F.col("_metadata.file_path"))
-    return conform(lines.withColumn("landed_at", F.current_timestamp()), schemas.LANDED_LINES)
+    limit = {} if whole_batches else {"maxBytesPerTrigger": batch_bytes(spark)}
+    reader = spark.readStream.options(**limit)
+    return reader.text(Folder(spark, folder).create().path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.current_timestamp().alias("landed_at"),
+        F.col("value").alias("line"),
+    )
 
 
 def write_listing(locations: DataFrame, path: str) -> None:
     """Replace the listing, whose lines are ``space sensor x y municipality privacy``."""
-    writer = conform(locations, schemas.LOCATION_LISTING).write.mode("overwrite")
-    writer.options(**_LISTING_FORMAT).csv(path)
+    writer = conform(locations, schemas.LOCATION_LISTING).write.options(**_LISTING_FORMAT)
+    replace_folder(locations.sparkSession, path, writer.csv)
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:

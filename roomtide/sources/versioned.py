@@ -7,7 +7,7 @@ partitions that the update does not touch are neither read nor rewritten.
 """
 
 import json
-from collections import Counter, deque
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -28,6 +28,9 @@ MAX_PIECES = 32
 
 _CACHE_IN_FEW_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# By table: each path that this run wrote, and the last version that needed it.
+_written_by_this_run: defaultdict[str, dict[str, int]] = defaultdict(dict)
+
 
 def _newest_note(spark: SparkSession, path: str) -> dict[str, Any]:
     notes = Folder(spark, f"{path}/versions")
@@ -49,6 +52,7 @@ class VersionedTable:
         path: str,
         schema: Schema,
         partition: Column | None = None,
+        versions_kept: int | None = None,
     ):
         self._spark = spark
         self._schema = schema
@@ -57,8 +61,8 @@ class VersionedTable:
         self._partition = partition if self._is_partitioned else F.lit(0)
         self._data = Folder(spark, f"{path}/data")
         self._notes = Folder(spark, f"{path}/versions")
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._own_versions: deque[tuple[OwnFolder, set[str]]] = deque()
+        self._versions_kept = versions_kept or VERSIONS_KEPT
+        self._own = _written_by_this_run[self._notes.uri]
 
         newest = _newest_note(spark, path)
         self.version: int = newest.get("version", 0)
@@ -73,14 +77,13 @@ class VersionedTable:
         """The partitions that these rows belong in, which are few because they are coarse."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
+    def _path_of(self, partition: int, folder: str) -> str:
+        return f"{self._data.path}/{folder}/{_PARTITION}={partition}"
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
         wanted = self.partitions if partitions is None else set(partitions)
-        paths = [
-            f"{self._data.path}/{folder}/{_PARTITION}={partition}"
-            for partition, folder in self._contents
-            if partition in wanted
-        ]
+        paths = [self._path_of(*entry) for entry in self._contents if entry[0] in wanted]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -90,7 +93,6 @@ class VersionedTable:
         version = self.version + 1
         folder = self._data.new_child(f"v{version}")
         name = folder.path.rpartition("/")[2]
-        self._own_folders[name] = folder
         placed = rows.select(*self._columns, self._partition.alias(_PARTITION))
         write_table(placed, folder.path, _PARTITION)
 
@@ -106,7 +108,8 @@ class VersionedTable:
         }
         written_note = self._notes.write_note(f"{version:012d}.json", json.dumps(note))
         self.version, self._contents, self.properties = version, contents, properties
-        self._own_versions.append((written_note, {folder for _, folder in contents}))
+        new_pieces = [self._path_of(*entry) for entry in contents if entry[1] == name]
+        self._own.update(dict.fromkeys([written_note.path, folder.path, *new_pieces], version))
         self._remove_old_versions()
 
     def append(self, rows: DataFrame, dropping: Iterable[int] = (), **properties: Any) -> None:
@@ -151,18 +154,40 @@ class VersionedTable:
 
         self.merge(changes, overlay, **properties)
 
+    def _paths_in_use(self) -> set[str]:
+        pieces = {self._path_of(*entry) for entry in self._contents}
+        return pieces | {piece.rpartition("/")[0] for piece in pieces}
+
     def _remove_old_versions(self) -> None:
         """Remove the notes and files that this run wrote and that no recent version needs."""
-        while len(self._own_versions) > VERSIONS_KEPT:
-            note, _ = self._own_versions.popleft()
-            note.remove()
-        in_use = set().union(*(folders for _, folders in self._own_versions))
-        for name in self._own_folders.keys() - in_use:
-            self._own_folders.pop(name).remove()
+        self._own.update(dict.fromkeys(self._paths_in_use() & self._own.keys(), self.version))
+        for path, last_needed in list(self._own.items()):
+            if last_needed <= self.version - self._versions_kept:
+                OwnFolder(self._spark, path).remove()
+                del self._own[path]
 
+    def unused_pieces(self) -> list[str]:
+        """The folders of rows that the current version does not need."""
+        folders = [self._data / name for name in self._data.names()]
+        pieces = {f"{folder.path}/{name}" for folder in folders for name in folder.names()}
+        return sorted(pieces - self._paths_in_use())
 
-def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job keeps up to date, also while that job runs."""
+
+def _open_existing(spark: SparkSession, path: str) -> VersionedTable:
     if not (note := _newest_note(spark, path)):
         raise FileNotFoundError(f"no version of a table has been written to {path}")
-    return VersionedTable(spark, path, note["schema"]).read()
+    return VersionedTable(spark, path, note["schema"])
+
+
+def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job keeps up to date, also while that job runs."""
+    return _open_existing(spark, path).read()
+
+
+def list_unused_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The folders of a versioned table that only its older versions need.
+
+    A run removes only what it wrote itself. What earlier runs left behind, expired rows included,
+    is safe to delete while no job is using the table.
+    """
+    return spark.createDataFrame(_open_existing(spark, path).unused_pieces(), "string").toDF("path")

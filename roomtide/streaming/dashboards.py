@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, QUARTER_HOUR, interval, time_slot
 from roomtide.functions.labels import day_or_night
-from roomtide.functions.numbers import finite_or_null
+from roomtide.functions.numbers import finite_or_null, floor_div
 from roomtide.operators.parsing import landed_temperatures
 from roomtide.operators.places import once_per_listing, with_municipality, with_space
 from roomtide.operators.readings import usable
@@ -22,7 +22,7 @@ from roomtide.operators.summaries import (
     summarize,
 )
 from roomtide.sources.tables import Tables
-from roomtide.streaming.job import StreamJob
+from roomtide.streaming.job import StreamJob, unshifted
 from roomtide.streaming.replay import replay
 from roomtide.streaming.sinks import keep_current
 from roomtide.streaming.timeliness import WATERMARK_DELAY, timely
@@ -67,7 +67,8 @@ def start_slot_labels(job: StreamJob, lines: DataFrame, sensors: DataFrame) -> N
         .select(*keys, "reading_count", mean_value())
         .withColumn("label", day_or_night("mean_value"))
     )
-    keep_current(job, "slot_labels", labels, keys)
+    # A live batch has the slots of about one hour of the day, so only that hour is rewritten.
+    keep_current(job, "slot_labels", labels, keys, floor_div("slot", HOUR // QUARTER_HOUR))
 
 
 def stream_slot_labels(
@@ -88,7 +89,7 @@ def start_municipality_statistics(
     listed = with_municipality(as_summaries(located, "space_id", "sensor_type", "ts"), spaces)
     marked = job.watermarked(once_per_listing(listed), "ts", WATERMARK_DELAY)
     windows = merge_summaries(marked, *keys, F.window("ts", interval(HOUR), interval(QUARTER_HOUR)))
-    window_start = F.col("window.start").alias("window_start")
+    window_start = unshifted("window.start").alias("window_start")
     job.append("municipality_statistics", windows.select(*keys, window_start, *statistics()))
 
 

@@ -5,34 +5,55 @@ from pyspark.sql import functions as F
 
 from roomtide.sources import schemas
 from roomtide.sources.kafka import subscribed
+from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 from roomtide.streaming.job import STATE_ON_DISK, StreamJob
 from roomtide.streaming.replay import replay
-from roomtide.streaming.sinks import appending
+from roomtide.streaming.sinks import appending, carry_forward
+
+_MESSAGE = ["topic", "payload"]
+
+
+def _merged(copies: DataFrame) -> DataFrame:
+    return copies.groupBy(*_MESSAGE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def pass_on(changed: DataFrame, passed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the messages that got a copy, those to pass on now and those to hold back.
+
+    A message that was first sent at the newest instant waits, as a smaller offset may still come.
+    Any other is new unless it was ``passed`` before, between its first and its last copy.
+    """
+    changed = materialize(_merged(changed))
+    ends = changed.agg(F.unix_micros(F.min("first.sent_at")), F.unix_micros(F.max("last"))).first()
+    oldest, newest = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    is_settled = F.col("first.sent_at") < newest
+    known = passed.where(F.col("sent_at").between(oldest, newest))
+    known = known.join(changed, _MESSAGE, "left_semi")
+    new = changed.where(is_settled).join(known, _MESSAGE, "left_anti")
+    return new.select(*_MESSAGE, "first.*"), changed.where(~is_settled)
 
 
 def start_deduplication(job: StreamJob, messages: DataFrame) -> None:
     """Start appending the first copy of each topic's payloads to ``unique_messages``.
 
-    ``dropDuplicates`` would pass any copy of a batch and not the earliest. An aggregate picks the
-    earliest, and it is new if all its copies came in one batch, which the batch's time tells.
-    Copies may be any time apart, so the state never expires and is kept on disk. Of two copies
-    that were sent at the same instant, the smaller offset must not come in a later batch.
+    ``dropDuplicates`` would pass any copy of a batch and not the earliest, so an aggregate picks
+    that. Copies may be any time apart, so its state never expires and is kept on disk.
     """
-    first_copies = (
-        subscribed(messages)
-        .where(F.col("payload").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("topic", "payload")
-        .agg(
-            F.min(F.struct("sent_at", "msg_offset")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("topic", "payload", "first.*")
+    name = "unique_messages"
+    wanted = subscribed(messages).where(F.col("payload").isNotNull())
+    copies = job.until_closed(wanted).withColumns(
+        {"first": F.struct("sent_at", "msg_offset"), "last": F.col("sent_at")}
+    )
+    carry_forward(
+        job,
+        name,
+        _merged(copies),
+        step=lambda changed: pass_on(changed, job.read(name)),
+        write=appending(job, name, schemas.TOPIC_MESSAGES),
+        mode="update",
+        tuning=STATE_ON_DISK,
     )
-    write = appending(job, "unique_messages", schemas.TOPIC_MESSAGES)
-    job.for_each_batch("unique_messages", first_copies, write, mode="update", tuning=STATE_ON_DISK)
 
 
 def stream_deduplicate_messages(

@@ -1,25 +1,24 @@
 """Live snapshots of the temperatures that are unusually frequent in the sliding hour.
 
-Spark counts the values of each 30-second slide and releases a slide once the watermark has passed
-it. Each batch of released slides is then put together with the hour before it, and goes through
-the same computation as stored history does.
+The values of each 30-second slide are counted, put together with those of the hour before, and go
+through the same computation as stored history does. By measuring time, a slide has to wait for the
+watermark. By arrival, its snapshot is stored with the batch that brings it.
 """
 
-from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import interval, tick
-from roomtide.operators.parsing import landed_temperatures, message_records
+from roomtide.operators.parsing import accepted, check_landed, may_hold_temperature, message_records
 from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import (
     DASHBOARD_FACTOR,
     HISTORY_FACTOR,
     SLIDING_HOUR,
     SlidingWindow,
+    count_entries,
     entry_counts,
     rounded_value,
 )
@@ -27,9 +26,15 @@ from roomtide.plans.frequency.snapshots import burst_snapshots, merged_snapshots
 from roomtide.sources.kafka import subscribed
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
-from roomtide.streaming.job import StreamJob
+from roomtide.streaming.job import StreamJob, unshifted
 from roomtide.streaming.replay import replay
-from roomtide.streaming.sinks import appending, carry_forward
+from roomtide.streaming.sinks import (
+    BatchWriter,
+    appending,
+    appending_with_open_end,
+    carry_forward,
+    remembering,
+)
 from roomtide.streaming.timeliness import WATERMARK_DELAY, timely
 
 BURST_SNAPSHOTS = (
@@ -40,50 +45,47 @@ MERGED_SNAPSHOTS = (
     "window_end TIMESTAMP, measurement DOUBLE, reading_count BIGINT, frequency DOUBLE, ts TIMESTAMP"
 )
 
+_ENTRIES = "slide BIGINT, measurement DOUBLE, n BIGINT, last_ts TIMESTAMP"
 
-def _completed_entries(
-    job: StreamJob, readings: DataFrame, time: str, delay: timedelta, window: SlidingWindow
-) -> DataFrame:
-    """The counts per slide and rounded value, each once, when its slide can grow no more."""
-    counted = readings.select(F.col(time).alias("counted_at"), "ts", rounded_value())
-    return (
-        job.watermarked(counted, "counted_at", delay)
-        .groupBy(F.window("counted_at", interval(window.slide)), "measurement")
-        .agg(*entry_counts())
-        .select(tick("window.start", window.slide).alias("slide"), "measurement", "n", "last_ts")
-    )
 
+def _newest_slide(entries: DataFrame) -> Column:
+    return entries.agg(F.max("slide")).scalar()
 
-def _snapshot_step(
-    entries: DataFrame,
-    snapshots_of: Callable[[DataFrame, SlidingWindow, float], DataFrame],
-    window: SlidingWindow,
-    factor: float,
+
+def _burst_step(
+    entries: DataFrame, window: SlidingWindow, factor: float
 ) -> tuple[DataFrame, DataFrame]:
-    entries = materialize(entries)
-    still_needed = F.col("slide") > entries.agg(F.max("slide") - window.span).scalar()
-    kept = entries.where(still_needed).withColumn("last_ts", F.lit(None).cast("timestamp"))
-    return snapshots_of(entries, window, factor), kept
+    """The newest slide may go on in the next batch, so it stays news and its snapshot stays open."""
+    merged = [F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")]
+    entries = materialize(entries.groupBy("slide", "measurement").agg(*merged))
+    newest = _newest_slide(entries)
+    is_open = F.col("batch_start") == window.start_of(newest)
+    kept = entries.where(F.col("slide") > newest - window.span)
+    return (
+        burst_snapshots(entries, window, factor).withColumn("is_open", is_open),
+        kept.withColumn("last_ts", F.when(F.col("slide") == newest, F.col("last_ts"))),
+    )
 
 
-def start_burst_snapshots(
-    job: StreamJob,
-    name: str,
-    readings: DataFrame,
-    factor: float,
-    window: SlidingWindow = SLIDING_HOUR,
-) -> None:
-    """Start appending, by ``landed_at``, the temperatures that stood out within one slide."""
-    entries = _completed_entries(job, readings, "landed_at", timedelta(0), window)
-    step = partial(_snapshot_step, snapshots_of=burst_snapshots, window=window, factor=factor)
-    carry_forward(job, name, entries, step, appending(job, name, BURST_SNAPSHOTS))
+def storing_burst_snapshots(
+    job: StreamJob, name: str, factor: float, window: SlidingWindow = SLIDING_HOUR
+) -> BatchWriter:
+    """A writer of the temperatures among checked lines that stood out within one slide."""
+    step = partial(_burst_step, window=window, factor=factor)
+    write = appending_with_open_end(job, name, BURST_SNAPSHOTS)
+    handle = remembering(job, name, _ENTRIES, step, write)
+    return lambda checked, batch_id: handle(
+        count_entries(temperatures(accepted(checked)), "landed_at", window), batch_id
+    )
 
 
 def start_snapshot_history(
     job: StreamJob, lines: DataFrame, factor: float = HISTORY_FACTOR
 ) -> None:
     """Start appending the burst snapshots of landed lines to ``snapshots``, skipping bad lines."""
-    start_burst_snapshots(job, "snapshots", landed_temperatures(lines, strict=False), factor)
+    checked = check_landed(may_hold_temperature(lines), strict=False)
+    needed = checked.select("landed_at", "ts", "sensor_key", "measurement", "reason")
+    job.for_each_batch("snapshots", needed, storing_burst_snapshots(job, "snapshots", factor))
 
 
 def frequent_temperature_snapshots(
@@ -102,6 +104,27 @@ def frequent_temperature_snapshots(
     return job.read("snapshots")
 
 
+def _completed_entries(job: StreamJob, readings: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The counts per slide and rounded value, each once, when its slide can grow no more."""
+    counted = readings.select(F.col("ts").alias("counted_at"), "ts", rounded_value())
+    slide = tick(unshifted("window.start"), window.slide).alias("slide")
+    return (
+        job.watermarked(counted, "counted_at", WATERMARK_DELAY)
+        .groupBy(F.window("counted_at", interval(window.slide)), "measurement")
+        .agg(*entry_counts())
+        .select(slide, "measurement", "n", "last_ts")
+    )
+
+
+def _merged_step(
+    entries: DataFrame, window: SlidingWindow, factor: float
+) -> tuple[DataFrame, DataFrame]:
+    entries = materialize(entries)
+    kept = entries.where(F.col("slide") > _newest_slide(entries) - window.span)
+    old_news = kept.withColumn("last_ts", F.lit(None).cast("timestamp"))
+    return merged_snapshots(entries, window, factor), old_news
+
+
 def start_frequent_values(
     job: StreamJob,
     messages: DataFrame,
@@ -111,8 +134,8 @@ def start_frequent_values(
     """Start appending to ``frequent_values`` the temperatures that stand out over a window."""
     records = message_records(subscribed(messages))
     found = temperatures(records).select(*messages.columns, "ts", "sensor_key", "measurement")
-    entries = _completed_entries(job, timely(job, found, "sent_at"), "ts", WATERMARK_DELAY, window)
-    step = partial(_snapshot_step, snapshots_of=merged_snapshots, window=window, factor=factor)
+    entries = _completed_entries(job, timely(job, found, "sent_at"), window)
+    step = partial(_merged_step, window=window, factor=factor)
     write = appending(job, "frequent_values", MERGED_SNAPSHOTS)
     carry_forward(job, "frequent_values", entries, step, write)
 

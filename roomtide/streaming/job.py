@@ -1,22 +1,29 @@
 """A streaming job: several queries that share an output folder and start and stop together."""
 
+import json
 import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtide.domain import BATCH_INTERVAL
-from roomtide.functions.clock import interval
+from roomtide.functions import ColumnOrName
+from roomtide.functions.clock import interval, shift
 from roomtide.session import settings
 from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import scratch_scope
 from roomtide.sources.tables import PARQUET_SETTINGS, read_batches, table_path
 
-# In microseconds since the epoch: later than any time with a four-digit year.
-END_OF_TIME = 2**58
+# Spark's watermark starts in 1970 and drops all before. Times pass it this much later than they are.
+WATERMARK_SHIFT = timedelta(days=1_000_000)
+
+# In microseconds since the epoch: later than any time with a four-digit year, shifted or not.
+END_OF_TIME = 2**59
+
+CLOSED_FOR_GOOD = "the job was closed and cannot take more input; start it on a new folder"
 
 # For state that may outgrow the executors' memory. On a cluster all state is kept this way.
 STATE_ON_DISK = {
@@ -39,6 +46,16 @@ _LOCAL_DISK_SETTINGS = {
 _starting = threading.Lock()
 
 
+def unshifted(time: ColumnOrName) -> Column:
+    """The true value of a time that ``StreamJob.watermarked`` has shifted."""
+    return shift(time, -WATERMARK_SHIFT)
+
+
+def _has_dropped_rows(query: StreamingQuery) -> bool:
+    steps = (step for progress in query.recentProgress for step in progress.stateOperators)
+    return any(step.numRowsDroppedByWatermark for step in steps)
+
+
 class StreamJob:
     """The running queries of one job, each with a table and a checkpoint in ``out_dir``.
 
@@ -53,6 +70,7 @@ class StreamJob:
         self.tuning: dict[str, str] = {}
         self._trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
         self._closing = Folder(spark, f"{out_dir}/checkpoints/closing")
+        self._needs_closing = False
         self._queries: list[StreamingQuery] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
@@ -93,6 +111,11 @@ class StreamJob:
             self.stop()
             raise
 
+    def checkpoint_id(self, name: str) -> str:
+        """What tells a started query from all others. It stays the same over restarts."""
+        checkpoint = Folder(self.spark, f"{self.out_dir}/checkpoints/{name}")
+        return json.loads(checkpoint.read_note("metadata"))["id"]
+
     def expose(self, name: str, reader: Callable[[], DataFrame]) -> None:
         """Say how the output ``name`` is read."""
         self._readers[name] = reader
@@ -106,9 +129,22 @@ class StreamJob:
         try:
             while not all([query.awaitTermination(1) for query in self._queries]):
                 pass
+            if self._needs_closing:
+                self._confirm_end()
         finally:
             self.stop()
 
+    def finish_stage(self) -> None:
+        """In a job that runs once, wait for the queries so far, so later ones see their output."""
+        if "availableNow" in self._trigger:
+            self.wait()
+
+    def _confirm_end(self) -> None:
+        if any(map(_has_dropped_rows, self._queries)):
+            raise RuntimeError("rows came after their windows had been written, and were not counted")
+        if self.is_closed and not self.has_ended:
+            self._closing.write_note("_ended.txt", "All that was open has been written.")
+
     def stop(self) -> None:
         """Stop all queries. Nothing is lost, and open windows stay open for the next start."""
         while self._queries:
@@ -118,10 +154,16 @@ class StreamJob:
     def is_closed(self) -> bool:
         return bool(self._closing.names())
 
+    @property
+    def has_ended(self) -> bool:
+        """Whether closing has made the job write results that more input could have changed."""
+        return (self._closing / "_ended.txt").exists()
+
     def close(self) -> None:
         """Declare that the feed has ended for good, so that all that is still open gets written.
 
         Windows and sessions wait for later input to prove them complete. This stands in for it.
+        Input that is still waiting must fit in one batch, and any that comes later is an error.
         """
         if not self.is_closed:
             self._closing.write_note("closed.txt", "The feed has ended.")
@@ -131,14 +173,21 @@ class StreamJob:
 
         Its other columns are zero and not null, so that no null check removes it on the way.
         """
+        self._needs_closing = True
+        if self.has_ended:
+            rows = rows.where(F.raise_error(CLOSED_FOR_GOOD).isNull())
         end = F.timestamp_micros(F.lit(END_OF_TIME))
         columns = [
-            (end if kind == "timestamp" else F.lit(0).cast(kind)).alias(name)
+            (end if kind == "timestamp" else F.lit("0").cast(kind)).alias(name)
             for name, kind in rows.dtypes
         ]
         return rows.union(self.spark.readStream.text(self._closing.create().path).select(*columns))
 
     def watermarked(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
-        """The stream with a watermark that trails ``time`` and passes everything on closing."""
-        marked = self.until_closed(rows).withWatermark(time, interval(delay))
+        """The stream with a watermark that trails ``time`` and passes everything on closing.
+
+        That column is shifted by whole days, so results have to take it ``unshifted``.
+        """
+        shifted = rows.withColumn(time, shift(time, WATERMARK_SHIFT))
+        marked = self.until_closed(shifted).withWatermark(time, interval(delay))
         return marked.where(F.unix_micros(time) < END_OF_TIME)

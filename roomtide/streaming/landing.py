@@ -10,11 +10,12 @@ from roomtide.domain import SENSOR_TYPES
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.text import tokens
 from roomtide.operators.parsing import RECORD_TOKENS, accepted, refused
-from roomtide.sources.kafka import subscribed, topics_of
+from roomtide.sources.kafka import subscribed
 from roomtide.sources.tables import Tables
 from roomtide.sources.text_files import land_batch, read_landing
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.replay import replay
+from roomtide.streaming.sinks import BatchWriter, fan_out, quarantining
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -38,26 +39,33 @@ def landing_folder(job: StreamJob) -> str:
     return f"{job.out_dir}/landing"
 
 
+def landing(job: StreamJob, folder: str) -> BatchWriter:
+    """A writer that lands the decoded lines of the job's query ``landing``.
+
+    Batches are named after their checkpoint too, so any number of consumers can share a folder.
+    """
+    job.expose("landing", lambda: read_landing(job.spark, folder))
+
+    def land(decoded: DataFrame, batch_id: int) -> None:
+        land_batch(accepted(decoded), folder, f"{batch_id:09d}-of-{job.checkpoint_id('landing')}")
+
+    return land
+
+
 def start_landing(
     job: StreamJob,
     messages: DataFrame,
     sensor_types: Sequence[int] = SENSOR_TYPES,
     folder: str | None = None,
 ) -> None:
-    """Start landing the types' messages as text files, and bad ones in ``message_quarantine``.
-
-    Batches are named after their topics too, so consumers of different types can share a folder.
-    """
-    decoded = decode_messages(subscribed(messages, sensor_types))
-    folder = folder or landing_folder(job)
-    consumer = "".join(sorted(topics_of(sensor_types)))
-
-    def land(lines: DataFrame, batch_id: int) -> None:
-        land_batch(lines, folder, f"{batch_id:09d}-of-{consumer}")
-
-    job.append("message_quarantine", refused(decoded, *messages.columns))
-    job.for_each_batch("landing", accepted(decoded), land)
-    job.expose("landing", lambda: read_landing(job.spark, folder))
+    """Start landing the types' messages as text files, and bad ones in ``message_quarantine``."""
+    fan_out(
+        job,
+        "landing",
+        decode_messages(subscribed(messages, sensor_types)),
+        landing(job, folder or landing_folder(job)),
+        quarantining(job, "message_quarantine", messages),
+    )
 
 
 def land_topic_messages(

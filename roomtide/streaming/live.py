@@ -1,7 +1,8 @@
 """Starting the streaming jobs on live feeds. Each function returns the running job.
 
-With ``once`` a job takes what has arrived and then ends, which suits a scheduler. ``close``
-declares that the feed has ended for good, so that open windows and sessions are written too.
+With ``once`` a job takes what has arrived and then ends, which suits a scheduler. ``close`` does the
+same and then declares that the feed has ended for good, so that open windows and sessions are
+written too. A job that had any refuses all later input.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.arguments import chosen
 from roomtide.domain import BATCH_INTERVAL, SENSOR_TYPES
+from roomtide.session import batch_bytes
 from roomtide.sources import kafka, schemas
-from roomtide.sources.tables import Tables, table_path
+from roomtide.sources.tables import Tables, conform, table_path
 from roomtide.sources.text_files import watch_landing
 from roomtide.streaming.dashboards import (
     start_current_readings,
@@ -41,8 +43,10 @@ def _start(
     close: bool,
 ) -> StreamJob:
     chosen("job", [name], list(starters))
-    job = StreamJob(feed.sparkSession, out_dir, every=None if once else BATCH_INTERVAL)
+    job = StreamJob(feed.sparkSession, out_dir, every=None if once or close else BATCH_INTERVAL)
     if close:
+        starters[name](job, feed)
+        job.wait()
         job.close()
     starters[name](job, feed)
     return job
@@ -130,5 +134,7 @@ def follow_readings(
         "spike_alerts": start_spike_alerts,
         "silent_space_alerts": lambda *feed: start_silent_space_alerts(*feed, tables.sensors),
     }
-    readings = spark.readStream.schema(schemas.READINGS).parquet(table_path(data_dir, "readings"))
+    with_folders = f"{schemas.READINGS}, batch INT, {schemas.DATE_FOLDER} DATE"
+    reader = spark.readStream.schema(with_folders).option("maxBytesPerTrigger", batch_bytes(spark))
+    readings = conform(reader.parquet(table_path(data_dir, "readings")), schemas.READINGS)
     return _start(starters, job, readings, out_dir, once, close)

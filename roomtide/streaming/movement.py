@@ -11,7 +11,7 @@ from roomtide.functions.clock import MINUTE, SECOND, interval, shift, tick
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import usable
 from roomtide.sources.tables import Tables
-from roomtide.streaming.job import StreamJob
+from roomtide.streaming.job import StreamJob, unshifted
 from roomtide.streaming.replay import replay
 from roomtide.streaming.timeliness import WATERMARK_DELAY, timely
 
@@ -41,8 +41,8 @@ def start_occupancy_sessions(
         job.watermarked(located.select("space_id", "sensor_id", "ts"), "ts", WATERMARK_DELAY)
         .groupBy("space_id", F.session_window("ts", interval(gap)))
         .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
+            unshifted(F.min("ts")).alias("session_start"),
+            unshifted(F.max("ts")).alias("session_end"),
             F.count("*").alias("detection_count"),
             F.size(F.collect_set("sensor_id")).cast("long").alias("sensor_count"),
         )
@@ -92,7 +92,8 @@ def start_movement_light_pairs(
     pairs = job.watermarked(movements, "movement_ts", WATERMARK_DELAY).join(
         job.watermarked(lights, "light_ts", WATERMARK_DELAY), belong_together, "left"
     )
-    columns = ["movement_id", "light_id", "sensor_id", "movement_ts", "light_ts", "light"]
+    times = [unshifted(name).alias(name) for name in ("movement_ts", "light_ts")]
+    columns = ["movement_id", "light_id", "sensor_id", *times, "light"]
     job.append("movement_light_pairs", pairs.select(*columns))
 
 

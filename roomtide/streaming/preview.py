@@ -39,7 +39,9 @@ def start_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
-            table.merge(first_of_each_interval(batch, count), rank_again, batch_id=batch_id)
+            as_read = F.coalesce("line_no", F.monotonically_increasing_id())
+            firsts = first_of_each_interval(batch.withColumn("line_no", as_read), count)
+            table.merge(firsts, rank_again, batch_id=batch_id)
 
     job.for_each_batch("preview", parsed, update)
     job.expose("preview", lambda: table.read().drop(*_FEED_ORDER))
@@ -48,8 +50,7 @@ def start_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -
 def start_console_preview(job: StreamJob, lines: DataFrame, count: int = PREVIEW_ROWS) -> None:
     """Start printing some parsed readings of each batch."""
     readings = accepted(check_landed(lines, strict=False)).select(*READING_COLUMNS)
-    printer = readings.writeStream.format("console").options(numRows=count, truncate=False)
-    job.start("console", printer)
+    job.for_each_batch("console", readings, lambda batch, _: batch.show(count, truncate=False))
 
 
 def batch_preview(

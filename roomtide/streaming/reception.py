@@ -12,68 +12,77 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import time_slot
 from roomtide.functions.numbers import round_tenth
 from roomtide.operators.joins import union_all
-from roomtide.operators.parsing import (
-    READING_COLUMNS,
-    accepted,
-    check_landed,
-    landed_temperatures,
-    refused,
-)
+from roomtide.operators.parsing import READING_COLUMNS, accepted, check_landed
+from roomtide.operators.readings import temperatures
 from roomtide.operators.sliding import DASHBOARD_FACTOR
 from roomtide.sources import schemas
 from roomtide.sources.scratch import output_folder
-from roomtide.sources.tables import Tables, conform
-from roomtide.streaming.frequency import start_burst_snapshots
+from roomtide.sources.tables import Tables
+from roomtide.streaming.frequency import storing_burst_snapshots
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.replay import replay
+from roomtide.streaming.sinks import BatchWriter, appending_by_date, fan_out, quarantining
 
 RECEPTION_TABLES = ("statistics", "timeslots", "window")
 
+# With this many ids set aside for each, ids last for thirty years of 30-second batches.
+_IDS_PER_BATCH = 2**38
+_ROWS_PER_PARTITION = 2**33
 
-def reading_rows(lines: DataFrame, strict: bool, rounded: bool) -> DataFrame:
-    """Valid lines as a readings table stores them, if asked with measurements in tenths.
 
-    The id is a hash of where and when the line landed, so a retried batch gives the same ids.
+def reading_rows(checked: DataFrame, batch_id: int, rounded: bool) -> DataFrame:
+    """A batch's valid lines as a readings table stores them, if asked with measurements in tenths.
+
+    An id is made of the batch and the line's place in it, so even repeated lines get their own.
     """
+    in_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    place = in_partition * checked.rdd.getNumPartitions() + F.spark_partition_id()
+    reading_id = F.lit(batch_id).cast("long") * _IDS_PER_BATCH + F.col("place")
+    too_many = F.raise_error("a batch has more lines than ids")
     stored = {
-        "reading_id": F.xxhash64("file_name", "line_no", "landed_at"),
+        "reading_id": F.when(F.col("place") < _IDS_PER_BATCH, reading_id).otherwise(too_many),
         "measurement": round_tenth("measurement") if rounded else F.col("measurement"),
         "arrived_at": F.col("landed_at"),
     }
-    return conform(accepted(check_landed(lines, strict)).withColumns(stored), schemas.READINGS)
+    return accepted(checked).withColumn("place", place).withColumns(stored)
 
 
-def slot_rows(lines: DataFrame, strict: bool) -> DataFrame:
+def slot_rows(checked: DataFrame, batch_id: int) -> DataFrame:
     """The temperatures among the lines, unrounded, each with its slot of the day."""
-    return landed_temperatures(lines, strict).select(
-        "sensor_type", "ts", time_slot("ts").alias("slot"), "sensor_key", "measurement", "voltage"
-    )
+    return temperatures(accepted(checked)).withColumn("slot", time_slot("ts"))
 
 
-def _start_quarantine(job: StreamJob, lines: DataFrame, strict: bool) -> None:
-    job.append("line_quarantine", refused(check_landed(lines, strict), *lines.columns))
+def receive(
+    job: StreamJob, name: str, lines: DataFrame, *writers: BatchWriter, strict: bool
+) -> None:
+    """Start parsing each batch once for all writers. Only the quarantine still needs its text."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    checked = check_landed(lines, strict).withColumn("line", text).drop("tokens", "token_count")
+    fan_out(job, name, checked, *writers, quarantining(job, "line_quarantine", lines))
 
 
 def start_readings(
     job: StreamJob, lines: DataFrame, strict: bool = False, rounded: bool = False
 ) -> None:
     """Start appending every valid line to ``readings``."""
-    job.append("readings", reading_rows(lines, strict, rounded))
-    _start_quarantine(job, lines, strict)
+    rows_of = partial(reading_rows, rounded=rounded)
+    readings = appending_by_date(job, "readings", schemas.READINGS, rows_of)
+    receive(job, "readings", lines, readings, strict=strict)
 
 
 def start_timeslots(job: StreamJob, lines: DataFrame, strict: bool = False) -> None:
     """Start appending the temperatures and their slots to ``timeslots``."""
-    job.append("timeslots", slot_rows(lines, strict))
-    _start_quarantine(job, lines, strict)
+    timeslots = appending_by_date(job, "timeslots", schemas.TIMESLOTS, slot_rows)
+    receive(job, "timeslots", lines, timeslots, strict=strict)
 
 
 def start_reception(job: StreamJob, lines: DataFrame) -> None:
     """Start the dashboard's three outputs: ``statistics``, ``timeslots`` and ``window``."""
-    start_burst_snapshots(job, "window", landed_temperatures(lines, strict=True), DASHBOARD_FACTOR)
-    job.append("statistics", reading_rows(lines, strict=True, rounded=True))
-    job.append("timeslots", slot_rows(lines, strict=True))
-    _start_quarantine(job, lines, strict=True)
+    in_tenths = partial(reading_rows, rounded=True)
+    statistics = appending_by_date(job, "statistics", schemas.READINGS, in_tenths)
+    timeslots = appending_by_date(job, "timeslots", schemas.TIMESLOTS, slot_rows)
+    window = storing_burst_snapshots(job, "window", DASHBOARD_FACTOR)
+    receive(job, "reception", lines, statistics, timeslots, window, strict=True)
 
 
 def ingest_readings(

@@ -1,5 +1,6 @@
 """Running a streaming job over stored history, to backfill its tables with the very same code."""
 
+import json
 import math
 from collections.abc import Callable
 
@@ -7,58 +8,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import estimated_bytes
-from roomtide.operators.periods import load_ends
-from roomtide.session import task_count
-from roomtide.sources.folders import Folder
-from roomtide.sources.scratch import output_folder
+from roomtide.operators.periods import load_ends, load_number
+from roomtide.session import batch_bytes, task_count
+from roomtide.sources.bookmarks import Bookmark
+from roomtide.sources.folders import Folder, OwnFolder
+from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import SHORT_LIVED, write_table
-from roomtide.streaming.job import StreamJob
+from roomtide.streaming.job import CLOSED_FOR_GOOD, StreamJob
 
 # A replay has at least this many batches, and more if they would be too large for the cluster.
 MIN_LOADS = 3
-LOAD_BYTES_PER_TASK = 64 * 1024 * 1024
 
 # With more loads than this, a file per task and load would be too many, and a shuffle is cheaper.
 MAX_LOADS_PER_TASK = 16
 
+_BOOKMARK = "_bookmark.json"
+
 
 class StoredFeed:
     """A stored table that is handed to a stream load by load, in order of arrival.
 
-    A table's files follow no order, so it is cut into loads once. Which loads were delivered
-    shows in the folder itself, so a replay can go on after a stop.
+    A table's files follow no order, so each run cuts the rows that are new to it into loads. Which
+    loads were delivered shows in the folder itself, so a replay can go on after a stop.
     """
 
-    def __init__(self, table: DataFrame, arrival: str, folder: str, loads: int):
-        self._table = table
+    def __init__(self, table: DataFrame, arrival: str, folder: str):
+        self._table, self._arrival = table, arrival
         root = Folder(table.sparkSession, folder)
-        is_new = root.publish_once("waiting", lambda path: self._cut(arrival, loads, path))
-        self._waiting, self._delivered = root / "waiting", (root / "delivered").create()
-        self._own_loads = self._delivered.new_child("run") if is_new else None
-
-    def _cut(self, arrival: str, loads: int, path: str) -> None:
-        ends = load_ends(self._table, arrival, loads)
-        names = [F.when(F.unix_micros(arrival) <= end, f"{n:06d}") for n, end in enumerate(ends)]
-        in_loads = self._table.withColumn("load", F.coalesce(*names, F.lit("last")))
-        if len(ends) > MAX_LOADS_PER_TASK:
-            in_loads = in_loads.hint("rebalance", "load")
-        write_table(in_loads, path, "load", **SHORT_LIVED)
+        self._cuts, self._bookmarks = root / "waiting", root / "bookmarks"
+        self._delivered = (root / "delivered").create()
+        self._own_loads: OwnFolder | None = None
+
+    @property
+    def _newest_cut(self) -> Folder:
+        return self._cuts / self._cuts.names()[-1]
+
+    @property
+    def has_begun(self) -> bool:
+        return bool(self._cuts.names())
 
     @property
     def is_exhausted(self) -> bool:
-        return not self._waiting.names()
+        return not self._newest_cut.names()
+
+    def new_rows(self) -> DataFrame:
+        """The rows that the table has gained since it was last cut."""
+        bookmark = Bookmark(*json.loads(self._newest_cut.read_note(_BOOKMARK)))
+        return bookmark.rest_of(self._table, self._arrival, self._bookmarks)
+
+    def cut(self, rows: DataFrame, min_loads: int) -> None:
+        """Make the table's new rows wait for delivery."""
+        spark = rows.sparkSession
+        loads = max(min_loads, math.ceil(estimated_bytes(rows) / batch_bytes(spark)))
+        number = load_number(self._arrival, load_ends(rows, self._arrival, loads))
+        in_loads = rows.withColumn("load", F.lpad(number.cast("string"), 6, "0"))
+        if loads > MAX_LOADS_PER_TASK:
+            in_loads = in_loads.hint("rebalance", "load")
+
+        def write(path: str) -> None:
+            write_table(in_loads, path, "load", **SHORT_LIVED)
+            bookmark = Bookmark.at_end_of(self._table, self._arrival, self._bookmarks)
+            Folder(spark, path).write_note(_BOOKMARK, json.dumps(bookmark))
+
+        self._cuts.publish_once(f"{len(self._cuts.names()):09d}", write)
+        self._own_loads = self._delivered.new_child("run")
 
     def deliver_next(self) -> None:
         """Make the oldest waiting load, if there is one, visible to the stream."""
-        for name in self._waiting.names()[:1]:
-            (self._waiting / name).move_to((self._own_loads or self._delivered) / name)
+        waiting = self._newest_cut
+        for name in waiting.names()[:1]:
+            (waiting / name).move_to((self._own_loads or self._delivered.new_child("run")) / name)
 
     def stream(self) -> DataFrame:
         reader = self._table.sparkSession.readStream.schema(self._table.schema)
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
     def discard(self) -> None:
-        """Remove the delivered copy of the table, if it was this run that made it."""
+        """Remove the delivered copy of the rows that this run cut."""
         if self._own_loads:
             self._own_loads.remove()
 
@@ -73,24 +99,34 @@ def replay(
     """Stream a stored table in ``arrival`` order through the queries that ``start`` starts.
 
     Each load is one batch, for which the queries resume from their checkpoints. The job is closed
-    with the last. Calling this again on the same folder finishes a replay that was interrupted.
-    It does not pick up rows that were added to the table since. Use a live feed for those.
+    with the last. Calling this again on the same folder finishes a replay that was interrupted,
+    and then takes in the rows that arrived since. A job that needed closing to write its last
+    results cannot do that, and raises an error if there are any.
     """
     spark = table.sparkSession
-    tasks = task_count(spark)
-    loads = max(min_loads, math.ceil(estimated_bytes(table) / (tasks * LOAD_BYTES_PER_TASK)))
     job = StreamJob(spark, output_folder(spark, out_dir), every=None)
-    feed = StoredFeed(table, arrival, f"{job.out_dir}/checkpoints/feed", loads)
-
-    job.tuning["spark.sql.shuffle.partitions"] = str(tasks)
-    is_last = False
-    while not is_last:
-        feed.deliver_next()
-        if is_last := feed.is_exhausted:
-            job.close()
-        # Windows that one load completes are written with the next. Only the last needs a flush.
-        job.tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = str(is_last)
-        start(job, feed.stream())
-        job.wait()
+    job.tuning["spark.sql.shuffle.partitions"] = str(task_count(spark))
+    feed = StoredFeed(table, arrival, f"{job.out_dir}/checkpoints/feed")
+
+    def run_waiting_loads() -> None:
+        is_last = False
+        while not is_last:
+            feed.deliver_next()
+            if is_last := feed.is_exhausted:
+                job.close()
+            # Windows that a load completes are written with the next. Only the last needs a flush.
+            job.tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = str(is_last)
+            start(job, feed.stream())
+            job.wait()
+
+    rows = table
+    if feed.has_begun:
+        run_waiting_loads()
+        if (rows := materialize(feed.new_rows())).isEmpty():
+            return job
+        if job.has_ended:
+            raise RuntimeError(CLOSED_FOR_GOOD)
+    feed.cut(rows, min_loads)
+    run_waiting_loads()
     feed.discard()
     return job

@@ -1,13 +1,29 @@
 """Ways to keep a table current from a stream. All give the same table if a batch comes twice."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from roomtide.sources.tables import append_batch, conform, read_batches, table_path
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
+
+from roomtide.functions.clock import utc_date
+from roomtide.operators.parsing import refused
+from roomtide.sources.folders import Folder
+from roomtide.sources.schemas import DATE_FOLDER
+from roomtide.sources.scratch import cached
+from roomtide.sources.tables import (
+    Schema,
+    append_batch,
+    conform,
+    read_batches,
+    table_path,
+    write_table,
+)
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.job import StreamJob
 
+type Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 type BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -33,28 +49,79 @@ def appending(job: StreamJob, name: str, schema: str) -> BatchWriter:
     return write
 
 
-def keep_current(job: StreamJob, name: str, totals: DataFrame, keys: list[str]) -> None:
+def appending_by_date(
+    job: StreamJob, name: str, schema: str, rows_of: Callable[[DataFrame, int], DataFrame]
+) -> BatchWriter:
+    """A writer that adds some rows of each batch to a table with a folder per date of ``ts``."""
+    path = table_path(job.out_dir, name)
+    job.expose(name, lambda: read_batches(job.spark, path, schema))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = conform(rows_of(batch, batch_id), schema).withColumn(DATE_FOLDER, utc_date("ts"))
+        append_batch(dated, path, batch_id, DATE_FOLDER)
+
+    return write
+
+
+def quarantining(job: StreamJob, name: str, feed: DataFrame) -> BatchWriter:
+    """A writer that adds a batch's refused rows to a table, as the feed had them and with why."""
+    append = appending(job, name, f"{feed.schema.toNullable().toDDL()}, reason STRING")
+    return lambda checked, batch_id: append(refused(checked, *feed.columns), batch_id)
+
+
+def appending_with_open_end(job: StreamJob, name: str, schema: str) -> BatchWriter:
+    """A writer for results that show at once, although the next batch may still change some.
+
+    The rows marked ``is_open`` replace those that were open before. The others are appended.
+    """
+    table = Folder(job.spark, table_path(job.out_dir, name))
+    job.expose(name, lambda: read_batches(job.spark, table.path, schema))
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        draft, settled = table.new_draft(), table / f"batch={batch_id}"
+        write_table(conform(rows, f"{schema}, is_open BOOLEAN"), draft.path, "is_open")
+        if not settled.exists():
+            (draft / "is_open=false").create().move_to(settled)
+        (draft / "is_open=true").create().swap_for(table / "batch=open")
+        draft.remove()
+
+    return write
+
+
+def fan_out(job: StreamJob, name: str, rows: DataFrame, *writers: BatchWriter) -> None:
+    """Start reading and computing each batch once, for several writers that work side by side."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        as_part_of_query = inheritable_thread_target(batch.sparkSession)
+        with cached(batch), ThreadPoolExecutor(len(writers)) as pool:
+            calls = [(copy_context().run, as_part_of_query(write)) for write in writers]
+            for written in [pool.submit(*call, batch, batch_id) for call in calls]:
+                written.result()
+
+    job.for_each_batch(name, rows, handle)
+
+
+def keep_current(
+    job: StreamJob, name: str, totals: DataFrame, keys: list[str], partition: Column | None = None
+) -> None:
     """Start upserting the changed rows of a streaming aggregate into the table ``name``."""
-    table = VersionedTable(job.spark, f"{job.out_dir}/{name}", totals.schema)
+    table = VersionedTable(job.spark, f"{job.out_dir}/{name}", totals.schema, partition)
     job.expose(name, table.read)
     job.for_each_batch(name, totals, lambda changed, _: table.upsert(changed, keys), mode="update")
 
 
-def carry_forward(
-    job: StreamJob,
-    name: str,
-    rows: DataFrame,
-    step: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    write: BatchWriter,
-) -> None:
-    """Start running a batch computation over a stream, with a few rows as its memory.
+def remembering(
+    job: StreamJob, name: str, schema: Schema, step: Step, write: BatchWriter
+) -> BatchWriter:
+    """A writer that runs a batch computation, with a few rows as its memory.
 
     ``step`` gets a batch together with the rows it kept last time. It returns its results and the
     rows to keep now. Unlike state kept per key, this lets a busy key be split over many tasks.
     The kept rows are stored with the batch's id after the results, so a restart repeats no batch
     with the wrong memory.
     """
-    memory = VersionedTable(job.spark, f"{job.out_dir}/checkpoints/{name}-memory", rows.schema)
+    path = f"{job.out_dir}/checkpoints/{name}-memory"
+    memory = VersionedTable(job.spark, path, schema, versions_kept=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(memory, batch_id):
@@ -64,4 +131,17 @@ def carry_forward(
         write(results, batch_id)
         memory.replace(kept, batch_id=batch_id)
 
-    job.for_each_batch(name, rows, handle)
+    return handle
+
+
+def carry_forward(
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    step: Step,
+    write: BatchWriter,
+    mode: str = "append",
+    tuning: Mapping[str, str] | None = None,
+) -> None:
+    """Start a stream whose only writer is a ``remembering`` one."""
+    job.for_each_batch(name, rows, remembering(job, name, rows.schema, step, write), mode, tuning)

@@ -43,8 +43,10 @@ class TrailingStatistics:
         spark, memory = job.spark, f"{job.out_dir}/checkpoints/trailing_statistics"
         report = f"{job.out_dir}/trailing_statistics"
         self.report = VersionedTable(spark, report, TRAILING_STATISTICS)
-        self.readings = VersionedTable(spark, f"{memory}-readings", _READINGS, F.col("hour"))
-        self._hours = VersionedTable(spark, f"{memory}-hours", _HOURS)
+        self.readings = VersionedTable(
+            spark, f"{memory}-readings", _READINGS, F.col("hour"), versions_kept=1
+        )
+        self._hours = VersionedTable(spark, f"{memory}-hours", _HOURS, versions_kept=1)
         self._sensors = sensors
         self._period = period
 

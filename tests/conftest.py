@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 from roomtide.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.events import EventLog, event_log_settings
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with summer time, which no result may depend on."""
     session = build_session(
         "local[*]",
@@ -22,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Europe/Paris",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,16 +31,27 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def event_log(spark: SparkSession) -> EventLog:
+    return EventLog(spark)
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """Realistic tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

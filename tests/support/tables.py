@@ -40,6 +40,20 @@ COLUMNS = {
         "y": pa.float64(),
     },
     "spaces": {"space_id": pa.int64(), "municipality": pa.int32(), "privacy": pa.string()},
+    "health_checks": {
+        "check_id": pa.int64(),
+        "sensor_id": pa.int64(),
+        "checked_at": _TIME,
+        "load_voltage": pa.float64(),
+        "retries": pa.int32(),
+        "test_error": pa.float64(),
+    },
+    "maintenance_log": {
+        "entry_id": pa.int64(),
+        "sensor_id": pa.int64(),
+        "happened_at": _TIME,
+        "kind": pa.string(),
+    },
 }
 
 NOON = datetime(2024, 1, 5, 12)

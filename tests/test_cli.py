@@ -1,10 +1,13 @@
 """The command line, from text files all the way to the reports."""
 
+import os
+
 import pytest
 
+from roomtide import session
 from roomtide.catalog import JOBS
 from roomtide.cli import main
-from tests.support.tables import at, reading, rows_of, stored
+from tests.support.tables import at, reading, rows_of, stored, write_rows
 
 
 @pytest.fixture
@@ -48,12 +51,14 @@ def test_a_window_is_given_in_seconds(run, data_dir):
     assert rows_of(totals, "window_end", "reading_count") == expected
 
 
-@pytest.mark.parametrize("job", ["console", "slot_labels"])
-def test_other_jobs_run_on_a_landing_folder(run, store, tmp_path, job):
+def test_other_jobs_run_on_a_landing_folder(run, store, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "first.tmp").write_text("0 2024-01-05 08:10:02.5 7-0 20 2.6\n")
-    run("follow_landing", tmp_path / "landing", store, "--job", job, "--once")
-    assert (store / "checkpoints" / job / "commits" / "0").exists()
+    for job in ("console", "slot_labels"):
+        run("follow_landing", tmp_path / "landing", store, "--job", job, "--once")
+    assert "|7-0|20.0|2.6|" in capsys.readouterr().out.replace(" ", "")
+    labels = run("read_versioned_table", store / "slot_labels")
+    assert rows_of(labels, "space_id", "slot", "label") == [(1, 32, "daytime")]
 
 
 def test_from_a_log_file_to_the_statistics(run, store, tmp_path):
@@ -71,7 +76,6 @@ def test_from_a_landing_folder_to_all_three_reports(run, store, tmp_path):
     lines = [f"0 2024-01-05 08:10:02.5 7-0 {value} 2.6\n" for value in [20.04] * 40 + [*range(8)]]
     (landing / "first.tmp").write_text("".join(lines) + "None\n")
     run("follow_landing", landing, store, "--once")
-    run("follow_landing", landing, store, "--once", "--close")
 
     statistics = run("sensor_statistics", store, "--table", "statistics", "--levels", "city")
     assert set(rows_of(statistics, "reading_count", "max_value")) == {(48, 20.0)}
@@ -93,3 +97,16 @@ def test_received_readings_feed_the_alert_jobs(spark, run, store, tmp_path):
     run("follow_readings", store, tmp_path / "current", "current_readings", "--once")
     current = run("read_versioned_table", tmp_path / "current" / "current_readings")
     assert rows_of(current, "sensor_id", "space_id", "reading_count") == [(7, 1, 2)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_before_closing(
+    spark, run, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "BATCH_BYTES_PER_TASK", 1)
+    for hour in range(3):
+        file = store / "readings.parquet" / f"{hour}.parquet"
+        write_rows(file, "readings", [reading("7-3", 1.0, at(hours=hour))])
+        os.utime(file, (hour + 1, hour + 1))
+    run("follow_readings", store, tmp_path / "out", "occupancy_sessions", "--close")
+    assert stored(spark, tmp_path / "out", "occupancy_sessions").count() == 3
+    assert (tmp_path / "out" / "checkpoints" / "set_aside" / "commits" / "2").exists()

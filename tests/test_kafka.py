@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
@@ -27,7 +28,7 @@ def stand_in(spark, tmp_path, monkeypatch):
 
     class Sender(DataSourceWriter):
         def write(self, records):
-            sent = [(record.topic, record.value.decode()) for record in records]
+            sent = [(record.topic, record.partition, record.value.decode()) for record in records]
             (tmp_path / f"{uuid.uuid4()}.json").write_text(json.dumps(sent))
             return WriterCommitMessage()
 
@@ -47,8 +48,8 @@ def stand_in(spark, tmp_path, monkeypatch):
             sent_at = datetime(2024, 1, 5, tzinfo=UTC)
             return iter(
                 [
-                    (value.encode(), topic, 0, offset, sent_at)
-                    for offset, (topic, value) in enumerate(sent)
+                    (value.encode(), topic, partition, offset, sent_at)
+                    for offset, (topic, partition, value) in enumerate(sent)
                     if topic in self.topics
                 ]
             )
@@ -64,6 +65,7 @@ def stand_in(spark, tmp_path, monkeypatch):
         def simpleStreamReader(self, schema):
             assert self.options["kafka.bootstrap.servers"] == SERVERS
             assert self.options["startingOffsets"] == "earliest"
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
             return Subscriber(self.options["subscribe"].split(","))
 
     spark.dataSource.register(StandIn)
@@ -79,3 +81,19 @@ def test_a_sent_log_lands_for_the_subscribed_types(spark, tmp_path, out_dir):
     job = follow_topics(spark, SERVERS, out_dir, sensor_types=[0, 2], once=True)
     job.wait()
     assert rows_of(job.read("landing"), "line") == [(f"0 {records[0]}",), (f"2 {records[2]}",)]
+
+
+def test_each_partition_has_one_sender_and_is_sent_in_time_order(spark, tmp_path):
+    lines = [f"2024-01-05 08:10:{n * 7 % 60:02d}. {n % 16}-{n % 3} 20.5 2.6" for n in range(600)]
+    (tmp_path / "gateway.log").write_text("\n".join(lines))
+    send_log_files(spark, str(tmp_path / "gateway.log"), SERVERS, partitions=4)
+
+    senders, received = defaultdict(set), defaultdict(list)
+    for file in tmp_path.glob("*.json"):
+        for topic, partition, line in json.loads(file.read_text()):
+            senders[topic, partition].add(file)
+            received[topic, partition].append(line[:20])
+    assert len(received) == 12 and sum(map(len, received.values())) == len(lines)
+    assert all(times == sorted(times) for times in received.values())
+    assert all(len(files) == 1 for files in senders.values())
+    assert len(set().union(*(senders["0", partition] for partition in range(4)))) > 1

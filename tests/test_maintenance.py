@@ -11,8 +11,6 @@ from roomtide.plans.maintenance.compaction import compact_readings
 from roomtide.plans.maintenance.retention import RetainedReadings, expire_old_readings
 from roomtide.plans.maintenance.rollup import DailyRollup, daily_rollup_upsert
 from roomtide.plans.quality.lines import rejected_lines
-from roomtide.plans.reports.statistics import place_statistics
-from roomtide.session import settings
 from roomtide.sources.folders import Folder
 from roomtide.sources.tables import Tables
 from tests.support.comparing import assert_matches_twin
@@ -44,18 +42,6 @@ class TestCompaction:
         unmeasured = stored(spark, out_dir, "unmeasured_readings").count()
         assert copies + unmeasured == Tables(spark, awkward_dir).readings.count()
 
-    def test_a_report_prunes_the_table_by_type_and_time(self, spark, awkward_dir, out_dir, capsys):
-        compact_readings(spark, awkward_dir, out_dir=out_dir)
-        compacted, registry = Tables(spark, out_dir).readings, Tables(spark, awkward_dir)
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            sensors, spaces = registry.sensors, registry.spaces
-            place_statistics(compacted, sensors, spaces, sensor_types=[1]).explain()
-        plan = capsys.readouterr().out.splitlines()
-        (scan,) = [step for step in plan if "readings.parquet" in step]
-        assert "= 1)" in scan.partition("PartitionFilters")[2].partition("]")[0]
-        assert "GreaterThan(ts," in scan.partition("PushedFilters")[2]
-        assert "voltage" not in scan
-
     def test_refuses_to_replace_its_own_input(self, spark, data_dir):
         folder = data_dir(readings=[reading("1-0", 20.0)])
         with pytest.raises(ValueError, match="own input"):
@@ -89,8 +75,22 @@ class TestBackfill:
         assert rows_of(merged, "measurement", "outcome") == [(19.0, "repaired"), (21.0, "kept")]
         assert set(copy.read([202403]).inputFiles()) < set(merged.inputFiles())
 
+    def test_a_rerun_takes_in_the_readings_stored_since(self, spark, data_dir, out_dir):
+        readings, log = [reading("1-0", 20.0)], [(1, "2024-01-05 12:00:00. 2-0 19 2.5")]
+        backfill_log_merge(spark, data_dir(readings=readings, raw_log=log), out_dir=out_dir)
+        readings += [reading("2-0", 21.0), reading("3-0", 22.0, at(days=-70))]
+        grown = data_dir(readings=readings, raw_log=log)
+        merged = backfill_log_merge(spark, grown, out_dir=out_dir)
+        assert assert_matches_twin(merged, backfill_log_merge, grown) == 3
+
 
 class TestDailyRollup:
+    def test_more_loads_read_no_more_readings(self, event_log, data_dir):
+        readings = [reading("1-0", 20.0, at(seconds=second)) for second in range(5000)]
+        session, tag = event_log.new_session()
+        daily_rollup_upsert(session, data_dir(readings=readings, sensors=[(1, 4, 0, 0)]), loads=6)
+        assert event_log.rows_read(tag) < 2.1 * len(readings)
+
     def test_resumes_after_a_stop_within_a_load(self, spark, awkward_dir, out_dir, monkeypatch):
         fail_once(monkeypatch, Folder, "write_note", on_call=3)
         with pytest.raises(InterruptedError):
@@ -107,7 +107,7 @@ class TestDailyRollup:
         assert rows_of(daily_rollup_upsert(spark, later, out_dir=out_dir)) == expected
 
         rollup, tables = DailyRollup(spark, f"{out_dir}/daily_summary"), Tables(spark, later)
-        rollup.apply_load(tables.readings, tables.sensors, rollup.applied_until)
+        rollup.apply_loads(tables.readings, tables.sensors, [rollup.applied_until])
         assert rows_of(rollup.report()) == expected
 
 
@@ -129,3 +129,17 @@ def test_expiring_in_steps_with_a_stop_loses_and_doubles_nothing(
         archive = expire_old_readings(spark, awkward_dir, out_dir=out_dir)
         assert_matches_twin(archive, expire_old_readings, awkward_dir)
     assert rows_accounted_for() == total
+
+
+def test_expiry_moves_on_with_new_readings_and_clears_the_disk(spark, data_dir, out_dir):
+    def archive_of(*readings: dict) -> list[tuple]:
+        archive = expire_old_readings(spark, data_dir(readings=readings), out_dir=out_dir)
+        return rows_of(archive, "hour_start", "row_count")
+
+    first, later = reading("1-0", 20.0), reading("1-0", 21.0, at(days=400))
+    assert archive_of(first) == archive_of(first, first) == []
+    assert archive_of(first, first, later) == [(at(), 2)]
+    on_disk = spark.read.parquet(f"{out_dir}/live_readings/data", recursiveFileLookup=True)
+    assert rows_of(on_disk, "ts") == [(at(days=400),)]
+    with pytest.raises(ValueError, match="earlier arrived_at"):
+        archive_of(first, first, later, first)

@@ -1,17 +1,20 @@
 """Scratch space, versioned tables and text files."""
 
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roomtide.session import settings
 from roomtide.sources import scratch, versioned
 from roomtide.sources.folders import Folder
+from roomtide.sources.tables import store
 from roomtide.sources.text_files import read_location_files
-from roomtide.sources.versioned import VersionedTable
-from tests.support.tables import rows_of
+from roomtide.sources.versioned import VersionedTable, list_unused_folders
+from tests.support.tables import rows_of, stored
 
 
 class TestScratch:
@@ -50,6 +53,17 @@ def test_a_failed_publication_shows_nothing_and_a_second_one_changes_nothing(spa
     assert spark.read.parquet(f"{tmp_path}/table").count() == 2
 
 
+def test_a_failed_store_keeps_the_table_and_a_foreign_one_is_never_removed(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/table.parquet")
+    for size in (2, 3):
+        store(spark.range(size), str(tmp_path), "table")
+    with pytest.raises(PySparkException):
+        store(spark.range(4).where("assert_true(id < 3) IS NULL"), str(tmp_path), "table")
+    assert stored(spark, tmp_path, "table").count() == 3
+    (set_aside,) = tmp_path.glob("_replaced-*")
+    assert stored(spark, set_aside, "table").count() == 1
+
+
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
@@ -73,11 +87,13 @@ class TestVersionedTable:
     def test_a_run_removes_only_its_own_old_files(self, spark, open_table, tmp_path, monkeypatch):
         monkeypatch.setattr(versioned, "VERSIONS_KEPT", 2)
         open_table().replace(spark.range(1))
-        table = open_table()
+        monkeypatch.setattr(versioned, "_written_by_this_run", defaultdict(dict))
         for size in range(2, 6):
-            table.replace(spark.range(size))
+            open_table().replace(spark.range(size))
         assert sorted(path.name[:2] for path in (tmp_path / "data").iterdir()) == ["v1", "v4", "v5"]
         assert open_table().read().count() == 5
+        unused = rows_of(list_unused_folders(spark, str(tmp_path)))
+        assert [Path(path).parent.name[:2] for (path,) in unused] == ["v1", "v4", "v4"]
 
     def test_appends_are_gathered_and_partitions_dropped(self, spark, open_table, monkeypatch):
         monkeypatch.setattr(versioned, "MAX_PIECES", 3)

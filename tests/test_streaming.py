@@ -1,7 +1,7 @@
 """Streaming jobs give the same tables however their feed is cut and wherever they are stopped."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +19,7 @@ from roomtide.streaming import (
     frequency,
     landing,
     lateness,
+    live_dashboard,
     movement,
     preview,
     reception,
@@ -135,6 +136,80 @@ def test_ingestion_survives_the_same(awkward_dir, hand_fed, start, output, table
     assert_matches_twin(run_roughly(hand_fed(table, start)).read(output), query, awkward_dir)
 
 
+def test_deduplication_survives_the_same(awkward_dir, hand_fed):
+    job = run_roughly(hand_fed("topic_messages", deduplication.start_deduplication))
+    sizes = F.length("payload").alias("payload_bytes")
+    passed_on = job.read("unique_messages").select("topic", "msg_offset", "sent_at", sizes)
+    assert_matches_twin(passed_on, deduplication.stream_deduplicate_messages, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (dashboards.stream_current_readings, "readings"),
+        (reception.receive_into_three_tables, "landed_lines"),
+        (live_dashboard.topics_to_live_dashboard, "topic_messages"),
+    ],
+)
+def test_a_second_replay_takes_in_what_arrived_since(
+    spark, awkward_dir, data_dir, out_dir, query, table
+):
+    earlier = data_dir(**awkward_tables() | {table: cut_through_ties(table)[0]})
+    query(spark, earlier, out_dir=out_dir)
+    assert_matches_twin(query(spark, awkward_dir, out_dir=out_dir), query, awkward_dir)
+
+
+class TestClosing:
+    def test_a_closed_job_refuses_input(self, hand_fed, one_space):
+        feed = hand_fed("readings", partial(movement.start_occupancy_sessions, sensors=one_space))
+        feed.send([reading("1-3", 1.0)], closing=True)
+        assert feed.run().read("occupancy_sessions").count() == 1
+        with pytest.raises(StreamingQueryException, match="was closed"):
+            feed.send([reading("1-3", 1.0, at(hours=5))])
+
+    def test_a_closed_replay_refuses_a_table_that_grew(self, spark, data_dir, out_dir):
+        readings = [reading("1-0", 20.0)]
+        for _ in range(2):
+            spikes.stream_spike_alerts(spark, data_dir(readings=readings), out_dir=out_dir)
+        with pytest.raises(RuntimeError, match="was closed"):
+            spikes.stream_spike_alerts(spark, data_dir(readings=readings * 2), out_dir=out_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        dashboards.stream_municipality_statistics,
+        frequency.frequent_temperature_snapshots,
+        frequency.stream_frequent_values,
+        movement.stream_movement_light_pairs,
+        movement.stream_occupancy_sessions,
+        reception.receive_into_three_tables,
+    ],
+)
+def test_times_before_1970_count(spark, data_dir, query):
+    then = datetime(1969, 7, 20, 20, 17)
+    values = [("1-0", value) for value in [20.0] * 40 + [*range(8)]] + [("1-2", 5.0), ("1-3", 1.0)]
+    records = [(key[-1], f"{then}. {key} {value} 2.7") for key, value in values]
+    tables = data_dir(
+        readings=[reading(key, value, then) for key, value in values],
+        landed_lines=[("a", 1, then, " ".join(record)) for record in records],
+        topic_messages=[(n, kind, then, text.encode()) for n, (kind, text) in enumerate(records)],
+        sensors=[(1, 5, None, None)],
+        spaces=[(5, 1000, "public")],
+    )
+    assert assert_matches_twin(query(spark, tables), query, tables)
+
+
+def test_reception_reads_its_feed_once_and_gives_every_line_its_own_id(event_log, tmp_path):
+    lines = [("a", 1, at(), "0 2024-01-05 12:00:00. 1-0 20 2.7")] * 5000
+    spark, tag = event_log.new_session()
+    feed = HandFed(spark, tmp_path, "landed_lines", reception.start_reception)
+    feed.send(lines)
+    job = feed.send(lines)
+    assert 2 * len(lines) <= event_log.rows_read(tag) < 2.1 * len(lines)
+    assert job.read("statistics").select("reading_id").distinct().count() == 2 * len(lines)
+
+
 class TestSpikes:
     @staticmethod
     def assert_equals_walking_each_series(result, tables):
@@ -165,6 +240,7 @@ class TestSpikes:
     [
         (lateness.stream_late_readings, 2),
         (reception.receive_into_three_tables, 3),
+        (live_dashboard.topics_to_live_dashboard, 2),
         (silence.stream_silent_space_alerts, 2),
         (trailing.stream_trailing_statistics, 5),
     ],
@@ -236,11 +312,12 @@ class TestLanding:
 
 def test_copies_are_recognised_after_a_restart_and_a_repeated_batch(hand_fed):
     feed = hand_fed("topic_messages", deduplication.start_deduplication)
-    feed.send([(5, "0", at(seconds=1), b"a"), (7, "0", at(), b"a"), (6, "0", at(), b"a")])
+    feed.send([(7, "0", at(), b"a")])
+    feed.send([(5, "0", at(seconds=1), b"a"), (6, "0", at(), b"a")])
     feed.forget_last_commits()
     feed.run()
-    job = feed.send([(8, "0", at(days=900), b"a"), (8, "1", at(days=900), b"a")])
-    passed_on = [(6, "0", at(), b"a"), (8, "1", at(days=900), b"a")]
+    passed_on = [(6, "0", at(), b"a"), (8, "1", at(days=900), b"a"), (9, "0", at(days=-1), b"0")]
+    job = feed.send([(8, "0", at(days=900), b"a"), *passed_on[1:]], closing=True)
     assert rows_of(job.read("unique_messages")) == passed_on
 
 
