@@ -61,7 +61,7 @@ def round_tenth(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < _COARSER_THAN_TENTHS, unsigned_zero(tenths / 10)).otherwise(value)
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+def clamp(value: ColumnOrName, low: float | Column, high: float | Column) -> Column:
     """The value limited to a range. Null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)

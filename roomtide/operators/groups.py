@@ -1,60 +1,20 @@
-"""Work on many groups of very different sizes."""
+"""Work in Python on many groups that are small by their nature."""
 
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from roomtide.operators.joins import lookup
 from roomtide.session import task_count
-from roomtide.sources.scratch import materialize
-from roomtide.sources.tables import conform
-
-# A group of up to this many narrow rows fits in a task with room to spare.
-MAX_ROWS_IN_TASK = 2_000_000
-
-
-def split_by_size(
-    rows: DataFrame, keys: list[str], *part: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in a task, and those of the others, None if there are none.
-
-    If ``part`` is given, a group fits as long as each of its parts does.
-    """
-    sizes = rows.groupBy(*keys, *part).count()
-    oversized = sizes.where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys).distinct()
-    oversized = materialize(oversized)
-    if oversized.isEmpty():
-        return rows, None
-    return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
 
 
 def apply_to_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Call a function on each group, for groups that are known to be small.
+    """Call a function on each group.
 
     The partition count is pinned because Spark would merge partitions by their bytes, and this
     work costs far more per byte than a shuffle read.
     """
     tasks = task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)
-
-
-def solve_groups(
-    rows: DataFrame,
-    keys: list[str],
-    schema: str,
-    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
-    across_cluster: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Solve each group in the cheapest way that is safe for its size. Both ways must agree.
-
-    Iterating across the cluster costs a Spark job per step, which is wasted on a small group. So
-    groups are counted first. Those that fit are spread over tasks and iterated in memory, and only
-    the others are handed to ``across_cluster``, all together.
-    """
-    small, large = split_by_size(materialize(rows), keys)
-    solved = apply_to_groups(small, keys, in_one_task, schema)
-    return solved if large is None else solved.union(conform(across_cluster(large), schema))

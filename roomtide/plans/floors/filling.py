@@ -1,22 +1,17 @@
 """Temperatures for silent sensors, spread outward from those that report."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.domain import NEIGHBOUR_RADIUS
 from roomtide.functions.clock import DAY
-from roomtide.operators.groups import solve_groups
 from roomtide.operators.joins import union_all
 from roomtide.operators.spatial import has_position, near_pairs
 from roomtide.plans.floors.recent import recent_means
-from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
 _POSITION = ["space_id", "x", "y"]
-_REACHED = "site BIGINT, hops INT, temperature DOUBLE"
 
 
 def _sites(sensors: DataFrame) -> DataFrame:
@@ -32,26 +27,7 @@ def _sites(sensors: DataFrame) -> DataFrame:
     )
 
 
-@runs_in_tasks
-def _spread_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    sites, ends = np.unique(np.concatenate([links["source"], links["site"]]), return_inverse=True)
-    source, target = np.split(ends, 2)
-    temperature = np.full(len(sites), np.nan)
-    temperature[source] = links["measured"]
-    hops = np.where(np.isnan(temperature), -1, 0)
-
-    wave = 0
-    while (outward := (hops[source] == wave) & (hops[target] < 0)).any():
-        wave += 1
-        weight = links["weight"].to_numpy()[outward]
-        reached, slot = np.unique(target[outward], return_inverse=True)
-        weighted = np.bincount(slot, weight * temperature[source[outward]])
-        temperature[reached] = weighted / np.bincount(slot, weight)
-        hops[reached] = wave
-    return pd.DataFrame({"site": sites, "hops": hops, "temperature": temperature})[hops > 0]
-
-
-def _spread_across_cluster(links: DataFrame) -> DataFrame:
+def _spread(links: DataFrame) -> DataFrame:
     """Advance one hop per pass. A wave can only run back into the two waves before it."""
     mean = F.sum(F.col("weight") * F.col("temperature")) / F.sum("weight")
     outward = links.withColumn("temperature", F.col("measured")).dropna(subset="temperature")
@@ -75,13 +51,12 @@ def spread_temperatures(means: DataFrame, sensors: DataFrame, radius: float) ->
     )
     silent_sites = _sites(silent)
     links = near_pairs(_sites(reporting).union(silent_sites), silent_sites, radius).select(
-        "space_id",
         F.col("a.site").alias("source"),
         "a.weight",
         F.col("a.temperature").alias("measured"),
         "b.site",
     )
-    reached = solve_groups(links, ["space_id"], _REACHED, _spread_in_task, _spread_across_cluster)
+    reached = _spread(materialize(links))
 
     columns = ["sensor_id", "space_id", "hops", "temperature"]
     filled = (

@@ -1,32 +1,46 @@
 """Temperatures across a floor, estimated from the sensors nearby."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY
+from roomtide.functions.labels import first_that_applies
+from roomtide.operators.parsing import accepted, refused
+from roomtide.operators.spatial import has_position
 from roomtide.plans.floors.recent import recent_means
-from roomtide.sources.tables import Tables
+from roomtide.sources.scratch import materialize, output_folder
+from roomtide.sources.tables import Tables, store
+
 
-# Beyond this, doubles cannot tell neighbouring grid points apart.
-_LARGEST_COORDINATE = 2.0**53
+def check_positions(means: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a sensor has no grid points, whose coordinates are 64-bit integers."""
+    is_too_far = F.greatest(F.abs("x"), F.abs("y")) >= 2.0**63
+    reason = first_that_applies(no_position=~has_position(), beyond_grid=is_too_far)
+    return means.withColumn("reason", reason)
 
 
 def spread_over_grid(means: DataFrame, spacing: int, radius: float) -> DataFrame:
     """Average the sensors within ``radius`` of each grid point, weighted by 1 / (1 + d * d).
 
-    Each sensor names the few grid points around it, so no point has to search for sensors.
+    Each sensor names the few grid points around it, so no point has to search for sensors. Whole
+    metres are subtracted as integers, which stays exact where doubles lie metres apart.
     """
+    reach = math.ceil(radius / spacing) * spacing
 
     def marks_around(axis: str) -> Column:
-        first, last = (F.col(axis) - radius) / spacing, (F.col(axis) + radius) / spacing
-        marks = F.sequence(F.floor(first) * spacing, F.ceil(last) * spacing, F.lit(spacing))
-        return F.explode(marks)
+        below = F.floor(axis) - F.pmod(F.floor(axis), spacing)
+        return F.explode(F.sequence(below - reach, below + reach, F.lit(spacing)))
+
+    def distance_along(axis: str) -> Column:
+        whole = F.col(axis).cast("long")
+        return F.col(f"grid_{axis}") - whole - (F.col(axis) - whole)
 
-    dx, dy = F.col("grid_x") - F.col("x"), F.col("grid_y") - F.col("y")
+    dx, dy = distance_along("x"), distance_along("y")
     weight = 1 / (1 + dx * dx + dy * dy)
     return (
-        means.where((F.abs("x") < _LARGEST_COORDINATE) & (F.abs("y") < _LARGEST_COORDINATE))
-        .withColumn("grid_x", marks_around("x"))
+        means.withColumn("grid_x", marks_around("x"))
         .withColumn("grid_y", marks_around("y"))
         .where(F.sqrt(dx * dx + dy * dy) <= radius)
         .groupBy("space_id", "grid_x", "grid_y")
@@ -38,8 +52,18 @@ def spread_over_grid(means: DataFrame, spacing: int, radius: float) -> DataFrame
 
 
 def floor_heatmap(
-    spark: SparkSession, data_dir: str, *, spacing: int = 2, radius: float = 6.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    spacing: int = 2,
+    radius: float = 6.0,
 ) -> DataFrame:
-    """Estimate the last day's temperature on a grid across each space's floor, in metres."""
+    """Estimate the last day's temperature on a grid across each space's floor, in metres.
+
+    Sensors that reported but cannot be put on the grid replace the table ``unplaced_sensors``.
+    """
     tables = Tables(spark, data_dir)
-    return spread_over_grid(recent_means(tables.readings, tables.sensors, DAY), spacing, radius)
+    means = materialize(check_positions(recent_means(tables.readings, tables.sensors, DAY)))
+    store(refused(means, "sensor_id", "x", "y"), output_folder(spark, out_dir), "unplaced_sensors")
+    return spread_over_grid(accepted(means), spacing, radius)

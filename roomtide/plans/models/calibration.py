@@ -8,66 +8,22 @@ Shifting all offsets of a connected group changes nothing, so its residuals must
 Rounding breaks that slightly, and each step restores it, or the solver would chase the noise.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, tick
-from roomtide.operators.components import connected_components, smallest_connected
-from roomtide.operators.groups import solve_groups
+from roomtide.operators.components import connected_components
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import plausible_temperatures
-from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
 # A system is solved once the sum of its sensors' squared residuals, per hour, is below this.
 SOLVED_BELOW = 1e-20
 
-_OFFSETS = (
-    "sensor_id BIGINT, space_id BIGINT, hour_count BIGINT, "
-    "sensor_offset DOUBLE, calibrated_mean DOUBLE"
-)
 _SPACE_HOUR = ["space_id", "hour"]
 
 
-@runs_in_tasks
-def _calibrate_in_task(means: pd.DataFrame) -> pd.DataFrame:
-    sensor, sensor_ids = pd.factorize(means["sensor_id"])
-    hour, _ = pd.factorize(means["hour"])
-    hour_count, sensors_in_hour = np.bincount(sensor), np.bincount(hour)
-    values = means["mean_value"].to_numpy()
-    one_of_hour = sensor[np.unique(hour, return_index=True)[1]]
-    group = smallest_connected(len(sensor_ids), sensor, one_of_hour[hour])
-
-    def excess(per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(sensor, per_row - (np.bincount(hour, per_row) / sensors_in_hour)[hour])
-
-    def centred(per_sensor: np.ndarray) -> np.ndarray:
-        return per_sensor - np.bincount(group, per_sensor)[group] / np.bincount(group)[group]
-
-    offset, residual = np.zeros(len(sensor_ids)), centred(excess(values))
-    direction = residual / hour_count
-    misfit = residual @ direction
-    while misfit > SOLVED_BELOW:
-        effect = excess(direction[sensor])
-        step = misfit / (direction @ effect)
-        offset, residual = centred(offset + step * direction), centred(residual - step * effect)
-        misfit, misfit_before = residual @ (residual / hour_count), misfit
-        direction = residual / hour_count + misfit / misfit_before * direction
-
-    return pd.DataFrame(
-        {
-            "sensor_id": sensor_ids,
-            "space_id": means["space_id"].iloc[0],
-            "hour_count": hour_count,
-            "sensor_offset": offset,
-            "calibrated_mean": np.bincount(sensor, values) / hour_count - offset,
-        }
-    )
-
-
 def _excess(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Per sensor, by how much its values exceed the averages of their hours in all."""
     levels = rows.groupBy(*_SPACE_HOUR).agg(F.avg(value).alias("level"))
@@ -102,7 +58,7 @@ def _improve(means: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _calibrate_across_cluster(means: DataFrame) -> DataFrame:
+def _calibrate(means: DataFrame) -> DataFrame:
     one_of_hour = means.groupBy(*_SPACE_HOUR).agg(F.min("sensor_id").alias("a"))
     links = means.join(one_of_hour, _SPACE_HOUR).select("a", F.col("sensor_id").alias("b"))
     groups = connected_components(links.distinct()).withColumnRenamed("node", "sensor_id")
@@ -117,7 +73,8 @@ def _calibrate_across_cluster(means: DataFrame) -> DataFrame:
     )
     while not sensors.where(F.col("misfit") > SOLVED_BELOW).isEmpty():
         sensors = materialize(_improve(means, sensors))
-    return sensors.withColumn("calibrated_mean", F.col("raw_mean") - F.col("sensor_offset"))
+    calibrated = (F.col("raw_mean") - F.col("sensor_offset")).alias("calibrated_mean")
+    return sensors.select("sensor_id", "space_id", "hour_count", "sensor_offset", calibrated)
 
 
 def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -127,13 +84,7 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .groupBy("sensor_id", tick("ts", HOUR).alias("hour"))
         .agg(F.avg("measurement").alias("mean_value"))
     )
-    return solve_groups(
-        with_space(means, sensors),
-        ["space_id"],
-        _OFFSETS,
-        in_one_task=_calibrate_in_task,
-        across_cluster=_calibrate_across_cluster,
-    )
+    return _calibrate(materialize(with_space(means, sensors)))
 
 
 def calibrate_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,107 +4,89 @@ Readings are scanned once, into a count per distinct value. All clipping works o
 """
 
 import math
-from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.domain import HUMIDITY, TEMPERATURE
-from roomtide.functions.numbers import TOLERANCE
-from roomtide.operators.groups import solve_groups
+from roomtide.functions.numbers import TOLERANCE, clamp
 from roomtide.operators.joins import lookup, union_all
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import usable
-from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
 _KEYS = ["space_id", "sensor_type"]
-_CLIPPED = (
-    "space_id BIGINT, sensor_type INT, rounds INT, kept_count BIGINT, discarded_count BIGINT, "
-    "min_value DOUBLE, max_value DOUBLE, mean_value DOUBLE"
-)
-
-
-@runs_in_tasks
-def _clip_in_task(counts: pd.DataFrame, deviations: float) -> pd.DataFrame:
-    values, weights = counts["measurement"].to_numpy(), counts["count"].to_numpy()
-    for clippings in count():
-        mean = np.average(values, weights=weights)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-        is_outlier = np.abs(values - mean) > deviations * deviation + TOLERANCE
-        if not is_outlier.any():
-            break
-        values, weights = values[~is_outlier], weights[~is_outlier]
-    return counts[_KEYS][:1].assign(
-        rounds=clippings,
-        kept_count=weights.sum(),
-        discarded_count=counts["count"].sum() - weights.sum(),
-        min_value=values.min(),
-        max_value=values.max(),
-        mean_value=mean,
-    )
+
+# Squares of values beyond the first would overflow. Groups that have one count in the second.
+_HUGE, _HUGE_UNIT = 2.0**400, 2.0**600
 
 
 def _describe(counts: DataFrame, limits: DataFrame) -> DataFrame:
-    """The statistics of the values within each group's limits, and their deviation."""
-    value, weight = F.col("measurement"), F.col("count")
-    means = materialize(
+    """The statistics of the values within each group's limits, and their deviation, in one pass.
+
+    Spark's variance is stable but knows no weights. So values that occur equally often are taken
+    together first, which leaves few rows per group, and then those are combined.
+    """
+    value, weight = F.col("measurement"), F.col("weight")
+    group = Window.partitionBy(*_KEYS)
+
+    def moments(unit: float) -> Column:
+        mean, variance = F.avg(value / unit), F.var_pop(value / unit)
+        return F.struct(mean.alias("mean"), variance.alias("variance"), F.lit(unit).alias("unit"))
+
+    is_huge = F.max(F.greatest(F.abs("min_value"), F.abs("max_value"))).over(group) > _HUGE
+    group_mean = F.sum(weight * F.col("own.mean")).over(group) / F.sum(weight).over(group)
+    parts = (
         lookup(counts, limits, _KEYS)
         .where(value.between(F.col("low"), F.col("high")))
-        .groupBy(*_KEYS, "total_count")
+        .groupBy(*_KEYS, "count")
         .agg(
-            F.sum(weight).alias("kept_count"),
+            F.sum("count").alias("weight"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            (F.sum(weight * value) / F.sum(weight)).alias("mean_value"),
+            moments(1.0).alias("plain"),
+            moments(_HUGE_UNIT).alias("scaled"),
         )
+        .withColumn("own", F.when(is_huge, F.col("scaled")).otherwise(F.col("plain")))
+        .withColumn("mean", group_mean)
     )
-    squares = F.sum(weight * (value - F.col("mean_value")) ** 2)
-    return materialize(
-        lookup(counts, means, _KEYS)
-        .where(value.between(F.col("min_value"), F.col("max_value")))
-        .groupBy(*means.columns)
-        .agg(F.sqrt(squares / F.col("kept_count")).alias("deviation"))
+    squares = F.sum(weight * (F.col("own.variance") + (F.col("own.mean") - F.col("mean")) ** 2))
+    lowest, highest, unit = F.min("min_value"), F.max("max_value"), F.max("own.unit")
+    return parts.groupBy(*_KEYS).agg(
+        F.sum(weight).alias("kept_count"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
+        clamp(F.max("mean") * unit, lowest, highest).alias("mean_value"),
+        (F.sqrt(squares / F.sum(weight)) * unit).alias("deviation"),
     )
 
 
-def _clip_across_cluster(counts: DataFrame, deviations: float) -> DataFrame:
-    """Narrow each group's limits pass by pass. Settled groups take no part in later passes."""
-    limits = materialize(
-        counts.groupBy(*_KEYS)
-        .agg(F.sum("count").alias("total_count"))
-        .withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    )
-    reach = F.col("deviation") * deviations + TOLERANCE
-    low = F.greatest("min_value", F.col("mean_value") - reach).alias("low")
-    high = F.least("max_value", F.col("mean_value") + reach).alias("high")
-    has_outliers = (reach < math.inf) & ((low > F.col("min_value")) | (high < F.col("max_value")))
-
-    settled = []
-    while not limits.isEmpty():
-        groups = _describe(counts, limits)
-        settled.append(groups.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
-        limits = groups.where(has_outliers).select(*_KEYS, "total_count", low, high)
-    discarded = F.col("total_count") - F.col("kept_count")
-    return union_all(*settled).withColumn("discarded_count", discarded)
-
-
 def clip_outliers(readings: DataFrame, deviations: float) -> DataFrame:
     """Per ``space_id`` and ``sensor_type``, the statistics once no outliers are left.
 
     An outlier lies over ``deviations`` standard deviations from the mean of what still remains.
+    Each pass narrows all groups' limits at once. Settled groups take no part in later passes.
     """
     if deviations <= 1:
         raise ValueError("clipping at one deviation or less could discard a whole group")
-    return solve_groups(
-        readings.groupBy(*_KEYS, "measurement").count(),
-        _KEYS,
-        _CLIPPED,
-        in_one_task=lambda counts: _clip_in_task(counts, deviations),
-        across_cluster=lambda counts: _clip_across_cluster(counts, deviations),
+    counts = materialize(readings.groupBy(*_KEYS, "measurement").count())
+    totals = materialize(counts.groupBy(*_KEYS).agg(F.sum("count").alias("total_count")))
+    reach = F.col("deviation") * deviations + TOLERANCE
+    low = F.greatest("min_value", F.col("mean_value") - reach).alias("low")
+    high = F.least("max_value", F.col("mean_value") + reach).alias("high")
+    has_outliers = (low > F.col("min_value")) | (high < F.col("max_value"))
+
+    limits, settled = totals.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)}), []
+    while not settled or not limits.isEmpty():
+        groups = materialize(_describe(counts, limits))
+        settled.append(groups.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
+        limits = groups.where(has_outliers).select(*_KEYS, low, high)
+    discarded = (F.col("total_count") - F.col("kept_count")).alias("discarded_count")
+    return (
+        union_all(*settled)
+        .join(totals, _KEYS)
+        .select(*_KEYS, "rounds", "kept_count", discarded, "min_value", "max_value", "mean_value")
     )
 
 

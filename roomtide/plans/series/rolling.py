@@ -5,22 +5,18 @@ sensor in one task. So time is cut into blocks. A reading's hour is the head of
 tail of the block one hour earlier, and any whole blocks in the middle. Heads and tails are running
 aggregates, and a whole block needs one row.
 
-For most keys a block is a clock hour, which takes a single shuffle. A key that is too busy for that
-is first reduced to its distinct instants, and gets short blocks.
+Readings are first reduced to their distinct instants, so a block is bounded however busy its key.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, HOUR, MINUTE, micros, tick
-from roomtide.operators.groups import split_by_size
+from roomtide.functions.clock import HOUR, MINUTE, micros, tick
 from roomtide.operators.readings import measured
-from roomtide.operators.summaries import as_summaries, merge_summaries, summarize
+from roomtide.operators.summaries import merge_summaries, summarize
 from roomtide.sources.tables import Tables
 
-SHORT_BLOCK = MINUTE
+BLOCK_LENGTH = 5 * MINUTE
 
 _MERGE = {"reading_count": F.sum, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
 
@@ -28,8 +24,8 @@ _MERGE = {"reading_count": F.sum, "value_sum": F.sum, "min_value": F.min, "max_v
 _BLOCK = ["block_hash", "sensor_key", "block"]
 
 
-def _in_blocks(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
-    placed = rows.withColumn("block", tick(time, length))
+def _in_blocks(rows: DataFrame, time: str) -> DataFrame:
+    placed = rows.withColumn("block", tick(time, BLOCK_LENGTH))
     return placed.withColumn("block_hash", F.xxhash64("sensor_key", "block"))
 
 
@@ -40,7 +36,7 @@ def _merged_over(frame: WindowSpec, counts: Column, part: str) -> dict[str, Colu
     }
 
 
-def _with_head_and_tail(summaries: DataFrame, block_length: timedelta) -> DataFrame:
+def _with_head_and_tail(summaries: DataFrame) -> DataFrame:
     """Add what each row's block holds up to it, and what the block an hour back holds after it.
 
     For the tails, every row is seen again an hour later, as an echo.
@@ -51,24 +47,24 @@ def _with_head_and_tail(summaries: DataFrame, block_length: timedelta) -> DataFr
     backwards = same_block.orderBy(F.desc("seen_at"), is_echo)
     echoed = summaries.withColumn("is_echo", F.explode(F.lit([False, True])))
     return (
-        _in_blocks(echoed.withColumn("seen_at", seen_at), "seen_at", block_length)
+        _in_blocks(echoed.withColumn("seen_at", seen_at), "seen_at")
         .withColumns(_merged_over(backwards, is_echo, "tail"))
         .where(~is_echo)
         .withColumns(_merged_over(same_block.orderBy("ts"), F.lit(True), "head"))
     )
 
 
-def _middles(summaries: DataFrame, block_length: timedelta) -> DataFrame:
+def _middles(summaries: DataFrame) -> DataFrame:
     """Per key and ``block``, what lies between it and the block an hour back."""
-    blocks = merge_summaries(_in_blocks(summaries, "ts", block_length), *_BLOCK)
+    blocks = merge_summaries(_in_blocks(summaries, "ts"), *_BLOCK)
     in_order = Window.partitionBy("sensor_key").orderBy("block")
-    between = in_order.rangeBetween(1 - HOUR // block_length, -1)
+    between = in_order.rangeBetween(1 - HOUR // BLOCK_LENGTH, -1)
     return blocks.withColumns(_merged_over(between, F.lit(True), "middle")).drop(*_MERGE)
 
 
-def _added_up(rows: DataFrame, *parts: str) -> DataFrame:
+def _added_up(rows: DataFrame) -> DataFrame:
     def of_all_parts(name: str) -> list[str]:
-        return [f"{part}_{name}" for part in parts]
+        return [f"{part}_{name}" for part in ("head", "middle", "tail")]
 
     count = sum(map(F.zeroifnull, of_all_parts("reading_count")))
     return rows.select(
@@ -82,22 +78,11 @@ def _added_up(rows: DataFrame, *parts: str) -> DataFrame:
     )
 
 
-def _for_ordinary_keys(readings: DataFrame) -> DataFrame:
-    summaries = as_summaries(readings, "reading_id", "sensor_key", "ts")
-    return _added_up(_with_head_and_tail(summaries, HOUR), "head", "tail")
-
-
-def _for_busy_keys(readings: DataFrame) -> DataFrame:
-    instants = summarize(readings, "ts", "sensor_key")
-    hours = _with_head_and_tail(instants, SHORT_BLOCK).join(_middles(instants, SHORT_BLOCK), _BLOCK)
-    return _added_up(readings.join(hours, ["ts", "sensor_key"]), "head", "middle", "tail")
-
-
 def with_last_hour(readings: DataFrame) -> DataFrame:
     """One row per measured reading, with the statistics of its key over the hour up to it."""
-    ordinary, busy = split_by_size(measured(readings), ["sensor_key"], tick("ts", DAY))
-    hours = _for_ordinary_keys(ordinary)
-    return hours if busy is None else hours.union(_for_busy_keys(busy))
+    instants = summarize(measured(readings), "ts", "sensor_key")
+    hours = _with_head_and_tail(instants).join(_middles(instants), _BLOCK)
+    return _added_up(measured(readings).join(hours, ["ts", "sensor_key"]))
 
 
 def rolling_hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

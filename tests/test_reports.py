@@ -1,12 +1,14 @@
-"""The rules of the two main reports, each on the few rows that show it."""
+"""The rules of the reports, each on the few rows that show it."""
 
 import pytest
 
+from roomtide.plans.floors.heatmap import floor_heatmap
+from roomtide.plans.reports.clipping import clipped_statistics
 from roomtide.plans.reports.ends import earliest_and_latest_readings
 from roomtide.plans.reports.statistics import sensor_statistics
 from roomtide.plans.reports.timeslots import classify_timeslots
 from tests.support.comparing import assert_same_rows
-from tests.support.tables import at, reading, rows_of
+from tests.support.tables import at, reading, rows_of, stored
 
 
 @pytest.fixture
@@ -85,3 +87,19 @@ def test_few_readings_are_on_both_ends(spark, city):
         ("latest", 1, "2-0"),
         ("latest", 2, "0-0"),
     ]
+
+
+def test_clipping_discards_values_whose_square_overflows(spark, data_dir):
+    values = [20.0, 21.0] * 25 + [1e200, -1.7e308]
+    tables = data_dir(readings=[reading("1-0", value) for value in values], sensors=[(1, 5, 0, 0)])
+    assert rows_of(clipped_statistics(spark, tables)) == [(5, 0, 2, 50, 2, 20.0, 21.0, 20.5)]
+
+
+def test_a_heatmap_reaches_as_far_as_its_grid_and_names_the_rest(spark, data_dir, out_dir):
+    sensors = [(1, 1, 0.0, 0.5), (2, 2, 1e16, 0.5), (3, 3, 1e19, 0.5)]
+    tables = data_dir(readings=[reading(f"{n}-0", 20.0) for n in (1, 2, 3)], sensors=sensors)
+    points = rows_of(floor_heatmap(spark, tables, out_dir=out_dir), "space_id", "grid_x", "grid_y")
+    near = [point for point in points if point[0] == 1]
+    assert near and points == near + [(2, x + 10**16, y) for _, x, y in near]
+    unplaced = stored(spark, out_dir, "unplaced_sensors")
+    assert rows_of(unplaced, "sensor_id", "reason") == [(3, "beyond_grid")]
