@@ -4,7 +4,8 @@ A window partitioned by sensor would send the busiest sensor's whole history to
 rows are sorted by range across the cluster and cut into blocks of bounded size. Windows run inside
 a block, and what a block needs from earlier ones is carried in from one summary row per block.
 
-To look back or find runs, call ``in_sequence`` first and pass its result, or any part of it.
+To look back or find runs, call ``in_sequence`` first and pass its result, or any part of it. Where
+time alone gives the order, ``in_time`` takes stretches of the clock for blocks and needs no sort.
 The keys of a series must not be null. Without keys all rows are one series. Spark then warns of
 a window without partitions, but that window holds only the summary rows.
 """
@@ -22,6 +23,9 @@ from roomtide.sources.scratch import materialize
 # A block holds at most 2 ** BLOCK_BITS rows.
 BLOCK_BITS = 18
 
+# A block in time spans 2 ** TIME_BLOCK_BITS microseconds.
+TIME_BLOCK_BITS = 32
+
 SEQUENCE = "_sequence"
 _BLOCK = "_block"
 
@@ -53,7 +57,18 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return _marked(sort_evenly(led, ["_lead", *keys, *order]).drop("_lead"))
 
 
+def in_time(rows: DataFrame, goes_last: Column | None = None) -> DataFrame:
+    """Mark the rows to follow each other by ``ts``, in blocks of a little over an hour.
+
+    Within an instant, the rows that meet ``goes_last`` follow the others. Other ties have no order.
+    """
+    place = 2 * F.unix_micros("ts") + (0 if goes_last is None else goes_last.cast("int"))
+    return rows.withColumns({SEQUENCE: place, _BLOCK: F.shiftright(place, TIME_BLOCK_BITS + 1)})
+
+
 def _in_blocks(sequenced: DataFrame) -> DataFrame:
+    if _BLOCK in sequenced.columns:
+        return sequenced
     return sequenced.withColumn(_BLOCK, F.shiftright(SEQUENCE, BLOCK_BITS))
 
 
@@ -135,7 +150,8 @@ def looking_back(sequenced: DataFrame, keys: Sequence[str], **folds: Fold) -> Da
 
 def looking_ahead(sequenced: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     """Like ``looking_back`` from the other end, so that ``latest`` gives the next value."""
-    return looking_back(sequenced.withColumn(SEQUENCE, -F.col(SEQUENCE)), keys, **folds)
+    backwards = {name: -F.col(name) for name in (SEQUENCE, _BLOCK)}
+    return looking_back(_in_blocks(sequenced).withColumns(backwards), keys, **folds)
 
 
 def _runs_in_blocks(

@@ -1,10 +1,14 @@
 """Cleaning the gateways' log and putting it in time order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.labels import first_that_applies
-from roomtide.functions.text import parse_time, trimmed
+from roomtide.functions.text import parse_time, tokens, trimmed
 from roomtide.operators.parsing import (
     RECORD_TOKENS,
     accepted,
@@ -13,10 +17,14 @@ from roomtide.operators.parsing import (
     token,
     with_tokens,
 )
-from roomtide.operators.sequences import in_sequence, looking_back, sort_evenly, total
+from roomtide.operators.sequences import sort_evenly
+from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, store
-from roomtide.sources.text_files import read_log, write_log
+from roomtide.sources.text_files import write_log
+
+# A stretch is the part of one file that one task reads.
+_STRETCH = ["file", "file_block_start"]
 
 
 def check_log(lines: DataFrame) -> DataFrame:
@@ -57,11 +65,63 @@ def prepared_log_path(out_dir: str) -> str:
     return f"{out_dir}/prepared_log"
 
 
-def with_time_rank(lines: DataFrame) -> DataFrame:
-    """Add ``time_rank``, which is 1 plus the number of lines with an earlier ``ts``."""
-    instants = in_sequence(lines.groupBy("ts").count(), [], ["ts"])
-    ranks = looking_back(instants, [], earlier=total("count"))
-    return lines.join(ranks.select("ts", (F.col("earlier") + 1).alias("time_rank")), "ts")
+@runs_in_tasks
+def _mark_instants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``place`` at which each line's instant begins in its stretch of the sorted log."""
+    before, began = np.array([-1, 0, 0]), 0
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].cast(pa.int64()) for name in (*_STRETCH, "ts")])
+        begins = np.diff(keys, axis=0, prepend=[before]).any(axis=1)
+        places = np.maximum.accumulate(np.where(begins, batch["place"], began))
+        before, began = keys[-1], places[-1]
+        yield batch.append_column("began", pa.array(places))
+
+
+def _with_instants(lines: DataFrame) -> DataFrame:
+    return lines.mapInArrow(_mark_instants, lines.withColumn("began", F.col("place")).schema)
+
+
+def _stretch_offsets(lines: DataFrame) -> DataFrame:
+    """Per stretch, what turns its places into ranks, and the rank of an instant it continues."""
+    in_order = Window.orderBy(*_STRETCH)
+    continues = F.lag("last_ts").over(in_order).eqNullSafe(F.col("first_ts"))
+    begins_instant = ~F.col("continues") | (F.col("last_ts") > F.col("first_ts"))
+    last_rank = F.when(begins_instant, F.col("last_began") + F.col("offset"))
+    rank_before = F.max(last_rank).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _with_instants(lines.drop("line"))
+        .groupBy(*_STRETCH)
+        .agg(
+            F.count("*").alias("size"),
+            F.max("place").alias("last_place"),
+            F.max("began").alias("last_began"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        .withColumn("offset", F.sum("size").over(in_order) - F.col("last_place"))
+        .withColumn("continues", continues)
+        .select(*_STRETCH, "offset", "continues", "first_ts", rank_before.alias("rank_before"))
+    )
+
+
+def read_ranked_log(spark: SparkSession, path: str) -> DataFrame:
+    """A prepared log's lines, with ``ts`` and ``time_rank``: 1 plus the number of earlier lines.
+
+    The files are sorted already, so ranks follow from where lines stand, and none is shuffled. What
+    is broadcast is one row for each stretch that a task reads.
+    """
+    first_tokens = tokens(F.substring_index("value", " ", 2))
+    lines = spark.read.text(path).select(
+        F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long").alias("file"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        parse_time(first_tokens[0], first_tokens[1]).alias("ts"),
+        F.col("value").alias("line"),
+    )
+    began_earlier = F.col("continues") & (F.col("ts") == F.col("first_ts"))
+    rank = F.when(began_earlier, F.col("rank_before")).otherwise(F.col("began") + F.col("offset"))
+    placed = _with_instants(lines).join(F.broadcast(_stretch_offsets(lines)), _STRETCH)
+    return placed.select(rank.alias("time_rank"), "ts", "line")
 
 
 def prepare_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -70,5 +130,4 @@ def prepare_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     Returns the lines as read back from those files, each with its time and its rank in time.
     """
     path = write_prepared_log(Tables(spark, data_dir).raw_log, output_folder(spark, out_dir))
-    written = check_log(read_log(spark, path))
-    return with_time_rank(written).select("time_rank", "ts", "line")
+    return read_ranked_log(spark, path)

@@ -7,8 +7,8 @@ from roomtide.domain import BATCH_INTERVAL
 from roomtide.functions.clock import HOUR, micros, micros_between, utc_date
 from roomtide.operators.joins import lookup
 from roomtide.operators.percentiles import exact_percentiles
-from roomtide.operators.sequences import greatest, in_sequence, looking_back
-from roomtide.sources.scratch import materialize
+from roomtide.operators.sequences import greatest, in_time, looking_back
+from roomtide.sources.scratch import cached, materialize
 from roomtide.sources.tables import Tables
 
 # Sensors keep their pace to within a percent, so it takes fine buckets to tell their pauses apart.
@@ -45,8 +45,8 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def outages(readings: DataFrame, factor: int) -> DataFrame:
     """The pauses of each key that are over ``factor`` times the lower median of its pauses."""
     keys = ["sensor_key"]
-    times = in_sequence(readings.select("sensor_key", "ts"), keys, ["ts"])
-    pauses = materialize(
+    times = in_time(readings.select("sensor_key", "ts"))
+    pauses = (
         looking_back(times, keys, gap_start=greatest("ts"))
         .where(F.col("ts") > F.col("gap_start"))
         .select(
@@ -55,13 +55,14 @@ def outages(readings: DataFrame, factor: int) -> DataFrame:
             micros_between("gap_start", "ts").alias("gap_us"),
         )
     )
-    usual = exact_percentiles(pauses, keys, "gap_us", {"usual_us": 50}, _PAUSE_RESOLUTION)
     gap_start = F.timestamp_micros(F.unix_micros("gap_end") - F.col("gap_us")).alias("gap_start")
-    return (
-        lookup(pauses, materialize(usual), keys)
-        .where(F.col("gap_us") > F.col("usual_us") * factor)
-        .select("sensor_key", gap_start, "gap_end", "gap_us", "usual_us")
-    )
+    with cached(pauses):
+        usual = exact_percentiles(pauses, keys, "gap_us", {"usual_us": 50}, _PAUSE_RESOLUTION)
+        return materialize(
+            lookup(pauses, materialize(usual), keys)
+            .where(F.col("gap_us") > F.col("usual_us") * factor)
+            .select("sensor_key", gap_start, "gap_end", "gap_us", "usual_us")
+        )
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, *, factor: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from roomtide.functions.clock import MINUTE, shift, utc_date
 from roomtide.functions.keys import ends_in_type
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import keyed_as, usable
-from roomtide.operators.sequences import greatest, in_sequence, latest, looking_back
+from roomtide.operators.sequences import greatest, in_time, looking_back
 from roomtide.sources.tables import Tables
 
 # From this many lux on, a space counts as brightly lit.
@@ -32,20 +32,17 @@ def with_latest_humidity(readings: DataFrame, max_age: timedelta) -> DataFrame:
         .withColumn("is_temperature", ends_in_type("sensor_key", TEMPERATURE))
         .select("reading_id", "sensor_id", "ts", "measurement", "is_temperature")
     )
-    followed = looking_back(
-        in_sequence(series, ["sensor_id"], ["ts", "is_temperature", "reading_id"]),
-        ["sensor_id"],
-        humidity=latest(F.when(~is_temperature, F.col("measurement"))),
-        humidity_ts=greatest(F.when(~is_temperature, F.col("ts"))),
-    )
-    is_fresh = F.col("humidity_ts") >= shift("ts", -max_age)
+    humidity = F.when(~is_temperature, F.struct("ts", "reading_id", "measurement"))
+    in_order = in_time(series, goes_last=is_temperature)
+    followed = looking_back(in_order, ["sensor_id"], latest=greatest(humidity))
+    is_fresh = F.col("latest.ts") >= shift("ts", -max_age)
     return followed.where(is_temperature).select(
         "reading_id",
         "sensor_id",
         "ts",
         F.col("measurement").alias("temperature"),
-        F.when(is_fresh, F.col("humidity")).alias("humidity"),
-        F.when(is_fresh, F.col("humidity_ts")).alias("humidity_ts"),
+        F.when(is_fresh, F.col("latest.measurement")).alias("humidity"),
+        F.when(is_fresh, F.col("latest.ts")).alias("humidity_ts"),
     )
 
 
@@ -70,7 +67,7 @@ def wasted_light(
         )
     )
     followed = looking_back(
-        in_sequence(events, ["space_id"], ["ts", "is_lit"]),
+        in_time(events, goes_last=F.col("is_lit")),
         ["space_id"],
         last_watched=greatest(F.when(~F.col("is_lit"), F.col("ts"))),
         last_detected=greatest(F.when(F.col("is_detection"), F.col("ts"))),

@@ -20,7 +20,7 @@ from roomtide.functions.clock import (
 )
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import temperatures
-from roomtide.operators.sequences import in_sequence, latest, looking_ahead
+from roomtide.operators.sequences import in_time, latest, looking_ahead
 from roomtide.sources.tables import Tables
 
 # A temperature says nothing about what happened more than this long after it.
@@ -34,8 +34,7 @@ def temperature_steps(readings: DataFrame) -> DataFrame:
     """
     keys = ["sensor_id"]
     points = temperatures(readings).groupBy("ts", *keys).agg(F.avg("measurement").alias("value"))
-    in_time_order = in_sequence(points, keys, ["ts"])
-    return looking_ahead(in_time_order, keys, next_ts=latest("ts"), next_value=latest("value"))
+    return looking_ahead(in_time(points), keys, next_ts=latest("ts"), next_value=latest("value"))
 
 
 def on_grid(steps: DataFrame, spacing: timedelta, longest_gap: timedelta) -> DataFrame:
