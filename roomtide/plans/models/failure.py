@@ -1,16 +1,17 @@
-"""Which sensors are likely to fail within a week.
+"""Which sensors are likely to fail within the coming week.
 
-The model is a daily hazard: the chance that a sensor which worked on one day first fails a given
-number of days later. Days that lie in the future or after a sensor's last report are simply not
-examples, so the newest history is used without counting the unknown as survival.
+Every sensor is looked at as of now, and as of the same time on each earlier day. A look sees only
+what was known then: the sensor's self-tests, its readings, and how long it had been silent. The
+technicians' log says whether it was out of order, and whether it failed in the week that followed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.domain import EMPTY_BATTERY_VOLTS
-from roomtide.functions.clock import DAY, tick
-from roomtide.functions.numbers import clamp, finite_or_null, is_finite
+from roomtide.functions.clock import DAY, micros, micros_between
+from roomtide.functions.numbers import floor_div, is_finite
+from roomtide.operators.joins import union_all
+from roomtide.operators.periods import newest_time
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import with_sensor_id
 from roomtide.operators.sequences import numbered
@@ -20,101 +21,154 @@ from roomtide.sources.scratch import materialize, output_folder
 from roomtide.sources.tables import Tables, store
 
 HORIZON_DAYS = 7
-
-# A sensor has failed on a day if its battery is empty or this many of its readings are faulty.
-FAILED_SHARE = 0.25
-FAILED_COUNT = 5
-
-# More headroom than this, in volts, says nothing new. It is also assumed if the voltage is unknown.
-FULL_HEADROOM = 0.4
-
-# The daily mean voltage of a sound battery wavers by about this much.
-VOLTAGE_NOISE = 0.01
-
-# Each of these can only add to the risk. Failures are too rare to learn even that reliably.
-_WARNING_SIGNS = ["sag", "expected_shortfall", "fault_share", "silent_share", "days_ahead"]
-
-
-def sensor_days(readings: DataFrame) -> DataFrame:
-    """Each sensor's condition on each day it reported, seen from that day and the week before."""
-    is_faulty = ~is_finite("measurement") | is_implausible()
-    by_day = Window.partitionBy("sensor_id").orderBy("day")
-    week, later = by_day.rangeBetween(-6, 0), by_day.rangeBetween(1, HORIZON_DAYS)
-    is_broken = F.col("faults") >= F.greatest(F.col("readings") * FAILED_SHARE, F.lit(FAILED_COUNT))
-    is_empty = F.col("last_voltage") <= EMPTY_BATTERY_VOLTS
-    lost_volts = clamp(F.max("voltage").over(week) - F.col("voltage"), 0.0, FULL_HEADROOM)
-    headroom = clamp(F.col("voltage") - EMPTY_BATTERY_VOLTS, 0.0, FULL_HEADROOM)
-    return (
-        with_sensor_id(readings)
-        .groupBy("sensor_id", tick("ts", DAY).alias("day"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(is_faulty).alias("faults"),
-            F.avg(finite_or_null("voltage")).alias("voltage"),
-            F.max_by("voltage", F.when(is_finite("voltage"), F.col("ts"))).alias("last_voltage"),
-            F.max("ts").alias("last_ts"),
-        )
-        .withColumn("headroom", F.coalesce(headroom, F.lit(FULL_HEADROOM)))
-        .withColumn("has_failed", is_broken | F.coalesce(is_empty, F.lit(False)))
-        .withColumns(
-            {
-                "volts_per_day": F.regr_slope("voltage", "day").over(week),
-                "sag": F.log1p(F.zeroifnull(lost_volts) / VOLTAGE_NOISE),
-                "fault_share": F.sum("faults").over(week) / F.sum("readings").over(week),
-                "silent_share": 1 - F.count("*").over(week) / 7,
-                "next_failure": F.min(F.when(F.col("has_failed"), F.col("day"))).over(later),
-                "last_day": F.max("day").over(Window.partitionBy("sensor_id")),
-            }
-        )
+HISTORY_DAYS = 90
+
+FAILURE = "failure"
+MENDS = ("repair", "battery_replacement")
+
+# A higher voltage than this says nothing more about a battery.
+SOUND_VOLTS = 2.6
+
+# Values beyond these ranges are error codes and not measurements.
+_VOLTS, _RETRIES, _TEST_ERROR = (0.0, 5.0), (0, 100), (0.0, 50.0)
+
+_WARNING_SIGNS = [
+    "low_voltage",
+    "voltage_sag",
+    "log_retries",
+    "retry_rise",
+    "log_test_error",
+    "test_error_rise",
+    "fault_share",
+    "log_silence",
+    "gap_share",
+]
+_SHOWN = ["has_failed", "as_of", "last_heard", "voltage", "retries", "test_error", "fault_share"]
+
+
+def _within(value: Column, limits: tuple[float, float]) -> Column:
+    return F.when(value.between(*limits), value)
+
+
+def sensor_days(readings: DataFrame, checks: DataFrame, log: DataFrame, now: Column) -> DataFrame:
+    """What each sensor did in the 24 hours up to ``days_ago``. Older history counts as one day."""
+    is_faulty = ~is_finite("measurement") | F.coalesce(is_implausible(), F.lit(False))
+    measured = with_sensor_id(readings).select(
+        "sensor_id",
+        F.col("ts").alias("heard"),
+        _within(F.col("voltage"), _VOLTS).alias("rest_voltage"),
+        is_faulty.cast("double").alias("fault_share"),
     )
-
-
-def _days_ahead(days: DataFrame) -> DataFrame:
-    """Repeat each sensor-day for each day of the horizon, with the battery expected by then."""
-    trend = F.zeroifnull(finite_or_null("volts_per_day"))
-    shortfall = -(F.col("headroom") + trend * F.col("days_ahead"))
-    repeated = days.withColumn("days_ahead", F.explode(F.lit(list(range(1, HORIZON_DAYS + 1)))))
-    return repeated.withColumn("expected_shortfall", clamp(shortfall, -FULL_HEADROOM, 0.0))
-
-
-def hazard_examples(days: DataFrame) -> DataFrame:
-    """The later days that a working sensor was seen to reach, and whether it ``fails`` on them."""
-    reached = F.col("day") + F.col("days_ahead")
+    tested = checks.select(
+        "sensor_id",
+        F.col("checked_at").alias("heard"),
+        _within(F.col("load_voltage"), _VOLTS).alias("load_voltage"),
+        _within(F.col("retries"), _RETRIES).alias("retries"),
+        _within(F.abs("test_error"), _TEST_ERROR).alias("test_error"),
+    )
+    logged = log.where(F.col("kind").isin(FAILURE, *MENDS)).select(
+        "sensor_id",
+        F.when(F.col("kind") == FAILURE, F.col("happened_at")).alias("failed"),
+        F.when(F.col("kind") != FAILURE, F.col("happened_at")).alias("mended"),
+    )
+    times = ["heard", "failed", "mended"]
+    values = ["rest_voltage", "load_voltage", "retries", "test_error", "fault_share"]
+    age = floor_div(micros_between(F.coalesce(*times), now), micros(DAY))
     return (
-        _days_ahead(days.where(~F.col("has_failed")))
-        .where(reached <= F.coalesce("next_failure", "last_day"))
-        .withColumn("fails", reached.eqNullSafe(F.col("next_failure")))
+        union_all(measured, tested, logged)
+        .groupBy("sensor_id", F.least(age, F.lit(HISTORY_DAYS)).alias("days_ago"))
+        .agg(*(F.max(name).alias(name) for name in times), *(F.avg(v).alias(v) for v in values))
     )
 
 
-def weekly_risks(days: DataFrame, model: LogisticModel) -> DataFrame:
-    """Each sensor's risk in the week after its last report. It is 1 if it has failed already."""
-    shown = ["sensor_id", "has_failed", "last_ts", "voltage", "volts_per_day", "fault_share"]
-    risk = F.when(F.col("has_failed"), 1.0).otherwise(1 - F.product(1 - model.probability()))
-    latest = days.where(F.col("day") == F.col("last_day"))
-    return _days_ahead(latest).groupBy(*shown, "silent_share").agg(risk.alias("failure_risk"))
+def daily_looks(days: DataFrame, now: Column) -> DataFrame:
+    """Each sensor's warning signs on every day since it was first known, and whether it ``fails``.
+
+    Signs from before a repair say nothing about the time after it, and are left out.
+    """
+    every_day = F.explode(F.sequence(F.lit(0), F.greatest(F.max("days_ago"), F.lit(0))))
+    grid = days.groupBy("sensor_id").agg(every_day.alias("days_ago"))
+    so_far = Window.partitionBy("sensor_id").orderBy(F.desc("days_ago"))
+    since_mend = Window.partitionBy("sensor_id", "last_mended").orderBy(F.desc("days_ago"))
+
+    def current(name: str) -> Column:
+        return F.last(name, ignorenulls=True).over(since_mend)
+
+    def lately(name: str) -> Column:
+        last_two_days = F.avg(name).over(since_mend.rangeBetween(-1, 0))
+        return F.coalesce(last_two_days, current(name), F.lit(0.0))
+
+    def usually(name: str) -> Column:
+        return F.avg(name).over(since_mend.rangeBetween(-14, -4))
+
+    def rise(name: str) -> Column:
+        return F.zeroifnull(F.log1p(lately(name)) - F.log1p(usually(name)))
+
+    batteries = ["load_voltage", "rest_voltage"]
+    voltage = F.coalesce(*map(current, batteries))
+    is_mended = F.coalesce(F.col("last_mended") >= F.col("last_failed"), F.lit(False))
+    history = {f"last_{name}": F.max(name).over(so_far) for name in ("heard", "failed", "mended")}
+    history["as_of"] = F.timestamp_micros(F.unix_micros(now) - F.col("days_ago") * micros(DAY))
+    history["fails"] = F.count("failed").over(so_far.rangeBetween(1, HORIZON_DAYS)) > 0
+    signs = {
+        "has_failed": F.col("last_failed").isNotNull() & ~is_mended,
+        "voltage": voltage,
+        "low_voltage": F.greatest(SOUND_VOLTS - voltage, F.lit(0.0)),
+        "voltage_sag": F.coalesce(*(usually(b) - current(b) for b in batteries), F.lit(0.0)),
+        "log_retries": F.log1p(lately("retries")),
+        "retry_rise": rise("retries"),
+        "log_test_error": F.log1p(lately("test_error")),
+        "test_error_rise": rise("test_error"),
+        "log_silence": F.log1p(F.zeroifnull(micros_between("last_heard", "as_of")) / micros(DAY)),
+        "gap_share": F.avg(F.isnull("heard").cast("int")).over(since_mend.rangeBetween(-6, 0)),
+        **{name: lately(name) for name in ("retries", "test_error", "fault_share")},
+    }
+    looks = grid.join(days, ["sensor_id", "days_ago"], "left").withColumns(history)
+    return looks.withColumns(signs).select("sensor_id", "days_ago", *history, *signs)
+
+
+def held_out_quality(working: DataFrame) -> DataFrame:
+    """How well a model made a week ago foretold the last week, beside a ranking by voltage alone."""
+    known_then = working.where(F.col("days_ago") >= 2 * HORIZON_DAYS)
+    model = LogisticModel.fit(known_then, _WARNING_SIGNS, "fails")
+    a_week_ago = working.where(F.col("days_ago") == HORIZON_DAYS)
+
+    def quality(ranking: str, score: Column) -> DataFrame:
+        judged = classification_quality(a_week_ago.withColumn("probability", score), "fails")
+        return judged.select(F.lit(ranking).alias("ranking"), "*")
+
+    by_voltage = quality("voltage", -F.coalesce("voltage", F.lit(_VOLTS[1]))).drop("brier_score")
+    return union_all(quality("model", model.probability()), by_voltage)
 
 
 def predict_sensor_failure(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Rank all sensors that ever reported by their risk of failing within a week.
+    """Rank the working sensors by their risk of failing within a week from now.
 
-    The risk is learned from voltage, its trend, faulty values and silent days before past
-    failures. Equal risks rank by voltage, which is all there is to go on before a first failure.
-    The model replaces the table ``failure_model``, and how well it fits ``failure_model_fit``.
+    The risk is learned from the voltage, lost messages, odd values and silences that came before
+    logged failures. Equal risks rank by voltage, which is all there is to go on before a first
+    failure. Sensors that are out of order are listed too, without a risk or a rank. The model
+    replaces the table ``failure_model``, and its test on the last week ``failure_model_test``.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    days = materialize(sensor_days(tables.readings))
-    examples = hazard_examples(days)
-    model = LogisticModel.fit(examples, _WARNING_SIGNS, "fails", rising_only=True)
+    readings, checks, log = tables.readings, tables.health_checks, tables.maintenance_log
+    now = F.greatest(
+        newest_time(readings), newest_time(checks, "checked_at"), newest_time(log, "happened_at")
+    )
+    looks = materialize(daily_looks(materialize(sensor_days(readings, checks, log, now)), now))
+
+    # Before the log began, nobody wrote failures down.
+    is_on_record = F.col("as_of") >= log.agg(F.min("happened_at")).scalar()
+    working = materialize(looks.where(is_on_record & ~F.col("has_failed")))
+    store(held_out_quality(working), out_dir, "failure_model_test")
+    examples = working.where(F.col("days_ago") >= HORIZON_DAYS)
+    model = LogisticModel.fit(examples, _WARNING_SIGNS, "fails")
     store(model.to_table(spark), out_dir, "failure_model")
-    fitted = examples.withColumn("probability", model.probability())
-    store(classification_quality(fitted, "fails"), out_dir, "failure_model_fit")
 
-    risks = weekly_risks(days, model)
+    risk = F.when(~F.col("has_failed"), model.probability()).alias("failure_risk")
+    risks = looks.where(F.col("days_ago") == 0).select("sensor_id", risk, *_SHOWN)
     most_urgent_first = [F.desc("failure_risk"), F.asc_nulls_last("voltage"), "sensor_id"]
     ranked = numbered(risks, [], most_urgent_first, "position")
-    return with_space(ranked, tables.sensors, "left").select(
-        (F.col("position") + 1).alias("risk_rank"), "space_id", *risks.columns
-    )
+    rank = F.when(~F.col("has_failed"), F.col("position") + 1).alias("risk_rank")
+    return with_space(ranked, tables.sensors, "left").select(rank, "space_id", *risks.columns)

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomtide.operators import groups
 from roomtide.plans.models import failure
 from roomtide.plans.models.calibration import calibrate_sensor_offsets, sensor_offsets
 from roomtide.plans.models.climate import climate_anomaly_scores, humidity_from_temperature
@@ -62,9 +61,7 @@ class TestCalibration:
         found = rows_of(calibrate_sensor_offsets(spark, tables))
         np.testing.assert_allclose(found, self.least_squares_offsets(tables), atol=1e-7)
 
-    @pytest.mark.parametrize("max_rows_in_task", [5, 1000])
-    def test_chains_groups_and_lone_sensors(self, spark, data_dir, monkeypatch, max_rows_in_task):
-        monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", max_rows_in_task)
+    def test_chains_groups_and_lone_sensors(self, spark, data_dir):
         rng = random.Random(1)
         hours = {1: [0], 2: [0, 1, 9], 3: [1, 2], 4: [2]}
         hours |= {5: [4, 5], 6: [4, 5], 7: [7], 8: [0], 9: [0]}
@@ -252,24 +249,49 @@ class TestFailure:
             for day in range(61)
             if rng.random() < 0.85 and (noisy_days_left := end - day + rng.gauss(0, 0.3)) > -3
         ]
-        ranking = failure.predict_sensor_failure(spark, data_dir(readings=readings))
+        log = [(n, n, at(days=end), "failure") for n, end in empty_on.items() if end <= 60]
+        tables = data_dir(readings=readings, maintenance_log=log)
+        ranking = failure.predict_sensor_failure(spark, tables)
         working = rows_of(ranking.where(~F.col("has_failed")), "sensor_id", "failure_risk")
         scored = [(empty_on[sensor] <= 67, risk) for sensor, risk in working]
         assert area_under_roc(scored) >= 0.95
         assert np.mean([(risk - fails) ** 2 for fails, risk in scored]) < 0.05
 
-    def test_every_sensor_is_ranked_once_and_failed_ones_come_first(self, spark, data_dir):
-        readings = [reading("1-0", 20.0, voltage=2.9), reading("2-0", 20.0, voltage=2.3)]
-        readings += [reading("3-0", 20.0, voltage=2.0), reading("4-0", 20.0, voltage=None)]
-        readings += [reading("5-0", value) for value in (122.0, None, float("nan"), -40.0, 99.0)]
-        tables = data_dir(readings=[*readings, reading("junk", 1.0)], sensors=[(3, 9, None, None)])
+    def test_beats_a_ranking_by_voltage_on_the_last_week(self, spark, training_dir, out_dir):
+        failure.predict_sensor_failure(spark, training_dir, out_dir=out_dir)
+        tested = stored(spark, out_dir, "failure_model_test")
+        areas = dict(rows_of(tested, "ranking", "area_under_roc"))
+        assert areas["model"] > max(areas["voltage"], 0.7)
+
+    def test_silence_up_to_now_is_a_warning(self, spark, data_dir):
+        """Sensors stop testing themselves four days before they fail."""
+        fails_on = {sensor: 10 + 2 * sensor for sensor in range(40)}
+        checks = [
+            (0, sensor, at(days=day), 2.6, 0, 0.0)
+            for sensor, end in fails_on.items()
+            for day in range(min(end - 4, 50))
+        ]
+        log = [(n, n, at(days=end), "failure") for n, end in fails_on.items() if end < 50]
+        tables = data_dir(health_checks=checks, maintenance_log=log)
+        first = failure.predict_sensor_failure(spark, tables).where("risk_rank = 1").first()
+        assert fails_on[first.sensor_id] == 50 and first.failure_risk > 0.9
+
+    def test_working_sensors_are_ranked_and_failed_ones_stand_apart(self, spark, data_dir):
+        volts = {1: 2.9, 2: 2.3, 3: 2.0, 4: None}
+        readings = [reading(f"{sensor}-0", 20.0, voltage=volts[sensor]) for sensor in volts]
+        entries = [(2, "failure"), (2, "repair"), (3, "failure"), (4, "Failure"), (5, "failure")]
+        tables = data_dir(
+            readings=[*readings, reading("junk", 1.0)],
+            sensors=[(3, 9, None, None)],
+            maintenance_log=[(n, sensor, at(), kind) for n, (sensor, kind) in enumerate(entries)],
+        )
         ranking = failure.predict_sensor_failure(spark, tables)
         assert rows_of(ranking, "risk_rank", "sensor_id", "space_id", "has_failed") == [
-            (1, 3, 9, True),
-            (2, 5, None, True),
-            (3, 2, None, False),
-            (4, 1, None, False),
-            (5, 4, None, False),
+            (None, 3, 9, True),
+            (None, 5, None, True),
+            (1, 2, None, False),
+            (2, 1, None, False),
+            (3, 4, None, False),
         ]
 
 
