@@ -24,6 +24,7 @@ from roomtide.plans.frequency.snapshots import (
 )
 from roomtide.plans.ingestion.chain import raw_log_to_statistics
 from roomtide.plans.ingestion.log import prepare_log
+from roomtide.plans.ingestion.resending import replay_readings_to_topics
 from roomtide.plans.ingestion.topics import publish_log_to_topics
 from roomtide.plans.maintenance.backfill import backfill_log_merge
 from roomtide.plans.maintenance.compaction import compact_readings
@@ -50,6 +51,7 @@ from roomtide.plans.reports.clipping import clipped_statistics
 from roomtide.plans.reports.comparisons import period_over_period_change, warmest_and_coldest_spaces
 from roomtide.plans.reports.conditions import hourly_space_conditions
 from roomtide.plans.reports.ends import earliest_and_latest_readings
+from roomtide.plans.reports.open_data import publish_open_data
 from roomtide.plans.reports.percentiles import measurement_percentiles
 from roomtide.plans.reports.schedules import (
     daytime_periods,
@@ -70,6 +72,7 @@ from roomtide.streaming.deduplication import stream_deduplicate_messages
 from roomtide.streaming.frequency import frequent_temperature_snapshots, stream_frequent_values
 from roomtide.streaming.landing import land_topic_messages
 from roomtide.streaming.lateness import stream_late_readings
+from roomtide.streaming.live_dashboard import topics_to_live_dashboard
 from roomtide.streaming.movement import stream_movement_light_pairs, stream_occupancy_sessions
 from roomtide.streaming.preview import batch_preview
 from roomtide.streaming.reception import (
@@ -89,6 +92,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         prepare_log,
         publish_log_to_topics,
         raw_log_to_statistics,
+        replay_readings_to_topics,
     ),
     "Registry": (
         build_dimensions,
@@ -112,6 +116,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         slot_label_shifts,
         privacy_slot_contrast,
         clipped_statistics,
+        publish_open_data,
     ),
     "Frequent values": (
         latest_frequent_values,
@@ -177,6 +182,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         ingest_readings,
         ingest_timeslots,
         frequent_temperature_snapshots,
+        topics_to_live_dashboard,
         batch_preview,
         stream_frequent_values,
         stream_trailing_statistics,

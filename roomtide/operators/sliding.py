@@ -163,15 +163,19 @@ def _frequent(stretches: DataFrame, totals: DataFrame, shares: str, factor: floa
     """Test counts that hold over a stretch of a block against that block's windows.
 
     A block has at most one totals row per slide, so each stretch meets a fixed number of them.
-    An even share is at least one reading, so counts up to ``factor`` are left out beforehand.
+    Counts below the lowest limit of all their block's windows are left out beforehand.
     """
+    even_share = F.call_function("div", F.col("total_count"), F.greatest(shares, F.lit(1)))
+    lowest = totals.groupBy("block").agg(F.min(even_share).alias("least_share"))
     in_stretch = F.col("slide").between(F.col("first_slide"), F.col("last_slide"))
     return (
         stretches.where(F.col("n") > factor)
+        .join(lowest, "block")
+        .where(F.col("n") > F.col("least_share") * factor)
         .join(totals, "block")
         .where(in_stretch & is_frequent("n", shares, factor))
         .withColumn("frequency", F.col("n") / F.col("total_count"))
-        .drop("block", "first_slide", "last_slide")
+        .drop("block", "least_share", "first_slide", "last_slide")
     )
 
 

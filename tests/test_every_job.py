@@ -17,12 +17,12 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 
 @pytest.fixture(scope="module")
-def started(request, spark):
+def started(request, event_log):
     """Starts the selected cases side by side, as a job on small tables keeps just one core busy."""
 
     def run(name: str, folder: str) -> tuple[pa.Table, str]:
-        result = JOBS[name](spark.newSession(), folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        session, tag = event_log.new_session()
+        return JOBS[name](session, folder).toArrow(), tag
 
     selected = [item for item in request.session.items if "started" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
@@ -43,10 +43,12 @@ def test_matches_its_sql_twin(request, started, name, tables):
 
 @pytest.mark.parametrize("tables", ["awkward_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_has_rows_and_a_plan_that_scales(started, name, tables):
-    rows, plan = started[name, tables].result()
+def test_has_rows_and_runs_only_plans_that_scale(started, event_log, name, tables):
+    rows, tag = started[name, tables].result()
+    steps = event_log.steps(tag)
     assert rows.num_rows > 0
-    assert not UNSCALABLE_STEPS.search(plan)
+    assert any(step.startswith("FileScan") and "/awkward" in step for step in steps)
+    assert list(filter(UNSCALABLE_STEPS.match, steps)) == []
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])

@@ -1,15 +1,19 @@
-"""The paths that only very large groups take, forced here by making every limit tiny."""
+"""What only very large groups bring about, forced here by making every limit tiny."""
+
+import os
+from pathlib import Path
 
 import pytest
 
+from roomtide import session
 from roomtide.catalog import JOBS
-from roomtide.operators import groups, joins, sequences
-from roomtide.plans.ingestion.log import with_time_rank
+from roomtide.operators import joins, sequences
 from roomtide.plans.series.rolling import with_last_hour
 from roomtide.session import settings
 from roomtide.streaming import job as stream_job
 from roomtide.streaming import replay
 from tests.support.comparing import assert_matches_twin
+from tests.support.tables import at, reading, write_rows
 
 
 @pytest.fixture
@@ -17,20 +21,12 @@ def matches_twin(spark, awkward_dir):
     return lambda name: assert_matches_twin(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["clipped_statistics", "fill_silent_sensors", "rolling_hour_statistics"]
-)
-def test_groups_too_large_for_a_task(matches_twin, monkeypatch, name):
-    monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", 15)
-    assert matches_twin(name)
-
-
 @pytest.mark.parametrize(
     "name",
     [
         "humidity_at_temperature",
         "landed_file_audit",
-        "prepare_log",
+        "replay_readings_to_topics",
         "reporting_gaps",
         "stuck_sensor_runs",
         "time_weighted_daily_mean",
@@ -38,9 +34,42 @@ def test_groups_too_large_for_a_task(matches_twin, monkeypatch, name):
 )
 def test_series_that_span_many_blocks(matches_twin, monkeypatch, name):
     monkeypatch.setattr(sequences, "BLOCK_BITS", 2)
+    monkeypatch.setattr(sequences, "TIME_BLOCK_BITS", 20)
     assert matches_twin(name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "humidity_at_temperature",
+        "lights_on_while_vacant",
+        "resample_to_quarter_hours",
+        "time_weighted_daily_mean",
+    ],
+)
+def test_the_series_of_one_busy_sensor_is_spread_without_a_copy(event_log, data_dir, name):
+    readings = [reading(f"7-{step % 4}", 400.0, at(minutes=step // 4)) for step in range(40_000)]
+    spark, tag = event_log.new_session()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert JOBS[name](spark, data_dir(readings=readings, sensors=[(7, 1, 0, 0)])).collect()
+    assert event_log.most_rows_in_a_task(tag) < len(readings) / 8
+    assert not any("WriteFiles" in step or "rangepart" in step for step in event_log.steps(tag))
+
+
+def test_a_log_is_sorted_once_and_an_instant_may_span_its_files(event_log, data_dir):
+    seconds = [30 if number % 3 else number % 60 for number in range(900)]
+    tables = data_dir()
+    os.remove(f"{tables}/raw_log.parquet")
+    for part in range(6):
+        lines = [f"2024-01-05 12:00:{second:02d}. 7-0 20 2.7" for second in seconds[part::6]]
+        write_rows(Path(tables, "raw_log.parquet", f"{part}.parquet"), "raw_log", enumerate(lines))
+    spark, tag = event_log.new_session()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    assert_matches_twin(JOBS["prepare_log"](spark, tables), JOBS["prepare_log"], tables)
+    assert sum("rangepartitioning" in step for step in event_log.steps(tag)) == 1
+
+
 @pytest.mark.parametrize(
     "name", ["sensor_statistics", "stream_current_readings", "stream_municipality_statistics"]
 )
@@ -51,15 +80,13 @@ def test_a_registry_too_large_to_broadcast(matches_twin, monkeypatch, name):
 
 @pytest.mark.parametrize("name", ["stream_movement_light_pairs", "stream_occupancy_sessions"])
 def test_a_replay_in_many_shuffled_loads_with_state_on_disk(matches_twin, monkeypatch, name):
-    monkeypatch.setattr(replay, "LOAD_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(session, "BATCH_BYTES_PER_TASK", 10_000)
     monkeypatch.setattr(replay, "MAX_LOADS_PER_TASK", 2)
     monkeypatch.setattr(stream_job, "_LOCAL_DISK_SETTINGS", stream_job.STATE_ON_DISK)
     assert matches_twin(name)
 
 
-@pytest.mark.parametrize("operator", [with_time_rank, with_last_hour])
-def test_joins_back_to_a_third_of_copies_are_split(spark, monkeypatch, capsys, operator):
-    monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", 15)
+def test_the_join_back_to_a_third_of_copies_is_split(spark, capsys):
     readings = spark.range(60_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS reading_id",
         "'7-0' AS sensor_key",
@@ -73,7 +100,7 @@ def test_joins_back_to_a_third_of_copies_are_split(spark, monkeypatch, capsys, o
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with settings(spark, tiny_limits):
-        result = operator(readings)
+        result = with_last_hour(readings)
         assert result.toArrow().num_rows == 60_000
         result.explain()
     assert "skew=true" in capsys.readouterr().out
