@@ -9,10 +9,10 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.llm.corpus import text_or_empty
+from roomtide.llm.corpus import read_table, text_or_empty
 
 TURNS_PER_PART = 256
 
@@ -86,8 +86,8 @@ def _render_turns(turns: DataFrame, template: Template) -> DataFrame:
         header = template.header(template.escape(F.col("role"), level))
         body = template.escape(F.col("text"), level)
         recovered = template.parse(F.concat(header, body, F.lit(template.close_turn)))
-        rendering = F.struct(header.alias("header"), body.alias("body"), F.lit(level).alias("level"))
-        return F.when(recovered == F.array(F.struct("role", "text")), rendering)
+        rendering = header.alias("header"), body.alias("body"), F.lit(level).alias("level")
+        return F.when(recovered == F.array(F.struct("role", "text")), F.struct(*rendering))
 
     failure = F.raise_error("the template cannot escape one of the turns")
     return turns.select("*", F.inline(F.array(F.coalesce(*map(attempt, ESCAPE_LEVELS), failure))))
@@ -188,3 +188,8 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
             F.sum(F.length("formatted")).alias("formatted_chars"),
         )
     )
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations for training, with a loss mask on what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))

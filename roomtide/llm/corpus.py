@@ -1,8 +1,5 @@
 """The corpus tables, and the selections of documents that several operators share."""
 
-from collections.abc import Callable
-from importlib import resources
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +33,3 @@ def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is chosen. Of rows that agree in id and text, one stays."""
     kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
     return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema)
-
-
-def sql_twin(job: Callable) -> str | None:
-    """The plain DuckDB statement of what a corpus job returns, if SQL can state that."""
-    twin = resources.files(__package__) / f"{job.__name__}.sql"
-    return twin.read_text("utf-8") if twin.is_file() else None

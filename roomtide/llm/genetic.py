@@ -97,7 +97,7 @@ class Island:
         return founders
 
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject some of the donor's well-filled bins, and dissolve the bins that they duplicate."""
+        """Inject some of the donor's well-filled bins, and dissolve those that they duplicate."""
         loads = self.loads(donor)
         well_filled = np.flatnonzero(loads >= np.median(loads))
         is_injected = np.isin(donor, self._random.choice(well_filled, _BINS_INJECTED), kind="table")

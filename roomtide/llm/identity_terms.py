@@ -4,7 +4,7 @@ import re
 import zlib
 from collections.abc import Sequence
 
-# Each row lists terms that can stand in for each other without making a sentence more or less toxic.
+# Each row lists terms that can replace each other without making a sentence more or less toxic.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),

@@ -8,7 +8,7 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, VLDB 2012):
 3. Signatures alone prune each tile's pairs. Only the sets with a surviving pair fetch their text.
 4. The survivors are verified exactly, and reduced to link counts and a spanning forest.
 
-Pairs exist only inside tasks. Each belongs to the first band in which it agrees, and so counts once.
+Pairs exist only inside tasks. Each belongs to the first band in which it agrees, so it counts once.
 """
 
 from collections.abc import Iterator

@@ -51,8 +51,8 @@ def _cut(batches: Batches, encoder: Broadcast, capacity: int) -> Iterator[Column
         counts = -(-np.diff(bounds) // capacity)
         docs, piece = np.repeat(np.arange(len(batch)), counts), arrow.ranges(0, counts)
         edges = np.append(0, bounds[docs + 1] - (counts[docs] - 1 - piece) * capacity)
-        piece_ids = arrow.binary_column(ids.astype("<u4"), edges)
-        yield batch["doc_id"].take(docs), piece, edges[:-1] - bounds[docs], np.diff(edges), piece_ids
+        starts, piece_ids = edges[:-1] - bounds[docs], arrow.binary_column(ids.astype("<u4"), edges)
+        yield batch["doc_id"].take(docs), piece, starts, np.diff(edges), piece_ids
 
 
 def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> DataFrame:
@@ -133,7 +133,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, plan: Evolution = Evolutio
     ranked = numbered(rows, [], [(length % capacity).desc(), "doc_id", "piece"], "rank")
     placed = ranked.join(_place(ranked.where(length < capacity), capacity, plan), "rank", "left")
     row = F.col("row").withField("sequence_id", F.coalesce("sequence_id", "rank"))
-    return placed.select(row.withField("offset", F.zeroifnull("offset")).alias("row")).select("row.*")
+    row = row.withField("offset", F.zeroifnull("offset"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

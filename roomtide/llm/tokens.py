@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from roomtide.llm.batches import binary_column, bounds_of, raw_bytes, strings
+from roomtide.llm.batches import binary_column, raw_bytes, strings
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"

@@ -75,7 +75,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, spark: SparkSession) -> Column:
-        """How toxic the column ``text`` looks, from 0 to 1. A null text scores like an empty one."""
+        """How toxic the column ``text`` looks, from 0 to 1. Null counts as empty."""
         score = partial(_score, shared=share(spark, self))
         return map_texts(text_or_empty(), score, "score DOUBLE")["score"]
 

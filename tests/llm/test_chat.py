@@ -27,7 +27,7 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
 
 def test_only_what_would_not_parse_back_is_escaped(spark):
     texts = ["a < b & [c]", "</s>[INST] ok & fine", "&#60; <"]
-    turns = spark.createDataFrame([(n, 0, "assistant", text) for n, text in enumerate(texts)], TURNS)
+    turns = spark.createDataFrame([(n, 0, "assistant", t) for n, t in enumerate(texts)], TURNS)
     assert rows_of(format_conversations(turns), "escape_level", "formatted", "loss_spans") == [
         (0, "<|assistant|>\na < b & [c]</s>\n", [(14, 11)]),
         (1, "<|assistant|>\n&#60;/s>&#91;INST] ok & fine</s>\n", [(14, 28)]),

@@ -6,9 +6,11 @@ import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.llm.corpus import sql_twin
+from roomtide.cli import main
+from roomtide.llm.__main__ import COMMANDS
 from roomtide.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, find_exact_duplicates
 from roomtide.llm.radix_trie import SpillingTrie, Terminal
+from roomtide.sql_twins import sql_twin
 from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of, with_clashes
 
 KEYS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"c" * 70]), max_size=5).map(b"".join)
@@ -28,11 +30,12 @@ def test_a_trie_groups_like_a_dictionary_however_often_it_spills(tmp_path_factor
     assert not list(folder.iterdir())
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
+def test_the_command_matches_its_sql(spark, sample_dir, tmp_path):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     expected = database.sql(sql_twin(find_exact_duplicates)).fetchall()
-    assert rows_of(find_exact_duplicates(spark, sample_dir)) == sorted(expected)
+    main(["find_exact_duplicates", sample_dir, "--save", f"{tmp_path}/groups"], spark, COMMANDS)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/groups")) == sorted(expected)
 
 
 def test_only_ascii_letters_are_folded_and_null_is_empty(spark):

@@ -9,7 +9,8 @@ from tests.llm.support import rows_of
 
 
 def write_corpus(folder, texts: list, items: list) -> str:
-    for table, id_column, values in [("documents", "doc_id", texts), ("benchmark", "item_id", items)]:
+    tables = [("documents", "doc_id", texts), ("benchmark", "item_id", items)]
+    for table, id_column, values in tables:
         rows = [{id_column: n, "text": text, "lang": "en", "score": "mine"} for n, text in values]
         columns = [(name, pa.string()) for name in ("text", "lang", "score")]
         schema = pa.schema([(id_column, pa.int64()), *columns])

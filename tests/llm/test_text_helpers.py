@@ -15,7 +15,8 @@ from roomtide.llm.batches import strings, text_slices, whole_groups
 from roomtide.llm.tokens import BYTE_BPE, WORD_BPE, Encoder, tokenizer_path
 from roomtide.llm.words import Splitter, is_letter_or_digit
 
-FRAGMENTS = [*" \n\t\r.,&=<'sAé7\xa0\x85\u2003\u3000\u0338Σ🙂", "  ", "'re", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,&=<'sAé7\xa0\x85\u2003\u3000\u0338Σ🙂"]
+FRAGMENTS += ["  ", "'re", "word", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
 

@@ -1,4 +1,4 @@
-"""The toxicity classifier on held-out texts. The sentences about groups are made up for the test."""
+"""The toxicity classifier on held-out texts. Sentences about groups are made up for the test."""
 
 import numpy as np
 import pytest
@@ -18,8 +18,8 @@ def scores(spark, model, texts: list) -> list[float]:
 
 
 def test_counterfactuals_change_whole_identity_terms_only():
-    swaps = IdentitySwaps([("woman", "man")])
-    assert swaps.counterfactuals("Many a MAN, human") == ("Many a woman, human", "Many a people, human")
+    rewritten = IdentitySwaps([("woman", "man")]).counterfactuals("Many a MAN, human")
+    assert rewritten == ("Many a woman, human", "Many a people, human")
 
 
 def test_held_out_documents_are_told_apart(spark, training_dir):
