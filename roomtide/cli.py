@@ -22,7 +22,9 @@ from roomtide.sources.versioned import list_unused_folders, read_versioned_table
 from roomtide.streaming.job import StreamJob
 from roomtide.streaming.live import follow_landing, follow_readings, follow_topics
 
-COMMANDS: dict[str, tuple[Callable[..., DataFrame | StreamJob], ...]] = {
+type Commands = dict[str, tuple[Callable[..., DataFrame | StreamJob], ...]]
+
+COMMANDS: Commands = {
     "Text files": (load_location_files, sort_log_files, load_log_files, send_log_files),
     "Live feeds": (follow_topics, follow_landing, follow_readings),
     "Stored results": (stored_frequent_values, read_versioned_table, list_unused_folders),
@@ -32,9 +34,9 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame | StreamJob], ...]] = {
 _PARSERS = {datetime: datetime.fromisoformat, SlidingWindow: SlidingWindow.parse}
 
 
-def _overview() -> str:
+def _overview(by_subject: Commands) -> str:
     lines = []
-    for subject, commands in COMMANDS.items():
+    for subject, commands in by_subject.items():
         lines += ["", f"{subject}:"]
         for command in commands:
             lines.append(f"  {command.__name__}: {command.__doc__.splitlines()[0]}")
@@ -65,11 +67,11 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    layout = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("roomtide", epilog=_overview(), formatter_class=layout)
+def build_parser(by_subject: Commands) -> argparse.ArgumentParser:
+    overview, layout = _overview(by_subject), argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser("roomtide", epilog=overview, formatter_class=layout)
     choices = parser.add_subparsers(metavar="COMMAND", required=True, help="one of those below")
-    for commands in COMMANDS.values():
+    for commands in by_subject.values():
         for command in commands:
             description = inspect.getdoc(command)
             options = choices.add_parser(command.__name__, description=description)
@@ -77,9 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Commands = COMMANDS,
+) -> None:
     """Run one command. A result is printed or saved, and a live job runs until it is stopped."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     command, rows_to_show, path = (options.pop(name) for name in ("command", "show", "save"))
     result = command(spark or build_session(), **options)
     if isinstance(result, StreamJob):

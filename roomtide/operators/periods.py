@@ -23,7 +23,7 @@ from roomtide.sources.schemas import DATE_FOLDER
 
 
 def _newest_dates_first(rows: DataFrame) -> Iterator[DataFrame]:
-    """All rows of a table with date folders: the newest folder's, and then ever longer stretches."""
+    """All rows of a table with date folders: the newest folder's, then ever longer stretches."""
     dates = set(re.findall(rf"/{DATE_FOLDER}=(\d{{4}}-\d\d-\d\d)/", " ".join(rows.inputFiles())))
     newest_first, reach = sorted(dates, reverse=True), 1
     while reach < len(newest_first):

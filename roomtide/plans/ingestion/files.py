@@ -21,11 +21,13 @@ def load_log_files(spark: SparkSession, log: str, out_dir: str) -> DataFrame:
     return ingest_log(read_log(spark, log), out_dir)
 
 
-def send_log_files(spark: SparkSession, log: str, servers: str, *, partitions: int = 1) -> DataFrame:
+def send_log_files(
+    spark: SparkSession, log: str, servers: str, *, partitions: int = 1
+) -> DataFrame:
     """Send a gateway log to the Kafka topics, and return the lines that could not be routed.
 
-    Every topic must have that many ``partitions``. They are filled side by side, each in time order,
-    and a sensor always goes to the same one. Sending a log twice delivers it twice.
+    Every topic must have that many ``partitions``. They are filled side by side, each in time
+    order, and a sensor always goes to the same one. Sending a log twice delivers it twice.
     """
     routed = route_by_type(read_log(spark, log))
     kafka.send(as_messages(routed, topic_partition(partitions)), servers)

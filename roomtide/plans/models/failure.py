@@ -128,7 +128,7 @@ def daily_looks(days: DataFrame, now: Column) -> DataFrame:
 
 
 def held_out_quality(working: DataFrame) -> DataFrame:
-    """How well a model made a week ago foretold the last week, beside a ranking by voltage alone."""
+    """How well a model made a week ago foretold the last week, beside a ranking by voltage."""
     known_then = working.where(F.col("days_ago") >= 2 * HORIZON_DAYS)
     model = LogisticModel.fit(known_then, _WARNING_SIGNS, "fails")
     a_week_ago = working.where(F.col("days_ago") == HORIZON_DAYS)

@@ -30,7 +30,7 @@ def _release_places(spaces: DataFrame) -> DataFrame:
 def open_data(
     readings: DataFrame, sensors: DataFrame, spaces: DataFrame, smallest_pool: int = SMALLEST_POOL
 ) -> DataFrame:
-    """Per type, hour and released place, its ``space_count`` and the mean of those spaces' means."""
+    """Per type, hour and released place, its ``space_count`` and the mean of their means."""
     means = (
         with_space(usable(readings), sensors)
         .groupBy("space_id", "sensor_type", hour_start())

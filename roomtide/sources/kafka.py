@@ -62,5 +62,6 @@ def send(messages: DataFrame, servers: str) -> None:
     Each partition has a single sender, which is what keeps it in the order of ``sent_at``.
     """
     dealt = messages.repartition(task_count(messages.sparkSession), "topic", "partition_no")
-    writer = to_kafka_records(dealt.sortWithinPartitions("sent_at")).write.format(CONNECTOR).mode("append")
+    records = to_kafka_records(dealt.sortWithinPartitions("sent_at"))
+    writer = records.write.format(CONNECTOR).mode("append")
     writer.option("kafka.bootstrap.servers", servers).save()

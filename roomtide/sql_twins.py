@@ -17,5 +17,5 @@ def with_shared_selections(query: str) -> str:
 
 def sql_twin(job: Callable) -> str | None:
     """The complete statement for a job, or None if SQL cannot state its result."""
-    twin = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    twin = resources.files(job.__module__) / f"{job.__name__}.sql"
     return with_shared_selections(twin.read_text("utf-8")) if twin.is_file() else None

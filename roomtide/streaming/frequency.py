@@ -55,7 +55,7 @@ def _newest_slide(entries: DataFrame) -> Column:
 def _burst_step(
     entries: DataFrame, window: SlidingWindow, factor: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The newest slide may go on in the next batch, so it stays news and its snapshot stays open."""
+    """The newest slide may go on in the next batch, so it stays news and its snapshot open."""
     merged = [F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")]
     entries = materialize(entries.groupBy("slide", "measurement").agg(*merged))
     newest = _newest_slide(entries)

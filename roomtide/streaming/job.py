@@ -17,7 +17,7 @@ from roomtide.sources.folders import Folder
 from roomtide.sources.scratch import scratch_scope
 from roomtide.sources.tables import PARQUET_SETTINGS, read_batches, table_path
 
-# Spark's watermark starts in 1970 and drops all before. Times pass it this much later than they are.
+# Spark's watermark starts in 1970 and drops all before. So times pass it shifted by this much.
 WATERMARK_SHIFT = timedelta(days=1_000_000)
 
 # In microseconds since the epoch: later than any time with a four-digit year, shifted or not.
@@ -141,7 +141,7 @@ class StreamJob:
 
     def _confirm_end(self) -> None:
         if any(map(_has_dropped_rows, self._queries)):
-            raise RuntimeError("rows came after their windows had been written, and were not counted")
+            raise RuntimeError("rows came after their windows were written, and did not count")
         if self.is_closed and not self.has_ended:
             self._closing.write_note("_ended.txt", "All that was open has been written.")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomtide.domain import SENSOR_TYPES
 from roomtide.functions.labels import first_that_applies
 from roomtide.functions.text import tokens
-from roomtide.operators.parsing import RECORD_TOKENS, accepted, refused
+from roomtide.operators.parsing import RECORD_TOKENS, accepted
 from roomtide.sources.kafka import subscribed
 from roomtide.sources.tables import Tables
 from roomtide.sources.text_files import land_batch, read_landing

@@ -1,7 +1,7 @@
 """Starting the streaming jobs on live feeds. Each function returns the running job.
 
-With ``once`` a job takes what has arrived and then ends, which suits a scheduler. ``close`` does the
-same and then declares that the feed has ended for good, so that open windows and sessions are
+With ``once`` a job takes what has arrived and then ends, which suits a scheduler. ``close`` does
+the same and then declares that the feed has ended for good, so that open windows and sessions are
 written too. A job that had any refuses all later input.
 """
 

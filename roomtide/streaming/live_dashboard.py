@@ -76,6 +76,6 @@ def dashboard_history(snapshots: DataFrame, intervals: DataFrame) -> DataFrame:
 def topics_to_live_dashboard(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the live chain from the topics on, and list what the dashboard showed after each batch."""
+    """Run the chain from the topics on, and list what the dashboard showed after each batch."""
     job = replay(Tables(spark, data_dir).topic_messages, "sent_at", start_live_dashboard, out_dir)
     return dashboard_history(job.read("window"), job.read("intervals"))
