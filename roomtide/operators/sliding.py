@@ -5,7 +5,7 @@ depends on the time span and on the distinct values, not on how many readings th
 
 Copying each entry into all 120 windows of its hour is avoided too. Time is cut into blocks of one
 window length, an entry becomes three changes to a count, and running sums inside a block give the
-counts of every window. Windows are named by their last slide.
+counts of every window. All of that takes one shuffle. Windows are named by their last slide.
 
 An entry whose ``last_ts`` is null is old news: it counts in windows but does not cause one. Streams
 use this for the entries that they keep from earlier batches.
@@ -84,62 +84,59 @@ def _block_end(window: SlidingWindow) -> Column:
 
 
 def _value_counts(entries: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Each value's count ``n`` in the windows from ``slide`` up to ``until``, and what changed."""
+    """Each change to a value's count, with the count ``n`` from its ``slide`` to ``next_change``."""
 
-    def change(slide: Column, sign: int, is_arrival: bool) -> Column:
-        how = [F.lit(sign).alias("sign"), F.lit(is_arrival).alias("new")]
-        return F.struct(slide.alias("at"), *how)
+    def change(slide: Column, sign: int) -> Column:
+        return F.struct(slide.alias("at"), F.lit(sign).alias("sign"))
 
     slide = F.col("slide")
-    enters = change(slide, 1, True)
-    opens_next_block = change((floor_div(slide, window.span) + 1) * window.span, 1, False)
-    leaves = change(slide + window.span, -1, False)
-    changes = entries.select("*", F.inline(F.array(enters, opens_next_block, leaves))).select(
+    opens_next_block = change((floor_div(slide, window.span) + 1) * window.span, 1)
+    three = F.array(change(slide, 1), opens_next_block, change(slide + window.span, -1))
+    changes = entries.select("*", F.inline(three)).select(
         floor_div("at", window.span).alias("block"),
         F.col("at").alias("slide"),
+        slide.alias("entry_slide"),
         "measurement",
         F.col("sign").alias("entry_change"),
         (F.col("sign") * F.col("n")).alias("count_change"),
-        F.when(F.col("new"), F.col("last_ts")).alias("last_ts"),
+        F.when(F.col("at") == slide, F.col("last_ts")).alias("news_ts"),
     )
 
     in_order = Window.partitionBy("block", "measurement").orderBy("slide", F.desc("entry_change"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.withColumns(
+    return changes.repartition("block").withColumns(
         {
             "n": F.sum("count_change").over(so_far),
-            "until": F.coalesce(F.lead("slide").over(in_order), _block_end(window)),
+            "next_change": F.coalesce(F.lead("slide").over(in_order), _block_end(window)),
         }
     )
 
 
-def _window_totals(counts: DataFrame, window: SlidingWindow) -> DataFrame:
-    """The totals of the equal windows from each ``slide`` with a change up to ``until``."""
+def _with_totals(entries: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The changes with their window's totals. A slide's last one says ``until`` when those hold."""
     is_present = (F.col("n") > 0).cast("int")
     was_present = (F.col("n") > F.col("count_change")).cast("int")
-    is_arrival = F.col("last_ts").isNotNull()
-    changes = counts.groupBy("block", "slide").agg(
-        F.sum("count_change").alias("count_change"),
-        F.sum("entry_change").alias("entry_change"),
-        F.sum(is_present - was_present).alias("value_change"),
-        F.sum(F.when(is_arrival, F.col("count_change")).otherwise(0)).alias("slide_count"),
-        F.max("last_ts").alias("last_ts"),
-    )
+    arrived = F.when(F.col("news_ts").isNotNull(), F.col("count_change")).otherwise(0)
     so_far = Window.partitionBy("block").orderBy("slide")
-    return changes.select(
-        "block",
-        "slide",
-        F.coalesce(F.lead("slide").over(so_far), _block_end(window)).alias("until"),
-        F.sum("count_change").over(so_far).alias("total_count"),
-        F.sum("value_change").over(so_far).alias("distinct_values"),
-        F.sum("entry_change").over(so_far).alias("entry_count"),
-        "slide_count",
-        "last_ts",
+    same_slide = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    return _value_counts(entries, window).withColumns(
+        {
+            "until": F.coalesce(F.lead("slide").over(so_far), _block_end(window)),
+            "total_count": F.sum("count_change").over(so_far),
+            "distinct_values": F.sum(is_present - was_present).over(so_far),
+            "entry_count": F.sum("entry_change").over(so_far),
+            "slide_count": F.sum(arrived).over(same_slide),
+            "last_ts": F.max("news_ts").over(same_slide),
+        }
     )
 
 
+def _ends_slide() -> Column:
+    return F.col("until") > F.col("slide")
+
+
 def _has_arrivals() -> Column:
-    return F.col("slide_count") > 0
+    return F.col("last_ts").isNotNull()
 
 
 def window_totals(entries: DataFrame, window: SlidingWindow) -> DataFrame:
@@ -148,7 +145,9 @@ def window_totals(entries: DataFrame, window: SlidingWindow) -> DataFrame:
     ``total_count``, ``distinct_values`` and ``entry_count`` are over the window, ``slide_count``
     and ``last_ts`` over its last slide.
     """
-    return _window_totals(_value_counts(entries, window), window).where(_has_arrivals())
+    totals = _with_totals(entries, window).where(_ends_slide() & _has_arrivals())
+    counts = ["total_count", "distinct_values", "entry_count", "slide_count"]
+    return totals.select("slide", *counts, "last_ts")
 
 
 def is_frequent(count: ColumnOrName, shares: ColumnOrName, factor: float) -> Column:
@@ -159,23 +158,35 @@ def is_frequent(count: ColumnOrName, shares: ColumnOrName, factor: float) -> Col
     return as_column(count) * as_column(shares) > F.col("total_count") * factor
 
 
-def _frequent(stretches: DataFrame, totals: DataFrame, shares: str, factor: float) -> DataFrame:
-    """Test counts that hold over a stretch of a block against that block's windows.
+def _frequent(
+    changes: DataFrame, is_tested: Column, stretch_end: Column, shares: str, factor: float
+) -> DataFrame:
+    """Test each count ``n`` against the windows from its slide up to ``stretch_end``.
 
-    A block has at most one totals row per slide, so each stretch meets a fixed number of them.
-    Counts below the lowest limit of all their block's windows are left out beforehand.
+    A block has at most one window per slide, so they fit in an array. Counts below the lowest limit
+    of all of them are left out before they meet it.
     """
+    block = Window.partitionBy("block")
     even_share = F.call_function("div", F.col("total_count"), F.greatest(shares, F.lit(1)))
-    lowest = totals.groupBy("block").agg(F.min(even_share).alias("least_share"))
-    in_stretch = F.col("slide").between(F.col("first_slide"), F.col("last_slide"))
+    totals = F.struct("slide", "until", "total_count", shares, "last_ts")
+    lowest_limit = F.min(F.when(is_tested, even_share)).over(block) * factor
+    stretch = ["block", "measurement", "n", "entry_slide", "first_slide", "end_slide"]
+    marks = {
+        "first_slide": F.col("slide"),
+        "end_slide": stretch_end,
+        "totals": F.when(is_tested, totals),
+        "is_candidate": (stretch_end > F.col("slide")) & (F.col("n") > lowest_limit),
+    }
     return (
-        stretches.where(F.col("n") > factor)
-        .join(lowest, "block")
-        .where(F.col("n") > F.col("least_share") * factor)
-        .join(totals, "block")
-        .where(in_stretch & is_frequent("n", shares, factor))
+        changes.withColumns(marks)
+        .where(F.col("is_candidate") | F.col("totals").isNotNull())
+        .select(*stretch, "is_candidate", F.collect_list("totals").over(block).alias("windows"))
+        .where("is_candidate")
+        .select(*stretch, F.inline("windows"))
+        .where(F.col("slide").between(F.col("first_slide"), F.col("end_slide") - 1))
+        .where(is_frequent("n", shares, factor))
         .withColumn("frequency", F.col("n") / F.col("total_count"))
-        .drop("block", "least_share", "first_slide", "last_slide")
+        .drop("first_slide", "end_slide")
     )
 
 
@@ -187,17 +198,10 @@ def frequent_values(
     Only windows whose last slide has entries are tested, unless ``quiet_windows`` is set. Then a
     row stands for all the equal windows from ``slide`` up to, but not including, ``until``.
     """
-    counts = _value_counts(entries, window)
-    totals = _window_totals(counts, window)
-    stretches = counts.where(F.col("until") > F.col("slide")).select(
-        "block",
-        "measurement",
-        "n",
-        F.col("slide").alias("first_slide"),
-        (F.col("until") - 1).alias("last_slide"),
-    )
-    tested = totals if quiet_windows else totals.where(_has_arrivals())
-    return _frequent(stretches, tested, "distinct_values", factor)
+    changes = _with_totals(entries, window)
+    is_tested = _ends_slide() if quiet_windows else _ends_slide() & _has_arrivals()
+    frequent = _frequent(changes, is_tested, F.col("next_change"), "distinct_values", factor)
+    return frequent.drop("entry_slide")
 
 
 def frequent_entries(entries: DataFrame, window: SlidingWindow, factor: float) -> DataFrame:
@@ -205,18 +209,12 @@ def frequent_entries(entries: DataFrame, window: SlidingWindow, factor: float) -
 
     This finds bursts: a value comes once for each ``entry_slide`` in which it stood out.
     """
-    own_block = floor_div("slide", window.span)
-    stretches = entries.select(
-        F.explode(F.array(own_block, own_block + 1)).alias("block"),
-        "measurement",
-        "n",
-        F.col("slide").alias("entry_slide"),
-        F.col("slide").alias("first_slide"),
-        (F.col("slide") + window.span - 1).alias("last_slide"),
-    )
-    return _frequent(stretches, window_totals(entries, window), "entry_count", factor)
+    changes = _with_totals(entries, window).withColumn("n", F.col("count_change"))
+    leaves_at = F.col("entry_slide") + window.span
+    return _frequent(changes, _ends_slide() & _has_arrivals(), leaves_at, "entry_count", factor)
 
 
 def frequency_rank() -> Column:
     """1 plus the number of a window's frequent rows with a greater count."""
-    return F.rank().over(Window.partitionBy("slide").orderBy(F.desc("n"))).alias("frequency_rank")
+    by_count = Window.partitionBy("block", "slide").orderBy(F.desc("n"))
+    return F.rank().over(by_count).alias("frequency_rank")

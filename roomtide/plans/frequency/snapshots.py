@@ -17,13 +17,13 @@ from roomtide.operators.sliding import (
     window_totals,
 )
 from roomtide.sources import schemas
-from roomtide.sources.scratch import materialize, output_folder
+from roomtide.sources.scratch import output_folder
 from roomtide.sources.tables import Tables, conform, store
 
 
 def temperature_entries(readings: DataFrame, time: str, window: SlidingWindow) -> DataFrame:
-    """The counts per slide and rounded temperature, materialized as snapshots use them twice."""
-    return materialize(count_entries(temperatures(readings), time, window))
+    """The counts per slide and rounded temperature."""
+    return count_entries(temperatures(readings), time, window)
 
 
 def burst_snapshots(entries: DataFrame, window: SlidingWindow, factor: float) -> DataFrame:
