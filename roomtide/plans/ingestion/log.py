@@ -89,12 +89,11 @@ def _stretch_offsets(lines: DataFrame) -> DataFrame:
     last_rank = F.when(begins_instant, F.col("last_began") + F.col("offset"))
     rank_before = F.max(last_rank).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _with_instants(lines.drop("line"))
-        .groupBy(*_STRETCH)
+        lines.groupBy(*_STRETCH)
         .agg(
             F.count("*").alias("size"),
             F.max("place").alias("last_place"),
-            F.max("began").alias("last_began"),
+            F.max_by("place", F.struct("ts", -F.col("place"))).alias("last_began"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )

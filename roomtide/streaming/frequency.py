@@ -18,14 +18,14 @@ from roomtide.operators.sliding import (
     HISTORY_FACTOR,
     SLIDING_HOUR,
     SlidingWindow,
-    count_entries,
     entry_counts,
     rounded_value,
 )
 from roomtide.plans.frequency.snapshots import burst_snapshots, merged_snapshots
 from roomtide.sources.kafka import subscribed
 from roomtide.sources.scratch import materialize
-from roomtide.sources.tables import Tables
+from roomtide.sources.tables import Tables, column_names
+from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.job import StreamJob, unshifted
 from roomtide.streaming.replay import replay
 from roomtide.streaming.sinks import (
@@ -33,7 +33,7 @@ from roomtide.streaming.sinks import (
     appending,
     appending_with_open_end,
     carry_forward,
-    remembering,
+    has_batch,
 )
 from roomtide.streaming.timeliness import WATERMARK_DELAY, timely
 
@@ -49,34 +49,40 @@ _ENTRIES = "slide BIGINT, measurement DOUBLE, n BIGINT, last_ts TIMESTAMP"
 
 
 def _newest_slide(entries: DataFrame) -> Column:
-    return entries.agg(F.max("slide")).scalar()
-
-
-def _burst_step(
-    entries: DataFrame, window: SlidingWindow, factor: float
-) -> tuple[DataFrame, DataFrame]:
-    """The newest slide may go on in the next batch, so it stays news and its snapshot open."""
-    merged = [F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")]
-    entries = materialize(entries.groupBy("slide", "measurement").agg(*merged))
-    newest = _newest_slide(entries)
-    is_open = F.col("batch_start") == window.start_of(newest)
-    kept = entries.where(F.col("slide") > newest - window.span)
-    return (
-        burst_snapshots(entries, window, factor).withColumn("is_open", is_open),
-        kept.withColumn("last_ts", F.when(F.col("slide") == newest, F.col("last_ts"))),
-    )
+    return entries.select("slide").orderBy(F.desc("slide")).limit(1).scalar()
 
 
 def storing_burst_snapshots(
     job: StreamJob, name: str, factor: float, window: SlidingWindow = SLIDING_HOUR
 ) -> BatchWriter:
-    """A writer of the temperatures among checked lines that stood out within one slide."""
-    step = partial(_burst_step, window=window, factor=factor)
+    """A writer of the temperatures among checked lines that stood out within one slide.
+
+    A batch's entries are stored with those of the hour before, and its snapshots are made from
+    that table alone, so a repeated batch gives the same ones. The newest slide may go on in the
+    next batch. It therefore stays news, and its snapshot stays open.
+    """
+    path = f"{job.out_dir}/checkpoints/{name}-entries"
+    stored = VersionedTable(job.spark, path, _ENTRIES, versions_kept=1)
     write = appending_with_open_end(job, name, BURST_SNAPSHOTS)
-    handle = remembering(job, name, _ENTRIES, step, write)
-    return lambda checked, batch_id: handle(
-        count_entries(temperatures(accepted(checked)), "landed_at", window), batch_id
-    )
+
+    def last_hour() -> DataFrame:
+        entries = stored.read()
+        age = _newest_slide(entries) - F.col("slide")
+        still_news = F.when(age == 0, F.col("last_ts"))
+        return entries.where(age < window.span).withColumn("last_ts", still_news)
+
+    def handle(checked: DataFrame, batch_id: int) -> None:
+        if not has_batch(stored, batch_id):
+            slide = tick("landed_at", window.slide)
+            new = temperatures(accepted(checked)).select(slide, rounded_value(), F.lit(1), "ts")
+            both = new.union(last_hour()).toDF(*column_names(_ENTRIES))
+            merged = [F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")]
+            stored.replace(both.groupBy("slide", "measurement").agg(*merged), batch_id=batch_id)
+        entries = stored.read()
+        is_open = F.col("batch_start") == window.start_of(_newest_slide(entries))
+        write(burst_snapshots(entries, window, factor).withColumn("is_open", is_open), batch_id)
+
+    return handle
 
 
 def start_snapshot_history(

@@ -99,7 +99,7 @@ def ingest_readings(
     came, or in tenths with ``rounded``.
     """
     lines = Tables(spark, data_dir).landed_lines
-    out_dir = output_folder(spark, out_dir, other_than=data_dir)
+    out_dir = out_dir and output_folder(spark, out_dir, other_than=data_dir)
     start = partial(start_readings, strict=strict, rounded=rounded)
     job = replay(lines, "landed_at", start, out_dir)
     return job.read("readings").select(*READING_COLUMNS)

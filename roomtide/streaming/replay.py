@@ -56,7 +56,7 @@ class StoredFeed:
         bookmark = Bookmark(*json.loads(self._newest_cut.read_note(_BOOKMARK)))
         return bookmark.rest_of(self._table, self._arrival, self._bookmarks)
 
-    def cut(self, rows: DataFrame, min_loads: int) -> None:
+    def cut(self, rows: DataFrame, min_loads: int, with_bookmark: bool) -> None:
         """Make the table's new rows wait for delivery."""
         spark = rows.sparkSession
         loads = max(min_loads, math.ceil(estimated_bytes(rows) / batch_bytes(spark)))
@@ -67,8 +67,9 @@ class StoredFeed:
 
         def write(path: str) -> None:
             write_table(in_loads, path, "load", **SHORT_LIVED)
-            bookmark = Bookmark.at_end_of(self._table, self._arrival, self._bookmarks)
-            Folder(spark, path).write_note(_BOOKMARK, json.dumps(bookmark))
+            if with_bookmark:
+                bookmark = Bookmark.at_end_of(self._table, self._arrival, self._bookmarks)
+                Folder(spark, path).write_note(_BOOKMARK, json.dumps(bookmark))
 
         self._cuts.publish_once(f"{len(self._cuts.names()):09d}", write)
         self._own_loads = self._delivered.new_child("run")
@@ -126,7 +127,8 @@ def replay(
             return job
         if job.has_ended:
             raise RuntimeError(CLOSED_FOR_GOOD)
-    feed.cut(rows, min_loads)
+    # No later run can come back to a folder in scratch space.
+    feed.cut(rows, min_loads, with_bookmark=bool(out_dir))
     run_waiting_loads()
     feed.discard()
     return job

@@ -12,18 +12,10 @@ from roomtide.operators.parsing import refused
 from roomtide.sources.folders import Folder
 from roomtide.sources.schemas import DATE_FOLDER
 from roomtide.sources.scratch import cached
-from roomtide.sources.tables import (
-    Schema,
-    append_batch,
-    conform,
-    read_batches,
-    table_path,
-    write_table,
-)
+from roomtide.sources.tables import append_batch, conform, read_batches, table_path, write_table
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.job import StreamJob
 
-type Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 type BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -110,10 +102,16 @@ def keep_current(
     job.for_each_batch(name, totals, lambda changed, _: table.upsert(changed, keys), mode="update")
 
 
-def remembering(
-    job: StreamJob, name: str, schema: Schema, step: Step, write: BatchWriter
-) -> BatchWriter:
-    """A writer that runs a batch computation, with a few rows as its memory.
+def carry_forward(
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    step: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    write: BatchWriter,
+    mode: str = "append",
+    tuning: Mapping[str, str] | None = None,
+) -> None:
+    """Start running a batch computation over a stream, with a few rows as its memory.
 
     ``step`` gets a batch together with the rows it kept last time. It returns its results and the
     rows to keep now. Unlike state kept per key, this lets a busy key be split over many tasks.
@@ -121,7 +119,7 @@ def remembering(
     with the wrong memory.
     """
     path = f"{job.out_dir}/checkpoints/{name}-memory"
-    memory = VersionedTable(job.spark, path, schema, versions_kept=1)
+    memory = VersionedTable(job.spark, path, rows.schema, versions_kept=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(memory, batch_id):
@@ -131,17 +129,4 @@ def remembering(
         write(results, batch_id)
         memory.replace(kept, batch_id=batch_id)
 
-    return handle
-
-
-def carry_forward(
-    job: StreamJob,
-    name: str,
-    rows: DataFrame,
-    step: Step,
-    write: BatchWriter,
-    mode: str = "append",
-    tuning: Mapping[str, str] | None = None,
-) -> None:
-    """Start a stream whose only writer is a ``remembering`` one."""
-    job.for_each_batch(name, rows, remembering(job, name, rows.schema, step, write), mode, tuning)
+    job.for_each_batch(name, rows, handle, mode, tuning)
