@@ -90,7 +90,8 @@ def _render_turns(turns: DataFrame, template: Template) -> DataFrame:
         return F.when(recovered == F.array(F.struct("role", "text")), F.struct(*rendering))
 
     failure = F.raise_error("the template cannot escape one of the turns")
-    return turns.select("*", F.inline(F.array(F.coalesce(*map(attempt, ESCAPE_LEVELS), failure))))
+    rendered = turns.withColumn("rendering", F.coalesce(*map(attempt, ESCAPE_LEVELS), failure))
+    return rendered.select(*turns.columns, "rendering.*")
 
 
 def _turn_hash(turn: Column) -> Column:
@@ -168,23 +169,27 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
     """Counts and SHA-256 digests of what each formatted conversation holds, to audit an export.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. Such a digest
-    cannot be computed in parts, so this audit needs each conversation to fit in one string.
+    cannot be computed in parts, so this audit joins up the conversations that have several.
     """
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
+    is_split = F.count("*").over(Window.partitionBy("conv_id")) > 1
+    split_parts = formatted.select(*_PART, is_split.alias("is_split")).where("is_split")
+    is_whole = F.col("is_split").isNull() & F.col("conv_id").isNotNull()
 
-    def whole(text: Column) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.array_join(parts["text"], "")
+    def digest(text: Column) -> Column:
+        parts = F.collect_list(F.when(~is_whole, F.struct("part", text.alias("text"))))
+        joined = F.array_join(F.sort_array(parts)["text"], "")
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(joined, 256))
 
     return (
-        read_back(formatted, template)
+        read_back(formatted.join(split_parts, _PART, "left"), template)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(whole(F.array_join(lines, "")), 256).alias("turns_sha256"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
             F.sum(F.length("loss_text")).alias("loss_chars"),
-            F.sha2(whole(F.col("loss_text")), 256).alias("loss_sha256"),
+            digest(F.col("loss_text")).alias("loss_sha256"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
         )
     )
