@@ -4,23 +4,33 @@ An hourly mean is modelled as a level for its space and hour plus an offset for
 the offsets, the best level of an hour is just an average. Putting that in leaves one sparse linear
 system per space, which conjugate gradients solve without ever forming pairs of sensors.
 
+Each step goes over the hours across the cluster, and then updates one row per sensor. A long chain
+of sensors would need a step per link, so steps are steered by each sensor's few strongest links.
+
 Shifting all offsets of a connected group changes nothing, so its residuals must sum to zero.
 Rounding breaks that slightly, and each step restores it, or the solver would chase the noise.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, tick
-from roomtide.operators.components import connected_components
+from roomtide.operators.components import connected_components, smallest_connected
+from roomtide.operators.groups import apply_to_groups
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import plausible_temperatures
+from roomtide.session import runs_in_tasks
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
 # A system is solved once the sum of its sensors' squared residuals, per hour, is below this.
 SOLVED_BELOW = 1e-20
 
+_LINKS_KEPT = 4
 _SPACE_HOUR = ["space_id", "hour"]
 
 
@@ -31,48 +41,76 @@ def _excess(rows: DataFrame, value: str, name: str) -> DataFrame:
     return rows.join(levels, _SPACE_HOUR).groupBy("sensor_id").agg(excess)
 
 
-def _over_group(per_sensor: Column) -> Column:
-    return F.sum(per_sensor).over(Window.partitionBy("component"))
-
-
-def _centred(per_sensor: Column) -> Column:
-    return per_sensor - F.avg(per_sensor).over(Window.partitionBy("component"))
-
-
-def _improve(means: DataFrame, sensors: DataFrame) -> DataFrame:
-    """One conjugate gradient step for all groups at once. Solved groups stand still."""
-    direction, residual, misfit = F.col("direction"), F.col("residual"), F.col("misfit")
-    moves = means.join(sensors.select("sensor_id", "direction"), "sensor_id")
-    is_open = misfit > SOLVED_BELOW
-    step = F.when(is_open, misfit / _over_group(direction * F.col("effect"))).otherwise(0.0)
-    new_misfit = _over_group(residual**2 / F.col("hour_count"))
-    momentum = F.when(is_open, new_misfit / misfit).otherwise(0.0)
-    return (
-        sensors.join(_excess(moves, "direction", "effect"), "sensor_id")
-        .withColumn("step", step)
-        .withColumn("sensor_offset", _centred(F.col("sensor_offset") + F.col("step") * direction))
-        .withColumn("residual", _centred(residual - F.col("step") * F.col("effect")))
-        .withColumn("direction", residual / F.col("hour_count") + momentum * direction)
-        .withColumn("misfit", new_misfit)
-        .drop("effect", "step")
+@runs_in_tasks
+def _along_links(sensors: pd.DataFrame, residual: np.ndarray) -> np.ndarray:
+    """The offsets that would explain the residuals if the strongest links were all there is."""
+    own = np.repeat(np.arange(len(sensors)), sensors["partners"].map(len))
+    other = pd.Index(sensors["sensor_id"]).get_indexer(np.concatenate(sensors["partners"].values))
+    strengths = np.concatenate(sensors["strengths"].values)
+    island = smallest_connected(len(sensors), own, other)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(island, values)[island] / np.bincount(island)[island]
+
+    offset, residual = np.zeros(len(sensors)), centred(residual)
+    direction, enough = residual, SOLVED_BELOW * (residual @ residual) + SOLVED_BELOW**2
+    while (misfit := residual @ residual) > enough:
+        flow = strengths * (direction[own] - direction[other])
+        effect = np.bincount(own, flow, len(sensors)) - np.bincount(other, flow, len(sensors))
+        if (curvature := direction @ effect) <= 0:
+            break
+        offset += misfit / curvature * direction
+        residual = centred(residual - misfit / curvature * effect)
+        direction = residual + residual @ residual / misfit * direction
+    return offset
+
+
+@runs_in_tasks
+def _improve(sensors: pd.DataFrame) -> pd.DataFrame:
+    """One conjugate gradient step for a group's sensors. A solved group stands still."""
+    if (misfit := sensors["misfit"].iloc[0]) <= SOLVED_BELOW:
+        return sensors
+    direction, effect = sensors["direction"], sensors["effect"]
+    step = misfit / (direction @ effect) if misfit < math.inf else 0.0
+    offset = sensors["sensor_offset"] + step * direction
+    residual = (sensors["residual"] - step * effect).to_numpy()
+    residual = residual - residual.mean()
+    guess = residual / sensors["hour_count"].to_numpy() + _along_links(sensors, residual)
+    return sensors.assign(
+        sensor_offset=offset - offset.mean(),
+        residual=residual,
+        direction=guess + residual @ guess / misfit * direction,
+        misfit=residual @ guess,
     )
 
 
 def _calibrate(means: DataFrame) -> DataFrame:
     one_of_hour = means.groupBy(*_SPACE_HOUR).agg(F.min("sensor_id").alias("a"))
-    links = means.join(one_of_hour, _SPACE_HOUR).select("a", F.col("sensor_id").alias("b"))
-    groups = connected_components(links.distinct()).withColumnRenamed("node", "sensor_id")
-    sensors = materialize(
+    links = means.join(one_of_hour, _SPACE_HOUR).groupBy("a", F.col("sensor_id").alias("b")).count()
+    links = materialize(links)
+    groups = connected_components(links).withColumnRenamed("node", "sensor_id")
+    by_strength = F.sort_array(F.collect_list(F.struct("count", "a")), asc=False)
+    strongest = (
+        links.groupBy("b")
+        .agg(F.slice(by_strength, 1, _LINKS_KEPT).alias("kept"))
+        .select("b", "kept.a", "kept.count")
+    )
+    at_start = dict.fromkeys(["sensor_offset", "direction", "effect"], F.lit(0.0))
+    sensors = (
         means.groupBy("sensor_id", "space_id")
         .agg(F.count("*").alias("hour_count"), F.avg("mean_value").alias("raw_mean"))
         .join(groups, "sensor_id")
+        .join(strongest.toDF("sensor_id", "partners", "strengths"), "sensor_id")
         .join(_excess(means, "mean_value", "residual"), "sensor_id")
-        .withColumns({"sensor_offset": F.lit(0.0), "residual": _centred(F.col("residual"))})
-        .withColumn("direction", F.col("residual") / F.col("hour_count"))
-        .withColumn("misfit", _over_group(F.col("residual") * F.col("direction")))
+        .withColumns({**at_start, "misfit": F.lit(math.inf)})
     )
-    while not sensors.where(F.col("misfit") > SOLVED_BELOW).isEmpty():
-        sensors = materialize(_improve(means, sensors))
+    schema = sensors.schema.toNullable().toDDL()
+    while True:
+        sensors = materialize(apply_to_groups(sensors, ["component"], _improve, schema))
+        if sensors.where(F.col("misfit") > SOLVED_BELOW).isEmpty():
+            break
+        moves = means.join(sensors.select("sensor_id", "direction"), "sensor_id")
+        sensors = sensors.drop("effect").join(_excess(moves, "direction", "effect"), "sensor_id")
     calibrated = (F.col("raw_mean") - F.col("sensor_offset")).alias("calibrated_mean")
     return sensors.select("sensor_id", "space_id", "hour_count", "sensor_offset", calibrated)
 
