@@ -2,12 +2,13 @@
 
 import json
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from roomtide.domain import BATCH_INTERVAL
 from roomtide.functions import ColumnOrName
@@ -51,9 +52,10 @@ def unshifted(time: ColumnOrName) -> Column:
     return shift(time, -WATERMARK_SHIFT)
 
 
-def _has_dropped_rows(query: StreamingQuery) -> bool:
-    steps = (step for progress in query.recentProgress for step in progress.stateOperators)
-    return any(step.numRowsDroppedByWatermark for step in steps)
+def _refuse_losses(batches: Iterable[StreamingQueryProgress | None]) -> None:
+    steps = (step for batch in batches if batch is not None for step in batch.stateOperators)
+    if any(step.numRowsDroppedByWatermark for step in steps):
+        raise RuntimeError("rows came out of arrival order, after their windows had been written")
 
 
 class StreamJob:
@@ -125,10 +127,11 @@ class StreamJob:
         return self._readers[name]()
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until all queries have ended. If one fails or drops rows, stop all and raise."""
         try:
             while not all([query.awaitTermination(1) for query in self._queries]):
-                pass
+                if self._needs_closing:
+                    _refuse_losses(query.lastProgress for query in self._queries)
             if self._needs_closing:
                 self._confirm_end()
         finally:
@@ -140,8 +143,7 @@ class StreamJob:
             self.wait()
 
     def _confirm_end(self) -> None:
-        if any(map(_has_dropped_rows, self._queries)):
-            raise RuntimeError("rows came after their windows were written, and did not count")
+        _refuse_losses(batch for query in self._queries for batch in query.recentProgress)
         if self.is_closed and not self.has_ended:
             self._closing.write_note("_ended.txt", "All that was open has been written.")
 
@@ -176,11 +178,8 @@ class StreamJob:
         self._needs_closing = True
         if self.has_ended:
             rows = rows.where(F.raise_error(CLOSED_FOR_GOOD).isNull())
-        end = F.timestamp_micros(F.lit(END_OF_TIME))
-        columns = [
-            (end if kind == "timestamp" else F.lit("0").cast(kind)).alias(name)
-            for name, kind in rows.dtypes
-        ]
+        values = {"timestamp": F.timestamp_micros(F.lit(END_OF_TIME)), "binary": F.lit(b"0")}
+        columns = [values.get(kind, F.lit(0).cast(kind)).alias(name) for name, kind in rows.dtypes]
         return rows.union(self.spark.readStream.text(self._closing.create().path).select(*columns))
 
     def watermarked(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:

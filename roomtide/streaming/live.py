@@ -118,7 +118,8 @@ def follow_readings(
 
     The jobs are current_readings, trailing_statistics, municipality_statistics,
     occupancy_sessions, movement_light_pairs, late_readings, day_night_switches, spike_alerts and
-    silent_space_alerts.
+    silent_space_alerts. Files are taken oldest first, so a backlog that needs several batches must
+    have been written in arrival order. For any other table, use the job that replays it.
     """
     tables = Tables(spark, data_dir)
     starters = {

@@ -167,6 +167,12 @@ class TestClosing:
         with pytest.raises(StreamingQueryException, match="was closed"):
             feed.send([reading("1-3", 1.0, at(hours=5))])
 
+    def test_rows_behind_the_watermark_are_not_dropped_in_silence(self, hand_fed, one_space):
+        feed = hand_fed("readings", partial(movement.start_occupancy_sessions, sensors=one_space))
+        feed.send([reading("1-3", 1.0)])
+        with pytest.raises(RuntimeError, match="out of arrival order"):
+            feed.send([reading("1-3", 1.0, at(hours=-5))])
+
     def test_a_closed_replay_refuses_a_table_that_grew(self, spark, data_dir, out_dir):
         readings = [reading("1-0", 20.0)]
         for _ in range(2):
