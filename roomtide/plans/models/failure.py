@@ -32,6 +32,7 @@ SOUND_VOLTS = 2.6
 # Values beyond these ranges are error codes and not measurements.
 _VOLTS, _RETRIES, _TEST_ERROR = (0.0, 5.0), (0, 100), (0.0, 50.0)
 
+# Each of these can only add to the risk.
 _WARNING_SIGNS = [
     "low_voltage",
     "voltage_sag",
@@ -130,7 +131,7 @@ def daily_looks(days: DataFrame, now: Column) -> DataFrame:
 def held_out_quality(working: DataFrame) -> DataFrame:
     """How well a model made a week ago foretold the last week, beside a ranking by voltage."""
     known_then = working.where(F.col("days_ago") >= 2 * HORIZON_DAYS)
-    model = LogisticModel.fit(known_then, _WARNING_SIGNS, "fails")
+    model = LogisticModel.fit(known_then, _WARNING_SIGNS, "fails", rising_only=True)
     a_week_ago = working.where(F.col("days_ago") == HORIZON_DAYS)
 
     def quality(ranking: str, score: Column) -> DataFrame:
@@ -163,7 +164,7 @@ def predict_sensor_failure(
     working = materialize(looks.where(is_on_record & ~F.col("has_failed")))
     store(held_out_quality(working), out_dir, "failure_model_test")
     examples = working.where(F.col("days_ago") >= HORIZON_DAYS)
-    model = LogisticModel.fit(examples, _WARNING_SIGNS, "fails")
+    model = LogisticModel.fit(examples, _WARNING_SIGNS, "fails", rising_only=True)
     store(model.to_table(spark), out_dir, "failure_model")
 
     risk = F.when(~F.col("has_failed"), model.probability()).alias("failure_risk")
