@@ -84,7 +84,7 @@ def _block_end(window: SlidingWindow) -> Column:
 
 
 def _value_counts(entries: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Each change to a value's count, with the count ``n`` from its ``slide`` to ``next_change``."""
+    """Each change to a value's count, which is then ``n`` from ``slide`` to ``next_change``."""
 
     def change(slide: Column, sign: int) -> Column:
         return F.struct(slide.alias("at"), F.lit(sign).alias("sign"))

@@ -1,6 +1,7 @@
 """Comparing results with each other and with their SQL twins, whatever the order of the rows."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -9,13 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from roomtide.sql_twins import sql_twin, with_shared_selections
-from tests.support.tables import COLUMNS
 
 
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in COLUMNS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

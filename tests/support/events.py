@@ -33,7 +33,8 @@ class EventLog:
 
     def __init__(self, spark: SparkSession):
         self._spark, self._position = spark, 0
-        (self._file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+        folder = spark.sparkContext.getConf().get("spark.eventLog.dir")
+        (self._file,) = Path(folder).glob("[!.]*")
         self._tag_of_execution, self._tag_of_stage = {}, {}
         self._plans, self._rows_read = defaultdict(dict), Counter()
         self._shuffled = defaultdict(list)
