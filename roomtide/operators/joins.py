@@ -22,6 +22,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins without hot keys: a stored table, marked for broadcast if it is small enough."""
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join facts, batch or streaming, to a stored table without sending a hot key to one task.
 
