@@ -5,6 +5,7 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, VLDB 2012):
 1. Documents with equal shingle sets are merged into one weighted set.
 2. Sets that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into
    blocks, and each pair of blocks is a *tile* of its own, so that no task gets a whole bucket.
+   Near copies that are proven to be all similar (see ``cliques``) need no tiles among themselves.
 3. Signatures alone prune each tile's pairs. Only the sets with a surviving pair fetch their text.
 4. The survivors are verified exactly, and reduced to link counts and a spanning forest.
 
@@ -17,16 +18,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from roomtide.llm import batches as arrow
 from roomtide.llm.batches import Batches, Columns, map_batches
+from roomtide.llm.cliques import find_cliques
 from roomtide.llm.corpus import keep_once, named_texts, read_table
 from roomtide.llm.minhash import BYTES_PER_BAND, ExactJaccard, Similarity, shingle_sets
 from roomtide.llm.words import Splitter, is_visible
 from roomtide.operators.components import connected_components, smallest_connected
+from roomtide.operators.joins import lookup
 from roomtide.session import task_count
 from roomtide.sources.scratch import materialize
 
@@ -35,6 +38,7 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 
 _PAIRS_AT_ONCE = 1 << 16
+_BLOCKS_PER_REQUEST = 1024
 _TILE = ["bucket", "band", "low_block", "high_block"]
 
 
@@ -67,30 +71,80 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, bands: int) -> DataFrame:
-    """Each set once for every tile it is in. Buckets with a single set have no tile."""
+def _blocks(sets: Column, shingles: Column) -> Column:
+    return F.least(F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)), sets)
+
+
+def _bucket_members(sets: DataFrame, bands: int) -> tuple[DataFrame, DataFrame]:
+    """The sets in buckets of one block, and those in larger ones. A set on its own is left out."""
     band = F.col("band")
     values = F.substring("signature", band * BYTES_PER_BAND + 1, F.lit(BYTES_PER_BAND))
     members = sets.withColumn("band", F.explode(F.lit(list(range(bands))))).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "size"
+        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "size", "copies"
     )
-    load = F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)
-    crowded = (
+    shared = materialize(
         members.groupBy("bucket")
+        .agg(F.count("*").alias("bucket_sets"), F.sum("size").alias("shingles"))
+        .where(F.col("bucket_sets") > 1)
+    )
+    is_large = _blocks(F.col("bucket_sets"), F.col("shingles")) > 1
+    large = materialize(shared.where(is_large).drop("shingles"))
+    in_small = lookup(members, large, ["bucket"], "left_anti").join(shared, "bucket", "left_semi")
+    return in_small, materialize(lookup(members, large, ["bucket"]))
+
+
+def _whole_tiles(members: DataFrame) -> DataFrame:
+    only_block = dict.fromkeys(["low_block", "high_block", "side"], F.lit(0))
+    return members.withColumns(only_block).select(*_TILE, "side", "set_id")
+
+
+def _split_tiles(members: DataFrame) -> DataFrame:
+    """Each set of a large bucket once for every tile it is in.
+
+    The bucket's largest clique fills *inner* blocks, which meet only the *outer* ones of the rest.
+    """
+    sets, shingles = F.col("inner.sets"), F.col("inner.shingles")
+    layouts = (
+        members.groupBy("bucket", "clique")
         .agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
-        .where(F.col("sets") > 1)
-        .select("bucket", F.least(F.ceil(load), "sets").alias("blocks"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("sets", "shingles", "clique")).alias("inner"),
+            *(F.sum(name).alias(name) for name in ("sets", "shingles")),
+        )
+        .select(
+            "bucket",
+            F.col("inner.clique").alias("inner_clique"),
+            _blocks(sets, shingles).alias("inner_blocks"),
+            _blocks(F.col("sets") - sets, F.col("shingles") - shingles).alias("outer_blocks"),
+        )
     )
-    own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.col("other_block")
+    is_inner = F.col("clique") == F.col("inner_clique")
+    inner, outer, salt = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("set_id")
+    own = F.when(is_inner, outer + F.pmod(salt, inner)).otherwise(F.pmod(salt, outer))
+    partners, other = F.when(is_inner, outer).otherwise(outer + inner), F.col("other_block")
     return (
-        members.join(materialize(crowded), "bucket")
-        .join(sets.select("set_id", "signature", "copies"), "set_id")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup(members, materialize(layouts), ["bucket"])
+        .where(partners > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least(own, other), "high_block": F.greatest(own, other)})
-        .select(*_TILE, (own > other).cast("int").alias("side"), "set_id", "signature", "copies")
+        .select(*_TILE, (own > other).cast("int").alias("side"), "set_id")
     )
 
 
+def _tiles(
+    sets: DataFrame, in_small: DataFrame, in_large: DataFrame, cliques: DataFrame
+) -> DataFrame:
+    """The sets of all tiles with their signatures. A set in no clique counts as one of its own."""
+
+    def with_clique(rows: DataFrame) -> DataFrame:
+        joined = rows.join(cliques.select("set_id", "clique"), "set_id", "left")
+        return joined.withColumn("clique", F.coalesce("clique", "set_id"))
+
+    places = _whole_tiles(in_small).union(_split_tiles(with_clique(in_large)))
+    return places.join(with_clique(sets.select("set_id", "signature", "copies")), "set_id")
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     dealt = rows.repartition(task_count(rows.sparkSession), *_TILE)
     return dealt.sortWithinPartitions(*_TILE, "side", "set_id")
@@ -107,10 +161,11 @@ def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[
     partners = ends - first_partner
 
     signatures, band = arrow.to_matrix(tiles["signature"], np.uint16), tiles["band"].to_numpy()
-    band_values = signatures.view(np.uint64)
+    band_values, clique = signatures.view(np.uint64), tiles["clique"].to_numpy()
     for first, end in arrow.cuts(arrow.bounds_of(partners), _PAIRS_AT_ONCE):
         left = np.repeat(np.arange(first, end), partners[first:end])
         right = arrow.ranges(first_partner[first:end], partners[first:end])
+        left, right = np.stack([left, right])[:, clique[left] != clique[right]]
         first_shared_band = np.argmax(band_values[left] == band_values[right], axis=1)
         own_pairs = np.stack([left, right])[:, first_shared_band == band[left]]
         yield similarity.prune(signatures, own_pairs)
@@ -148,6 +203,28 @@ def _verify(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield list(np.hstack(found))
 
 
+def _links(
+    tiles: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Per tile and set ``b``: the ``n`` documents it is linked to, and a set ``a`` it reaches."""
+    survivors = map_batches(_by_tile(tiles), partial(_prune, similarity=similarity), tiles.schema)
+    # A set asks for its text once for all its tiles, unless they are too many for one row.
+    request = F.floor((F.col("low_block") + F.col("high_block")) / _BLOCKS_PER_REQUEST)
+    details = ["signature", "copies", "clique"]
+    wanted = materialize(
+        survivors.groupBy(F.col("set_id").alias("doc_id"), request.alias("request"), *details)
+        .agg(F.collect_list(F.struct(*_TILE, "side")).alias("tiles"))
+        .join(sketches.select("doc_id", "text_hash"), "doc_id")
+    )
+    with_text = (
+        texts.join(wanted, ["doc_id", "text_hash"])
+        .dropDuplicates(["doc_id", "text_hash", "request"])
+        .select(F.inline("tiles"), F.col("doc_id").alias("set_id"), *details, "text")
+    )
+    verify = partial(_verify, similarity=similarity)
+    return map_batches(_by_tile(with_text), verify, "b BIGINT, n BIGINT, a BIGINT")
+
+
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each ``doc_id``, its ``class_id`` and its number of links, ``n_links``.
 
@@ -163,20 +240,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketches = materialize(_sketches(texts, similarity))
     sets = materialize(_distinct_sets(sketches))
 
-    tiles = _by_tile(_tiles(sets, similarity.bands))
-    survivors = map_batches(tiles, partial(_prune, similarity=similarity), tiles.schema)
-    wanted = materialize(
-        survivors.groupBy(F.col("set_id").alias("doc_id"), "signature", "copies")
-        .agg(F.collect_list(F.struct(*_TILE, "side")).alias("tiles"))
-        .join(sketches.select("doc_id", "text_hash"), "doc_id")
-    )
-    with_text = (
-        texts.join(wanted, ["doc_id", "text_hash"])
-        .dropDuplicates(["doc_id", "text_hash"])
-        .select(F.inline("tiles"), F.col("doc_id").alias("set_id"), "signature", "copies", "text")
-    )
-    verify = partial(_verify, similarity=similarity)
-    found = materialize(map_batches(_by_tile(with_text), verify, "b BIGINT, n BIGINT, a BIGINT"))
+    in_small, in_large = _bucket_members(sets, similarity.bands)
+    cliques = find_cliques(in_large, sketches, texts, similarity)
+    in_tiles = _links(_tiles(sets, in_small, in_large, cliques), sketches, texts, similarity)
+    found = materialize(in_tiles.union(cliques.select("set_id", "n_links", "clique")))
 
     links = found.groupBy(F.col("b").alias("set_id")).agg(F.sum("n").alias("other_sets"))
     classes = connected_components(found.where(F.col("a") != F.col("b"))).toDF("set_id", "root")

@@ -5,8 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from roomtide.llm import jaccard_join
+from roomtide.llm.cliques import assured_similarity
 from roomtide.llm.corpus import read_table
 from roomtide.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, jaccard_classes
 from roomtide.llm.minhash import Similarity, posterior
@@ -66,6 +69,29 @@ def test_a_large_group_cut_into_tiles_counts_each_link_once(spark, monkeypatch):
     assert rows_of(found) == brute_force(dict(enumerate(texts)))
 
 
+@given(*[st.sets(st.integers(0, 9), min_size=least) for least in (1, 1, 0)])
+def test_no_core_assures_more_than_the_true_similarity(left, right, core):
+    assured = [assured_similarity(np.array([*one]), np.array([*core])) for one in (left, right)]
+    assert min(assured) <= len(left & right) / len(left | right)
+
+
+def test_links_into_and_between_cliques_count_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    monkeypatch.setattr(jaccard_join, "_BLOCKS_PER_REQUEST", 2)
+    originals = [words(400, 1)[start : start + 200] for start in (0, 14, 60)]
+    texts = [edited(originals[n % 3], (0, 1, 1, 1, 4)[n % 5], n % 170) for n in range(200)]
+    rows = list(enumerate(texts, -100))
+    assert rows_of(jaccard_classes(corpus(spark, rows + rows[:20]))) == brute_force(dict(rows))
+
+
+def test_a_hot_group_of_near_copies_is_not_compared_in_pairs(event_log, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    (spark, tag), original, size = event_log.new_session(), words(120, 1), 3000
+    found = jaccard_classes(corpus(spark, [edited(original, 1, n) for n in range(size)]))
+    assert rows_of(found) == [(doc, 0, size - 1) for doc in range(size)]
+    assert event_log.most_rows_in_a_task(tag) < 2 * size * Similarity().bands
+
+
 def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     text = prose(100, 1)
     rows = [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, "b"), (4, "c"), (None, text)]
