@@ -45,7 +45,7 @@ def _families(members: DataFrame) -> DataFrame:
     )
     return (
         lookup(members, materialize(leaders), ["bucket"])
-        .groupBy(F.col("set_id").alias("doc_id"), "copies")
+        .groupBy(F.col("set_id").alias("doc_id"), "text_hash", "copies")
         .agg(F.max("leader")["set_id"].alias("family"))
     )
 
@@ -80,19 +80,16 @@ def _admit(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield batch.select(["doc_id", "family", "copies"]).filter(is_close).columns
 
 
-def find_cliques(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def find_cliques(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For the sets in a clique: ``set_id``, its smallest set ``clique``, and ``n_links`` within it.
 
     ``members`` lists each ``bucket``'s sets with their ``copies``, and counts ``bucket_sets``.
-    ``sketches`` gives the ``text_hash`` by which a set's text is found among the ``texts``.
+    A set's text is found among the ``texts`` by its id and ``text_hash``.
     """
     if members.isEmpty():
         return no_rows(members.sparkSession, _CLIQUES)
-    text_key = ["doc_id", "text_hash"]
-    families = materialize(_families(members).join(sketches.select(*text_key), "doc_id"))
-    relatives = materialize(texts.join(broadcast_if_small(families), text_key))
+    families = broadcast_if_small(materialize(_families(members)))
+    relatives = materialize(texts.join(families, ["doc_id", "text_hash"]))
     with_core = lookup(relatives, materialize(_cores(relatives, similarity)), ["family"])
     admit = partial(_admit, similarity=similarity)
     admitted = map_batches(with_core, admit, "set_id BIGINT, family BIGINT, copies BIGINT")

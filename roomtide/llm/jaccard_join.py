@@ -67,7 +67,11 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return (
         sketches.where(F.col("size") > 0)
         .groupBy("fingerprint", "size", "signature")
-        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("doc_id").alias("set_id"),
+            F.min_by("text_hash", "doc_id").alias("text_hash"),
+            F.count("*").alias("copies"),
+        )
     )
 
 
@@ -80,7 +84,7 @@ def _bucket_members(sets: DataFrame, bands: int) -> tuple[DataFrame, DataFrame]:
     band = F.col("band")
     values = F.substring("signature", band * BYTES_PER_BAND + 1, F.lit(BYTES_PER_BAND))
     members = sets.withColumn("band", F.explode(F.lit(list(range(bands))))).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "size", "copies"
+        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "text_hash", "size", "copies"
     )
     shared = materialize(
         members.groupBy("bucket")
@@ -142,7 +146,7 @@ def _tiles(
         return joined.withColumn("clique", F.coalesce("clique", "set_id"))
 
     places = _whole_tiles(in_small).union(_split_tiles(with_clique(in_large)))
-    return places.join(with_clique(sets.select("set_id", "signature", "copies")), "set_id")
+    return places.join(with_clique(sets.drop("fingerprint", "size")), "set_id")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -203,18 +207,16 @@ def _verify(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield list(np.hstack(found))
 
 
-def _links(
-    tiles: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and set ``b``: the ``n`` documents it is linked to, and a set ``a`` it reaches."""
     survivors = map_batches(_by_tile(tiles), partial(_prune, similarity=similarity), tiles.schema)
     # A set asks for its text once for all its tiles, unless they are too many for one row.
     request = F.floor((F.col("low_block") + F.col("high_block")) / _BLOCKS_PER_REQUEST)
-    details = ["signature", "copies", "clique"]
+    details = ["text_hash", "signature", "copies", "clique"]
     wanted = materialize(
-        survivors.groupBy(F.col("set_id").alias("doc_id"), request.alias("request"), *details)
+        survivors.groupBy("set_id", request.alias("request"), *details)
         .agg(F.collect_list(F.struct(*_TILE, "side")).alias("tiles"))
-        .join(sketches.select("doc_id", "text_hash"), "doc_id")
+        .withColumnRenamed("set_id", "doc_id")
     )
     with_text = (
         texts.join(wanted, ["doc_id", "text_hash"])
@@ -241,8 +243,8 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sets = materialize(_distinct_sets(sketches))
 
     in_small, in_large = _bucket_members(sets, similarity.bands)
-    cliques = find_cliques(in_large, sketches, texts, similarity)
-    in_tiles = _links(_tiles(sets, in_small, in_large, cliques), sketches, texts, similarity)
+    cliques = find_cliques(in_large, texts, similarity)
+    in_tiles = _links(_tiles(sets, in_small, in_large, cliques), texts, similarity)
     found = materialize(in_tiles.union(cliques.select("set_id", "n_links", "clique")))
 
     links = found.groupBy(F.col("b").alias("set_id")).agg(F.sum("n").alias("other_sets"))
