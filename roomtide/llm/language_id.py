@@ -23,11 +23,9 @@ from roomtide.llm.corpus import is_held_out, read_table, text_or_empty
 from roomtide.llm.kneser_ney import KneserNey, character_grams, cross_entropies, distinct_rows
 from roomtide.llm.sparse_logistic import logistic
 from roomtide.llm.words import Splitter, is_letter
-from roomtide.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_GRAMS = 200_000
 
 _CALIBRATE_ON_ONE_IN = 10
 _COUNTS_IN_TASK = 1_000_000
@@ -136,25 +134,23 @@ def _count_grams(batches: Batches, order: int) -> Iterator[Columns]:
         yield counted()
 
 
-def _frequent_grams(examples: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """The n-grams that make up one part in ``max_grams`` of their language, so at most so many."""
+def _gram_counts(examples: DataFrame, order: int) -> pa.Table:
+    """Every n-gram of each language, counted with and without the texts that calibrate."""
     schema = "lang STRING, calibrates BOOLEAN, gram BINARY, n BIGINT"
     without_calibration = F.when(F.col("calibrates"), 0).otherwise(F.col("n"))
-    counts = materialize(
+    return (
         map_batches(examples, partial(_count_grams, order=order), schema)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(without_calibration).alias("n_trial"))
+        .toArrow()
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.join(totals, "lang").where(F.col("n") >= F.col("total") / max_grams)
-    return frequent.drop("total").toArrow()
 
 
-def _estimate(frequent: pa.Table, count_column: str) -> dict[str, KneserNey]:
-    frequent = frequent.filter(pc.field(count_column) > 0)
+def _estimate(counts: pa.Table, count_column: str) -> dict[str, KneserNey]:
+    counts = counts.filter(pc.field(count_column) > 0)
     models = {}
-    for language in sorted(frequent["lang"].unique().to_pylist()):
-        own = frequent.filter(pc.field("lang") == language)
+    for language in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.field("lang") == language)
         grams = arrow.to_matrix(own["gram"].combine_chunks(), np.uint32)
         models[language] = KneserNey(grams, own[count_column].to_numpy())
     return models
@@ -190,23 +186,21 @@ def _calibrate(
     return {row.lang: Rejection.between(row) for row in summaries.collect()}
 
 
-def train_language_models(
-    labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
-) -> LanguageModels:
+def train_language_models(labelled: DataFrame, order: int = ORDER) -> LanguageModels:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeats count.
 
-    All n-grams are counted, and a model keeps those that are frequent enough for there to be at
-    most ``max_grams``. A tenth of the texts, chosen by content, calibrate trial models that were
-    made without them. The final models are made from all.
+    A model keeps every n-gram of its language, however rare, so its size follows the number of
+    distinct ones. A tenth of the texts, chosen by content, calibrate trial models that were made
+    without them. The final models are made from all.
     """
     examples = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         text_or_empty().alias("text"),
         (F.xxhash64("text") % _CALIBRATE_ON_ONE_IN == 0).alias("calibrates"),
     )
-    frequent = _frequent_grams(examples, order, max_grams)
-    calibrated = _calibrate(examples.where("calibrates"), _estimate(frequent, "n_trial"), order)
-    models, pooled = _estimate(frequent, "n"), calibrated.get(None, Rejection())
+    counts = _gram_counts(examples, order)
+    calibrated = _calibrate(examples.where("calibrates"), _estimate(counts, "n_trial"), order)
+    models, pooled = _estimate(counts, "n"), calibrated.get(None, Rejection())
     return LanguageModels(order, models, {name: calibrated.get(name, pooled) for name in models})
 
 

@@ -70,6 +70,24 @@ def test_unknown_languages_are_rejected_but_still_get_a_learned_name(spark, mode
         assert row.rejected and row.score < 0.5 and row.lang_pred in models.models
 
 
+def test_a_text_in_a_third_of_the_rows_leaves_its_language_whole(spark, training_dir):
+    docs = read_table(spark, training_dir, "documents").where(F.col("lang") == "de")
+    texts = [text for _, text in rows_of(docs.where(~is_held_out()), "doc_id", "text")]
+    texts += [max(texts, key=len)[:300] * 400] * (len(texts) // 2)
+    learned = train_language_models(corpus(spark, texts).withColumn("lang", F.lit("de")))
+    held_out = docs.where(is_held_out())
+    assert drop_unknown_languages(held_out, learned).count() == held_out.count()
+
+
+def test_a_gram_seen_once_counts_beside_very_many_others(spark):
+    texts = ["la " * 100_000, "the cat", "that hat"]
+    labelled = corpus(spark, texts).withColumn("lang", F.lit("x"))
+    model = train_language_models(labelled, order=3).models["x"]
+    counts, asked = Counter(grams_of(*texts)), grams_of("the last cat")
+    found = model.probabilities(Probes(np.array(asked, np.uint32)))
+    assert found == pytest.approx([plain_probability(counts, gram) for gram in asked], rel=1e-5)
+
+
 def test_texts_without_letters_are_undetermined(spark, models):
     judged = corpus(spark, ODD_TEXTS).select("doc_id", models.verdict(spark).alias("v"))
     found = rows_of(judged, "doc_id", "v.lang_pred", "v.score", "v.rejected")
