@@ -3,7 +3,8 @@
 Rare n-grams of the items are the seeds. At each word of an item, the seed is the shortest n-gram
 that chance is unlikely to produce, judged by how often its words occur in the whole corpus. An
 item therefore keeps its seeds however often it has leaked. Where a document has a seed, the
-passage around it is aligned with the item.
+passage around it is aligned with the item. An item too short for a rare n-gram is its own seed.
+Items in a script without spaces are also looked for inside longer runs of letters.
 
 The corpus is scanned but never shuffled. The items go to the executors in blocks of bounded size.
 """
@@ -23,6 +24,7 @@ from roomtide.llm import batches as arrow
 from roomtide.llm.alignment import MATCH, align
 from roomtide.llm.batches import Batches, Columns, map_batches, share
 from roomtide.llm.corpus import named_texts, read_table
+from roomtide.llm.unspaced import UnspacedItems
 from roomtide.llm.words import SortedHashes, Splitter, Words, combine, is_letter_or_digit
 from roomtide.operators.joins import union_all
 from roomtide.sources.scratch import materialize
@@ -59,6 +61,7 @@ class LeakRule:
 
 def _grams_by_size(words: Words) -> Iterator[tuple[int, np.ndarray]]:
     grams = words.hashes
+    yield 1, grams
     for size in _SEED_SIZES:
         grams = combine([grams[:-1], words.hashes[size - 1 :]])
         yield size, grams
@@ -67,18 +70,29 @@ def _grams_by_size(words: Words) -> Iterator[tuple[int, np.ndarray]]:
 class _SeededItems:
     """A block of items with their seeds. ``bits`` is how surprising each of their words is."""
 
-    def __init__(self, ids: np.ndarray, words: Words, bits: np.ndarray, rule: LeakRule):
-        self._ids, self._words, self._rule = ids, words, rule
+    def __init__(
+        self,
+        ids: np.ndarray,
+        words: Words,
+        bits: np.ndarray,
+        unspaced: UnspacedItems,
+        rule: LeakRule,
+    ):
+        self._ids, self._words, self._unspaced, self._rule = ids, words, unspaced, rule
+        owners, lengths = words.owners(), np.diff(words.bounds)
         room, summed_bits = words.room(), np.concatenate([[0], np.cumsum(bits)])
         seeds, is_seeded = np.zeros(len(room), np.uint64), np.zeros(len(room), bool)
         for size, grams in _grams_by_size(words):
             places = np.flatnonzero(~is_seeded & (room >= size))
             if size < _SEED_SIZES[-1]:
-                places = places[summed_bits[places + size] - summed_bits[places] >= rule.rare_bits]
+                is_rare = summed_bits[places + size] - summed_bits[places] >= rule.rare_bits
+                is_own_seed = lengths == size
+                is_own_seed[owners[is_seeded]] = False
+                places = places[is_own_seed[owners[places]] | (is_rare & (size in _SEED_SIZES))]
             seeds[places], is_seeded[places] = grams[places], True
         places = np.flatnonzero(is_seeded)[np.argsort(seeds[is_seeded])]
         self._seeds = SortedHashes(seeds[places])
-        self._seed_items = words.owners()[places]
+        self._seed_items = owners[places]
         self._seed_offsets = places - words.bounds[self._seed_items]
 
     def _hits(self, words: Words) -> np.ndarray:
@@ -104,9 +118,9 @@ class _SeededItems:
                 passages.append([text, item, first, end])
         return passages
 
-    def leaks(self, doc_ids: list[int], words: Words) -> list[tuple]:
+    def leaks(self, doc_ids: list[int], texts: list[str], splitter: Splitter) -> list[tuple]:
         """The best alignment of each text with each item that it leaks. The earliest wins a tie."""
-        best = {}
+        best, words = {}, splitter.words(texts)
         for text, item, first, end in self._passages(words):
             item_words = self._words.of(item)
             least = self._rule.least_score(len(item_words))
@@ -119,6 +133,9 @@ class _SeededItems:
                     (found.item_end - found.item_start) / len(item_words),
                     *words.characters(text, first + found.passage_start, first + found.passage_end),
                 )
+        for text, characters in enumerate(texts):
+            for item, start, end in self._unspaced.copies(splitter, characters):
+                best[text, item] = (MATCH * len(self._words.of(item)), 1.0, 1.0, start, end)
         return [(doc_ids[text], self._ids[item], *leak) for (text, item), leak in best.items()]
 
 
@@ -150,14 +167,16 @@ def _surprise(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
 def _search(batches: Batches, items: Broadcast) -> Iterator[Columns]:
     splitter = Splitter(is_letter_or_digit)
     for batch in arrow.text_slices(batches):
-        words = splitter.words(arrow.strings(batch["text"]))
-        if leaks := items.value.leaks(batch["doc_id"].to_pylist(), words):
+        texts = arrow.strings(batch["text"])
+        if leaks := items.value.leaks(batch["doc_id"].to_pylist(), texts, splitter):
             yield list(zip(*leaks))
 
 
 def _leaks_of_block(texts: DataFrame, block: pa.Table, rule: LeakRule) -> DataFrame:
-    words = Splitter(is_letter_or_digit).words(arrow.strings(block["text"]))
-    items = _SeededItems(block["item_id"].to_numpy(), words, _surprise(texts, words.hashes), rule)
+    splitter, item_texts = Splitter(is_letter_or_digit), arrow.strings(block["text"])
+    words, unspaced = splitter.words(item_texts), UnspacedItems(splitter, item_texts)
+    bits = _surprise(texts, words.hashes)
+    items = _SeededItems(block["item_id"].to_numpy(), words, bits, unspaced, rule)
     return map_batches(texts, partial(_search, items=share(texts.sparkSession, items)), _LEAKS)
 
 
@@ -173,8 +192,9 @@ def benchmark_leaks(
     and ``item_coverage`` the share of the item that it spans. It lies from ``start_char`` up to
     ``end_char``, counted from 0. Case, punctuation and spacing are ignored.
 
-    Texts without words match nothing, and neither do items too short to have a rare seed. Rows
-    without an id are left out. Repeated items count once, and repeated documents each time.
+    A verbatim copy is found however short or common the item is, even if it is a single word.
+    Texts without words match nothing. Rows without an id are left out. Repeated items count once,
+    and repeated documents each time.
     """
     texts, items = named_texts(docs), named_texts(benchmark, "item_id").distinct()
     characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1

@@ -53,10 +53,29 @@ def test_edited_copies_are_found_in_any_block_and_scattered_words_are_not(spark)
     leaks = benchmark_leaks(corpus(spark, docs + ODD_TEXTS), items, block_characters=200)
     found = rows_of(leaks, "doc_id", "item_id", "score", "start_char", "end_char")
     expected = [(n, 0, plain_score(item, copy)) for n, copy in enumerate(copies)]
-    assert [row[:3] for row in found[:-1]] == expected
+    expected += [(n, 4, 2) for n, doc in enumerate(docs) if "w1" in doc.split()]
+    assert [row[:3] for row in found[:-1]] == sorted(expected)
     assert found[-1] == (6, 0, 80, 5, len(docs[6]) - 1)
 
 
+def test_items_without_a_rare_seed_are_found_by_their_whole_text(spark):
+    docs = ["to be or not " * 3000, "In PARIS!", "a comparison to", "be not or", "To, be"]
+    items = corpus(spark, ["Paris", "to be", "to be or not", "?"], "item_id")
+    leaks = benchmark_leaks(corpus(spark, docs + ODD_TEXTS), items)
+    assert rows_of(leaks, "doc_id", "item_id", "similarity", "start_char", "end_char") == [
+        *[(0, 1, 1.0, 0, 5), (0, 2, 1.0, 0, 12)],
+        *[(1, 0, 1.0, 3, 8), (4, 1, 1.0, 0, 6)],
+    ]
+
+
+def test_items_in_a_script_without_spaces_are_found_inside_longer_runs(spark):
+    docs = ["他问地球为什么是圆的呢", "地球为什么是圆的。", "地球为什么是平的", "A DNA, 是什么呢", "cDNA 是什么"]
+    items = corpus(spark, ["地球为什么是圆的？", "dna 是什么", "「」"], "item_id")
+    leaks = benchmark_leaks(corpus(spark, docs + ODD_TEXTS), items)
+    found = rows_of(leaks, "doc_id", "item_id", "start_char", "end_char")
+    assert found == [(0, 0, 2, 10), (1, 0, 0, 8), (3, 1, 2, 10)]
+
+
 def test_an_item_that_leaked_everywhere_is_still_found(spark):
     item = prose(20, 1)
     docs = corpus(spark, [f"{item} {prose(5, n)} {item}" for n in range(3000)])
