@@ -6,11 +6,13 @@ item therefore keeps its seeds however often it has leaked. Where a document has
 passage around it is aligned with the item. An item too short for a rare n-gram is its own seed.
 Items in a script without spaces are also looked for inside longer runs of letters.
 
-The corpus is scanned but never shuffled. The items go to the executors in blocks of bounded size.
+The corpus is scanned but never shuffled. The items go to the executors in blocks of bounded size,
+one after the other, so that memory holds a single block however many there are.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -139,6 +141,15 @@ class _SeededItems:
         return [(doc_ids[text], self._ids[item], *leak) for (text, item), leak in best.items()]
 
 
+@contextmanager
+def _shared_for_now(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    shared = share(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _count_words(batches: Batches, vocabulary: Broadcast) -> Iterator[Columns]:
     """Count the words of a vocabulary by their place in it, and all words under place -1."""
     splitter, known = Splitter(is_letter_or_digit), vocabulary.value
@@ -156,9 +167,10 @@ def _count_words(batches: Batches, vocabulary: Broadcast) -> Iterator[Columns]:
 def _surprise(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """For each of these words, minus the binary logarithm of its share of the corpus."""
     distinct, places = np.unique(hashes, return_inverse=True)
-    count = partial(_count_words, vocabulary=share(texts.sparkSession, SortedHashes(distinct)))
-    partial_counts = map_batches(texts.select("text"), count, "place BIGINT, n BIGINT")
-    summed = partial_counts.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    with _shared_for_now(texts.sparkSession, SortedHashes(distinct)) as vocabulary:
+        count = partial(_count_words, vocabulary=vocabulary)
+        partial_counts = map_batches(texts.select("text"), count, "place BIGINT, n BIGINT")
+        summed = partial_counts.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(distinct) + 1)
     counts[summed["place"].to_numpy()] = summed["n"].to_numpy()
     return np.log2((counts[-1] + _PRIOR_WORDS) / (counts[places] + 1))
@@ -177,7 +189,8 @@ def _leaks_of_block(texts: DataFrame, block: pa.Table, rule: LeakRule) -> DataFr
     words, unspaced = splitter.words(item_texts), UnspacedItems(splitter, item_texts)
     bits = _surprise(texts, words.hashes)
     items = _SeededItems(block["item_id"].to_numpy(), words, bits, unspaced, rule)
-    return map_batches(texts, partial(_search, items=share(texts.sparkSession, items)), _LEAKS)
+    with _shared_for_now(texts.sparkSession, items) as shared:
+        return materialize(map_batches(texts, partial(_search, items=shared), _LEAKS))
 
 
 def benchmark_leaks(
@@ -212,7 +225,7 @@ def drop_contaminated(
 
     Rows that share an id go together. Rows without an id are not checked, so they go as well.
     """
-    leaking = materialize(benchmark_leaks(docs, benchmark, rule).select("doc_id"))
+    leaking = benchmark_leaks(docs, benchmark, rule).select("doc_id")
     named = docs.where(F.col("doc_id").isNotNull())
     return named.join(leaking, "doc_id", "left_anti").to(docs.schema)
 

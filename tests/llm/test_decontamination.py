@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from roomtide.llm.alignment import align
+from roomtide.llm.batches import share
 from roomtide.llm.corpus import read_table
 from roomtide.llm.decontamination import benchmark_leaks, drop_contaminated, find_benchmark_leaks
 from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of, with_clashes, words
@@ -83,6 +84,22 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark):
     assert rows_of(leaks, "doc_id", "start_char") == [(n, 0) for n in range(3000)]
 
 
+def test_a_block_is_released_before_the_next_is_sent(spark, monkeypatch):
+    sent, alive = [], []
+
+    def recording(session, value):
+        sent.append(share(session, value))
+        alive.append(sum(shared._jbroadcast.isValid() for shared in sent))
+        return sent[-1]
+
+    monkeypatch.setattr("roomtide.llm.decontamination.share", recording)
+    texts = [prose(20, n) for n in range(3)]
+    items = corpus(spark, texts, "item_id")
+    leaks = benchmark_leaks(corpus(spark, texts), items, block_characters=200)
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2)]
+    assert alive == [1, 1, 1, 1]
+
+
 def test_dropping_keeps_the_clean_rows_as_they_are(spark):
     item = prose(20, 1)
     docs = with_clashes(corpus(spark, [(1, item), (1, item), (2, None), (2, None), (None, "a")]))
