@@ -4,7 +4,8 @@ A *window* is a run of as many words as a passage must have. Its *anchor* is the
 it that has the smallest hash. Equal windows have the same anchor at the same place, so the suffixes
 that start at anchors are enough to find every repeat. They are about one in eighteen.
 
-1. Suffixes are bucketed by anchor. Only those whose anchor is in several documents go on.
+1. Suffixes are bucketed by anchor. Only those whose anchor is in several documents go on, or
+   in several places if repeats within a document count too.
 2. Each fetches the words that its windows reach to the left and to the right, and Spark sorts the
    buckets by the words to the right.
 3. Comparing neighbours tells how far matches extend to the right. The same is done to the left.
@@ -42,7 +43,7 @@ _SUFFIXES = (
 # A row with a digest is a window that came first in its part of a split bucket, and is still open.
 _MATCHES = (
     "doc_id BIGINT, text_hash INT, start_word INT, end_word INT, "
-    "kept BOOLEAN, digest BIGINT, last_doc BIGINT"
+    "kept BOOLEAN, digest BIGINT, recurs BOOLEAN"
 )
 
 
@@ -83,13 +84,15 @@ def _list_anchors(batches: Batches, shape: _Shape) -> Iterator[Columns]:
         yield anchors, batch["doc_id"].take(words.owners()[positions])
 
 
-def _shared_anchors(texts: DataFrame, shape: _Shape, part_suffixes: int) -> DataFrame:
-    """For each document, its ``anchors`` that others have too, and their buckets' ``parts``."""
+def _shared_anchors(
+    texts: DataFrame, shape: _Shape, part_suffixes: int, within_documents: bool
+) -> DataFrame:
+    """For each document, its ``anchors`` that are repeated, and their buckets' ``parts``."""
     listed = partial(_list_anchors, shape=shape)
     suffixes = materialize(map_batches(texts, listed, "anchor BIGINT, doc_id BIGINT"))
+    is_shared = F.count("*") > 1 if within_documents else F.min("doc_id") < F.max("doc_id")
     buckets = suffixes.groupBy("anchor").agg(
-        F.ceil(F.count("*") / part_suffixes).alias("parts"),
-        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+        F.ceil(F.count("*") / part_suffixes).alias("parts"), is_shared.alias("is_shared")
     )
     return materialize(
         suffixes.join(materialize(buckets.where("is_shared")), "anchor")
@@ -139,7 +142,15 @@ def _prefix_hashes(words: np.ndarray) -> np.ndarray:
     return np.pad(np.cumsum(words * weights, axis=1), ((0, 0), (1, 0)))
 
 
-def _match_buckets(suffixes: pa.RecordBatch, shape: _Shape) -> Iterator[Columns]:
+def _place_numbers(suffixes: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For windows of these suffixes, numbers that sort like their document, text and start."""
+    names = suffixes.select(["doc_id", "text_hash"]).to_pandas()
+    return names.groupby(["doc_id", "text_hash"]).ngroup().to_numpy()[rows] << 32 | starts
+
+
+def _match_buckets(
+    suffixes: pa.RecordBatch, shape: _Shape, within_documents: bool
+) -> Iterator[Columns]:
     bounds = arrow.group_bounds(suffixes, _BUCKET)
     leftwards = arrow.to_matrix(suffixes["leftwards"], np.uint32)
     rightwards = arrow.to_matrix(suffixes["rightwards"], np.uint32)
@@ -154,18 +165,19 @@ def _match_buckets(suffixes: pa.RecordBatch, shape: _Shape) -> Iterator[Columns]
     same_right = _intervals(rightwards, bounds[:-1])[rows, right]
     same_left = _intervals(leftwards[by_left], bounds[:-1])[np.argsort(by_left)[rows], left]
     keys = (same_right * (len(suffixes) + 1) + same_left) * (shape.reach + 1) + left
-    docs = pd.Series(suffixes["doc_id"].to_numpy()[rows])
-    equal_windows = docs.groupby(keys, sort=False)
-    is_first = (docs == equal_windows.transform("min")).to_numpy()
-    last_doc = equal_windows.transform("max").to_numpy()
+    docs = suffixes["doc_id"].to_numpy()[rows]
+    places = _place_numbers(suffixes, rows, starts) if within_documents else docs
+    equal_windows = pd.Series(places).groupby(keys, sort=False)
+    first, last = (equal_windows.transform(end).to_numpy() for end in ("min", "max"))
+    is_first, recurs = places == first, first < last
 
     def matches(firsts: np.ndarray, lasts: np.ndarray, digests: pa.Array | np.ndarray) -> Columns:
         names = suffixes.select(["doc_id", "text_hash"]).take(rows[firsts]).columns
         spans = starts[firsts], starts[lasts] + shape.window
-        return *names, *spans, is_first[firsts], digests, last_doc[firsts]
+        return *names, *spans, is_first[firsts], digests, recurs[firsts]
 
     is_open = is_first & (suffixes["parts"].to_numpy()[rows] > 1)
-    is_repeated = ~is_open & ~(is_first & (last_doc == docs.to_numpy()))
+    is_repeated = ~is_open & recurs
     runs = np.flatnonzero(np.diff(4 * rows + 2 * is_repeated + is_first, prepend=-1, append=-1))
     is_match = is_repeated[runs[:-1]]
     yield matches(runs[:-1][is_match], runs[1:][is_match] - 1, pa.nulls(is_match.sum()))
@@ -176,19 +188,21 @@ def _match_buckets(suffixes: pa.RecordBatch, shape: _Shape) -> Iterator[Columns]
         yield matches(undecided, undecided, combine([anchors, *sides])[undecided].view(np.int64))
 
 
-def _match(batches: Batches, shape: _Shape) -> Iterator[Columns]:
+def _match(batches: Batches, shape: _Shape, within_documents: bool) -> Iterator[Columns]:
     for suffixes in arrow.whole_groups(batches, _BUCKET):
-        yield from _match_buckets(suffixes, shape)
+        yield from _match_buckets(suffixes, shape, within_documents)
 
 
-def _settle(matches: DataFrame) -> DataFrame:
+def _settle(matches: DataFrame, within_documents: bool) -> DataFrame:
     """Decide the open windows of split buckets, and add them to those that were decided."""
     undecided = matches.where(F.col("digest").isNotNull())
-    extremes = undecided.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.max("last_doc").alias("last")
+    place = F.struct("doc_id", "text_hash", "start_word") if within_documents else F.col("doc_id")
+    is_repeated = F.bool_or("recurs") | (F.min(place) < F.max(place))
+    windows = undecided.groupBy("digest").agg(
+        F.min(place).alias("first"), is_repeated.alias("is_repeated")
     )
-    repeated = materialize(extremes.where(F.col("first") < F.col("last")))
-    is_first = F.col("doc_id") == F.col("first")
+    repeated = materialize(windows.where("is_repeated"))
+    is_first = place == F.col("first")
     settled = undecided.join(repeated, "digest").withColumn("kept", is_first)
     return matches.where(F.col("digest").isNull()).union(settled.select(*matches.columns))
 
@@ -207,31 +221,39 @@ def _merge_overlaps(spans: DataFrame) -> DataFrame:
 
 
 def repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, part_suffixes: int = PART_SUFFIXES
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    part_suffixes: int = PART_SUFFIXES,
+    within_documents: bool = False,
 ) -> DataFrame:
     """The stretches of documents that runs of ``min_words`` words shared with others cover.
 
     Words are separated by white space, compared regardless of case and counted from 0. A stretch
     has ``n_words`` words from ``start_word`` up to ``end_word``. It is ``kept`` where this is the
     smallest ``doc_id`` that has those runs. Stretches of one kind never touch, but a kept one can
-    overlap one that is not. What a document repeats only within itself is left alone.
+    overlap one that is not.
 
     Null, empty and short texts have no stretches, and rows without an id are left out. Rows that
     share an id do not repeat each other, and ``text_hash`` tells their texts apart.
+
+    What a document repeats only within itself is left alone, unless ``within_documents`` is set.
+    Then any second occurrence counts, even one that overlaps the first, and only the first by
+    ``doc_id``, ``text_hash`` and position is kept. Rows equal in id and text still count once.
     """
     if min_words < 2:
         raise ValueError(f"min_words must be at least 2, got {min_words}")
     shape, texts = _Shape(min_words), named_texts(docs)
-    affected = texts.join(_shared_anchors(texts, shape, part_suffixes), "doc_id")
+    affected = texts.join(_shared_anchors(texts, shape, part_suffixes, within_documents), "doc_id")
     affected = affected.withColumn("text_hash", F.hash("text"))
     suffix_array = (
         map_batches(affected, partial(_cut_suffixes, shape=shape), _SUFFIXES)
         .repartition(task_count(docs.sparkSession), *_BUCKET)
         .sortWithinPartitions(*_BUCKET, "rightwards")
     )
-    matches = materialize(map_batches(suffix_array, partial(_match, shape=shape), _MATCHES))
+    match = partial(_match, shape=shape, within_documents=within_documents)
+    matches = materialize(map_batches(suffix_array, match, _MATCHES))
     length = (F.col("end_word") - F.col("start_word")).alias("n_words")
-    passages = _merge_overlaps(_settle(matches))
+    passages = _merge_overlaps(_settle(matches, within_documents))
     return passages.select("doc_id", "start_word", "end_word", length, "kept", "text_hash")
 
 
@@ -248,14 +270,16 @@ def _without_spans(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.
         yield pa.array([rest(text, cut) if cut else None for text, cut in rows], pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, within_documents: bool = False
+) -> DataFrame:
     """All rows and columns, with the stretches that are not kept cut out of ``text``.
 
     The white space around a stretch stays, and so does every text without one, null or not.
     """
     spans = F.array_sort(F.collect_list(F.array("start_word", "end_word"))).alias("spans")
-    passages = repeated_passages(docs, min_words).where(~F.col("kept"))
-    cuts = passages.groupBy("doc_id", "text_hash").agg(spans)
+    passages = repeated_passages(docs, min_words, within_documents=within_documents)
+    cuts = passages.where(~F.col("kept")).groupBy("doc_id", "text_hash").agg(spans)
     text = F.col("row.text")
     same_text = (F.col("row.doc_id") == F.col("doc_id")) & (F.hash(text) == F.col("text_hash"))
     joined = docs.select(F.struct("*").alias("row")).join(cuts, same_text, "left")
@@ -266,7 +290,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
 
 def find_repeated_passages(
-    spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS
+    spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS, within_documents: bool = False
 ) -> DataFrame:
     """List the long passages that documents share, and say which occurrence to keep."""
-    return repeated_passages(read_table(spark, data_dir, "documents"), min_words).drop("text_hash")
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_passages(docs, min_words, within_documents=within_documents).drop("text_hash")

@@ -59,5 +59,33 @@ def test_removal_cuts_later_copies_and_leaves_all_else(spark):
     assert rows_of(cleaned, "doc_id", "text") == [*untouched[:4], (2, "Été 🙂\n  end "), (3, None)]
 
 
+@pytest.mark.parametrize("part_suffixes", [1024, 2])
+def test_repeats_within_documents_are_exact_on_request(spark, part_suffixes):
+    texts = [" ".join(words(150, n, vocabulary=2)) for n in range(10)]
+    texts += [f"{prose(30, 1)} and {prose(30, 1)}", "la " * 40, prose(40, 2)]
+    places = defaultdict(list)
+    for doc, split in enumerate(map(str.split, texts)):
+        for start in range(len(split) - 11):
+            places[tuple(split[start : start + 12])].append((doc, start))
+    expected = {
+        (doc, (doc, start) == found[0], word)
+        for found in places.values()
+        if len(found) > 1
+        for doc, start in found
+        for word in range(start, start + 12)
+    }
+    docs = corpus(spark, texts + ODD_TEXTS)
+    spans = rows_of(repeated_passages(docs, 12, part_suffixes, within_documents=True), *SPAN)
+    covered = [(doc, kept, word) for doc, kept, start, end in spans for word in range(start, end)]
+    assert covered == sorted(expected)
+
+
+def test_removal_within_a_document_keeps_the_first_occurrence(spark):
+    passage = prose(50, 1)
+    docs = corpus(spark, [(1, f"{passage} again {passage} end")] * 2)
+    cleaned = remove_repeated_passages(docs, within_documents=True)
+    assert rows_of(cleaned, "text") == [(f"{passage} again  end",)] * 2
+
+
 def test_an_empty_table_repeats_nothing(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
