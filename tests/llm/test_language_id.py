@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.llm.corpus import is_held_out, read_table
-from roomtide.llm.kneser_ney import ALPHABET_SIZE, DISCOUNT, KneserNey, Probes, character_grams
+from roomtide.llm.kneser_ney import (
+    ALPHABET_SIZE,
+    DISCOUNT,
+    KneserNey,
+    Probes,
+    character_grams,
+    distinct_rows,
+)
 from roomtide.llm.language_id import (
     LanguageModels,
     drop_unknown_languages,
@@ -77,6 +84,9 @@ def test_a_text_in_a_third_of_the_rows_leaves_its_language_whole(spark, training
     learned = train_language_models(corpus(spark, texts).withColumn("lang", F.lit("de")))
     held_out = docs.where(is_held_out())
     assert drop_unknown_languages(held_out, learned).count() == held_out.count()
+    grams, places = distinct_rows(character_grams(Splitter(is_letter), texts, learned.order)[0])
+    whole = KneserNey(grams, np.bincount(places)).probabilities(Probes(grams))
+    assert np.allclose(learned.models["de"].probabilities(Probes(grams)), whole)
 
 
 def test_a_gram_seen_once_counts_beside_very_many_others(spark):
