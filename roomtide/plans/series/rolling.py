@@ -5,66 +5,99 @@ sensor in one task. So time is cut into blocks. A reading's hour is the head of
 tail of the block one hour earlier, and any whole blocks in the middle. Heads and tails are running
 aggregates, and a whole block needs one row.
 
-Readings are first reduced to their distinct instants, so a block is bounded however busy its key.
+Readings are shuffled once, by key and span of time, and a span also gets the hour before it. Its
+blocks are whole hours, so there is no middle and nothing to join.
+
+A span that is too crowded for one task is spread in short blocks, which takes several shuffles. Its
+readings are first reduced to their distinct instants, so a block is bounded however busy its key.
 """
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import HOUR, MINUTE, micros, tick
+from roomtide.functions import ColumnOrName
+from roomtide.functions.clock import HOUR, MINUTE, micros, shift, tick
 from roomtide.operators.readings import measured
 from roomtide.operators.summaries import merge_summaries, summarize
+from roomtide.session import task_count
 from roomtide.sources.tables import Tables
 
 BLOCK_LENGTH = 5 * MINUTE
+SPAN_LENGTH = 8 * HOUR
+
+# A task sorts this many readings and their echoes in about 200 MB.
+READINGS_PER_TASK = 500_000
+
+# A span is crowded if it has more than this many readings, or more than this share of them all.
+CROWDED_COUNT = 4 * READINGS_PER_TASK
+CROWDED_SHARE = 0.05
+
+type _Aggregates = dict[str, tuple[Callable[[Column], Column], str]]
 
 _MERGE = {"reading_count": F.sum, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
+_OF_SUMMARIES = {name: (merge, name) for name, merge in _MERGE.items()}
+_OF_READINGS = {
+    name: (aggregate, "measurement")
+    for name, aggregate in (_MERGE | {"reading_count": F.count}).items()
+}
 
 # Leading with a hash of the block lets the sorts decide most comparisons on their first column.
-_BLOCK = ["block_hash", "sensor_key", "block"]
+# Naming the span lets windows run without a shuffle on rows that are partitioned by it.
+_BLOCK = ["block_hash", "sensor_key", "block", "span"]
+
 
+def _span(time: ColumnOrName) -> Column:
+    """A hash of the key and its span at that time. It only places rows, so it may collide."""
+    return F.xxhash64("sensor_key", tick(time, SPAN_LENGTH))
 
-def _in_blocks(rows: DataFrame, time: str) -> DataFrame:
-    placed = rows.withColumn("block", tick(time, BLOCK_LENGTH))
+
+def _in_blocks(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
+    placed = rows.withColumn("block", tick(time, length))
     return placed.withColumn("block_hash", F.xxhash64("sensor_key", "block"))
 
 
-def _merged_over(frame: WindowSpec, counts: Column, part: str) -> dict[str, Column]:
+def _part_over(frame: WindowSpec, counts: Column, part: str, of: _Aggregates) -> dict[str, Column]:
     return {
-        f"{part}_{name}": merge(F.when(counts, F.col(name))).over(frame)
-        for name, merge in _MERGE.items()
+        f"{part}_{name}": aggregate(F.when(counts, F.col(column))).over(frame)
+        for name, (aggregate, column) in of.items()
     }
 
 
-def _with_head_and_tail(summaries: DataFrame) -> DataFrame:
-    """Add what each row's block holds up to it, and what the block an hour back holds after it.
+def _echoed(rows: DataFrame) -> DataFrame:
+    """Every row as ``seen_at`` its own time, and again an hour later as an echo."""
+    delay = F.col("is_echo").cast("long") * micros(HOUR)
+    twice = rows.withColumn("is_echo", F.explode(F.lit([False, True])))
+    return twice.withColumn("seen_at", F.timestamp_micros(F.unix_micros("ts") + delay))
 
-    For the tails, every row is seen again an hour later, as an echo.
-    """
+
+def _with_head_and_tail(echoed: DataFrame, length: timedelta, of: _Aggregates) -> DataFrame:
+    """Add what each row's block holds up to it, and what the block an hour back holds after it."""
     is_echo = F.col("is_echo")
-    seen_at = F.timestamp_micros(F.unix_micros("ts") + is_echo.cast("long") * micros(HOUR))
     same_block = Window.partitionBy(*_BLOCK)
     backwards = same_block.orderBy(F.desc("seen_at"), is_echo)
-    echoed = summaries.withColumn("is_echo", F.explode(F.lit([False, True])))
     return (
-        _in_blocks(echoed.withColumn("seen_at", seen_at), "seen_at")
-        .withColumns(_merged_over(backwards, is_echo, "tail"))
+        _in_blocks(echoed, "seen_at", length)
+        .withColumns(_part_over(backwards, is_echo, "tail", of))
         .where(~is_echo)
-        .withColumns(_merged_over(same_block.orderBy("ts"), F.lit(True), "head"))
+        .withColumns(_part_over(same_block.orderBy("ts"), F.lit(True), "head", of))
     )
 
 
 def _middles(summaries: DataFrame) -> DataFrame:
     """Per key and ``block``, what lies between it and the block an hour back."""
-    blocks = merge_summaries(_in_blocks(summaries, "ts"), *_BLOCK)
+    placed = _in_blocks(summaries.withColumn("span", _span("ts")), "ts", BLOCK_LENGTH)
     in_order = Window.partitionBy("sensor_key").orderBy("block")
     between = in_order.rangeBetween(1 - HOUR // BLOCK_LENGTH, -1)
-    return blocks.withColumns(_merged_over(between, F.lit(True), "middle")).drop(*_MERGE)
+    middle = _part_over(between, F.lit(True), "middle", _OF_SUMMARIES)
+    return merge_summaries(placed, *_BLOCK).withColumns(middle).drop(*_MERGE)
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
+def _added_up(rows: DataFrame, *parts: str) -> DataFrame:
     def of_all_parts(name: str) -> list[str]:
-        return [f"{part}_{name}" for part in ("head", "middle", "tail")]
+        return [f"{part}_{name}" for part in parts]
 
     count = sum(map(F.zeroifnull, of_all_parts("reading_count")))
     return rows.select(
@@ -78,11 +111,45 @@ def _added_up(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_ordinary_spans(readings: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
+    """The statistics outside the crowded spans. Echoes are made only after the shuffle."""
+    counts_in = F.array_distinct(F.array(_span("ts"), _span(shift("ts", HOUR))))
+    spans = (
+        readings.withColumn("span", F.explode(counts_in))
+        .where(~F.col("span").isin(crowded))
+        .repartition(tasks, "span")
+    )
+    echoed = _echoed(spans).where(_span("seen_at") == F.col("span"))
+    return _added_up(_with_head_and_tail(echoed, HOUR, _OF_READINGS), "head", "tail")
+
+
+def _in_crowded_spans(readings: DataFrame, crowded: list[int]) -> DataFrame:
+    """The statistics in the crowded spans, found per instant and joined back to the readings."""
+    inside = _span("ts").isin(crowded)
+    counted = readings.where(inside | _span(shift("ts", HOUR)).isin(crowded))
+    instants = summarize(counted, "ts", "sensor_key")
+    echoed = _echoed(instants).withColumn("span", _span("seen_at"))
+    ends = _with_head_and_tail(echoed, BLOCK_LENGTH, _OF_SUMMARIES)
+    hours = ends.join(_middles(instants), _BLOCK)
+    joined = readings.where(inside).join(hours, ["ts", "sensor_key"])
+    return _added_up(joined, "head", "middle", "tail")
+
+
+def _crowded_spans(readings: DataFrame, total: int) -> list[int]:
+    """The spans that one task should not take. Each has so many readings that they are few."""
+    sizes = readings.groupBy(_span("ts").alias("span")).count()
+    crowded = sizes.where(F.col("count") > min(CROWDED_COUNT, CROWDED_SHARE * total))
+    return [row.span for row in crowded.collect()]
+
+
 def with_last_hour(readings: DataFrame) -> DataFrame:
     """One row per measured reading, with the statistics of its key over the hour up to it."""
-    instants = summarize(measured(readings), "ts", "sensor_key")
-    hours = _with_head_and_tail(instants).join(_middles(instants), _BLOCK)
-    return _added_up(measured(readings).join(hours, ["ts", "sensor_key"]))
+    used = measured(readings).dropna(subset=["sensor_key", "ts"])
+    total = readings.count()
+    crowded = _crowded_spans(used, total)
+    tasks = max(task_count(readings.sparkSession), total // READINGS_PER_TASK + 1)
+    ordinary = _in_ordinary_spans(used, crowded, tasks)
+    return ordinary.unionByName(_in_crowded_spans(used, crowded)) if crowded else ordinary
 
 
 def rolling_hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,11 @@ class EventLog:
         self._catch_up()
         return self._rows_read[tag]
 
+    def rows_shuffled(self, tag: str) -> int:
+        """The rows that shuffles gave to all tasks together."""
+        self._catch_up()
+        return sum(self._shuffled[tag])
+
     def most_rows_in_a_task(self, tag: str) -> int:
         """The most rows that a shuffle gave to any one task."""
         self._catch_up()

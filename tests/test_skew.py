@@ -104,3 +104,25 @@ def test_the_join_back_to_a_third_of_copies_is_split(spark, capsys):
         assert result.toArrow().num_rows == 60_000
         result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_rolling_hour_shuffles_a_reading_about_once(event_log, data_dir):
+    readings = [
+        reading(f"7-{step % 2}", step * 37 % 101, at(minutes=step // 4)) for step in range(40_000)
+    ]
+    job, tables = JOBS["rolling_hour_statistics"], data_dir(readings=readings)
+    spark, tag = event_log.new_session()
+    assert assert_matches_twin(job(spark, tables), job, tables) == len(readings)
+    assert event_log.rows_shuffled(tag) < 1.2 * len(readings)
+
+
+def test_the_rolling_hour_spreads_a_burst_and_reaches_across_its_borders(event_log, data_dir):
+    steady = [at(minutes=minute) for minute in range(-1500, 1500)]
+    burst = [at(seconds=second) for second in range(8 * 3600)]
+    readings = [reading("7-0", step * 37 % 10_007, ts) for step, ts in enumerate(steady + burst)]
+    job, tables = JOBS["rolling_hour_statistics"], data_dir(readings=readings)
+    spark, tag = event_log.new_session()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert assert_matches_twin(job(spark, tables), job, tables) == len(readings)
+    assert event_log.most_rows_in_a_task(tag) < len(burst) / 2
