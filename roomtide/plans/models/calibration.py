@@ -2,10 +2,15 @@
 
 An hourly mean is modelled as a level for its space and hour plus an offset for its sensor. Given
 the offsets, the best level of an hour is just an average. Putting that in leaves one sparse linear
-system per space, which conjugate gradients solve without ever forming pairs of sensors.
+system per space, in which sensors are linked by the hours they share. Conjugate gradients solve it.
 
-Each step goes over the hours across the cluster, and then updates one row per sensor. A long chain
-of sensors would need a step per link, so steps are steered by each sensor's few strongest links.
+The system's matrix depends only on who reports together. So the means are gathered by hour once,
+and hours with the same sensors become one row: a company. Each step goes over the companies of the
+unsolved groups across the cluster, and then updates one row per sensor.
+
+A long chain of sensors would need a step per link, so steps are steered by a bounded number of
+links per sensor: all of them in a small group, a weighted sample in a large one. These decide how
+many steps it takes, but not the result.
 
 Shifting all offsets of a connected group changes nothing, so its residuals must sum to zero.
 Rounding breaks that slightly, and each step restores it, or the solver would chase the noise.
@@ -19,49 +24,129 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, tick
+from roomtide.functions.numbers import unit_hash
 from roomtide.operators.components import connected_components, smallest_connected
 from roomtide.operators.groups import apply_to_groups
+from roomtide.operators.joins import broadcast_if_small, union_all
 from roomtide.operators.places import with_space
 from roomtide.operators.readings import plausible_temperatures
-from roomtide.session import runs_in_tasks
+from roomtide.session import runs_in_tasks, task_count
 from roomtide.sources.scratch import materialize
 from roomtide.sources.tables import Tables
 
-# A system is solved once the sum of its sensors' squared residuals, per hour, is below this.
+# A system is solved once its squared errors are estimated to be within this of the least possible.
 SOLVED_BELOW = 1e-20
 
-_LINKS_KEPT = 4
+# A sensor draws at most so many links for each of its hours, and keeps at most so many in all.
+_LINKS_PER_HOUR = 16
+_LINKS_KEPT = 128
+
 _SPACE_HOUR = ["space_id", "hour"]
 
 
-def _excess(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Per sensor, by how much its values exceed the averages of their hours in all."""
-    levels = rows.groupBy(*_SPACE_HOUR).agg(F.avg(value).alias("level"))
-    excess = F.sum(F.col(value) - F.col("level")).alias(name)
-    return rows.join(levels, _SPACE_HOUR).groupBy("sensor_id").agg(excess)
+def _hours(means: DataFrame) -> DataFrame:
+    """Per space and hour, the ``reports`` of its sensors and their average, the ``level``."""
+    reports = F.collect_list(F.struct("sensor_id", "mean_value")).alias("reports")
+    by_hour = means.repartition(*_SPACE_HOUR).groupBy(*_SPACE_HOUR)
+    return by_hour.agg(reports, F.avg("mean_value").alias("level"))
+
+
+def _companies(hours: DataFrame) -> DataFrame:
+    """Each set of ``members`` that make up an hour, numbered, with the ``count`` of such hours."""
+    members = F.sort_array("reports.sensor_id").alias("members")
+    sets = hours.dropna(subset=_SPACE_HOUR).groupBy(members).count()
+    return materialize(sets.withColumn("company", F.monotonically_increasing_id()))
+
+
+def _effects(companies: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor of some groups, by how much its direction exceeds its hours' averages in all."""
+    directions = broadcast_if_small(sensors.select("sensor_id", "direction"))
+
+    def moves(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sensor_id", F.explode("members")).join(directions, "sensor_id")
+
+    theirs = companies.join(directions, F.col("members")[0] == F.col("sensor_id"), "left_semi")
+    levels = moves(theirs).groupBy("company").agg(F.avg("direction").alias("level"))
+    levelled = theirs.join(levels.hint("shuffle_hash"), "company")
+    excess = F.col("count") * (F.col("direction") - F.col("level"))
+    return moves(levelled).groupBy("sensor_id").agg(F.sum(excess).alias("effect"))
+
+
+def _groups(companies: DataFrame) -> DataFrame:
+    """Each sensor's ``component``, which it shares with all that chains of hours connect it to."""
+    links = companies.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
+    groups = connected_components(materialize(links.distinct()))
+    return groups.withColumnRenamed("node", "sensor_id")
+
+
+def _links(companies: DataFrame) -> DataFrame:
+    """The ``strength`` with which shared hours link each sensor to a ``partner``.
+
+    An hour of n sensors links each to every other with 1 / 2n. Where those are too many, the others
+    are cut into equal stretches, and one is drawn from each to bear the strength of its stretch.
+    """
+    size, hours = F.size("members").cast("long"), F.col("count")
+    others = F.greatest(size - 1, F.lit(1))
+    draws = F.least(others, hours * _LINKS_PER_HOUR, F.lit(_LINKS_KEPT))
+    chance = F.pmod(F.xxhash64("seed", "place", "draw"), others)
+    skipped = F.call_function("div", F.col("draw") * others + chance, draws)
+    partner = F.get("members", ((F.col("place") + 1 + skipped) % size).cast("int"))
+    return (
+        companies.withColumn("seed", F.xxhash64("members"))
+        .select("*", F.posexplode("members").alias("place", "sensor_id"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), draws - 1)))
+        .groupBy("sensor_id", partner.alias("partner"))
+        .agg(F.sum(hours * (size - 1) / (2 * size * draws)).alias("strength"))
+    )
+
+
+def _kept_links(companies: DataFrame) -> DataFrame:
+    """Per sensor, a priority sample of its links as ``partners`` and ``strengths``.
+
+    Strong links stay as they are. Weak ones that are drawn are raised to make up for the others.
+    """
+    priority = F.col("strength") / unit_hash(0, "sensor_id", "partner")
+    link = F.struct(priority.alias("priority"), "partner", "strength")
+    kept, bar = F.slice("ranked", 1, _LINKS_KEPT), F.get("ranked", _LINKS_KEPT)["priority"]
+    strengths = F.transform(kept["strength"], lambda strength: F.greatest(strength, bar))
+    return (
+        _links(companies)
+        .groupBy("sensor_id")
+        .agg(F.sort_array(F.collect_list(link), asc=False).alias("ranked"))
+        .select("sensor_id", kept["partner"].alias("partners"), strengths.alias("strengths"))
+    )
 
 
 @runs_in_tasks
 def _along_links(sensors: pd.DataFrame, residual: np.ndarray) -> np.ndarray:
-    """The offsets that would explain the residuals if the strongest links were all there is."""
-    own = np.repeat(np.arange(len(sensors)), sensors["partners"].map(len))
+    """The offsets that would explain the residuals if the kept links were all there is.
+
+    An island that these links cut off moves as if a single hour tied it to the rest.
+    """
+    size = len(sensors)
+    own = np.repeat(np.arange(size), sensors["partners"].map(len))
     other = pd.Index(sensors["sensor_id"]).get_indexer(np.concatenate(sensors["partners"].values))
     strengths = np.concatenate(sensors["strengths"].values)
-    island = smallest_connected(len(sensors), own, other)
+    island = smallest_connected(size, own, other)
+    weight = np.bincount(own, strengths, size) + np.bincount(other, strengths, size)
+    weight[weight == 0] = 1.0
 
     def centred(values: np.ndarray) -> np.ndarray:
         return values - np.bincount(island, values)[island] / np.bincount(island)[island]
 
-    offset, residual = np.zeros(len(sensors)), centred(residual)
-    direction, enough = residual, SOLVED_BELOW * (residual @ residual) + SOLVED_BELOW**2
-    while (misfit := residual @ residual) > enough:
+    offset, residual = np.bincount(island, residual)[island], centred(residual)
+    direction = centred(residual / weight)
+    misfit = residual @ direction
+    enough = SOLVED_BELOW * misfit + SOLVED_BELOW**2
+    while misfit > enough:
         flow = strengths * (direction[own] - direction[other])
-        effect = np.bincount(own, flow, len(sensors)) - np.bincount(other, flow, len(sensors))
+        effect = np.bincount(own, flow, size) - np.bincount(other, flow, size)
         if (curvature := direction @ effect) <= 0:
             break
         offset += misfit / curvature * direction
         residual = centred(residual - misfit / curvature * effect)
-        direction = residual + residual @ residual / misfit * direction
+        guess = centred(residual / weight)
+        direction, misfit = guess + residual @ guess / misfit * direction, residual @ guess
     return offset
 
 
@@ -75,7 +160,7 @@ def _improve(sensors: pd.DataFrame) -> pd.DataFrame:
     offset = sensors["sensor_offset"] + step * direction
     residual = (sensors["residual"] - step * effect).to_numpy()
     residual = residual - residual.mean()
-    guess = residual / sensors["hour_count"].to_numpy() + _along_links(sensors, residual)
+    guess = _along_links(sensors, residual)
     return sensors.assign(
         sensor_offset=offset - offset.mean(),
         residual=residual,
@@ -85,34 +170,35 @@ def _improve(sensors: pd.DataFrame) -> pd.DataFrame:
 
 
 def _calibrate(means: DataFrame) -> DataFrame:
-    one_of_hour = means.groupBy(*_SPACE_HOUR).agg(F.min("sensor_id").alias("a"))
-    links = means.join(one_of_hour, _SPACE_HOUR).groupBy("a", F.col("sensor_id").alias("b")).count()
-    links = materialize(links)
-    groups = connected_components(links).withColumnRenamed("node", "sensor_id")
-    by_strength = F.sort_array(F.collect_list(F.struct("count", "a")), asc=False)
-    strongest = (
-        links.groupBy("b")
-        .agg(F.slice(by_strength, 1, _LINKS_KEPT).alias("kept"))
-        .select("b", "kept.a", "kept.count")
-    )
+    hours = materialize(_hours(means))
+    companies = _companies(hours)
+    excess = F.when(F.col("hour").isNotNull(), F.col("mean_value") - F.col("level"))
     at_start = dict.fromkeys(["sensor_offset", "direction", "effect"], F.lit(0.0))
     sensors = (
-        means.groupBy("sensor_id", "space_id")
-        .agg(F.count("*").alias("hour_count"), F.avg("mean_value").alias("raw_mean"))
-        .join(groups, "sensor_id")
-        .join(strongest.toDF("sensor_id", "partners", "strengths"), "sensor_id")
-        .join(_excess(means, "mean_value", "residual"), "sensor_id")
+        hours.select(*_SPACE_HOUR, "level", F.inline("reports"))
+        .groupBy("sensor_id", "space_id")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg("mean_value").alias("raw_mean"),
+            F.sum(excess).alias("residual"),
+        )
+        .join(_groups(companies), "sensor_id")
+        .join(_kept_links(companies).hint("merge"), "sensor_id")
         .withColumns({**at_start, "misfit": F.lit(math.inf)})
     )
     schema = sensors.schema.toNullable().toDDL()
+    solved, is_solved = [], F.col("misfit") <= SOLVED_BELOW
     while True:
         sensors = materialize(apply_to_groups(sensors, ["component"], _improve, schema))
-        if sensors.where(F.col("misfit") > SOLVED_BELOW).isEmpty():
+        solved.append(sensors.where(is_solved))
+        sensors = sensors.where(~is_solved)
+        if sensors.isEmpty():
             break
-        moves = means.join(sensors.select("sensor_id", "direction"), "sensor_id")
-        sensors = sensors.drop("effect").join(_excess(moves, "direction", "effect"), "sensor_id")
+        sensors = sensors.drop("effect").join(_effects(companies, sensors), "sensor_id")
     calibrated = (F.col("raw_mean") - F.col("sensor_offset")).alias("calibrated_mean")
-    return sensors.select("sensor_id", "space_id", "hour_count", "sensor_offset", calibrated)
+    return union_all(*solved).select(
+        "sensor_id", "space_id", "hour_count", "sensor_offset", calibrated
+    )
 
 
 def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -122,7 +208,7 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .groupBy("sensor_id", tick("ts", HOUR).alias("hour"))
         .agg(F.avg("measurement").alias("mean_value"))
     )
-    return _calibrate(materialize(with_space(means, sensors)))
+    return _calibrate(with_space(means, sensors))
 
 
 def calibrate_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,50 @@ class TestCalibration:
         found = [row[3] for row in rows_of(calibrate_sensor_offsets(spark, tables))]
         np.testing.assert_allclose(found, truth - truth.mean(), atol=1e-5)
 
+    def test_uneven_hours_take_few_steps(self, event_log, data_dir):
+        rng = random.Random(4)
+        tables = data_dir(
+            readings=[
+                reading(f"{sensor}-0", rng.uniform(15, 25), at(hours=hour))
+                for sensor in range(40)
+                for hour in rng.sample(range(3 * sensor, 3 * sensor + 60), rng.randint(1, 30))
+            ],
+            sensors=[(sensor, 1, None, None) for sensor in range(40)],
+        )
+        spark, tag = event_log.new_session()
+        found = rows_of(calibrate_sensor_offsets(spark, tables))
+        np.testing.assert_allclose(found, self.least_squares_offsets(tables), atol=1e-7)
+        assert sum(step.startswith("FlatMapGroups") for step in event_log.steps(tag)) <= 3
+
+    def test_steps_do_not_shuffle_the_hourly_means_again(self, event_log, data_dir):
+        truth = np.random.default_rng(6).normal(size=30)
+        readings = [
+            reading(f"{sensor}-0", 20 + hour % 5 + truth[sensor], at(hours=hour))
+            for hour in range(1000)
+            for sensor in range(hour % 11, hour % 11 + 20)
+        ]
+        sensors = [(sensor, 1, None, None) for sensor in range(len(truth))]
+        tables = data_dir(readings=readings, sensors=sensors)
+        spark, tag = event_log.new_session()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = [row[3] for row in rows_of(calibrate_sensor_offsets(spark, tables))]
+        np.testing.assert_allclose(found, truth - truth.mean(), atol=1e-7)
+        assert event_log.rows_shuffled(tag) < 3 * len(readings)
+
+    def test_groups_with_more_links_than_are_kept_are_solved_exactly(self, spark, data_dir):
+        rng = random.Random(5)
+        hours = [range(200), range(0, 200, 2), range(200, 400), [199, 200], [400, 401], [402]]
+        tables = data_dir(
+            readings=[
+                reading(f"{sensor}-0", rng.uniform(15, 25), at(hours=hour))
+                for hour, sensors in enumerate(hours)
+                for sensor in sensors
+            ],
+            sensors=[(sensor, 1, None, None) for sensor in range(403)],
+        )
+        found = rows_of(calibrate_sensor_offsets(spark, tables))
+        np.testing.assert_allclose(found, self.least_squares_offsets(tables), atol=1e-7)
+
     def test_rounding_noise_of_many_equal_sensors_is_not_taken_for_offsets(self, spark):
         hours = spark.range(1_800_000).select(
             F.concat(F.col("id") % 6000, F.lit("-0")).alias("sensor_key"),
